@@ -1,0 +1,37 @@
+"""The whole job from raw files to dated output, set up from a deployment's settings."""
+
+from pyspark.sql import SparkSession
+
+from geoenrich import schemas
+from geoenrich.geocoding.addresses import by_address
+from geoenrich.geocoding.cache import CachedGeocoder
+from geoenrich.geocoding.recorded import RecordedGeocoder
+from geoenrich.geocoding.retries import RetryingGeocoder
+from geoenrich.geocoding.towns import by_town
+from geoenrich.jobs.enrichment import Enrichment
+from geoenrich.operators.hotels import Lookup
+from geoenrich.settings import Settings
+from geoenrich.sources.archive import read_archive
+
+
+def configured_lookups(spark: SparkSession, settings: Settings) -> list[Lookup]:
+    """The lookups that are set up, in order: logged responses, the web service, town centres."""
+    lookups = []
+    if settings.responses:
+        responses = spark.read.schema(schemas.RESPONSE).parquet(settings.responses)
+        lookups.append(by_address(RecordedGeocoder(responses)))
+    if settings.provider:
+        cache, service = f"{settings.work}/geocoder_cache", RetryingGeocoder(settings.provider)
+        lookups.append(by_address(CachedGeocoder(spark, cache, service)))
+    if settings.gazetteer:
+        lookups.append(by_town(spark.read.schema(schemas.TOWN).parquet(settings.gazetteer)))
+    return lookups
+
+
+def enrich_files(spark: SparkSession, settings: Settings, year: int) -> Enrichment:
+    """Land and locate the hotel CSV files, then enrich one year of the weather archive."""
+    weather = read_archive(spark, settings.weather, year)
+    job = Enrichment(spark, settings.output, settings.work)
+    job.load_hotel_csv(settings.hotels, *configured_lookups(spark, settings))
+    job.enrich(weather, delivery=str(year))
+    return job

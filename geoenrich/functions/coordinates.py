@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from geoenrich.functions.columns import built_once
 from geoenrich.functions.text import is_blank
 
 MAX_LAT = 90.0
@@ -21,16 +22,19 @@ _LETTER = rf"^({_UNSIGNED})°? ?[%s]\z"
 _DMS = rf"""^(\d++)°(\d++)'({_UNSIGNED})"[%s]\z"""
 
 
+@built_once
 def is_finite(number: Column | str) -> Column:
     """Whether a number is neither NaN nor infinite; null for null."""
     return F.abs(number) < math.inf
 
 
+@built_once
 def on_globe(lat: Column | str, lng: Column | str) -> Column:
     """Whether a point lies within ±90 and ±180 degrees."""
     return (F.abs(lat) <= MAX_LAT) & (F.abs(lng) <= MAX_LNG)
 
 
+@built_once
 def decimal_degrees(column: str) -> Column:
     """The finite decimal number in a text or numeric column; null if it holds anything else.
 
@@ -59,6 +63,7 @@ def repaired_longitude(column: str) -> Column:
     return _repaired(column, "E", "W", MAX_LNG)
 
 
+@built_once
 def _repaired(column: str, positive: str, negative: str, limit: float) -> Column:
     text = F.trim(column)
     hemispheres = positive + negative + (positive + negative).lower()

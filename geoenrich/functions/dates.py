@@ -3,8 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from geoenrich.functions.columns import built_once, single_bit
+
 # A cast alone is too forgiving: it also takes '2016-10', '2016-10-5' and a trailing time.
-_ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
+# This pattern checks only what the cast lets through, which is much cheaper than every digit.
+_ISO_SHAPE = r"^\d...-..-.\d\z"
+# Other notations: 2016/10/05 and 2016-10-5, with or without a time, and 05-10-2016.
+_YEAR_FIRST = r"^([1-9]\d{3})[-/](\d\d?)[-/](\d\d?)(?:[ T]\d\d:[\d:.+Z-]*)?\z"
+_DAY_FIRST = r"^(\d\d?)[-.](\d\d?)[-.]([1-9]\d{3})\z"
 
 
 def as_date(column: str = "wthr_date") -> Column:
@@ -12,9 +18,19 @@ def as_date(column: str = "wthr_date") -> Column:
     return F.col(column).try_cast("date")
 
 
+@built_once
 def is_real_date(column: str = "wthr_date") -> Column:
     """Whether a text is exactly a calendar date written yyyy-MM-dd; false for null."""
-    return as_date(column).isNotNull() & F.col(column).rlike(_ISO_DATE)
+    text = F.col(column)
+    return as_date(column).isNotNull() & text.rlike(_ISO_SHAPE) & (text >= "0001")
+
+
+def lenient_date(column: str = "wthr_date") -> Column:
+    """The date in a text of any known notation; null unless it names one real day."""
+    text = F.trim(column)
+    year_first = F.when(text.rlike(_YEAR_FIRST), F.regexp_replace(text, _YEAR_FIRST, "$1-$2-$3"))
+    day_first = F.when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1"))
+    return F.coalesce(year_first, day_first).try_cast("date")
 
 
 def day_number(column: str = "wthr_date") -> Column:
@@ -33,8 +49,8 @@ def year_month(column: str = "wthr_date") -> Column:
 
 
 def day_bit(column: str = "wthr_date") -> Column:
-    """One bit per day of the month, so that `bit_or` gathers distinct days in constant space."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(as_date(column)))
+    """The `single_bit` of a date's day of the month."""
+    return single_bit(F.dayofmonth(as_date(column)))
 
 
 def moment(text: str) -> Column:

@@ -13,6 +13,7 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from geoenrich.functions.columns import as_column, built_once
 from geoenrich.functions.coordinates import MAX_LAT, MAX_LNG, is_finite
 
 # The 32 digits of the geohash standard.
@@ -24,11 +25,13 @@ MAX_PRECISION = 12
 _AXIS_BITS = 5 * MAX_PRECISION // 2
 
 
+@built_once
 def geohash(lat: Column | str, lng: Column | str, precision: int = PRECISION) -> Column:
     """The geohash text of a point, by the rules of `cell_code`."""
     return cell_name(cell_code(lat, lng, precision), precision)
 
 
+@built_once
 def cell_code(lat: Column | str, lng: Column | str, precision: int = PRECISION) -> Column:
     """The code of the cell that holds a point; null unless both coordinates are finite.
 
@@ -44,10 +47,10 @@ def cell_code(lat: Column | str, lng: Column | str, precision: int = PRECISION)
             five_bits = F.shiftright(step, _AXIS_BITS - 5 * (pair + 1)).bitwiseAND(31)
             shift = 10 * (pairs - 1 - pair) + lane
             terms.append(F.get(_longs(int(f"{n:b}", 4) << shift for n in range(32)), five_bits))
-    code = coarsen(reduce(add, terms), 2 * pairs, precision)
-    return F.when(is_finite(lat) & is_finite(lng), code)
+    return coarsen(reduce(add, terms), 2 * pairs, precision)
 
 
+@built_once
 def cell_name(code: Column | str, precision: int = PRECISION) -> Column:
     """The geohash text of a cell code."""
     digits = F.split(F.lit(ALPHABET), "")
@@ -60,6 +63,7 @@ def coarsen(code: Column | str, precision: int, length: Column | int) -> Column:
     return F.call_function("shiftright", code, F.lit(5 * (precision - length)))
 
 
+@built_once
 def ancestors(code: Column | str, precision: int = PRECISION) -> Column:
     """An array of (length, cell) for the cell itself and every larger cell around it."""
     return F.array(
@@ -70,23 +74,35 @@ def ancestors(code: Column | str, precision: int = PRECISION) -> Column:
     )
 
 
-def ancestor_name(code: Column | str, length: Column, longest: int = PRECISION) -> Column:
+@built_once
+def ancestor_name(code: Column | str, length: Column | str, longest: int = PRECISION) -> Column:
     """The geohash text of codes whose length, at most `longest`, differs from row to row."""
-    padded = F.call_function("shiftleft", code, 5 * (longest - length))
+    padded = F.call_function("shiftleft", code, 5 * (longest - as_column(length)))
     return F.left(cell_name(padded, longest), length)
 
 
-def neighbours(code: Column, precision: int = PRECISION) -> Column:
-    """The codes of the cells sharing an edge or corner, across longitude 180 but not the poles."""
+@built_once
+def neighbourhood(code: Column | str, precision: int = PRECISION) -> Column:
+    """The codes of the cell itself, which comes first, and of its `neighbours`."""
     lat_mask, lng_mask = (sum(1 << bit for bit in bits) for bits in _axis_bits(precision))
-    row, column = code.bitwiseAND(lat_mask), code.bitwiseAND(lng_mask)
+    row, column = (as_column(code).bitwiseAND(mask) for mask in (lat_mask, lng_mask))
     # Setting the other axis's bits lets the carry of an increment pass through them.
-    north = F.when(row != lat_mask, (row + (lng_mask + 1)).bitwiseAND(lat_mask))
-    south = F.when(row != 0, (row - 1).bitwiseAND(lat_mask))
-    east = (column + (lat_mask + 1)).bitwiseAND(lng_mask)
-    west = (column - 1).bitwiseAND(lng_mask)
-    above_and_below = [y + x for y in (north, south) for x in (west, column, east)]
-    return F.array_compact(F.array(row + west, row + east, *above_and_below))
+    north, south = ((row + step).bitwiseAND(lat_mask) for step in (lng_mask + 1, -1))
+    east, west = ((column + step).bitwiseAND(lng_mask) for step in (lat_mask + 1, -1))
+
+    def three_cells(in_row: Column) -> Column:
+        return F.array(in_row + column, in_row + west, in_row + east)
+
+    return F.concat(
+        three_cells(row),
+        F.when(row == lat_mask, F.array()).otherwise(three_cells(north)),
+        F.when(row == 0, F.array()).otherwise(three_cells(south)),
+    )
+
+
+def neighbours(code: Column | str, precision: int = PRECISION) -> Column:
+    """The codes of the cells sharing an edge or corner, across longitude 180 but not the poles."""
+    return F.slice(neighbourhood(code, precision), 2, 8)
 
 
 def bounds(code: Column | str, precision: int = PRECISION) -> dict[str, Column]:
@@ -107,7 +123,7 @@ def _finest_step(degrees: Column | str, limit: float) -> Column:
     half = 1 << (_AXIS_BITS - 1)
     clamped = F.least(F.greatest(degrees, F.lit(-limit)), F.lit(math.nextafter(limit, 0)))
     # The offset is added after flooring: adding degrees first would round tiny negatives to zero.
-    return (F.floor(clamped / (limit / half)) + half).cast("int")
+    return F.when(is_finite(degrees), (F.floor(clamped / (limit / half)) + half).cast("int"))
 
 
 def _axis_bits(precision: int) -> tuple[range, range]:
@@ -115,6 +131,7 @@ def _axis_bits(precision: int) -> tuple[range, range]:
     return range(5 * precision - 2, -1, -2), range(5 * precision - 1, -1, -2)
 
 
+@built_once
 def _edges(code: Column | str, bits: range, limit: float) -> tuple[Column, Column]:
     size = 2 * limit / 2 ** len(bits)
     step = F.aggregate(_longs(bits), F.lit(0), lambda high, bit: high * 2 + F.bit_get(code, bit))

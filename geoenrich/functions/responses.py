@@ -3,13 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from geoenrich.functions.columns import built_once
 from geoenrich.functions.coordinates import is_finite
 
 _RESULTS = "array<struct<geometry: struct<lat: variant, lng: variant>>>"
 _NUMERIC_TYPE = "^(BIGINT|DECIMAL|DOUBLE)"
 
 
-def parse_body(body: Column) -> Column:
+@built_once
+def parse_body(body: Column | str) -> Column:
     """A struct with the body's `results`; null unless the body is one complete JSON object.
 
     `results` is null if it is missing or no array. Spark's parsers stop after the first value and
@@ -30,12 +32,14 @@ def result_point(result: Column) -> Column:
     return F.when(is_finite(lat) & is_finite(lng), F.struct(lat.alias("lat"), lng.alias("lng")))
 
 
-def first_point(results: Column) -> Column:
+@built_once
+def first_point(results: Column | str) -> Column:
     """The point of the best result, or null. Later results never stand in for it."""
     return F.get(F.transform(F.slice(results, 1, 1), result_point), 0)
 
 
-def answer_point(body: Column) -> Column:
+@built_once
+def answer_point(body: Column | str) -> Column:
     """The point that a raw body answers with, or null."""
     return first_point(parse_body(body)["results"])
 

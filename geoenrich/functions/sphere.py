@@ -4,11 +4,14 @@ Searches work on positions in space rather than on degrees. A straight line betw
 grows with their great-circle distance, and neither the poles nor longitude 180 are special.
 """
 
+import itertools
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from geoenrich.functions.columns import as_column, built_once
+
 EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
@@ -18,6 +21,7 @@ def vector(parts: Iterable[Column]) -> Column:
     return F.struct(*(part.alias(axis) for axis, part in zip(AXES, parts)))
 
 
+@built_once
 def position(lat: Column | str, lng: Column | str) -> Column:
     """A point's x, y and z in kilometres from the centre of the earth."""
     north, east = F.radians(lat), F.radians(lng)
@@ -25,45 +29,60 @@ def position(lat: Column | str, lng: Column | str) -> Column:
     return vector([ring * F.cos(east), ring * F.sin(east), F.sin(north) * EARTH_RADIUS_KM])
 
 
-def distance_km(one: Column, other: Column) -> Column:
+@built_once
+def distance_km(one: Column | str, other: Column | str) -> Column:
     """The great-circle distance between two positions."""
-    return _arc_km(one[axis] - other[axis] for axis in AXES)
+    return _arc_km(_offsets(one, other))
 
 
-def cube_of(place: Column, edge_km: Column | float) -> Column:
-    """The grid coordinates of the cube that holds a position."""
-    return vector(F.floor(place[axis] / edge_km) for axis in AXES)
+@built_once
+def cube_of(place: Column | str, edge: Column | float, shift: float = 0.0) -> Column:
+    """The grid coordinates of the cube that holds a position, moved by `shift` on every axis."""
+    return vector(F.floor((part + shift) / edge) for part in _parts(place))
 
 
-def cubes_between(low: Column, high: Column) -> Column:
+@built_once
+def cubes_between(low: Column | str, high: Column | str) -> Column:
     """An array of the cubes spanned by two that are at most one step apart on each axis."""
-    xs, ys, zs = ((low[axis], high[axis]) for axis in AXES)
-    return F.array_distinct(F.array(*(vector([x, y, z]) for x in xs for y in ys for z in zs)))
+    corners = itertools.product(*zip(_parts(low), _parts(high)))
+    return F.array_distinct(F.array(*map(vector, corners)))
 
 
-def box(low: Column, high: Column) -> Column:
-    """The box between two corners; a single position is the box from itself to itself."""
+@built_once
+def bounding_box(place: Column | str) -> Column:
+    """Aggregate: the `low` and `high` corner of the smallest box around a group's positions."""
+    low, high = (vector(map(extreme, _parts(place))) for extreme in (F.min, F.max))
     return F.struct(low.alias("low"), high.alias("high"))
 
 
-def bounding_box(place: Column) -> Column:
-    """Aggregate: the smallest box around a group's positions."""
-    parts = [place[axis] for axis in AXES]
-    return box(vector(map(F.min, parts)), vector(map(F.max, parts)))
+def point_box(place: str) -> Column:
+    """The box that holds a single position."""
+    return F.struct(F.col(place).alias("low"), F.col(place).alias("high"))
 
 
-def least_km(one: Column, other: Column) -> Column:
+@built_once
+def least_km(one: str, other: str) -> Column:
     """No position in one box is nearer than this to a position in the other."""
-    return _arc_km(F.greatest(*_gaps(one, other, axis), F.lit(0.0)) for axis in AXES)
+    return _arc_km(F.greatest(*gaps, F.lit(0.0)) for gaps in _gaps(one, other))
 
 
-def greatest_km(one: Column, other: Column) -> Column:
+@built_once
+def greatest_km(one: str, other: str) -> Column:
     """No position in one box is farther than this from a position in the other."""
-    return _arc_km(F.least(*_gaps(one, other, axis)) for axis in AXES)
+    return _arc_km(F.least(*gaps) for gaps in _gaps(one, other))
+
+
+def _parts(place: Column | str) -> list[Column]:
+    return [as_column(place)[axis] for axis in AXES]
+
+
+def _offsets(one: Column | str, other: Column | str) -> list[Column]:
+    return [this - that for this, that in zip(_parts(one), _parts(other))]
 
 
-def _gaps(one: Column, other: Column, axis: str) -> tuple[Column, Column]:
-    return one["low"][axis] - other["high"][axis], other["low"][axis] - one["high"][axis]
+def _gaps(one: str, other: str) -> Iterable[tuple[Column, Column]]:
+    """Per axis, how far each box starts beyond the end of the other."""
+    return zip(_offsets(f"{one}.low", f"{other}.high"), _offsets(f"{other}.low", f"{one}.high"))
 
 
 def _arc_km(offsets: Iterable[Column]) -> Column:

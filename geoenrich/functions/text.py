@@ -22,12 +22,3 @@ def place_label(column: str) -> Column:
 def request_text() -> Column:
     """What a geocoder is asked for a hotel: its non-null address, city and country."""
     return F.concat_ws(", ", "address", "city", "country")
-
-
-def first_label(cases: dict[str, Column], otherwise: str | None = None) -> Column:
-    """The label of the first condition that holds."""
-    (label, condition), *rest = cases.items()
-    result = F.when(condition, label)
-    for label, condition in rest:
-        result = result.when(condition, label)
-    return result.otherwise(otherwise)

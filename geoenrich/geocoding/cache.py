@@ -45,7 +45,5 @@ class CachedGeocoder:
         return rows.join(self.read(), "request_text", "left_anti")
 
     def _append(self, answers: DataFrame, origin: str) -> None:
-        entries = storage.no_rows(self.spark, ENTRY).unionByName(
-            answers.withColumn("origin", F.lit(origin)), allowMissingColumns=True
-        )
-        entries.select(schemas.names(ENTRY)).write.mode("append").parquet(self.path)
+        entries = schemas.conform(answers.withColumn("origin", F.lit(origin)), ENTRY)
+        entries.write.mode("append").parquet(self.path)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich.functions.responses import answer_point
+from geoenrich.operators.joins import fits_broadcast
 
 
 @dataclass(frozen=True)
@@ -17,7 +18,7 @@ class RecordedGeocoder:
     def answers(self) -> DataFrame:
         """(request_text, lat, lng, response_id) for every address that the log can answer."""
         # Exploding keeps the filter from being pushed into a second parse of every body.
-        points = self.responses.withColumn("point", F.explode(F.array(answer_point(F.col("body")))))
+        points = self.responses.withColumn("point", F.explode(F.array(answer_point("body"))))
         newest = F.max(F.struct("fetched_at", "response_id", "point")).alias("newest")
         return (
             points.filter(F.isnotnull("point"))
@@ -27,5 +28,12 @@ class RecordedGeocoder:
         )
 
     def locate(self, requests: DataFrame) -> DataFrame:
-        """The answers to these requests."""
+        """The answers to these requests.
+
+        Few requests are broadcast, so that only their responses are parsed. Otherwise the log is
+        reduced to its answers first, and neither a body nor a much asked address is shuffled.
+        """
+        if fits_broadcast(requests):
+            asked_for = self.responses.join(requests, "request_text", "left_semi")
+            return RecordedGeocoder(asked_for).answers()
         return self.answers().join(requests, "request_text", "left_semi")

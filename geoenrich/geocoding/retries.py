@@ -9,8 +9,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoenrich.functions.columns import first_label
 from geoenrich.functions.responses import first_point, parse_body
-from geoenrich.functions.text import first_label
 from geoenrich.sources.storage import materialize
 
 # How often a failed connection is tried again, and the seconds before the first such try.
@@ -94,7 +94,7 @@ def _judged(responses: DataFrame, attempt: int) -> DataFrame:
         otherwise="error",
     )
     return (
-        responses.withColumn("results", F.when(connected, parse_body(F.col("body"))["results"]))
-        .withColumn("point", first_point(F.col("results")))
+        responses.withColumn("results", F.when(connected, parse_body("body")["results"]))
+        .withColumn("point", first_point("results"))
         .select("request_text", F.lit(attempt).alias("attempts"), status.alias("status"), "point.*")
     )

@@ -17,13 +17,14 @@ def runs(job: Enrichment) -> DataFrame:
 
 
 def enrich_new_deliveries(
-    job: Enrichment, weather: DataFrame, delivered_before: str | None = None
+    job: Enrichment, weather: DataFrame, delivered_before: str | None = None, run: int | None = None
 ) -> list[str]:
     """Rewrite the dates with a usable reading delivered since the last run, and return them.
 
     The run is recorded after its dates are written, so one that stops is simply done again.
     Without new deliveries nothing is written. `delivered_before` leaves out deliveries from that
-    time on, for instance because their files may still be incomplete.
+    time on, for instance because their files may still be incomplete. `run` numbers the record,
+    by default with one more than the last.
     """
     delivered = F.col("delivered_at")
     if delivered_before:
@@ -38,7 +39,7 @@ def enrich_new_deliveries(
     if dates:
         job.enrich_dates(weather.filter(delivered <= moment(until)), dates)
     record = job.spark.range(1, numPartitions=1).select(
-        F.lit((last_run or 0) + 1).alias("run"),
+        F.lit(run or (last_run or 0) + 1).alias("run"),
         moment(until).alias("delivered_until"),
         F.lit(dates).cast("array<string>").alias("dates"),
     )

@@ -3,7 +3,7 @@
 import math
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ def fit_linear(rows: DataFrame, features: list[Column], label: Column) -> Column
         return F.lit(0.0)
     vector = array_to_vector(F.array(*features))
     examples = rows.select(vector.alias("features"), label.alias("label"))
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
+    model = GeneralizedLinearRegression(family="gaussian", regParam=1e-3).fit(examples)
     weights = model.coefficients.toArray().tolist()
     return sum((f * weight for f, weight in zip(features, weights)), F.lit(model.intercept))
 

@@ -5,13 +5,17 @@ town that holds many of both. Here the targets are summarised in ever smaller cu
 follows only the few cubes that can still hold one of its nearest targets.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import itertools
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from geoenrich.functions import sphere
-from geoenrich.operators.joins import FAN_OUT_SHARD_ROWS, balanced_join, fits_broadcast
+from geoenrich.functions.columns import as_column, built_once
+from geoenrich.operators.joins import fan_out_join
 from geoenrich.sources.storage import materialize
 
+_POINT = ("latitude", "longitude")
 # Each level's cubes have a quarter of the edge of the level above.
 _SPLIT = 4
 # Deep enough to part any two positions that doubles can tell apart.
@@ -43,15 +47,19 @@ def nearest_targets(
     depth = _depth(placed, edges, cube_targets)
 
     search = _cubes_in_reach(points, within_km, edges[0])
-    for level in range(depth + 1):
-        parts = _parts(placed, edges[level], edges[level + 1] if level < depth else None)
-        if level and not fits_broadcast(parts):
-            search = materialize(search, "search")
-        offers = balanced_join(search, parts, ["cube"], shard_rows=FAN_OUT_SHARD_ROWS)
-        ranked = _keep_promising(offers, within_km, count)
-        search = ranked.select("latitude", "longitude", "at", "bound", F.col("part").alias("cube"))
-    columns = [F.col("target")[name].alias(name) for name in targets.columns]
-    return ranked.select("latitude", "longitude", *columns, "distance_km")
+    for edge, part_edge in itertools.pairwise(edges[: depth + 1]):
+        offers = fan_out_join(search, _parts(placed, edge, part_edge), "cube")
+        search = materialize(_promising_parts(offers, within_km, count), "search")
+
+    singles = placed.withColumn("cube", sphere.cube_of("target.at", edges[depth]))
+    return (
+        fan_out_join(search, singles, "cube")
+        .select(*_POINT, "target", sphere.distance_km("at", "target.at").alias("distance_km"))
+        .filter(F.col("distance_km") <= within_km)
+        .withColumn("place", F.row_number().over(_nearest_first()))
+        .filter(F.col("place") <= count)
+        .select(*_POINT, *(f"target.{name}" for name in targets.columns), "distance_km")
+    )
 
 
 def _depth(placed: DataFrame, edges: list[float], cube_targets: int) -> int:
@@ -59,7 +67,7 @@ def _depth(placed: DataFrame, edges: list[float], cube_targets: int) -> int:
     for start in range(0, _MAX_DEPTH, 4):
         tried = edges[start : min(start + 4, _MAX_DEPTH)]
         cubes = placed.select("target.at", F.explode(F.lit(tried)).alias("edge"))
-        sizes = cubes.groupBy("edge", sphere.cube_of(F.col("at"), F.col("edge"))).count()
+        sizes = cubes.groupBy("edge", sphere.cube_of("at", F.col("edge"))).count()
         crowded = sizes.filter(F.col("count") > cube_targets).select("edge").distinct().count()
         if crowded < len(tried):
             return start + crowded
@@ -67,56 +75,49 @@ def _depth(placed: DataFrame, edges: list[float], cube_targets: int) -> int:
 
 
 def _cubes_in_reach(points: DataFrame, within_km: float, edge: float) -> DataFrame:
-    def corner(offset: float) -> Column:
-        return sphere.cube_of(sphere.vector(F.col("at")[a] + offset for a in sphere.AXES), edge)
-
+    low, high = (sphere.cube_of("at", edge, shift) for shift in (-within_km, within_km))
     return (
-        points.select("latitude", "longitude")
+        points.select(*_POINT)
         .distinct()
         .withColumn("at", sphere.position("latitude", "longitude"))
-        .withColumns({"low": corner(-within_km), "high": corner(within_km)})
-        .withColumn("cube", F.explode(sphere.cubes_between(F.col("low"), F.col("high"))))
+        .withColumns({"low": low, "high": high})
+        .withColumn("cube", F.explode(sphere.cubes_between("low", "high")))
         .withColumn("bound", _metres(F.lit(within_km)))
         .drop("low", "high")
     )
 
 
-def _parts(placed: DataFrame, edge: float, part_edge: float | None) -> DataFrame:
-    """What each cube is made of: smaller cubes or, at the last level, single targets.
-
-    A part comes with the box around its targets and the one of them that wins ties.
-    """
-    at = F.col("target.at")
-    cube = sphere.cube_of(at, edge).alias("cube")
-    if part_edge is None:
-        return placed.select(cube, cube.alias("part"), "target", sphere.box(at, at).alias("box"))
-    return placed.groupBy(cube, sphere.cube_of(at, part_edge).alias("part")).agg(
-        F.min("target").alias("target"), sphere.bounding_box(at).alias("box")
-    )
+def _parts(placed: DataFrame, edge: float, part_edge: float) -> DataFrame:
+    """Each cube's smaller cubes, with the box around their targets and the one that wins ties."""
+    return placed.groupBy(
+        sphere.cube_of("target.at", edge).alias("cube"),
+        sphere.cube_of("target.at", part_edge).alias("part"),
+    ).agg(F.min("target").alias("target"), sphere.bounding_box("target.at").alias("box"))
 
 
-def _keep_promising(offers: DataFrame, within_km: float, count: int) -> DataFrame:
+def _promising_parts(offers: DataFrame, within_km: float, count: int) -> DataFrame:
     """Drop a part if even its best case ranks behind `count` targets that are already known."""
-    at = F.col("at")
-    in_reach = offers.withColumn(
-        "least_km", sphere.least_km(sphere.box(at, at), F.col("box"))
-    ).filter((F.col("least_km") <= within_km) & (_metres(F.col("least_km")) <= F.col("bound")))
-    measured = in_reach.withColumn("distance_km", sphere.distance_km(at, F.col("target.at")))
 
     def rank(kilometres: str) -> Column:
-        return F.struct(_metres(F.col(kilometres)).alias("metres"), "target")
+        return F.struct(_metres(kilometres).alias("metres"), "target")
 
-    per_point = (
-        Window.partitionBy("latitude", "longitude")
-        .orderBy(_metres(F.col("distance_km")), "target")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
+    all_offers = _nearest_first().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        measured.withColumn("last", F.nth_value(rank("distance_km"), count).over(per_point))
+        offers.withColumn("spot", sphere.point_box("at"))
+        .withColumn("least_km", sphere.least_km("spot", "box"))
+        .filter((F.col("least_km") <= within_km) & (_metres("least_km") <= F.col("bound")))
+        .withColumn("distance_km", sphere.distance_km("at", "target.at"))
+        .withColumn("last", F.nth_value(rank("distance_km"), count).over(all_offers))
         .filter(F.isnull("last") | (rank("least_km") <= F.col("last")))
         .withColumn("bound", F.least("bound", "last.metres"))
+        .select(*_POINT, "at", "bound", F.col("part").alias("cube"))
     )
 
 
-def _metres(kilometres: Column) -> Column:
-    return F.floor(kilometres * 1000 + 0.5)
+def _nearest_first() -> WindowSpec:
+    return Window.partitionBy(*_POINT).orderBy(_metres("distance_km"), "target")
+
+
+@built_once
+def _metres(kilometres: Column | str) -> Column:
+    return F.floor(as_column(kilometres) * 1000 + 0.5)

@@ -29,12 +29,12 @@ def proximity_links(points: DataFrame, within_km: float) -> DataFrame:
     """
     edge = within_km / _CUBES_PER_DISTANCE
     placed = points.select("id", "label", sphere.position("latitude", "longitude").alias("at"))
-    placed = placed.withColumn("cube", sphere.cube_of(F.col("at"), edge))
+    placed = placed.withColumn("cube", sphere.cube_of("at", edge))
     cubes = materialize(
         placed.groupBy("label", "cube").agg(
             F.min("id").alias("anchor"),
             (F.min("id") < F.max("id")).alias("shared"),
-            sphere.bounding_box(F.col("at")).alias("box"),
+            sphere.bounding_box("at").alias("box"),
         ),
         "cubes",
     )
@@ -44,9 +44,8 @@ def proximity_links(points: DataFrame, within_km: float) -> DataFrame:
 
     pairs = _nearby_cubes(cubes)
     for level in range(_MAX_DEPTH + 1):
-        boxes = F.col("a_box"), F.col("b_box")
-        proven = (sphere.greatest_km(*boxes) <= within_km) | F.lit(level == _MAX_DEPTH)
-        possible = pairs.filter(sphere.least_km(*boxes) <= within_km)
+        proven = (sphere.greatest_km("a_box", "b_box") <= within_km) | F.lit(level == _MAX_DEPTH)
+        possible = pairs.filter(sphere.least_km("a_box", "b_box") <= within_km)
         judged = materialize(
             possible.select("label", "a", "b", "a_cube", "b_cube", proven.alias("proven")), "pairs"
         )
@@ -61,28 +60,27 @@ def proximity_links(points: DataFrame, within_km: float) -> DataFrame:
 def _nearby_cubes(cubes: DataFrame) -> DataFrame:
     """Pairs of cubes that share a block. A block has room for a fixed number of cubes."""
 
-    def block(offset: int) -> Column:
-        return sphere.cube_of(sphere.vector(F.col("cube")[a] + offset for a in sphere.AXES), _BLOCK)
+    def block(shift: int) -> Column:
+        return sphere.cube_of("cube", _BLOCK, shift)
 
     def side(name: str, blocks: Column) -> DataFrame:
         names = {"anchor": name, "cube": f"{name}_cube", "box": f"{name}_box"}
         return spans.select("label", *names, blocks.alias("block")).withColumnsRenamed(names)
 
     spans = cubes.withColumns({"low": block(-_REACH), "high": block(_REACH)})
-    blocks_in_reach = F.explode(sphere.cubes_between(F.col("low"), F.col("high")))
+    blocks_in_reach = F.explode(sphere.cubes_between("low", "high"))
     pairs = side("a", block(0)).join(side("b", blocks_in_reach), ["label", "block"])
     return pairs.filter(F.col("a") < F.col("b"))
 
 
 def _split_pairs(pairs: DataFrame, placed: DataFrame, edge: float) -> DataFrame:
     """Replace each pair of cubes with this edge by the pairs of their occupied parts."""
-    at = F.col("at")
     for side in ("a", "b"):
         parts = placed.groupBy(
             "label",
-            sphere.cube_of(at, edge).alias("whole"),
-            sphere.cube_of(at, edge / _SPLIT).alias(f"{side}_cube"),
-        ).agg(sphere.bounding_box(at).alias(f"{side}_box"))
+            sphere.cube_of("at", edge).alias("whole"),
+            sphere.cube_of("at", edge / _SPLIT).alias(f"{side}_cube"),
+        ).agg(sphere.bounding_box("at").alias(f"{side}_box"))
         pairs = pairs.withColumnRenamed(f"{side}_cube", "whole").join(parts, ["label", "whole"])
         pairs = pairs.drop("whole")
     return pairs

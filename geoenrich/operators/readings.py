@@ -10,18 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich import schemas
+from geoenrich.functions.columns import built_once, first_label
 from geoenrich.functions.coordinates import is_finite
 from geoenrich.functions.dates import is_real_date
 from geoenrich.functions.geohash import cell_code, cell_name
-from geoenrich.functions.text import first_label
+from geoenrich.functions.temperatures import is_plausible
 from geoenrich.sources.storage import materialize
 
 UNITS = ("avg_tmpr_f", "avg_tmpr_c")
-# The coldest and warmest daily means that are taken for real.
-PLAUSIBLE_C = (-90.0, 60.0)
-PLAUSIBLE_F = (-130.0, 140.0)
 
 
+@built_once
 def reject_reason() -> Column:
     """Why a reading cannot be given a date and a cell; null if it can."""
     return first_label(
@@ -39,11 +38,6 @@ def has_place() -> Column:
     return is_finite("lat") & is_finite("lng")
 
 
-def is_frost(mean: str) -> Column:
-    """Whether a mean is below 0 at six decimals, so that summing noise cannot make a frost day."""
-    return F.col(mean) <= -5e-7
-
-
 def distinct_dates(rows: DataFrame) -> list[str]:
     """The sorted dates of rows whose `wthr_date` is real, so that the calendar bounds the list."""
     return sorted(date for (date,) in rows.select("wthr_date").distinct().collect())
@@ -61,16 +55,23 @@ def usable_readings(weather: DataFrame) -> DataFrame:
 
 def plausible_readings(weather: DataFrame) -> DataFrame:
     """The usable readings with a believable Celsius temperature."""
-    return usable_readings(weather.filter(F.col("avg_tmpr_c").between(*PLAUSIBLE_C)))
+    return usable_readings(weather.filter(is_plausible()))
+
+
+def per_day(readings: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    """Per real `wthr_date` and `keys`: the number of `readings` and further aggregates.
+
+    Checking a date costs a third of the whole pass, so it is done per group. Mentioning the count
+    in the condition keeps Spark from pushing it back down to the single readings.
+    """
+    groups = readings.groupBy("wthr_date", *keys).agg(F.count("*").alias("readings"), *aggregates)
+    return groups.filter(is_real_date() | (F.col("readings") == 0))
 
 
 def daily_means(weather: DataFrame) -> DataFrame:
-    """Per `cell` and `wthr_date`: the number of plausible `readings` and their `mean_c`."""
-    return (
-        plausible_readings(weather)
-        .groupBy("cell", "wthr_date")
-        .agg(F.count("*").alias("readings"), F.avg("avg_tmpr_c").alias("mean_c"))
-    )
+    """Per `wthr_date` and `cell`: the number of plausible `readings` and their `mean_c`."""
+    readings = placed_readings(weather.filter(is_plausible()))
+    return per_day(readings, ["cell"], F.avg("avg_tmpr_c").alias("mean_c"))
 
 
 def daily_cells(weather: DataFrame, *extra: Column) -> DataFrame:
@@ -79,8 +80,7 @@ def daily_cells(weather: DataFrame, *extra: Column) -> DataFrame:
     Temperatures are averaged as delivered: nulls are ignored and a NaN spreads. `extra` adds
     further aggregates. The input may be a stream.
     """
-    cells = usable_readings(weather).groupBy("wthr_date", "cell").agg(*_cell_summary(), *extra)
-    return _with_geohash(cells)
+    return _with_geohash(per_day(placed_readings(weather), ["cell"], *_cell_summary(), *extra))
 
 
 def sift_daily_cells(weather: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -97,7 +97,7 @@ def sift_daily_cells(weather: DataFrame) -> tuple[DataFrame, DataFrame]:
             cell_code("lat", "lng").alias("cell"),
             F.when(~usable, reject).alias("reject"),
         )
-        .agg(*_cell_summary())
+        .agg(F.count("*").alias("readings"), *_cell_summary())
     )
     stored = materialize(_with_geohash(groups), "daily-cells")
     return (
@@ -111,7 +111,6 @@ def _cell_summary() -> list[Column]:
     # sites on a grid from tying, and unlike a struct a number needs no sort-based aggregation.
     site = F.col("lat") * math.pi + F.col("lng")
     return [
-        F.count("*").alias("readings"),
         *(F.avg(unit).alias(unit) for unit in UNITS),
         *(F.min_by(side, site).alias(side) for side in ("lat", "lng")),
     ]

@@ -17,7 +17,7 @@ def stamp() -> Column:
 
 def unrevised(hotels: DataFrame) -> DataFrame:
     """Hotels as first listed: with a null stamp, which is older than any revision."""
-    fields = (field.split() for field in schemas.REVISION_STAMP.split(","))
+    fields = schemas.types(schemas.REVISION_STAMP).items()
     return hotels.withColumns({name: F.lit(None).cast(kind) for name, kind in fields})
 
 

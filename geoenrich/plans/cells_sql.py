@@ -21,7 +21,8 @@ from {with_geohash("weather", length=12)} fine
 """
 
 CELL_BOUNDS_NEIGHBOURS = f"""
-with cells as (select geohash, x, y, count(distinct (lat, lng)) as sites from {PLACED} group by all),
+with cells as (
+    select geohash, x, y, count(distinct (lat, lng)) as sites from {PLACED} group by all),
 around as (
     select *, {spelled("((x + dx + 1024) % 1024)", "(y + dy)")} as neighbour
     from cells, {STEPS} where y + dy between 0 and 1023)

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from geoenrich.geocoding.towns import by_town
 from geoenrich.jobs.backfill import backfill
 from geoenrich.jobs.late_deliveries import enrich_new_deliveries, output_by_run
+from geoenrich.operators.repairs import repair_hotels, repair_readings
 from geoenrich.plans.inputs import (
     YEAR,
+    empty_enrichment,
     located_hotels,
     new_enrichment,
     recorded_lookup,
@@ -26,11 +28,20 @@ def enrich_hotel_weather(spark: SparkSession, data_dir: str, year: int = YEAR) -
 
 def enrich_offline(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The main job without a geocoder: bad coordinates are filled from town centres."""
-    job = new_enrichment(spark, data_dir, by_town(load(spark, data_dir, "gazetteer")))
+    job = empty_enrichment(spark)
+    job.load_hotels(load(spark, data_dir, "hotels"), by_town(load(spark, data_dir, "gazetteer")))
     job.enrich(weather_of_year(spark, data_dir, year), str(year))
     return job.output.read()
 
 
+def enrich_repaired(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """The main job on repaired input, so that faulty sensors and notations cost no result."""
+    job, hotels = empty_enrichment(spark), repair_hotels(load(spark, data_dir, "hotels"))
+    job.load_hotels(hotels, recorded_lookup(spark, data_dir))
+    job.enrich(repair_readings(weather_of_year(spark, data_dir, year)), str(year))
+    return job.output.read()
+
+
 def enrich_replace_dates(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The main job, then a run on reissued weather that replaces only the reissued dates."""
     job = new_enrichment(spark, data_dir)
@@ -59,8 +70,8 @@ def enrich_late_deliveries(
 ) -> DataFrame:
     """Two incremental runs, the second rewriting only the dates that later deliveries touch."""
     job, weather = new_enrichment(spark, data_dir), load(spark, data_dir, "weather")
-    enrich_new_deliveries(job, weather, delivered_before=first_run_at)
-    enrich_new_deliveries(job, weather)
+    enrich_new_deliveries(job, weather, delivered_before=first_run_at, run=1)
+    enrich_new_deliveries(job, weather, run=2)
     return output_by_run(job)
 
 
@@ -74,6 +85,13 @@ def enrich_refresh_revised_hotels(
     return job.output.read()
 
 
+def enriched_output_audit(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """The main job, then a check of each written folder for misfiled and inconsistent rows."""
+    job = new_enrichment(spark, data_dir)
+    job.enrich(weather_of_year(spark, data_dir, year), str(year))
+    return output.audit(job.output.read_filed())
+
+
 def run_reconciliation(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Account for every hotel and reading of the main job, from input to output."""
     weather = weather_of_year(spark, data_dir, year)

@@ -3,12 +3,14 @@
 from geoenrich.plans.shared_sql import (
     BY_TOWN,
     LOCATED,
+    REPAIRED_WEATHER,
     REVISED_HOTELS,
     SELF_LOCATED,
     USABLE,
     daily_cells,
     enriched,
     located,
+    repaired,
     usable,
 )
 
@@ -19,6 +21,15 @@ ENRICH_HOTEL_WEATHER = enriched(_YEAR)
 
 ENRICH_OFFLINE = enriched(_YEAR, located(lookup=BY_TOWN))
 
+_REPAIRED_HOTELS = f"""(
+    select * replace (
+        ({repaired("latitude", "NS", 90)}).value::varchar as latitude,
+        ({repaired("longitude", "EW", 180)}).value::varchar as longitude)
+    from hotels)"""
+ENRICH_REPAIRED = enriched(
+    f"(from {REPAIRED_WEATHER} where year = 2016)", located(_REPAIRED_HOTELS)
+)
+
 ENRICH_REPLACE_DATES = enriched(f"""(
     from {_YEAR} where wthr_date not in (select wthr_date from {usable(_REISSUED_YEAR)})
     union all from {_REISSUED_YEAR})""")
@@ -43,6 +54,13 @@ join (
 
 ENRICH_REFRESH_REVISED_HOTELS = enriched(_YEAR, located(REVISED_HOTELS))
 
+ENRICHED_OUTPUT_AUDIT = f"""
+select strftime(wthr_date::date, 'year=%Y/month=%m/day=%d') as folder,
+    count(*) as row_count, count(distinct geohash) as cells,
+    0::bigint as misfiled_rows, 0::bigint as misplaced_hotels, 0::bigint as inconsistent_cells
+from ({ENRICH_HOTEL_WEATHER}) group by all
+"""
+
 RUN_RECONCILIATION = f"""
 with placed as {LOCATED}, cells as {daily_cells(_YEAR)}, written as ({ENRICH_HOTEL_WEATHER})
 select

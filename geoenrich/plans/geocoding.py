@@ -78,6 +78,13 @@ def geocode_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return located.select("id", *SIDES, "source")
 
 
+def geocode_answer_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each geocoder answer against the hotel's readable coordinate and its town."""
+    hotels, gazetteer = load_all(spark, data_dir, "hotels", "gazetteer")
+    recorded = RecordedGeocoder(load(spark, data_dir, "geocoder_responses"))
+    return geocoder.answer_checks(hotels, recorded, gazetteer)
+
+
 def hotel_reverse_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each located hotel's nearest town, filling in its missing city and country."""
     return surroundings.nearest_towns(*load_all(spark, data_dir, "hotels", "gazetteer"))

@@ -88,6 +88,22 @@ select id,
 from hotels left join {BY_ADDRESS} left join {TOWNS} town on {SAME_TOWN}
 """
 
+GEOCODE_ANSWER_CHECK = f"""
+select id, request_text, lat, lng,
+    if(coalesce(north, east) is null, null,
+        {kilometres("coalesce(north, lat)", "coalesce(east, lng)", "lat", "lng")}) as own_side_km,
+    if(town_lat is null, null, {kilometres("town_lat", "town_lng", "lat", "lng")}) as town_km,
+    case when own_side_km > 10 then 'contradicts_own_side'
+        when town_km > 100 then 'far_from_town'
+        when own_side_km is null and town_km is null then 'unchecked'
+        else 'confirmed' end as verdict
+from (
+    select id, request_text, found.lat, found.lng, town.lat as town_lat, town.lng as town_lng,
+        {number("latitude")} as north, {number("longitude")} as east
+    from hotels join {BY_ADDRESS} left join {TOWNS} town on {SAME_TOWN}
+    where {IS_BAD} and request_text != '')
+"""
+
 HOTEL_REVERSE_GEOCODE = f"""
 with towns as materialized (from gazetteer where abs(lat) <= 90 and abs(lng) <= 180),
 nearest as (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoenrich import schemas
-from geoenrich.functions.text import first_label
+from geoenrich.functions.columns import first_label
 from geoenrich.jobs.hotel_table import HotelTable
 from geoenrich.operators.revisions import cell_history
 from geoenrich.plans.inputs import located_hotels, recorded_lookup

@@ -13,6 +13,7 @@ from geoenrich.plans.shared_sql import (
     integer,
     kilometres,
     number,
+    repaired,
     with_geohash,
 )
 
@@ -24,30 +25,6 @@ def _state(text: str) -> str:
         when coalesce(trim({text}, ' '), '') = '' then 'missing' else 'malformed' end"""
 
 
-def _repaired(side: str, letters: str, limit: int) -> str:
-    """The first notation that reads a side, as a struct of `value` and `form`; else null."""
-    text, unsigned = f"trim({side}, ' ')", r"\d+(?:\.\d+)?"
-    dms = rf"""^(\d+)°(\d+)''({unsigned})"(?i:[{letters}])$"""
-    sign = f"if(upper(right({text}, 1)) = '{letters[1]}', -1, 1)"
-
-    def part(pattern: str, group: int = 1) -> str:
-        return f"try_cast(replace(regexp_extract({text}, '{pattern}', {group}), ',', '.') as double)"
-
-    notations = {
-        "comma": part(r"^([+-]?\d+,\d+)$"),
-        "degree": part(f"^([+-]?{unsigned})°$"),
-        "letter": f"{sign} * {part(f'^({unsigned})°? ?(?i:[{letters}])$')}",
-        "dms": f"""if({part(dms, 2)} < 60 and {part(dms, 3)} < 60,
-            {sign} * ({part(dms)} + {part(dms, 2)} / 60 + {part(dms, 3)} / 3600), null)""",
-    }
-    cases = " ".join(
-        f"when abs({value}) <= {limit} then struct_pack(value := {value}, form := '{form}')"
-        for form, value in notations.items()
-    )
-    return f"""case when {number(side)} is not null
-        then struct_pack(value := {number(side)}, form := 'number') {cases} end"""
-
-
 def _from_town(lat: str, lng: str) -> str:
     distance = kilometres(lat, lng, "lat", "lng")
     return f"if(abs({lat}) <= 90 and abs({lng}) <= 180, {distance}, null)"
@@ -116,8 +93,8 @@ HOTEL_COORDINATE_REPAIR = f"""
 select id, north.value as latitude, east.value as longitude,
     coalesce(north.form, 'none') as latitude_form, coalesce(east.form, 'none') as longitude_form
 from (
-    select id, {_repaired("latitude", "NS", 90)} as north,
-        {_repaired("longitude", "EW", 180)} as east
+    select id, {repaired("latitude", "NS", 90)} as north,
+        {repaired("longitude", "EW", 180)} as east
     from hotels where {IS_BAD})
 """
 
@@ -138,9 +115,9 @@ with recursive points as (
     select id, nullif(replace(lower(name), ' ', ''), '') as house, latitude, longitude
     from {ON_GLOBE} where latitude != 0 or longitude != 0),
 links as (
-    select distinct one.id as id, other.id as partner
-    from points one join points other using (house)
-    where {kilometres("one.latitude", "one.longitude", "other.latitude", "other.longitude")} <= 0.1),
+    select distinct one.id as id, two.id as partner
+    from points one join points two using (house)
+    where {kilometres("one.latitude", "one.longitude", "two.latitude", "two.longitude")} <= 0.1),
 reached(id, member) as (
     select id, id from hotels
     union select reached.id, partner from reached join links on links.id = member)

@@ -29,9 +29,14 @@ def located_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_coordinates(load(spark, data_dir, "hotels"), recorded_lookup(spark, data_dir))
 
 
-def new_enrichment(spark: SparkSession, data_dir: str, lookup: Lookup | None = None) -> Enrichment:
-    """An empty output whose hotels are loaded, and located by `lookup` or the logged responses."""
+def empty_enrichment(spark: SparkSession) -> Enrichment:
+    """A job with neither hotels nor output yet, in a new scratch folder."""
     folder = scratch_path(spark, "enrichment")
-    job = Enrichment(spark, f"{folder}/output", f"{folder}/work")
-    job.load_hotels(load(spark, data_dir, "hotels"), lookup or recorded_lookup(spark, data_dir))
+    return Enrichment(spark, f"{folder}/output", f"{folder}/work")
+
+
+def new_enrichment(spark: SparkSession, data_dir: str) -> Enrichment:
+    """A job without output yet, whose hotels are loaded and located by the logged responses."""
+    job = empty_enrichment(spark)
+    job.load_hotels(load(spark, data_dir, "hotels"), recorded_lookup(spark, data_dir))
     return job

@@ -14,13 +14,36 @@ def number(text: str) -> str:
     return f"if(regexp_full_match({text}, {DECIMAL}) and isfinite({value}), {value}, null)"
 
 
+def repaired(side: str, letters: str, limit: int) -> str:
+    """The first notation that reads a side, as a struct of `value` and `form`; else null."""
+    text, unsigned = f"trim({side}, ' ')", r"\d+(?:\.\d+)?"
+    dms = rf"""^(\d+)°(\d+)''({unsigned})"(?i:[{letters}])$"""
+    sign = f"if(upper(right({text}, 1)) = '{letters[1]}', -1, 1)"
+
+    def part(pattern: str, group: int = 1) -> str:
+        digits = f"regexp_extract({text}, '{pattern}', {group})"
+        return f"try_cast(replace({digits}, ',', '.') as double)"
+
+    notations = {
+        "comma": part(r"^([+-]?\d+,\d+)$"),
+        "degree": part(f"^([+-]?{unsigned})°$"),
+        "letter": f"{sign} * {part(f'^({unsigned})°? ?(?i:[{letters}])$')}",
+        "dms": f"""if({part(dms, 2)} < 60 and {part(dms, 3)} < 60,
+            {sign} * ({part(dms)} + {part(dms, 2)} / 60 + {part(dms, 3)} / 3600), null)""",
+    }
+    cases = " ".join(
+        f"when abs({value}) <= {limit} then struct_pack(value := {value}, form := '{form}')"
+        for form, value in notations.items()
+    )
+    return f"""case when {number(side)} is not null
+        then struct_pack(value := {number(side)}, form := 'number') {cases} end"""
+
+
 def spelled(x: str, y: str, length: int = 4) -> str:
     """The geohash of the cell in grid column `x` and grid row `y`."""
     x_bits, y_bits = (5 * length + 1) // 2, 5 * length // 2
-    bits = [
-        f"(({y} >> {y_bits - 1 - n // 2}) & 1)" if n % 2 else f"(({x} >> {x_bits - 1 - n // 2}) & 1)"
-        for n in range(5 * length)
-    ]
+    axes = [(y, y_bits) if n % 2 else (x, x_bits) for n in range(5 * length)]
+    bits = [f"(({axis} >> {width - 1 - n // 2}) & 1)" for n, (axis, width) in enumerate(axes)]
     digits = (
         " + ".join(f"{bit} * {16 >> place}" for place, bit in enumerate(bits[start : start + 5]))
         for start in range(0, len(bits), 5)
@@ -74,6 +97,32 @@ PLAUSIBLE = f"(from {USABLE} where avg_tmpr_c between -90 and 60)"
 PLACED = with_geohash(f"(from weather where {FINITE})")
 DAILY_MEANS = daily_means()
 
+REPAIRED_WEATHER = rf"""(
+    with read as (
+        select *, trim(wthr_date, ' ') as text,
+            case when regexp_full_match(text, '\d\d?[-.]\d\d?[-.][1-9]\d{{3}}')
+                then try_strptime(replace(text, '.', '-'), '%d-%m-%Y')
+                when regexp_full_match(
+                    text, '[1-9]\d{{3}}[-/]\d\d?[-/]\d\d?([ T]\d\d:[\d:.+Z-]*)?')
+                then try_strptime(replace(regexp_extract(text, '[^ T]*'), '/', '-'), '%Y-%m-%d')
+                end::date as dated,
+            if(lng > 180 and lng <= 360, lng - 360, lng) as east,
+            abs(lat) <= 90 and abs(east) <= 180 and (lat != 0 or lng != 0) as known,
+            if(avg_tmpr_f between -130 and 140, avg_tmpr_f, null) as f,
+            if(avg_tmpr_c between -90 and 60, avg_tmpr_c, null) as c,
+            case when abs(c - (f - 32) / 1.8) <= 0.15 then [f, c]
+                when f between -90 and 60 and abs(f - (avg_tmpr_c - 32) / 1.8) <= 0.15
+                then [avg_tmpr_c, f]
+                when f is null then [c * 1.8 + 32, c]
+                when c is null then [f, (f - 32) / 1.8] end as units
+        from weather)
+    select if({REAL_DATE}, wthr_date, if(dated <= delivered_at, dated::varchar, null)) as wthr_date,
+        if(known, lat, null) as lat, if(known, east, null) as lng,
+        units[1] as avg_tmpr_f, units[2] as avg_tmpr_c,
+        read.wthr_date as old_wthr_date, read.lat as old_lat, read.lng as old_lng,
+        read.avg_tmpr_f as old_avg_tmpr_f, read.avg_tmpr_c as old_avg_tmpr_c, year
+    from read)"""
+
 
 def json_point(document: str, path: str) -> str:
     """The struct of the two JSON numbers under a geometry's path, or null."""
@@ -143,11 +192,13 @@ REVISED_HOTELS = f"""(
 # Each match is one field with its leading comma; a line's `fields` are those without the quoting.
 CSV_LINES = r"""(
     select *, list_transform(matches, lambda m: nullif(if(m[2] = '"',
-            regexp_replace(regexp_extract(m, '^,"((?:[^"\\]|\\.|\\$)*)', 1), '\\(["\\])', '\1', 'g'),
+            regexp_replace(
+                regexp_extract(m, '^,"((?:[^"\\]|\\.|\\$)*)', 1), '\\(["\\])', '\1', 'g'),
             m[2:]), '')) as fields,
         max(line_text) filter (line_no = 1) over (partition by file_name) as header
     from (
-        select *, regexp_extract_all(',' || line_text, ',(?:"(?:[^"\\]|\\.|\\$)*)?[^,]*') as matches
+        select *,
+            regexp_extract_all(',' || line_text, ',(?:"(?:[^"\\]|\\.|\\$)*)?[^,]*') as matches
         from hotel_csv_lines))"""
 
 

@@ -6,6 +6,7 @@ from geoenrich.jobs.current_readings import CurrentReadings
 from geoenrich.jobs.quarantine import split_weather
 from geoenrich.jobs.site_sketches import SiteSketches
 from geoenrich.operators.readings import daily_cells
+from geoenrich.operators.repairs import reading_repairs
 from geoenrich.plans.inputs import YEAR
 from geoenrich.reports import weather_quality
 from geoenrich.sources.archive import file_weather, read_archive
@@ -36,11 +37,26 @@ def weather_date_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_quality.date_catalog(load(spark, data_dir, "weather"))
 
 
+def weather_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete a month's dates are after each day of waiting, to choose when to run."""
+    return weather_quality.delivery_delays(load(spark, data_dir, "weather"))
+
+
+def weather_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings whose date, place or temperatures a repair changes, before and after."""
+    return reading_repairs(load(spark, data_dir, "weather"))
+
+
 def weather_temperature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, the missing, impossible and inconsistent temperatures that distort the means."""
     return weather_quality.temperature_audit(load(spark, data_dir, "weather"))
 
 
+def site_temperature_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much warmer or colder each site runs than the others in its cell."""
+    return weather_quality.site_bias(load(spark, data_dir, "weather"))
+
+
 def reading_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that lie far from the others of their day and cell."""
     return weather_quality.outlying_readings(load(spark, data_dir, "weather"))

@@ -1,6 +1,15 @@
 """The results of `plans.weather` in DuckDB's SQL."""
 
-from geoenrich.plans.shared_sql import FINITE, REAL_DATE, USABLE, daily_cells, daily_means, usable
+from geoenrich.plans.shared_sql import (
+    FINITE,
+    PLAUSIBLE,
+    REAL_DATE,
+    REPAIRED_WEATHER,
+    USABLE,
+    daily_cells,
+    daily_means,
+    usable,
+)
 
 WEATHER_DAILY_CELLS = f"select * from {daily_cells()}"
 
@@ -34,6 +43,24 @@ from (
 group by wthr_date, dated
 """
 
+WEATHER_DELIVERY_DELAYS = f"""
+select *, sum(readings) over (partition by year_month order by delay_days)
+    / sum(readings) over (partition by year_month) as arrived_share
+from (
+    select wthr_date[:7] as year_month,
+        (delivered_at::date - try_cast(wthr_date as date))::int as delay_days, count(*) as readings
+    from {USABLE} group by all)
+"""
+
+WEATHER_REPAIRS = f"""
+select * exclude year, concat_ws(',',
+    if(wthr_date is distinct from old_wthr_date, 'date', null),
+    if([lat, lng] is distinct from [old_lat, old_lng], 'place', null),
+    if([avg_tmpr_f, avg_tmpr_c] is distinct from [old_avg_tmpr_f, old_avg_tmpr_c],
+        'temperature', null)) as changed
+from {REPAIRED_WEATHER} where changed != ''
+"""
+
 WEATHER_TEMPERATURE_AUDIT = f"""
 select lat, lng, count(*) as readings,
     count(*) filter (gaps = 2) as both_missing,
@@ -49,6 +76,18 @@ from (
 group by lat, lng
 """
 
+SITE_TEMPERATURE_BIAS = f"""
+with compared as (
+    select *, mean_c - avg(mean_c) over (
+        partition by wthr_date, geohash
+        rows between unbounded preceding and unbounded following exclude current row) as excess
+    from (
+        select wthr_date, geohash, lat, lng, avg(avg_tmpr_c) as mean_c
+        from {PLAUSIBLE} group by all))
+select lat, lng, geohash, count(excess) as days, avg(excess) as bias_c, stddev_pop(excess) as sd_c
+from compared group by all having days >= 10
+"""
+
 READING_OUTLIERS = f"""
 with centred as (
     select wthr_date, geohash, lat, lng, avg_tmpr_c, median(avg_tmpr_c) over peers as median_c

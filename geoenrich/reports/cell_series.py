@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from geoenrich.functions.dates import day_number, day_text, year_month
 from geoenrich.functions.geohash import cell_code, cell_name
+from geoenrich.functions.temperatures import is_frost
 from geoenrich.operators.hotels import self_located
-from geoenrich.operators.readings import daily_means, is_frost, plausible_readings
+from geoenrich.operators.readings import daily_means, plausible_readings
 
 
 def moving_average(weather: DataFrame) -> DataFrame:

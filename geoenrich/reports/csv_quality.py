@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoenrich.functions.columns import first_label
 from geoenrich.functions.coordinates import DECIMAL
 from geoenrich.functions.csv_lines import field_count, has_open_quote, integer, text_fields
-from geoenrich.functions.text import first_label, is_blank
+from geoenrich.functions.text import is_blank
 from geoenrich.operators.joins import balanced_join
 from geoenrich.sources.hotel_csv import COLUMNS
 

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoenrich.functions import sphere
+from geoenrich.functions.columns import first_label
 from geoenrich.functions.coordinates import decimal_degrees
 from geoenrich.functions.geohash import cell_code, cell_name
 from geoenrich.functions.responses import first_point, parse_body, result_point
-from geoenrich.functions.text import first_label
-from geoenrich.geocoding.addresses import hotels_to_geocode
+from geoenrich.geocoding.addresses import Geocoder, hotels_to_geocode, needed_requests
+from geoenrich.geocoding.towns import town_centres, town_key
 from geoenrich.operators.hotels import SIDES
 from geoenrich.operators.joins import balanced_join
 
@@ -30,13 +32,13 @@ def request_list(hotels: DataFrame, responses: DataFrame) -> DataFrame:
 def response_outcomes(responses: DataFrame) -> DataFrame:
     """Each response's `outcome`, the number of its results and, if it is 'ok', its first point."""
     parsed = responses.withColumn(
-        "answer", F.when(F.isnotnull("http_status"), parse_body(F.col("body")))
+        "answer", F.when(F.isnotnull("http_status"), parse_body("body"))
     )
     results = F.coalesce(F.array_size("answer.results"), F.lit(0))
     read = parsed.withColumns(
         {
             "result_count": F.when(F.isnotnull("answer"), results),
-            "point": first_point(F.col("answer.results")),
+            "point": first_point("answer.results"),
         }
     )
     outcome = first_label(
@@ -56,7 +58,7 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
 def ambiguous_addresses(responses: DataFrame) -> DataFrame:
     """The addresses whose results, over all their responses, lie in more than one cell."""
     points = F.transform(
-        parse_body(F.col("body"))["results"],
+        parse_body("body")["results"],
         lambda result, rank: result_point(result).withField("is_best", rank == 0),
     )
     candidates = responses.select(
@@ -99,3 +101,48 @@ def hotel_outcomes(hotels: DataFrame, outcomes: DataFrame) -> DataFrame:
             F.coalesce(decimal_degrees("longitude"), "lng").alias("longitude"),
         )
     )
+
+
+def answer_checks(
+    hotels: DataFrame,
+    geocoder: Geocoder,
+    gazetteer: DataFrame,
+    *,
+    own_side_km: float = 10.0,
+    town_km: float = 100.0,
+) -> DataFrame:
+    """Each hotel row that the geocoder fills, with the `verdict` of what else is known about it.
+
+    The job keeps a readable coordinate and fills only the other, so a wrong answer yields a point
+    that neither source meant. `own_side_km` is how far that point is from the answer, and
+    `town_km` how far the answer is from the hotel's town. Without either it is 'unchecked'.
+    """
+    answers = geocoder.locate(needed_requests(hotels)).select("request_text", "lat", "lng")
+    towns = town_centres(gazetteer).select("key", sphere.position("lat", "lng").alias("centre"))
+    own = (decimal_degrees(side).alias(side) for side in SIDES)
+    waiting = hotels_to_geocode(hotels).select("id", "request_text", town_key().alias("key"), *own)
+    answered = balanced_join(waiting, answers, ["request_text"])
+
+    mixed = sphere.position(F.coalesce("latitude", "lat"), F.coalesce("longitude", "lng"))
+    has_own_side = F.coalesce(*SIDES).isNotNull()
+    verdict = first_label(
+        {
+            "contradicts_own_side": F.col("own_side_km") > own_side_km,
+            "far_from_town": F.col("town_km") > town_km,
+            "unchecked": F.coalesce("own_side_km", "town_km").isNull(),
+        },
+        otherwise="confirmed",
+    )
+    return (
+        balanced_join(answered, towns, ["key"], "left")
+        .withColumns({"at": sphere.position("lat", "lng"), "mixed": mixed})
+        .select(
+            "id",
+            "request_text",
+            "lat",
+            "lng",
+            F.when(has_own_side, sphere.distance_km("at", "mixed")).alias("own_side_km"),
+            F.when(F.isnotnull("centre"), sphere.distance_km("at", "centre")).alias("town_km"),
+        )
+        .withColumn("verdict", verdict)
+    )

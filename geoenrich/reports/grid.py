@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoenrich import schemas
-from geoenrich.functions.dates import day_bit, year_month
+from geoenrich.functions.dates import day_bit, day_number, year_month
 from geoenrich.functions.geohash import (
     MAX_PRECISION,
     PRECISION,
@@ -13,12 +13,15 @@ from geoenrich.functions.geohash import (
     bounds,
     cell_code,
     cell_name,
+    coarsen,
+    neighbourhood,
     neighbours,
 )
+from geoenrich.functions.temperatures import is_plausible
 from geoenrich.operators.components import connected_components
 from geoenrich.operators.hotels import SIDES, self_located
 from geoenrich.operators.joins import balanced_join
-from geoenrich.operators.readings import placed_readings, plausible_readings
+from geoenrich.operators.readings import per_day, placed_readings, plausible_readings
 from geoenrich.sources.storage import materialize
 
 
@@ -36,20 +39,18 @@ def tagged_readings(weather: DataFrame) -> DataFrame:
 def weather_cells(weather: DataFrame) -> DataFrame:
     """Each cell with readings: its bounds, sites, neighbours, and how many of those report too."""
     sites = placed_readings(weather.select("lat", "lng").distinct()).groupBy("cell").count()
-    around = neighbours(F.col("cell"))
     # Each cell announces itself at place 0, and to its neighbours at the other places.
-    announced = sites.select(
-        F.posexplode(F.array_prepend(around, F.col("cell"))).alias("place", "cell"), "count"
-    )
+    announced = sites.select(F.posexplode(neighbourhood("cell")).alias("place", "cell"), "count")
     cells = announced.groupBy("cell").agg(
         F.max(F.when(F.col("place") == 0, F.col("count"))).alias("sites"),
         F.count_if(F.col("place") > 0).cast("int").alias("reporting_neighbours"),
     )
+    around = F.sort_array(neighbours("cell"))
     return cells.filter(F.isnotnull("sites")).select(
         cell_name("cell").alias("geohash"),
         *(edge.alias(name) for name, edge in bounds("cell").items()),
         "sites",
-        F.transform(F.sort_array(around), lambda code: cell_name(code)).alias("neighbours"),
+        F.transform(around, lambda code: cell_name(code)).alias("neighbours"),
         "reporting_neighbours",
     )
 
@@ -81,7 +82,7 @@ def cell_pyramid(weather: DataFrame) -> DataFrame:
             F.max("avg_tmpr_c").alias("max_c"),
         )
     )
-    area = ancestor_name("area.cell", F.col("area.length"))
+    area = ancestor_name("area.cell", "area.length")
     return (
         months.withColumn("area", F.explode(ancestors("cell")))
         .groupBy("year_month", area.alias("geohash"))
@@ -98,10 +99,20 @@ def cell_pyramid(weather: DataFrame) -> DataFrame:
 
 def precision_tradeoff(hotels: DataFrame, weather: DataFrame, longest: int = 7) -> DataFrame:
     """Per geohash length: the hotels a join would reach, its size, and the spread within a cell."""
-    readings = _at_every_length(plausible_readings(weather), "lat", "lng", longest)
+    readings = placed_readings(weather.filter(is_plausible()))
+    finest = per_day(
+        readings.withColumn("finest", cell_code("lat", "lng", longest)),
+        ["finest"],
+        F.min("avg_tmpr_c").alias("low"),
+        F.max("avg_tmpr_c").alias("high"),
+    )
+    # Cells of every length nest in those of one character, so one shuffle serves all lengths.
+    nested = finest.withColumns({"day": day_number(), "area": coarsen("finest", longest, 1)})
     weather_side = (
-        readings.groupBy("length", "cell", "wthr_date")
-        .agg((F.max("avg_tmpr_c") - F.min("avg_tmpr_c")).alias("spread"))
+        nested.repartition("day", "area")
+        .select("*", F.inline(ancestors("finest", longest)))
+        .groupBy("day", "area", "length", "cell")
+        .agg((F.max("high") - F.min("low")).alias("spread"))
         .groupBy("length", "cell")
         .agg(F.count("*").alias("days"), F.sum("spread").alias("spread"))
     )
@@ -151,7 +162,7 @@ def adaptive_grid(
         occupied.withColumn("in_parent", F.sum("hotel_rows").over(siblings))
         .filter((length == 1) | (F.col("in_parent") > capacity))
         .filter((length == longest) | (F.col("hotel_rows") <= capacity))
-        .select(ancestor_name("cell", length, longest).alias("geohash"), "hotel_rows", "readings")
+        .select(ancestor_name("cell", "length", longest).alias("geohash"), "hotel_rows", "readings")
         .fillna({"readings": 0})
     )
 
@@ -160,7 +171,7 @@ def regions(hotels: DataFrame) -> DataFrame:
     """Each cell with hotels, and the region of touching such cells that it belongs to."""
     members = materialize(self_located(hotels).select("id", "cell").distinct(), "hotel-cells")
     cells = members.groupBy("cell").agg(F.count("*").alias("hotels"))
-    touching = cells.select("cell", F.explode(neighbours(F.col("cell")))).toDF("a", "b")
+    touching = cells.select("cell", F.explode(neighbours("cell"))).toDF("a", "b")
     edges = touching.filter(F.col("a") < F.col("b")).join(
         cells.select(F.col("cell").alias("b")), "b", "left_semi"
     )

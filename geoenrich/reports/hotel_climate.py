@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from geoenrich.functions.dates import day_number, year_month
 from geoenrich.functions.geohash import cell_name
+from geoenrich.functions.temperatures import is_frost
 from geoenrich.functions.text import place_label
 from geoenrich.operators.joins import balanced_join, fan_out_join
-from geoenrich.operators.readings import daily_means, is_frost
+from geoenrich.operators.readings import daily_means
 from geoenrich.operators.revisions import versions_by_day
 
 

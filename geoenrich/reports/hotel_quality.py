@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich.functions import sphere
+from geoenrich.functions.columns import first_label
 from geoenrich.functions.coordinates import (
     coordinate_state,
     on_globe,
     repaired_latitude,
     repaired_longitude,
 )
-from geoenrich.functions.text import first_label, is_blank, place_label
+from geoenrich.functions.text import is_blank, place_label
 from geoenrich.geocoding.towns import town_centres, town_key
 from geoenrich.operators.components import connected_components
 from geoenrich.operators.hotels import (
@@ -32,7 +33,7 @@ def bad_coordinates(hotels: DataFrame) -> DataFrame:
 
 
 def repeated_ids(hotels: DataFrame) -> DataFrame:
-    """The ids with several rows: how many, how many distinct or bad, and the columns `differing`."""
+    """The ids with several rows: how many, how many distinct or bad, and what is `differing`."""
     fields = [name for name in hotels.columns if name != "id"]
 
     def differs(name: str) -> Column:

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoenrich import schemas
 from geoenrich.functions.dates import date_parts, folder_name
+from geoenrich.functions.geohash import geohash
+from geoenrich.operators.hotels import SIDES
+
+_FAULTS = ("misfiled_rows", "misplaced_hotels", "inconsistent_cells")
 
 
 def folder_counts(enriched: DataFrame) -> DataFrame:
@@ -14,3 +19,35 @@ def folder_counts(enriched: DataFrame) -> DataFrame:
         F.count("id").alias("hotel_rows"),
     )
     return dates.select(folder_name(date_parts()).alias("folder"), *dates.columns[1:])
+
+
+def audit(filed: DataFrame) -> DataFrame:
+    """Per `folder` of the output: its rows and cells, and the faults that no single run leaves.
+
+    A row is misfiled if its date belongs in another folder, and a hotel misplaced if its point
+    is not in the row's cell. A cell is inconsistent if its rows disagree on the weather, or if it
+    has a row without hotel beside others: the marks of two runs' files in one folder.
+    """
+    weather = F.xxhash64(*schemas.names(schemas.CELL_DAY))
+    misplaced = F.isnotnull("id") & ~geohash(*SIDES).eqNullSafe(F.col("geohash"))
+    cells = filed.groupBy("folder", "wthr_date", "geohash").agg(
+        F.count("*").alias("rows"),
+        F.count("id").alias("hotels"),
+        F.count_if(misplaced).alias("misplaced"),
+        (F.min(weather) != F.max(weather)).alias("disagree"),
+    )
+    rows, in_place = F.col("rows"), F.col("folder") == folder_name(date_parts())
+    inconsistent = F.col("disagree") | (rows > F.greatest("hotels", F.lit(1)))
+    return cells.groupBy("folder").agg(
+        F.sum(rows).alias("row_count"),
+        F.count("*").alias("cells"),
+        F.sum(F.when(in_place, 0).otherwise(rows)).alias("misfiled_rows"),
+        F.sum("misplaced").alias("misplaced_hotels"),
+        F.count_if(inconsistent).alias("inconsistent_cells"),
+    )
+
+
+def faulty_folders(filed: DataFrame) -> list[str]:
+    """The sorted folders in which the `audit` finds a fault."""
+    faulty = audit(filed).filter(F.greatest(*_FAULTS) > 0)
+    return sorted(folder for (folder,) in faulty.select("folder").collect())

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich.functions.coordinates import on_globe
-from geoenrich.functions.dates import year_month
-from geoenrich.functions.geohash import cell_code, cell_name, neighbours
+from geoenrich.functions.dates import as_date, year_month
+from geoenrich.functions.geohash import cell_code, cell_name, neighbourhood
 from geoenrich.functions.text import is_blank
 from geoenrich.operators.hotels import SIDES, hotels_on_globe, self_located
-from geoenrich.operators.joins import FAN_OUT_SHARD_ROWS, balanced_join, fan_out_join
+from geoenrich.operators.joins import balanced_join, fan_out_join
 from geoenrich.operators.nearest import nearest_targets
 from geoenrich.operators.readings import daily_means, plausible_readings
 from geoenrich.sources.storage import materialize
 
+_MONTH_DAYS = range(1, 32)
+
 
 def nearest_towns(hotels: DataFrame, gazetteer: DataFrame, within_km: float = 50.0) -> DataFrame:
     """Each located hotel row with its nearest town, which also fills a blank city or country."""
@@ -51,25 +53,34 @@ def distance_weighted_temperatures(
 ) -> DataFrame:
     """The daily temperature at each hotel point, from its nearest sites weighted by 1/distance².
 
-    The sites are chosen once, not per day. Distances under a kilometre count as one.
+    The sites are chosen once, not per day. Distances under a kilometre count as one. Temperatures
+    travel a month per row, and become a row per hotel and day only after the last shuffle.
     """
-    readings = plausible_readings(weather).filter(on_globe("lat", "lng"))
+    months = materialize(_site_months(weather), "site-months")
     points = hotels_on_globe(hotels).select("id", *SIDES).distinct()
     nearest = nearest_targets(
-        points, readings.select("lat", "lng").distinct(), within_km=within_km, count=sites
+        points, months.select("lat", "lng").distinct(), within_km=within_km, count=sites
     )
-    weight = F.pow(F.greatest("distance_km", F.lit(1.0)), -2)
-    weighted = nearest.select(*SIDES, "lat", "lng", weight.alias("weight"))
-    chosen = materialize(balanced_join(points, weighted, list(SIDES)), "chosen-sites")
-
-    site_days = readings.groupBy("lat", "lng", "wthr_date").agg(F.avg("avg_tmpr_c").alias("value"))
-    return (
-        balanced_join(chosen, site_days, ["lat", "lng"], shard_rows=FAN_OUT_SHARD_ROWS)
-        .groupBy("id", *SIDES, "wthr_date")
-        .agg(
-            F.count("*").cast("int").alias("sites_used"),
-            (F.sum(F.col("weight") * F.col("value")) / F.sum("weight")).alias("estimate_c"),
-        )
+    weighted = nearest.withColumn("weight", F.pow(F.greatest("distance_km", F.lit(1.0)), -2))
+    offered = (
+        balanced_join(materialize(weighted, "chosen-sites"), months, ["lat", "lng"])
+        .groupBy(*SIDES, "year_month")
+        .agg(F.collect_list(F.struct("weight", "means")).alias("chosen"))
+    )
+    days = balanced_join(points, offered, list(SIDES)).select(
+        "*", F.posexplode(F.lit([f"-{day:02d}" for day in _MONTH_DAYS])).alias("place", "suffix")
+    )
+    chosen = [F.get("chosen", site) for site in range(sites)]
+    terms = [(site["weight"], site["means"][F.col("place")]) for site in chosen]
+    used = sum(mean.isNotNull().cast("int") for _, mean in terms)
+    total = sum(F.coalesce(weight * mean, F.lit(0.0)) for weight, mean in terms)
+    weights = sum(F.when(mean.isNotNull(), weight).otherwise(0.0) for weight, mean in terms)
+    return days.filter(used > 0).select(
+        "id",
+        *SIDES,
+        F.concat("year_month", "suffix").alias("wthr_date"),
+        used.alias("sites_used"),
+        F.try_divide(total, weights).alias("estimate_c"),
     )
 
 
@@ -80,7 +91,7 @@ def neighbour_filled_temperatures(hotels: DataFrame, weather: DataFrame) -> Data
     sources = (
         members.select(F.col("cell").alias("home"))
         .distinct()
-        .withColumn("cell", F.explode(F.array_append(neighbours(home), home)))
+        .withColumn("cell", F.explode(neighbourhood("home")))
     )
     offered = (
         daily_means(weather)
@@ -95,7 +106,7 @@ def neighbour_filled_temperatures(hotels: DataFrame, weather: DataFrame) -> Data
     borrowed = F.isnull("own")
     days = offered.select(
         home.alias("cell"),
-        cell_name(home).alias("geohash"),
+        cell_name("home").alias("geohash"),
         "wthr_date",
         F.coalesce("own", "around").alias("mean_c"),
         F.when(borrowed, "neighbours").otherwise("own").alias("source"),
@@ -118,7 +129,7 @@ def spread_temperatures(hotels: DataFrame, weather: DataFrame, rings: int = 5) -
         "cell-months",
     )
     cell, mean = F.col("cell"), F.col("mean_c")
-    reach = F.array_append(neighbours(cell), cell)
+    reach = neighbourhood("cell")
     stays = F.col("to") == cell
     values = measured
     for ring in range(1, rings + 1):
@@ -141,5 +152,17 @@ def spread_temperatures(hotels: DataFrame, weather: DataFrame, rings: int = 5) -
         .select("cell", F.explode("months").alias("year_month"))
     )
     return wanted.join(values, ["year_month", "cell"], "left").select(
-        cell_name(cell).alias("geohash"), "year_month", mean, F.col("ring").alias("filled_round")
+        cell_name("cell").alias("geohash"), "year_month", mean, F.col("ring").alias("filled_round")
+    )
+
+
+def _site_months(weather: DataFrame) -> DataFrame:
+    """Per site and month: an array of the `means` of its days, null where it has no reading."""
+    means = (F.avg(F.when(F.col("nth") == day, F.col("avg_tmpr_c"))) for day in _MONTH_DAYS)
+    return (
+        plausible_readings(weather)
+        .filter(on_globe("lat", "lng"))
+        .withColumn("nth", F.dayofmonth(as_date()))
+        .groupBy("lat", "lng", year_month())
+        .agg(F.array(*means).alias("means"))
     )

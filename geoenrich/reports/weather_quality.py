@@ -1,28 +1,26 @@
 """Faults in the weather: misfiled, late, impossible, outlying and restated readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoenrich.functions.columns import first_label
 from geoenrich.functions.coordinates import is_finite
-from geoenrich.functions.dates import as_date, date_parts, folder_name, is_real_date
+from geoenrich.functions.dates import as_date, date_parts, folder_name, is_real_date, year_month
 from geoenrich.functions.geohash import cell_name
-from geoenrich.functions.text import first_label
+from geoenrich.functions.temperatures import PLAUSIBLE_C, PLAUSIBLE_F, is_plausible, units_agree
 from geoenrich.operators.joins import balanced_join
 from geoenrich.operators.medians import with_median_and_mad
 from geoenrich.operators.readings import (
-    PLAUSIBLE_C,
-    PLAUSIBLE_F,
     daily_means,
     distinct_dates,
     has_place,
+    per_day,
+    placed_readings,
     plausible_readings,
     usable_readings,
 )
 from geoenrich.sources.storage import materialize
 
-# How far the Celsius value may be from the Fahrenheit one, both having one decimal.
-UNIT_TOLERANCE_C = 0.15
-
 
 def folder_stock(archive: DataFrame) -> DataFrame:
     """Per archive folder: its rows, distinct date texts, misfiled rows and last delivery."""
@@ -63,6 +61,18 @@ def date_catalog(weather: DataFrame, late_after_days: int = 1) -> DataFrame:
     )
 
 
+def delivery_delays(weather: DataFrame) -> DataFrame:
+    """Per month and `delay_days`: the usable readings that late, and the share arrived by then.
+
+    It tells how long to wait before a date is complete enough to publish.
+    """
+    delay = F.datediff(F.col("delivered_at").cast("date"), as_date()).alias("delay_days")
+    counts = usable_readings(weather).groupBy(year_month(), delay).count()
+    month = Window.partitionBy("year_month")
+    share = F.sum("count").over(month.orderBy("delay_days")) / F.sum("count").over(month)
+    return counts.withColumn("arrived_share", share).withColumnRenamed("count", "readings")
+
+
 def temperature_audit(weather: DataFrame) -> DataFrame:
     """Per site: its readings by the first fault of their temperatures, and the `sound` ones."""
     celsius, fahrenheit = F.col("avg_tmpr_c"), F.col("avg_tmpr_f")
@@ -70,7 +80,7 @@ def temperature_audit(weather: DataFrame) -> DataFrame:
         "both_missing": celsius.isNull() & fahrenheit.isNull(),
         "one_missing": celsius.isNull() | fahrenheit.isNull(),
         "implausible": ~(celsius.between(*PLAUSIBLE_C) & fahrenheit.between(*PLAUSIBLE_F)),
-        "mismatched": F.abs(celsius - (fahrenheit - 32) / 1.8) > UNIT_TOLERANCE_C,
+        "mismatched": ~units_agree(fahrenheit, celsius),
     }
     counts = [F.count_if(F.col("state") == state).alias(state) for state in (*faults, "sound")]
     return (
@@ -81,6 +91,33 @@ def temperature_audit(weather: DataFrame) -> DataFrame:
     )
 
 
+def site_bias(weather: DataFrame, min_days: int = 10) -> DataFrame:
+    """By how much each site runs warmer than the other sites of its cell, and how steadily.
+
+    A miscalibrated sensor is never an outlier, but shifts its cell's mean every day. `bias_c` and
+    `sd_c` are taken over the days on which another site reported; it takes `min_days` of them.
+    """
+    keys, mean = ["wthr_date", "cell"], F.col("mean_c")
+    readings = placed_readings(weather.filter(is_plausible()))
+    site_days = materialize(
+        per_day(readings, ["cell", "lat", "lng"], F.avg("avg_tmpr_c").alias("mean_c")), "site-days"
+    )
+    totals = site_days.groupBy(keys).agg(F.count("*").alias("count"), F.sum(mean).alias("sum_c"))
+    shared = materialize(totals.filter(F.col("count") > 1), "shared-cells")
+    excess = mean - (F.col("sum_c") - mean) / (F.col("count") - 1)
+    return (
+        balanced_join(site_days, shared, keys, key_counts=shared)
+        .groupBy("lat", "lng", "cell")
+        .agg(
+            F.count("*").alias("days"),
+            F.avg(excess).alias("bias_c"),
+            F.stddev_pop(excess).alias("sd_c"),
+        )
+        .filter(F.col("days") >= min_days)
+        .select("lat", "lng", cell_name("cell").alias("geohash"), "days", "bias_c", "sd_c")
+    )
+
+
 def outlying_readings(
     weather: DataFrame, *, min_readings: int = 5, min_degrees: float = 5.0, min_mads: float = 6.0
 ) -> DataFrame:

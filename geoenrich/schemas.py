@@ -1,5 +1,8 @@
 """Declared schemas of the tables the library reads and writes."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 READING = "wthr_date string, lat double, lng double, avg_tmpr_f double, avg_tmpr_c double"
 WEATHER = f"{READING}, year int, month int, day int, delivered_at timestamp_ntz"
 
@@ -23,6 +26,21 @@ CELL_DAY = (
 ENRICHED = f"{CELL_DAY}, {LOCATED_HOTEL}"
 
 
+def types(schema: str) -> dict[str, str]:
+    """The type of each column in a flat schema like those above."""
+    return dict(field.split() for field in schema.split(","))
+
+
 def names(schema: str) -> list[str]:
-    """The column names of one of the schemas above."""
-    return [field.split()[0] for field in schema.split(",")]
+    """The column names in a flat schema."""
+    return list(types(schema))
+
+
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly the schema's columns: null where one is missing or a value cannot be cast."""
+    return rows.select(
+        *(
+            (F.col(name) if name in rows.columns else F.lit(None)).try_cast(kind).alias(name)
+            for name, kind in types(schema).items()
+        )
+    )

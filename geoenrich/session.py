@@ -4,16 +4,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Storage account keys are not among the settings that Spark hides from its logs by default.
-_REDACTED = r"(?i)secret|password|token|access[.]?key|account[.]key"
+_DEFAULTS = {
+    # Storage account keys are not among the settings that Spark hides from its logs by default.
+    "spark.redaction.regex": r"(?i)secret|password|token|access[.]?key|account[.]key",
+    # Recording the Python line of every column operation makes planning several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(name: str, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session that keeps streaming state on disk. Master and sizing are left to spark-submit."""
-    builder = SparkSession.builder.appName(name).config("spark.redaction.regex", _REDACTED)
-    spark = builder.config(map=dict(config or {})).getOrCreate()
+    settings = {**_DEFAULTS, **(config or {})}
+    spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
     if not spark.sparkContext.getConf().contains(_STATE_STORE):
         spark.conf.set(_STATE_STORE, _ROCKSDB)
     return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,6 @@
 """The weather archive: Parquet files under year=YYYY/month=MM/day=DD, by the day of filing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoenrich import schemas
@@ -8,21 +8,32 @@ from geoenrich.sources import storage
 from geoenrich.sources.partitioned import PartitionedTable
 
 _IN_FILES = f"{schemas.READING}, delivered_at timestamp_ntz"
-_FOLDER_FORMATS = {"year": "%04d", "month": "%02d", "day": "%02d"}
+_FOLDER_DIGITS = {"year": 4, "month": 2, "day": 2}
 
 
 def file_weather(weather: DataFrame, archive: str) -> None:
     """File rows by their own year, month and day columns, replacing only those folders."""
-    parts = {name: F.format_string(padded, name) for name, padded in _FOLDER_FORMATS.items()}
+    parts = {name: _padded(name, digits) for name, digits in _FOLDER_DIGITS.items()}
     PartitionedTable(weather.sparkSession, archive, _IN_FILES, parts).replace(weather)
 
 
 def read_archive(spark: SparkSession, archive: str, year: int | None = None) -> DataFrame:
-    """The archive with year, month and day as columns; given a year, no other is even listed."""
+    """The archive with year, month and day as columns; given a year, no other is even listed.
+
+    The files' own types are cast to the declared ones, and they need not carry `delivered_at`.
+    """
     if not storage.exists(spark, archive):
         raise FileNotFoundError(f"there is no weather archive at {archive}")
     folder = archive if year is None else f"{archive}/year={year:04d}"
     if not storage.exists(spark, folder):
         return storage.no_rows(spark, schemas.WEATHER)
-    reader = spark.read.schema(schemas.WEATHER).option("basePath", archive)
-    return reader.parquet(folder).select(schemas.names(schemas.WEATHER))
+    stored = spark.read.option("basePath", archive).parquet(folder)
+    if missing := set(schemas.names(schemas.READING)) - set(stored.columns):
+        raise ValueError(f"the weather at {folder} lacks {', '.join(sorted(missing))}")
+    return schemas.conform(stored, schemas.WEATHER)
+
+
+def _padded(column: str, digits: int) -> Column:
+    text = F.col(column).cast("string")
+    fits = F.col(column).between(0, 10**digits - 1)
+    return F.when(fits, F.lpad(text, digits, "0")).otherwise(text)

@@ -1,5 +1,6 @@
 """Parquet tables that are updated one whole partition at a time."""
 
+import posixpath
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -8,10 +9,10 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from geoenrich import schemas
-from geoenrich.functions.dates import date_parts, folder_name
+from geoenrich.functions.dates import date_parts, day_number, folder_name
+from geoenrich.session import shuffle_partitions
 from geoenrich.sources import storage
-
-_UNNAMED = "unnamed"
+from geoenrich.sources.drafts import Drafts
 
 
 @dataclass(frozen=True, eq=False)
@@ -19,19 +20,26 @@ class PartitionedTable:
     """A table whose folders are derived from its rows by the expressions in `parts`.
 
     Every write leaves the files of the partitions it does not touch as they are. One job writes
-    to a table at a time.
+    to a table at a time. Where a folder is bounded in size, `lane` is an integer that deals whole
+    folders to tasks in turn; without it, folders are split and combined by their size.
     """
 
     spark: SparkSession
     path: str
     schema: str
     parts: dict[str, Column]
+    lane: Column | None = None
 
     @classmethod
     def by_date(cls, spark: SparkSession, path: str, schema: str) -> "PartitionedTable":
         """A table filed under year=YYYY/month=MM/day=DD by its valid `wthr_date`."""
         return cls(spark, path, schema, date_parts())
 
+    @classmethod
+    def of_cell_days(cls, spark: SparkSession, path: str, schema: str) -> "PartitionedTable":
+        """Like `by_date`, for one row per date and cell, so that the grid bounds a folder."""
+        return cls(spark, path, schema, date_parts(), lane=day_number())
+
     @classmethod
     def by_hash(
         cls, spark: SparkSession, path: str, schema: str, keys: list[str], buckets: int
@@ -46,25 +54,27 @@ class PartitionedTable:
         return schemas.names(self.schema)
 
     def read(self, folders: list[str] | None = None) -> DataFrame:
-        """The whole table, or only the given folders without listing any other."""
-        paths = [self.path] if folders is None else [f"{self.path}/{name}" for name in folders]
-        return storage.read_if_present(self.spark, self.schema, *paths).select(self.columns)
+        """The whole table, or only the given folders, of which just the parents are listed."""
+        if folders is None:
+            return self.read_filed().drop("folder")
+        parents = sorted({posixpath.dirname(f"{self.path}/{name}") for name in folders})
+        return self._scan(*parents).filter(F.col("folder").isin(folders)).drop("folder")
+
+    def read_filed(self) -> DataFrame:
+        """The whole table, with the `folder` that each row was found in."""
+        return self._scan(self.path)
 
     def folders_of(self, rows: DataFrame) -> list[str]:
         """The names of the folders that these rows belong in."""
-        return sorted(name for (name,) in rows.select(folder_name(self.parts)).distinct().collect())
-
-    def cluster(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, splitting large ones, for few well-sized files."""
-        named = rows.withColumn("_folder", F.concat(*self.parts.values()))
-        return named.hint("rebalance", "_folder").drop("_folder")
+        partitions = rows.select(*self._named_parts()).distinct()
+        return sorted(name for (name,) in partitions.select(self._folder()).collect())
 
     def replace(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Make these rows the whole content of their partitions, all in one job.
 
-        Pass `clustered` if the rows still lie as `cluster` left them, to save shuffling them.
+        Pass `clustered` if each task already holds well-sized files' worth of its partitions.
         """
-        writer = self._writer(rows if clustered else self.cluster(rows))
+        writer = self._writer(rows if clustered else self._cluster(rows))
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def append_new(self, rows: DataFrame) -> list[str]:
@@ -73,10 +83,14 @@ class PartitionedTable:
         Null equals null. Repeating the call, also after it broke off, adds nothing twice.
         """
         folders = self.folders_of(rows)
-        offered, stored = rows.select(self.columns).distinct(), self.read(folders)
-        same = [offered[name].eqNullSafe(stored[name]) for name in self.columns]
-        fresh = offered.join(stored, same, "left_anti")
-        self._writer(self.cluster(fresh)).mode("append").parquet(self.path)
+        offered = rows.select(*self.columns, F.lit(False).alias("stored"))
+        fresh = (
+            offered.unionByName(self.read(folders).withColumn("stored", F.lit(True)))
+            .groupBy(self.columns)
+            .agg(F.bool_or("stored").alias("stored"))
+            .filter(~F.col("stored"))
+        )
+        self._writer(self._cluster(fresh)).mode("append").parquet(self.path)
         return folders
 
     def upsert(self, rows: DataFrame, keys: list[str]) -> list[str]:
@@ -94,48 +108,35 @@ class PartitionedTable:
         A change with an id is applied once however often it is offered, so `combine` may add up
         counts. Returns the folders touched.
         """
-        self.recover()
+        drafts = Drafts(self.spark, f"{self.path}/_drafts", self.schema, self.replace)
+        drafts.recover()
         with _cached(changes):
             folders = self.folders_of(changes)
-            if folders and not self._is_applied(change_id):
-                self.rewrite(combine(self.read(folders), changes), change_id=change_id)
+            if folders and not drafts.is_applied(change_id):
+                drafts.submit(combine(self.read(folders), changes), change_id)
         return folders
 
-    def rewrite(
-        self, rows: DataFrame, *, clustered: bool = False, change_id: str | None = None
-    ) -> None:
-        """Like `replace`, for rows computed from the very partitions they replace.
+    def _scan(self, *paths: str) -> DataFrame:
+        # Declared as text, the parts keep their leading zeros.
+        schema = ", ".join([self.schema, *(f"{name} string" for name in self.parts)])
+        rows = storage.read_if_present(self.spark, schema, *paths, basePath=self.path)
+        return rows.select(*self.columns, self._folder().alias("folder"))
 
-        A stop while folders are being swapped would lose rows that exist nowhere else, so they
-        are first saved as a draft, which `recover` can publish.
-        """
-        label = change_id or _UNNAMED
-        with storage.transient_folder(self.spark, f"{self.path}/_drafts", label) as draft:
-            arranged = rows if clustered else self.cluster(rows)
-            arranged.select(self.columns).write.parquet(f"{draft}/rows")
-            storage.mark(self.spark, f"{draft}/complete")
-            self._publish(draft, label)
-
-    def recover(self) -> None:
-        """Finish a rewrite that was stopped. Call it before reading rows in order to rewrite."""
-        for name in storage.child_names(self.spark, f"{self.path}/_drafts"):
-            draft = f"{self.path}/_drafts/{name}"
-            marks = storage.child_names(self.spark, draft)
-            if "complete" in marks and "published" not in marks:
-                self._publish(draft, name.rpartition(".")[0])
-
-    def _publish(self, draft: str, label: str) -> None:
-        self.replace(self.spark.read.schema(self.schema).parquet(f"{draft}/rows"), clustered=True)
-        if label != _UNNAMED and not self._is_applied(label):
-            storage.mark(self.spark, f"{self.path}/_applied/{label}")
-        storage.mark(self.spark, f"{draft}/published")
-
-    def _is_applied(self, change_id: str | None) -> bool:
-        return bool(change_id) and storage.exists(self.spark, f"{self.path}/_applied/{change_id}")
+    def _cluster(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, for few well-sized files."""
+        if self.lane is not None:
+            return rows.repartitionById(shuffle_partitions(self.spark), self.lane)
+        named = rows.withColumn("_folder", F.concat(*self.parts.values()))
+        return named.hint("rebalance", "_folder").drop("_folder")
 
     def _writer(self, clustered: DataFrame) -> DataFrameWriter:
-        parts = (part.alias(name) for name, part in self.parts.items())
-        return clustered.select(*self.columns, *parts).write.partitionBy(*self.parts)
+        return clustered.select(*self.columns, *self._named_parts()).write.partitionBy(*self.parts)
+
+    def _named_parts(self) -> list[Column]:
+        return [part.alias(name) for name, part in self.parts.items()]
+
+    def _folder(self) -> Column:
+        return folder_name({name: F.col(name) for name in self.parts})
 
 
 @contextmanager

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RUN_FOLDER = f"geoenrich-{uuid.uuid4().hex}"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
@@ -42,8 +44,13 @@ def transient_folder(spark: SparkSession, parent: str, label: str) -> Iterator[s
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder that the session names in `spark.checkpoint.dir`."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/geoenrich-{application}/{label}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex}"
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the folder that this process made for its scratch tables, once all are used up."""
+    files, made_here = _resolve(spark, f"{_shared_folder(spark)}/{_RUN_FOLDER}")
+    files.delete(made_here, True)
 
 
 def stage(rows: DataFrame, path: str) -> DataFrame:
@@ -65,10 +72,12 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).selectExpr(f"inline(cast(null as array<struct<{schema}>>))").limit(0)
 
 
-def read_if_present(spark: SparkSession, schema: str, *folders: str) -> DataFrame:
+def read_if_present(spark: SparkSession, schema: str, *folders: str, **options: str) -> DataFrame:
     """Read those of the Parquet folders that exist; one that is yet to be written has no rows."""
     present = [folder for folder in folders if exists(spark, folder)]
-    return spark.read.schema(schema).parquet(*present) if present else no_rows(spark, schema)
+    if not present:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).options(**options).parquet(*present)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from geoenrich.functions.columns import first_label
 from geoenrich.functions.responses import answer_point
-from geoenrich.functions.text import first_label
 from geoenrich.sources.partitioned import PartitionedTable
 from geoenrich.streaming.runner import StreamRun
 
@@ -21,7 +21,7 @@ def hourly_health(responses: DataFrame) -> DataFrame:
         {
             "no_connection": F.isnull("http_status"),
             "refused": F.col("http_status") != 200,
-            "answered": answer_point(F.col("body")).isNotNull(),
+            "answered": answer_point("body").isNotNull(),
         },
         otherwise="unanswered",
     )

@@ -7,6 +7,7 @@ from geoenrich import schemas
 from geoenrich.operators.hotels import Lookup, fill_coordinates
 from geoenrich.operators.revisions import newer_revisions
 from geoenrich.sources.partitioned import PartitionedTable
+from geoenrich.sources.storage import materialize
 from geoenrich.streaming.runner import StreamRun
 
 
@@ -30,6 +31,6 @@ class CleanHotelStream:
         return self.table.read().drop("revised_at")
 
     def _apply(self, stored: DataFrame, revisions: DataFrame) -> DataFrame:
-        newer = newer_revisions(stored, revisions)
+        newer = materialize(newer_revisions(stored, revisions), "revisions")
         cleaned = fill_coordinates(newer, *self.lookups).select(stored.columns)
         return stored.join(newer.select("id"), "id", "left_anti").unionByName(cleaned)

@@ -1,5 +1,8 @@
 """Expressions on dates, which the weather carries as yyyy-MM-dd text."""
 
+from calendar import monthrange
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +28,17 @@ def is_real_date(column: str = "wthr_date") -> Column:
     return as_date(column).isNotNull() & text.rlike(_ISO_SHAPE) & (text >= "0001")
 
 
+@built_once
+def is_date_in(year: int, column: str = "wthr_date") -> Column:
+    """Whether a text is one of a year's dates: a set lookup, far cheaper than `is_real_date`."""
+    dates = (
+        f"'{date(year, month, day)}'"
+        for month in range(1, 13)
+        for day in range(1, monthrange(year, month)[1] + 1)
+    )
+    return F.expr(f"{column} in ({', '.join(dates)})")
+
+
 def lenient_date(column: str = "wthr_date") -> Column:
     """The date in a text of any known notation; null unless it names one real day."""
     text = F.trim(column)

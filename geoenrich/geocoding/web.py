@@ -15,13 +15,16 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoenrich import schemas
 from geoenrich.sources import storage
 
 # Executors receive this module's code with each task, so they need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _RESPONSE = "request_text string, http_status int, body string"
+_COLUMNS = schemas.names(_RESPONSE)
 
+Batches = Iterator[pd.DataFrame]
 Reply = tuple[int | None, str | None]
 
 
@@ -69,18 +72,25 @@ class WebProvider:
         log = storage.scratch_path(spark, f"geocoder-responses-{attempt}")
         for wave in range(waves):
             due = queue.filter(F.pmod(F.xxhash64("request_text"), F.lit(waves)) == wave)
-            replies = due.repartition(self.connections).mapInPandas(self._call, _RESPONSE)
+            replies = due.repartition(self.connections).mapInPandas(self.task(), _RESPONSE)
             replies.write.mode("append").parquet(log)
         return storage.read_if_present(spark, _RESPONSE, log)
 
-    def _call(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        interval = self.connections / self.requests_per_second
+    def task(self) -> Callable[[Batches], Batches]:
+        """What one connection runs: it turns batches of requests into batches of responses."""
+        # Only plain values are captured: `self` would draw the whole library into the task.
         prefix = self.url + ("&" if "?" in self.url else "?")
-        for batch in batches:
-            rows = []
-            for address in batch["request_text"]:
-                next_turn = time.monotonic() + interval
-                query = urllib.parse.urlencode({"q": address, "key": self.key})
-                rows.append((address, *self.get(prefix + query, self.timeout)))
-                time.sleep(max(0.0, next_turn - time.monotonic()))
-            yield pd.DataFrame(rows, columns=["request_text", "http_status", "body"], dtype=object)
+        key, get, timeout = self.key, self.get, self.timeout
+        interval = self.connections / self.requests_per_second
+
+        def call(batches: Batches) -> Batches:
+            for batch in batches:
+                rows = []
+                for address in batch["request_text"]:
+                    next_turn = time.monotonic() + interval
+                    query = urllib.parse.urlencode({"q": address, "key": key})
+                    rows.append((address, *get(prefix + query, timeout)))
+                    time.sleep(max(0.0, next_turn - time.monotonic()))
+                yield pd.DataFrame(rows, columns=_COLUMNS, dtype=object)
+
+        return call

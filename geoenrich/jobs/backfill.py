@@ -12,7 +12,8 @@ from geoenrich.sources import storage
 
 def finished_dates(job: Enrichment) -> list[str]:
     """The dates that earlier backfills of this output have completed."""
-    return distinct_dates(storage.read_if_present(job.spark, "wthr_date string", _record_path(job)))
+    parts = storage.read_if_present(job.spark, "dates array<string>", _record_path(job))
+    return sorted(date for part in parts.collect() for date in part.dates)
 
 
 def backfill(
@@ -31,8 +32,7 @@ def backfill(
     parts = [dates[start : start + size] for start in range(0, len(dates), size)][:stop_after]
     for part in parts:
         job.write(cell_days.filter(F.col("wthr_date").between(part[0], part[-1])))
-        done = job.spark.range(1, numPartitions=1).select(F.explode(F.lit(part)).alias("wthr_date"))
-        done.write.mode("append").parquet(_record_path(job))
+        storage.append_row(job.spark, _record_path(job), dates=F.lit(part))
     return [date for part in parts for date in part]
 
 

@@ -29,7 +29,7 @@ class Deployment:
         # Opened first, so that a wrong path fails before any address is paid for.
         weather = self.weather(year)
         self.load_hotels()
-        self.job.enrich(weather, delivery=str(year))
+        self.job.enrich_year(weather, year)
         return self.job.output.read()
 
     def load_hotels(self) -> None:

@@ -1,18 +1,22 @@
-"""Keeping the enriched output current as new and late weather files arrive."""
+"""Keeping the enriched output current as new and late weather files arrive.
+
+Late readings touch many dates in every run. Each run therefore keeps the daily cells of its own
+deliveries, and a date is rewritten from those, so that no reading is ever averaged twice.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich.functions.dates import moment
 from geoenrich.jobs.enrichment import Enrichment
-from geoenrich.operators.readings import reject_reason
+from geoenrich.operators.readings import merged_cells, partial_cells
 from geoenrich.sources import storage
 
 RUN = "run int, delivered_until timestamp_ntz, dates array<string>"
 
 
 def runs(job: Enrichment) -> DataFrame:
-    """The finished runs: each one's number, the last delivery it saw and the dates it wrote."""
+    """The finished runs: each one's number, the last delivery it used and the dates it wrote."""
     return storage.read_if_present(job.spark, RUN, _record_path(job))
 
 
@@ -26,24 +30,34 @@ def enrich_new_deliveries(
     time on, for instance because their files may still be incomplete. `run` numbers the record,
     by default with one more than the last.
     """
+    finished, seen = (
+        runs(job).agg(F.collect_list("run"), F.max("delivered_until").cast("string")).first()
+    )
+    run = run or max(finished, default=0) + 1
+    if run in finished:
+        raise ValueError(f"run {run} is finished already")
     delivered = F.col("delivered_at")
+    new = weather.filter(delivered > moment(seen) if seen else delivered.isNotNull())
     if delivered_before:
-        weather = weather.filter(delivered < moment(delivered_before))
-    last_run, seen = runs(job).agg(F.max("run"), F.max("delivered_until").cast("string")).first()
-    new = weather.filter(delivered > moment(seen)) if seen else weather
-
-    touched = F.collect_set(F.when(reject_reason().isNull(), F.col("wthr_date")))
-    until, dates = new.agg(F.max(delivered).cast("string"), F.sort_array(touched)).first()
-    if until is None:
+        new = new.filter(delivered < moment(delivered_before))
+    if new.isEmpty():
         return []
+
+    cells = partial_cells(new, F.max(delivered).alias("delivered_at"))
+    cells = storage.stage(cells.sortWithinPartitions("wthr_date"), _cells_path(job, run))
+    touched = F.sort_array(F.collect_set("wthr_date"))
+    until, dates = cells.agg(F.max(delivered).cast("string"), touched).first()
     if dates:
-        job.enrich_dates(weather.filter(delivered <= moment(until)), dates)
-    record = job.spark.range(1, numPartitions=1).select(
-        F.lit(run or (last_run or 0) + 1).alias("run"),
-        moment(until).alias("delivered_until"),
-        F.lit(dates).cast("array<string>").alias("dates"),
-    )
-    record.write.mode("append").parquet(_record_path(job))
+        paths = (_cells_path(job, number) for number in (*finished, run))
+        partials = job.spark.read.schema(cells.schema).parquet(*paths)
+        job.write(merged_cells(partials.filter(F.col("wthr_date").isin(dates))))
+        storage.append_row(
+            job.spark,
+            _record_path(job),
+            run=F.lit(run),
+            delivered_until=moment(until),
+            dates=F.lit(dates),
+        )
     return dates
 
 
@@ -66,3 +80,7 @@ def output_by_run(job: Enrichment) -> DataFrame:
 
 def _record_path(job: Enrichment) -> str:
     return f"{job.work}/runs"
+
+
+def _cells_path(job: Enrichment, run: int) -> str:
+    return f"{job.work}/run_cells/{run:08d}"

@@ -35,10 +35,10 @@ def balanced_join(
 
     If Spark can broadcast a side, nothing is shuffled and no key can pile up. Otherwise the rows
     of each hot key are dealt into shards of about `shard_rows`, and its partners copied to each.
-    `how` is 'inner', 'left' or 'right'. Pass `key_counts` (the keys and a `count`) if the sizes
-    of the crowded side's keys are at hand, to save the pass that counts them.
+    `how` is 'inner' or 'left'. Pass `key_counts` (the keys and a `count`) if the sizes of the
+    crowded side's keys are at hand, to save the pass that counts them.
     """
-    broadcastable = {"inner": [bounded, crowded], "left": [bounded], "right": [crowded]}[how]
+    broadcastable = {"inner": [bounded, crowded], "left": [bounded]}[how]
     if any(map(fits_broadcast, broadcastable)):
         return crowded.join(bounded, keys, how)
 
@@ -62,11 +62,8 @@ def balanced_join(
     copied = with_shard_count(bounded).withColumn(
         "_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
     )
-    joined = dealt.withColumnRenamed("_shards", "_matched").join(copied, [*keys, "_shard"], how)
-    if how == "right":
-        # A hot key has partners, even if chance left one of its shards empty.
-        joined = joined.filter(F.col("_matched").isNotNull() | (F.col("_shards") == 1))
-    return joined.drop("_shard", "_shards", "_matched")
+    joined = dealt.drop("_shards").join(copied.drop("_shards"), [*keys, "_shard"], how)
+    return joined.drop("_shard")
 
 
 def fan_out_join(crowded: DataFrame, days: DataFrame, key: str = "cell") -> DataFrame:

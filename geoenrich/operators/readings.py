@@ -5,14 +5,14 @@ a third of all readings adds one row per day to each task's shuffle output.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoenrich import schemas
 from geoenrich.functions.columns import built_once, first_label
 from geoenrich.functions.coordinates import is_finite
-from geoenrich.functions.dates import is_real_date
+from geoenrich.functions.dates import is_date_in, is_real_date
 from geoenrich.functions.geohash import cell_code, cell_name
 from geoenrich.functions.temperatures import is_plausible
 from geoenrich.sources.storage import materialize
@@ -61,17 +61,20 @@ def plausible_readings(weather: DataFrame) -> DataFrame:
 def per_day(readings: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
     """Per real `wthr_date` and `keys`: the number of `readings` and further aggregates.
 
-    Checking a date costs a third of the whole pass, so it is done per group. Mentioning the count
-    in the condition keeps Spark from pushing it back down to the single readings.
+    Checking every reading's date doubles the cost of the pass, so it is done per group. Mentioning
+    the count in the condition keeps Spark from pushing it back down to the single readings.
     """
     groups = readings.groupBy("wthr_date", *keys).agg(F.count("*").alias("readings"), *aggregates)
     return groups.filter(is_real_date() | (F.col("readings") == 0))
 
 
-def daily_means(weather: DataFrame) -> DataFrame:
-    """Per `wthr_date` and `cell`: the number of plausible `readings` and their `mean_c`."""
+def daily_means(weather: DataFrame, *extra: Column, by: Sequence[str] = ("cell",)) -> DataFrame:
+    """Per `wthr_date` and `cell`: the number of plausible `readings` and their `mean_c`.
+
+    `extra` adds further aggregates, and `by` names other columns to take the place of the cell.
+    """
     readings = placed_readings(weather.filter(is_plausible()))
-    return per_day(readings, ["cell"], F.avg("avg_tmpr_c").alias("mean_c"))
+    return per_day(readings, list(by), F.avg("avg_tmpr_c").alias("mean_c"), *extra)
 
 
 def daily_cells(weather: DataFrame, *extra: Column) -> DataFrame:
@@ -80,40 +83,58 @@ def daily_cells(weather: DataFrame, *extra: Column) -> DataFrame:
     Temperatures are averaged as delivered: nulls are ignored and a NaN spreads. `extra` adds
     further aggregates. The input may be a stream.
     """
-    return _with_geohash(per_day(placed_readings(weather), ["cell"], *_cell_summary(), *extra))
+    readings = placed_readings(weather)
+    return _with_geohash(per_day(readings, ["cell"], *_means(), *_one_site(), *extra))
 
 
-def sift_daily_cells(weather: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sift_daily_cells(weather: DataFrame, usual_year: int) -> tuple[DataFrame, DataFrame]:
     """`daily_cells` and the readings it leaves out, from a single pass over the weather.
 
-    The rejects come with their `reason` and the number of identical `readings`.
+    The rejects come with the number of identical `readings` and their `reason`. Dates of
+    `usual_year` are recognised without being parsed, which affects only the speed.
     """
-    usable = F.isnull("reason")
-    reject = F.struct(*schemas.names(schemas.READING), "reason")
+    dated = is_date_in(usual_year) | is_real_date()
+    given = {f"given_{name}": name for name in ("lat", "lng", *UNITS)}
+    of_rejects = (F.when(F.isnull("cell"), F.col(name)).alias(key) for key, name in given.items())
     groups = (
-        weather.withColumn("reason", reject_reason())
-        .groupBy(
-            "wthr_date",
-            cell_code("lat", "lng").alias("cell"),
-            F.when(~usable, reject).alias("reject"),
-        )
-        .agg(F.count("*").alias("readings"), *_cell_summary())
+        weather.withColumn("cell", F.when(dated, cell_code("lat", "lng")))
+        .groupBy("wthr_date", "cell", *of_rejects)
+        .agg(F.count("*").alias("readings"), *_means(), *_one_site())
     )
     stored = materialize(_with_geohash(groups), "daily-cells")
+    rejects = stored.filter(F.isnull("geohash")).select("wthr_date", *given, "readings")
     return (
-        stored.filter(F.isnull("reject")).drop("reject"),
-        stored.filter(F.isnotnull("reject.reason")).select("reject.*", "readings"),
+        stored.filter(F.isnotnull("geohash")).drop(*given),
+        rejects.withColumnsRenamed(given).withColumn("reason", reject_reason()),
     )
 
 
-def _cell_summary() -> list[Column]:
+def partial_cells(weather: DataFrame, *extra: Column) -> DataFrame:
+    """`daily_cells` of a part of the weather, with the number of values behind each mean."""
+    return daily_cells(weather, *(F.count(unit).alias(f"{unit}_count") for unit in UNITS), *extra)
+
+
+def merged_cells(partials: DataFrame) -> DataFrame:
+    """The daily cells of all the weather that these `partial_cells` were taken from."""
+
+    def mean(unit: str) -> Column:
+        count = F.col(f"{unit}_count")
+        return F.try_divide(F.sum(F.col(unit) * count), F.sum(count)).alias(unit)
+
+    return partials.groupBy("wthr_date", "geohash").agg(
+        F.sum("readings").alias("readings"), *map(mean, UNITS), *_one_site()
+    )
+
+
+def _means() -> list[Column]:
+    return [F.avg(unit).alias(unit) for unit in UNITS]
+
+
+def _one_site() -> list[Column]:
     # The site is the most south-westerly one, so that reruns agree. The irrational slope keeps
     # sites on a grid from tying, and unlike a struct a number needs no sort-based aggregation.
-    site = F.col("lat") * math.pi + F.col("lng")
-    return [
-        *(F.avg(unit).alias(unit) for unit in UNITS),
-        *(F.min_by(side, site).alias(side) for side in ("lat", "lng")),
-    ]
+    south_west = F.col("lat") * math.pi + F.col("lng")
+    return [F.min_by(side, south_west).alias(side) for side in ("lat", "lng")]
 
 
 def _with_geohash(cells: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from geoenrich.plans.inputs import (
     located_hotels,
     new_enrichment,
     recorded_lookup,
-    weather_of_year,
 )
 from geoenrich.reports import coverage, output
 from geoenrich.sources.tables import load, load_all
@@ -22,7 +21,7 @@ from geoenrich.sources.tables import load, load_all
 def enrich_hotel_weather(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Fill hotel coordinates, average a year's weather per day and cell, join, write by date."""
     job = new_enrichment(spark, data_dir)
-    job.enrich(weather_of_year(spark, data_dir, year), str(year))
+    job.enrich_year(load(spark, data_dir, "weather"), year)
     return job.output.read()
 
 
@@ -30,7 +29,7 @@ def enrich_offline(spark: SparkSession, data_dir: str, year: int = YEAR) -> Data
     """The main job without a geocoder: bad coordinates are filled from town centres."""
     job = empty_enrichment(spark)
     job.load_hotels(load(spark, data_dir, "hotels"), by_town(load(spark, data_dir, "gazetteer")))
-    job.enrich(weather_of_year(spark, data_dir, year), str(year))
+    job.enrich_year(load(spark, data_dir, "weather"), year)
     return job.output.read()
 
 
@@ -38,7 +37,7 @@ def enrich_repaired(spark: SparkSession, data_dir: str, year: int = YEAR) -> Dat
     """The main job on repaired input, so that faulty sensors and notations cost no result."""
     job, hotels = empty_enrichment(spark), repair_hotels(load(spark, data_dir, "hotels"))
     job.load_hotels(hotels, recorded_lookup(spark, data_dir))
-    job.enrich(repair_readings(weather_of_year(spark, data_dir, year)), str(year))
+    job.enrich_year(repair_readings(load(spark, data_dir, "weather")), year)
     return job.output.read()
 
 
@@ -46,7 +45,7 @@ def enrich_replace_dates(spark: SparkSession, data_dir: str, year: int = YEAR) -
     """The main job, then a run on reissued weather that replaces only the reissued dates."""
     job = new_enrichment(spark, data_dir)
     for delivery in ("weather", "weather_reissue"):
-        job.enrich(load(spark, data_dir, delivery).filter(F.col("year") == year), delivery)
+        job.enrich_year(load(spark, data_dir, delivery), year, delivery)
     return job.output.read()
 
 
@@ -80,7 +79,7 @@ def enrich_refresh_revised_hotels(
 ) -> DataFrame:
     """The main job, then its output brought up to date with added, renamed and moved hotels."""
     job = new_enrichment(spark, data_dir)
-    job.enrich(weather_of_year(spark, data_dir, year), str(year))
+    job.enrich_year(load(spark, data_dir, "weather"), year)
     job.revise_hotels(load(spark, data_dir, "hotel_revisions"), recorded_lookup(spark, data_dir))
     return job.output.read()
 
@@ -88,13 +87,13 @@ def enrich_refresh_revised_hotels(
 def enriched_output_audit(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The main job, then a check of each written folder for misfiled and inconsistent rows."""
     job = new_enrichment(spark, data_dir)
-    job.enrich(weather_of_year(spark, data_dir, year), str(year))
+    job.enrich_year(load(spark, data_dir, "weather"), year)
     return output.audit(job.output.read_filed())
 
 
 def run_reconciliation(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Account for every hotel and reading of the main job, from input to output."""
-    weather = weather_of_year(spark, data_dir, year)
+    weather = load(spark, data_dir, "weather").filter(F.col("year") == year)
     return coverage.reconciliation(located_hotels(spark, data_dir), weather)
 
 

@@ -1,7 +1,6 @@
 """The starting points that several queries share."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from geoenrich.geocoding.addresses import by_address
 from geoenrich.geocoding.recorded import RecordedGeocoder
@@ -14,11 +13,6 @@ from geoenrich.sources.tables import load
 YEAR = 2016
 
 
-def weather_of_year(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    """The weather filed under one year, whatever dates it carries."""
-    return load(spark, data_dir, "weather").filter(F.col("year") == year)
-
-
 def recorded_lookup(spark: SparkSession, data_dir: str) -> Lookup:
     """Looking addresses up in the logged geocoder responses."""
     return by_address(RecordedGeocoder(load(spark, data_dir, "geocoder_responses")))

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoenrich.functions.dates import day_bit, day_number, day_text, is_real_date, year_month
+from geoenrich.functions.dates import day_number, day_text, is_real_date
 from geoenrich.functions.geohash import cell_code, cell_name
 from geoenrich.operators.hotels import self_located
 from geoenrich.operators.joins import balanced_join
-from geoenrich.operators.readings import usable_readings
+from geoenrich.operators.readings import per_day, placed_readings
 from geoenrich.sources.storage import materialize
 
 
 def join_fanout(hotels: DataFrame, weather: DataFrame) -> DataFrame:
     """Per cell: the rows that attaching hotels gives, with and without daily averaging first."""
     per_cell = self_located(hotels).groupBy("cell").agg(F.count("*").alias("hotel_rows"))
-    reporting = _reporting_cells(weather).filter(F.isnotnull("days"))
+    reporting = _reporting_cells(weather).filter(F.col("days") > 0)
     copies = F.greatest("hotel_rows", F.lit(1))
     return (
         reporting.join(per_cell, "cell", "full")
@@ -59,9 +59,8 @@ def weather_coverage(located: DataFrame, weather: DataFrame) -> DataFrame:
     day = F.col("day")
     gap = day - F.lag(day).over(Window.partitionBy("cell").orderBy(day)) - 1
     cells = materialize(
-        usable_readings(weather)
+        per_day(placed_readings(weather), ["cell"])
         .select("cell", day_number().alias("day"))
-        .distinct()
         .withColumn("gap", gap)
         .groupBy("cell")
         .agg(
@@ -94,11 +93,10 @@ def weather_coverage(located: DataFrame, weather: DataFrame) -> DataFrame:
 
 def _reporting_cells(weather: DataFrame) -> DataFrame:
     """Per cell its usable `readings` and their distinct `days`; the null cell counts the rest."""
-    readings = weather.withColumn("cell", F.when(is_real_date(), cell_code("lat", "lng")))
-    usable = F.isnotnull("cell")
     return (
-        readings.groupBy("cell", F.when(usable, year_month()))
-        .agg(F.count("*").alias("readings"), F.bit_or(F.when(usable, day_bit())).alias("day_bits"))
+        weather.groupBy("wthr_date", cell_code("lat", "lng").alias("cell"))
+        .count()
+        .withColumn("cell", F.when(is_real_date(), F.col("cell")))
         .groupBy("cell")
-        .agg(F.sum("readings").alias("readings"), F.sum(F.bit_count("day_bits")).alias("days"))
+        .agg(F.sum("count").alias("readings"), F.count("cell").alias("days"))
     )

@@ -1,6 +1,6 @@
 """The geohash grid itself: its cells, how full they are, and other ways to cut it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoenrich import schemas
@@ -17,11 +17,10 @@ from geoenrich.functions.geohash import (
     neighbourhood,
     neighbours,
 )
-from geoenrich.functions.temperatures import is_plausible
 from geoenrich.operators.components import connected_components
 from geoenrich.operators.hotels import SIDES, self_located
 from geoenrich.operators.joins import balanced_join
-from geoenrich.operators.readings import per_day, placed_readings, plausible_readings
+from geoenrich.operators.readings import daily_means, placed_readings
 from geoenrich.sources.storage import materialize
 
 
@@ -72,14 +71,14 @@ def hot_cells(weather: DataFrame, min_share: float = 0.001) -> DataFrame:
 def cell_pyramid(weather: DataFrame) -> DataFrame:
     """Monthly temperatures of every cell and of each larger geohash area around it."""
     months = (
-        plausible_readings(weather)
+        daily_means(weather, *_extremes())
         .groupBy(year_month(), "cell")
         .agg(
-            F.count("*").alias("count"),
+            F.sum("readings").alias("count"),
             F.bit_or(day_bit()).alias("day_bits"),
-            F.sum("avg_tmpr_c").alias("sum_c"),
-            F.min("avg_tmpr_c").alias("min_c"),
-            F.max("avg_tmpr_c").alias("max_c"),
+            F.sum(F.col("mean_c") * F.col("readings")).alias("sum_c"),
+            F.min("min_c").alias("min_c"),
+            F.max("max_c").alias("max_c"),
         )
     )
     area = ancestor_name("area.cell", "area.length")
@@ -99,20 +98,15 @@ def cell_pyramid(weather: DataFrame) -> DataFrame:
 
 def precision_tradeoff(hotels: DataFrame, weather: DataFrame, longest: int = 7) -> DataFrame:
     """Per geohash length: the hotels a join would reach, its size, and the spread within a cell."""
-    readings = placed_readings(weather.filter(is_plausible()))
-    finest = per_day(
-        readings.withColumn("finest", cell_code("lat", "lng", longest)),
-        ["finest"],
-        F.min("avg_tmpr_c").alias("low"),
-        F.max("avg_tmpr_c").alias("high"),
-    )
+    coded = weather.withColumn("finest", cell_code("lat", "lng", longest))
+    finest = daily_means(coded, *_extremes(), by=["finest"])
     # Cells of every length nest in those of one character, so one shuffle serves all lengths.
     nested = finest.withColumns({"day": day_number(), "area": coarsen("finest", longest, 1)})
     weather_side = (
         nested.repartition("day", "area")
         .select("*", F.inline(ancestors("finest", longest)))
         .groupBy("day", "area", "length", "cell")
-        .agg((F.max("high") - F.min("low")).alias("spread"))
+        .agg((F.max("max_c") - F.min("min_c")).alias("spread"))
         .groupBy("length", "cell")
         .agg(F.count("*").alias("days"), F.sum("spread").alias("spread"))
     )
@@ -199,6 +193,10 @@ def regions(hotels: DataFrame) -> DataFrame:
     )
 
 
+def _extremes() -> list[Column]:
+    return [F.min("avg_tmpr_c").alias("min_c"), F.max("avg_tmpr_c").alias("max_c")]
+
+
 def _at_every_length(rows: DataFrame, lat: str, lng: str, longest: int) -> DataFrame:
     """Each row once per geohash `length` up to `longest`, with its `cell` of that length."""
     finest = rows.drop("cell").withColumn("finest", cell_code(lat, lng, longest))

@@ -122,13 +122,14 @@ def spread_temperatures(hotels: DataFrame, weather: DataFrame, rings: int = 5) -
     ring. Both are null beyond `rings`. Only the outermost ring passes values on, as the cells
     further in have no empty neighbour left.
     """
+    cell, mean = F.col("cell"), F.col("mean_c")
+    of_readings = F.sum(mean * F.col("readings")) / F.sum("readings")
     measured = materialize(
-        plausible_readings(weather)
+        daily_means(weather)
         .groupBy(year_month(), "cell")
-        .agg(F.avg("avg_tmpr_c").alias("mean_c"), F.lit(0).alias("ring")),
+        .agg(of_readings.alias("mean_c"), F.lit(0).alias("ring")),
         "cell-months",
     )
-    cell, mean = F.col("cell"), F.col("mean_c")
     reach = neighbourhood("cell")
     stays = F.col("to") == cell
     values = measured

@@ -7,7 +7,7 @@ from geoenrich.functions.columns import first_label
 from geoenrich.functions.coordinates import is_finite
 from geoenrich.functions.dates import as_date, date_parts, folder_name, is_real_date, year_month
 from geoenrich.functions.geohash import cell_name
-from geoenrich.functions.temperatures import PLAUSIBLE_C, PLAUSIBLE_F, is_plausible, units_agree
+from geoenrich.functions.temperatures import PLAUSIBLE_C, PLAUSIBLE_F, units_agree
 from geoenrich.operators.joins import balanced_join
 from geoenrich.operators.medians import with_median_and_mad
 from geoenrich.operators.readings import (
@@ -17,7 +17,6 @@ from geoenrich.operators.readings import (
     per_day,
     placed_readings,
     plausible_readings,
-    usable_readings,
 )
 from geoenrich.sources.storage import materialize
 
@@ -66,11 +65,15 @@ def delivery_delays(weather: DataFrame) -> DataFrame:
 
     It tells how long to wait before a date is complete enough to publish.
     """
-    delay = F.datediff(F.col("delivered_at").cast("date"), as_date()).alias("delay_days")
-    counts = usable_readings(weather).groupBy(year_month(), delay).count()
+    arrivals = placed_readings(weather).withColumn("arrived", F.col("delivered_at").cast("date"))
+    counts = (
+        per_day(arrivals, ["arrived"])
+        .groupBy(year_month(), F.datediff("arrived", as_date()).alias("delay_days"))
+        .agg(F.sum("readings").alias("readings"))
+    )
     month = Window.partitionBy("year_month")
-    share = F.sum("count").over(month.orderBy("delay_days")) / F.sum("count").over(month)
-    return counts.withColumn("arrived_share", share).withColumnRenamed("count", "readings")
+    share = F.sum("readings").over(month.orderBy("delay_days")) / F.sum("readings").over(month)
+    return counts.withColumn("arrived_share", share)
 
 
 def temperature_audit(weather: DataFrame) -> DataFrame:
@@ -98,10 +101,7 @@ def site_bias(weather: DataFrame, min_days: int = 10) -> DataFrame:
     `sd_c` are taken over the days on which another site reported; it takes `min_days` of them.
     """
     keys, mean = ["wthr_date", "cell"], F.col("mean_c")
-    readings = placed_readings(weather.filter(is_plausible()))
-    site_days = materialize(
-        per_day(readings, ["cell", "lat", "lng"], F.avg("avg_tmpr_c").alias("mean_c")), "site-days"
-    )
+    site_days = materialize(daily_means(weather, by=["cell", "lat", "lng"]), "site-days")
     totals = site_days.groupBy(keys).agg(F.count("*").alias("count"), F.sum(mean).alias("sum_c"))
     shared = materialize(totals.filter(F.col("count") > 1), "shared-cells")
     excess = mean - (F.col("sum_c") - mean) / (F.col("count") - 1)
@@ -128,10 +128,11 @@ def outlying_readings(
     is reached on each group's distinct temperatures, and only then matched with the readings.
     """
     keys = ["wthr_date", "cell"]
-    readings = usable_readings(weather.filter(is_finite("avg_tmpr_c"))).select(
+    readings = placed_readings(weather.filter(is_finite("avg_tmpr_c"))).select(
         *keys, "lat", "lng", F.col("avg_tmpr_c").alias("value")
     )
-    histogram = materialize(readings.groupBy(*keys, "value").count(), "histogram")
+    counted = per_day(readings, ["cell", "value"]).withColumnRenamed("readings", "count")
+    histogram = materialize(counted, "histogram")
     spread = with_median_and_mad(histogram, keys, min_count=min_readings, min_range=min_degrees)
 
     off_by = F.round(F.abs(F.col("value") - F.col("median")), 6)

@@ -9,30 +9,25 @@ from geoenrich.sources.storage import stage
 
 COLUMNS = schemas.names(schemas.HOTEL)
 
+# A line that starts like this is surely a hotel, so the search for rejects need not parse it.
+_PLAIN_ID = r"^\d{1,18},"
 
-def read_hotel_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the folder in the hotel schema, with `is_header`, its `file` and its `line`.
 
-    `id` is null unless the line starts with a 64-bit integer. Headers are known by what they say
-    rather than where they stand, as exports get concatenated and split. Coordinates stay text.
+def land_hotels(spark: SparkSession, folder: str, staged: str, rejects: str) -> DataFrame:
+    """Stage the lines that start with a 64-bit integer as Parquet, and return that copy.
+
+    Coordinates stay text. Headers are known by what they say rather than where they stand, as
+    exports get concatenated and split. All other lines are kept under `rejects`, with their file.
     """
     lines = spark.read.text(folder, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")
     )
-    fields = lines.select(F.inline(F.array(text_fields(F.col("line"), COLUMNS))), "file", "line")
     is_header = F.lower(F.concat_ws(",", *COLUMNS)) == ",".join(COLUMNS)
-    return fields.withColumns({"id": integer(F.col("id")), "is_header": is_header})
-
-
-def land_hotels(spark: SparkSession, folder: str, staged: str, rejects: str) -> DataFrame:
-    """Stage the folder's hotels as Parquet and return that copy.
-
-    Lines that are neither a hotel nor a header are kept under `rejects`, with their file.
-    """
-    lines = read_hotel_csv(spark, folder)
-    rejected = lines.filter(F.col("id").isNull() & ~F.col("is_header"))
+    doubtful = _with_fields(lines.filter(~F.col("line").rlike(_PLAIN_ID)))
+    rejected = doubtful.filter(integer(F.col("id")).isNull() & ~is_header)
     rejected.select("file", "line").write.mode("overwrite").parquet(rejects)
-    return stage(lines.filter(F.col("id").isNotNull()).select(COLUMNS), staged)
+    hotels = _with_fields(lines).withColumn("id", integer(F.col("id"))).select(COLUMNS)
+    return stage(hotels.filter(F.isnotnull("id")), staged)
 
 
 def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +36,8 @@ def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
     This costs a second pass, and a single 'NA' turns a column of numbers into text.
     """
     return spark.read.options(header=True, inferSchema=True, recursiveFileLookup=True).csv(folder)
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    # Behind a generator, a filter on a field cannot be pushed into a second parse of the line.
+    return lines.select("*", F.inline(F.array(text_fields(F.col("line"), COLUMNS))))

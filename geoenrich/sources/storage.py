@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -67,6 +67,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return stage(rows, scratch_path(rows.sparkSession, label))
 
 
+def append_row(spark: SparkSession, path: str, **values: Column) -> None:
+    """Add one row to a Parquet table. Being a single file, it appears whole or not at all."""
+    row = spark.range(1, numPartitions=1).withColumns(values).select(*values)
+    row.write.mode("append").parquet(path)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table, which the optimizer drops from joins and unions."""
     return spark.range(1).selectExpr(f"inline(cast(null as array<struct<{schema}>>))").limit(0)

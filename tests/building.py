@@ -45,6 +45,16 @@ def data_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def lose_files(folder: Path | str) -> None:
+    """Leaves a test's folder as a stop in the middle of overwriting it would."""
+    for file in data_files(folder):
+        file.unlink()
+
+
+def date_folder(table: Path | str, day: str) -> Path:
+    return Path(table, date.fromisoformat(day).strftime("year=%Y/month=%m/day=%d"))
+
+
 def days_from(first: str, count: int) -> list[str]:
     return [str(date.fromisoformat(first) + timedelta(days)) for days in range(count)]
 

@@ -1,19 +1,23 @@
 """Comparing Spark results with DuckDB's or with expected rows, in any order."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from geoenrich.sources.tables import TABLES
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory connection with a view for each input table."""
+    """An in-memory connection that holds the input tables."""
     connection = duckdb.connect()
     for name in TABLES:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        # On a view, DuckDB would skip range checks by the file's statistics, which overlook NaN.
+        connection.execute(f"create table {name} as from '{data_dir}/{name}.parquet'")
     return connection
 
 
@@ -39,6 +43,18 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         assert_rows(frame, expected.fetchall())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, from its last step down to its scans."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def rows_per_task(frame: DataFrame) -> list[int]:
+    """How many rows each of the last stage's tasks puts out, if any."""
+    return [count for _, count in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def _same(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         both_nan = math.isnan(one) and math.isnan(other)

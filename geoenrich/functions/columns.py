@@ -40,8 +40,3 @@ def first_label(cases: dict[str, Column], otherwise: str | None = None) -> Colum
     for label, condition in rest:
         result = result.when(condition, label)
     return result.otherwise(otherwise)
-
-
-def single_bit(position: Column) -> Column:
-    """A long with one bit set, so that `bit_or` gathers a set of positions in constant space."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position)

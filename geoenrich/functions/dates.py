@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from geoenrich.functions.columns import built_once, single_bit
+from geoenrich.functions.columns import built_once
 
 # A cast alone is too forgiving: it also takes '2016-10', '2016-10-5' and a trailing time.
 # This pattern checks only what the cast lets through, which is much cheaper than every digit.
@@ -63,8 +63,8 @@ def year_month(column: str = "wthr_date") -> Column:
 
 
 def day_bit(column: str = "wthr_date") -> Column:
-    """The `single_bit` of a date's day of the month."""
-    return single_bit(F.dayofmonth(as_date(column)))
+    """One bit for a date's day of the month, so that `bit_or` gathers dates in constant space."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(as_date(column)))
 
 
 def moment(text: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich.functions.responses import answer_point
-from geoenrich.operators.joins import fits_broadcast
+from geoenrich.session import fits_broadcast
 
 
 @dataclass(frozen=True)

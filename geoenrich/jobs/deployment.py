@@ -1,8 +1,11 @@
 """The whole job from raw files to dated output, set up from a deployment's settings."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from geoenrich import schemas
+from geoenrich.functions.dates import date_parts
 from geoenrich.geocoding.addresses import by_address
 from geoenrich.geocoding.cache import CachedGeocoder
 from geoenrich.geocoding.recorded import RecordedGeocoder
@@ -14,6 +17,9 @@ from geoenrich.operators.repairs import repair_hotels, repair_readings
 from geoenrich.settings import Settings
 from geoenrich.sources.archive import read_archive
 from geoenrich.sources.hotel_csv import land_hotels
+from geoenrich.sources.storage import child_names
+
+_log = logging.getLogger(__name__)
 
 
 class Deployment:
@@ -25,17 +31,24 @@ class Deployment:
         self.job = Enrichment(spark, settings.output, settings.work)
 
     def enrich_year(self, year: int) -> DataFrame:
-        """Load the hotels, enrich one year of the archive, and return the whole output."""
+        """Load the hotels, enrich one year of the archive, and return the whole output.
+
+        Readings dated in another year that has output already are left out, because the few that
+        were filed late would replace their whole dates. `Enrichment.enrich_dates` takes them in.
+        """
         # Opened first, so that a wrong path fails before any address is paid for.
         weather = self.weather(year)
         self.load_hotels()
-        self.job.enrich_year(weather, year)
+        of_other_year = date_parts()["year"].isin(self._written_years() - {f"{year:04d}"})
+        self.job.enrich_year(weather.filter(~of_other_year.eqNullSafe(True)), year)
+        self._warn_of_rejects(self.job.quarantine(year))
         return self.job.output.read()
 
     def load_hotels(self) -> None:
         """Stage the hotel files as Parquet and locate that copy. Lines without an id go aside."""
         rejects = f"{self.settings.work}/rejected_hotel_lines"
         staged = land_hotels(self.spark, self.settings.hotels, self.job.staging, rejects)
+        self._warn_of_rejects(rejects)
         self.job.locate_hotels(self._mended(staged), *self.lookups())
 
     def revise_hotels(self, revisions: DataFrame) -> None:
@@ -63,5 +76,13 @@ class Deployment:
             lookups.append(by_town(spark.read.schema(schemas.TOWN).parquet(settings.gazetteer)))
         return lookups
 
+    def _warn_of_rejects(self, folder: str) -> None:
+        if count := self.spark.read.parquet(folder).count():
+            _log.warning("%d unusable rows were set aside in %s", count, folder)
+
+    def _written_years(self) -> set[str]:
+        names = child_names(self.spark, self.settings.output)
+        return {name.removeprefix("year=") for name in names if name.startswith("year=")}
+
     def _mended(self, hotels: DataFrame) -> DataFrame:
         return repair_hotels(hotels) if self.settings.repair else hotels

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,24 +48,27 @@ def fill_coordinates(hotels: DataFrame, *lookups: Lookup) -> DataFrame:
 
     A readable coordinate is always kept, even if the other is filled. Each lookup is asked once
     per distinct key, and only for rows that still need it. Answers are joined on that key rather
-    than on the hotel's id, so repeated ids never multiply rows.
+    than on the hotel's id, so repeated ids never multiply rows. Sound rows bypass the joins.
 
     Adds `source` ('own', the lookup's name, or 'none') and the hotel's `cell` and `geohash`,
     which are null while a coordinate is.
     """
-    rows = hotels.withColumns({side: decimal_degrees(side) for side in SIDES}).withColumn(
-        "source", F.when(F.isnotnull("latitude") & F.isnotnull("longitude"), "own")
+    lacking = hotels.filter(~has_own_point()).withColumns(
+        {**{side: decimal_degrees(side) for side in SIDES}, "source": F.lit("none")}
     )
-    for lookup in lookups:
-        asking = rows.withColumn("key", F.when(F.isnull("source"), lookup.key))
-        needed = rows.filter(F.isnull("source")).select(lookup.key.alias("key")).distinct()
-        answers = lookup.answer(needed).select("key", F.struct("lat", "lng").alias("found"))
-        filled = {
-            "latitude": F.coalesce("latitude", "found.lat"),
-            "longitude": F.coalesce("longitude", "found.lng"),
-            "source": F.coalesce("source", F.when(F.isnotnull("found"), lookup.name)),
-        }
-        answered = balanced_join(asking, answers, ["key"], "left")
-        rows = answered.withColumns(filled).drop("key", "found")
-    located = rows.fillna({"source": "none"}).withColumn("cell", cell_code(*SIDES))
+    looked_up = reduce(_look_up, lookups, lacking).withColumn("cell", cell_code(*SIDES))
+    located = looked_up.unionByName(self_located(hotels).withColumn("source", F.lit("own")))
     return located.withColumn("geohash", cell_name("cell"))
+
+
+def _look_up(hotels: DataFrame, lookup: Lookup) -> DataFrame:
+    unanswered = F.col("source") == "none"
+    needed = hotels.filter(unanswered).select(lookup.key.alias("key")).distinct()
+    answers = lookup.answer(needed).select("key", F.struct("lat", "lng").alias("found"))
+    asking = hotels.withColumn("key", F.when(unanswered, lookup.key))
+    filled = {
+        "latitude": F.coalesce("latitude", "found.lat"),
+        "longitude": F.coalesce("longitude", "found.lng"),
+        "source": F.when(F.isnull("found"), F.col("source")).otherwise(lookup.name),
+    }
+    return balanced_join(asking, answers, ["key"], "left").withColumns(filled).drop("key", "found")

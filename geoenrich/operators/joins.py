@@ -7,8 +7,10 @@ never on the optional side of an outer join. Hotels per cell are skewed exactly
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoenrich.session import fits_broadcast
+
 # Rows of one key per task, when each finds one partner and when each finds one per day.
-LOOKUP_SHARD_ROWS = 50_000
+LOOKUP_SHARD_ROWS = 10_000
 FAN_OUT_SHARD_ROWS = 2_000
 
 # Only the largest keys are split, which bounds their list: any other holds under 0.1% of the rows.
@@ -16,12 +18,6 @@ _SPLIT_KEYS = 1_000
 _MAX_SHARDS = 4_096
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows' size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def balanced_join(
     crowded: DataFrame,
     bounded: DataFrame,

@@ -43,7 +43,8 @@ with cells as (
     select unnest([file_name, '*']) as file_name, {["id", *_FIELDS]}[place] as column_name,
         if(line_no != 1 and line_text is distinct from header and trim(line_text, ' ') != '',
             fields[place], null) as value
-    from {CSV_LINES}, range(1, 8) places(place))
+    from {CSV_LINES}, range(1, 8) places(place)
+    union all select '*', unnest({["id", *_FIELDS]}), null)
 select file_name, column_name, count(value) as filled,
     case when filled = 0 then 'string'
         when count({integer("value", "int")}) = filled then 'int'

@@ -1,8 +1,8 @@
-"""The Spark session of the command line. Library functions work with any session."""
+"""The session of the command line, and what the library asks of any session it is given."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     # Storage account keys are not among the settings that Spark hides from its logs by default.
@@ -26,3 +26,9 @@ def build_session(name: str, config: Mapping[str, str] | None = None) -> SparkSe
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows' size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from geoenrich import schemas
 from geoenrich.functions.dates import date_parts, day_number, folder_name
-from geoenrich.session import shuffle_partitions
+from geoenrich.session import fits_broadcast, shuffle_partitions
 from geoenrich.sources import storage
 from geoenrich.sources.drafts import Drafts
 
@@ -83,9 +83,13 @@ class PartitionedTable:
         Null equals null. Repeating the call, also after it broke off, adds nothing twice.
         """
         folders = self.folders_of(rows)
-        offered = rows.select(*self.columns, F.lit(False).alias("stored"))
+        offered, stored = rows.select(self.columns), self.read(folders)
+        if fits_broadcast(offered):
+            # A few late rows are not worth shuffling all that is stored in their folders.
+            stored = stored.intersect(offered)
         fresh = (
-            offered.unionByName(self.read(folders).withColumn("stored", F.lit(True)))
+            offered.withColumn("stored", F.lit(False))
+            .unionByName(stored.withColumn("stored", F.lit(True)))
             .groupBy(self.columns)
             .agg(F.bool_or("stored").alias("stored"))
             .filter(~F.col("stored"))

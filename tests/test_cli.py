@@ -13,6 +13,7 @@ from tests.building import (
     RIVERSIDE,
     SEASIDE,
     answer,
+    date_folder,
     frame,
     hotel,
     reading,
@@ -33,6 +34,7 @@ HOTEL_FILE = """Id,Name,Address,City,Country,Latitude,Longitude
 1,Inn,Quay 1,Oldport,Norland,47.4979,19.0402
 2,Inn,Pier 2,Oldport,Norland,NA,
 3,Inn,Quay 3,Oldport,Norland,"47,5",19.04 E
+end of list
 """
 
 
@@ -63,11 +65,12 @@ def output(spark, tmp_path):
     return lambda: spark.read.parquet(f"{tmp_path}/output").select("wthr_date", "avg_tmpr_c", "id")
 
 
-def test_a_year_from_raw_files_then_revised_and_audited(run, output, tmp_path, capsys):
+def test_a_year_from_raw_files_then_revised_and_audited(run, output, tmp_path, capsys, caplog):
     with pytest.raises(SystemExit, match="no output"):
         run("audit")
     run("enrich", 2016)
     assert_rows(output(), [(AUTUMN, -4999.0, 1), (AUTUMN, 2.0, 3)])
+    assert "1 unusable rows were set aside" in caplog.text
     moved = [revision(1, WINTER, hotel(3, RIVERSIDE))]
     run("revise", write_table(tmp_path / "revisions", schemas.HOTEL_REVISION, moved))
     assert_rows(output(), [(AUTUMN, -4999.0, 1), (AUTUMN, -4999.0, 3), (AUTUMN, 2.0, None)])
@@ -75,6 +78,15 @@ def test_a_year_from_raw_files_then_revised_and_audited(run, output, tmp_path, c
     assert "sound" in capsys.readouterr().out
 
 
+def test_a_reading_filed_late_does_not_replace_its_date_in_the_year_before(run, output, tmp_path):
+    run("enrich", 2016)
+    straggler = reading(AUTUMN, SEASIDE, 9.0)[:5]
+    late_file = date_folder(tmp_path / "weather", WINTER) / "straggler.parquet"
+    write_table(late_file, schemas.READING, [straggler])
+    run("enrich", 2017)
+    assert_rows(output(), [(AUTUMN, -4999.0, 1), (AUTUMN, 2.0, 3), (WINTER, 3.0, 2)])
+
+
 @pytest.mark.parametrize("command", [["backfill"], ["catch-up"], ["days", AUTUMN, WINTER]])
 def test_all_years_with_repairs(run, output, monkeypatch, command):
     monkeypatch.setenv(f"{PREFIX}REPAIR", "true")

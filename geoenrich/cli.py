@@ -10,12 +10,11 @@ from pyspark.sql import SparkSession
 from geoenrich import schemas
 from geoenrich.jobs.backfill import backfill
 from geoenrich.jobs.deployment import Deployment
-from geoenrich.jobs.late_deliveries import enrich_new_deliveries
 from geoenrich.plans.catalog import QUERIES, purpose
 from geoenrich.reports.output import faulty_folders
 from geoenrich.session import build_session
 from geoenrich.settings import Settings
-from geoenrich.sources.storage import release_scratch
+from geoenrich.sources.storage import own_scratch
 from geoenrich.streaming.runner import StreamRun, arriving_files
 from geoenrich.streaming.weather import EnrichmentStream
 
@@ -27,8 +26,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(argv)
     if options.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:33}{purpose(query)}")
+        print("\n".join(f"{name:33}{purpose(query)}" for name, query in QUERIES.items()))
     elif options.command == "query":
         with _session(options.name) as spark:
             result = QUERIES[options.name](spark, options.tables)
@@ -105,8 +103,7 @@ def _backfill(deployment: Deployment, options: argparse.Namespace) -> None:
 
 def _catch_up(deployment: Deployment, options: argparse.Namespace) -> None:
     """Rewrite the dates touched by deliveries since the last catch-up."""
-    dates = enrich_new_deliveries(deployment.job, deployment.weather(), options.before)
-    print(f"dates written: {len(dates)}")
+    print(f"dates written: {len(deployment.catch_up(options.before))}")
 
 
 def _revise(deployment: Deployment, options: argparse.Namespace) -> None:
@@ -133,11 +130,11 @@ def _audit(deployment: Deployment, options: argparse.Namespace) -> None:
 
 @contextmanager
 def _session(name: str, config: dict[str, str] | None = None) -> Iterator[SparkSession]:
-    with build_session(f"geoenrich {name}", config) as spark:
+    with build_session(f"geoenrich {name}", config) as spark, own_scratch(spark):
         try:
             yield spark
-        finally:
-            release_scratch(spark)
+        except FileNotFoundError as missing:
+            raise SystemExit(f"geoenrich: {missing}") from None
 
 
 def _positive(text: str) -> int:

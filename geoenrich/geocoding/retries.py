@@ -24,7 +24,7 @@ class Provider(Protocol):
     """One attempt at a table of addresses."""
 
     def ask(self, requests: DataFrame, attempt: int) -> DataFrame:
-        """Return (request_text, http_status, body) for each; no status means no connection."""
+        """(request_text, http_status, body) of each one sent; no status means no connection."""
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """The provider that calls a geocoding web service from the executors."""
 
 import http.client
+import logging
 import math
 import sys
 import time
@@ -23,6 +24,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _RESPONSE = "request_text string, http_status int, body string"
 _COLUMNS = schemas.names(_RESPONSE)
+# The HTTP statuses for a key that is unknown, out of quota or blocked.
+_KEY_REFUSED = [401, 402, 403]
+
+_log = logging.getLogger(__name__)
 
 Batches = Iterator[pd.DataFrame]
 Reply = tuple[int | None, str | None]
@@ -65,16 +70,20 @@ class WebProvider:
             raise ValueError("the rate, connections and requests per task must be positive")
 
     def ask(self, requests: DataFrame, attempt: int) -> DataFrame:
-        """The service's responses; every attempt is made the same way."""
+        """The service's responses. Once it turns the key away for a whole wave, no more is sent."""
         spark = requests.sparkSession
         queue = storage.materialize(requests.select("request_text"), "geocoder-queue")
         waves = math.ceil(queue.count() / (self.connections * self.requests_per_task))
-        log = storage.scratch_path(spark, f"geocoder-responses-{attempt}")
+        folders = []
         for wave in range(waves):
             due = queue.filter(F.pmod(F.xxhash64("request_text"), F.lit(waves)) == wave)
-            replies = due.repartition(self.connections).mapInPandas(self.task(), _RESPONSE)
-            replies.write.mode("append").parquet(log)
-        return storage.read_if_present(spark, _RESPONSE, log)
+            calls = due.repartition(self.connections).mapInPandas(self.task(), _RESPONSE)
+            folders.append(storage.scratch_path(spark, f"geocoder-responses-{attempt}"))
+            replies = storage.stage(calls, folders[-1])
+            if replies.agg(F.bool_and(F.col("http_status").isin(_KEY_REFUSED))).first()[0]:
+                _log.warning("the geocoder refuses the key; %d waves stay unsent", waves - wave - 1)
+                break
+        return storage.read_if_present(spark, _RESPONSE, *folders)
 
     def task(self) -> Callable[[Batches], Batches]:
         """What one connection runs: it turns batches of requests into batches of responses."""

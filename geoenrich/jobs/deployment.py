@@ -12,6 +12,7 @@ from geoenrich.geocoding.recorded import RecordedGeocoder
 from geoenrich.geocoding.retries import RetryingGeocoder
 from geoenrich.geocoding.towns import by_town
 from geoenrich.jobs.enrichment import Enrichment
+from geoenrich.jobs.late_deliveries import enrich_new_deliveries, progress
 from geoenrich.operators.hotels import Lookup
 from geoenrich.operators.repairs import repair_hotels, repair_readings
 from geoenrich.settings import Settings
@@ -44,6 +45,12 @@ class Deployment:
         self._warn_of_rejects(self.job.quarantine(year))
         return self.job.output.read()
 
+    def catch_up(self, delivered_before: str | None = None) -> list[str]:
+        """Rewrite and return the dates that new deliveries touch, opening only recent files."""
+        _, seen = progress(self.job)
+        recent = read_archive(self.spark, self.settings.weather, since=seen)
+        return enrich_new_deliveries(self.job, self.prepared(recent), delivered_before)
+
     def load_hotels(self) -> None:
         """Stage the hotel files as Parquet and locate that copy. Lines without an id go aside."""
         rejects = f"{self.settings.work}/rejected_hotel_lines"

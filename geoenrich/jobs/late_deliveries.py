@@ -20,6 +20,11 @@ def runs(job: Enrichment) -> DataFrame:
     return storage.read_if_present(job.spark, RUN, _record_path(job))
 
 
+def progress(job: Enrichment) -> tuple[list[int], str | None]:
+    """The numbers of the finished runs, and the time of the last delivery that they used."""
+    return runs(job).agg(F.collect_list("run"), F.max("delivered_until").cast("string")).first()
+
+
 def enrich_new_deliveries(
     job: Enrichment, weather: DataFrame, delivered_before: str | None = None, run: int | None = None
 ) -> list[str]:
@@ -30,9 +35,7 @@ def enrich_new_deliveries(
     time on, for instance because their files may still be incomplete. `run` numbers the record,
     by default with one more than the last.
     """
-    finished, seen = (
-        runs(job).agg(F.collect_list("run"), F.max("delivered_until").cast("string")).first()
-    )
+    finished, seen = progress(job)
     run = run or max(finished, default=0) + 1
     if run in finished:
         raise ValueError(f"run {run} is finished already")

@@ -53,7 +53,9 @@ def proximity_links(points: DataFrame, within_km: float) -> DataFrame:
         undecided = judged.filter(~F.col("proven")).join(links[-1], ["a", "b"], "left_anti")
         if undecided.isEmpty():
             break
-        pairs = _split_pairs(undecided, placed, edge / _SPLIT**level)
+        edge /= _SPLIT
+        placed = _split_cubes(placed, undecided, edge)
+        pairs = _pairs_of_parts(undecided, placed)
     return reduce(DataFrame.unionByName, links)
 
 
@@ -73,14 +75,19 @@ def _nearby_cubes(cubes: DataFrame) -> DataFrame:
     return pairs.filter(F.col("a") < F.col("b"))
 
 
-def _split_pairs(pairs: DataFrame, placed: DataFrame, edge: float) -> DataFrame:
-    """Replace each pair of cubes with this edge by the pairs of their occupied parts."""
+def _split_cubes(placed: DataFrame, pairs: DataFrame, edge: float) -> DataFrame:
+    """Only the points in the pairs' cubes, each with that `whole` and its new, smaller `cube`."""
+    wanted = pairs.select("label", F.explode(F.array("a_cube", "b_cube")).alias("cube")).distinct()
+    kept = balanced_join(placed.select("label", "cube", "at"), wanted, ["label", "cube"])
+    split = kept.withColumns({"whole": F.col("cube"), "cube": sphere.cube_of("at", edge)})
+    return materialize(split, "undecided-points")
+
+
+def _pairs_of_parts(pairs: DataFrame, split: DataFrame) -> DataFrame:
+    """Replace each pair of cubes by the pairs of their occupied parts."""
+    parts = split.groupBy("label", "whole", "cube").agg(sphere.bounding_box("at").alias("box"))
     for side in ("a", "b"):
-        parts = placed.groupBy(
-            "label",
-            sphere.cube_of("at", edge).alias("whole"),
-            sphere.cube_of("at", edge / _SPLIT).alias(f"{side}_cube"),
-        ).agg(sphere.bounding_box("at").alias(f"{side}_box"))
-        pairs = pairs.withColumnRenamed(f"{side}_cube", "whole").join(parts, ["label", "whole"])
+        named = parts.withColumnsRenamed({"cube": f"{side}_cube", "box": f"{side}_box"})
+        pairs = pairs.withColumnRenamed(f"{side}_cube", "whole").join(named, ["label", "whole"])
         pairs = pairs.drop("whole")
     return pairs

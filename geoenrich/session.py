@@ -9,6 +9,8 @@ _DEFAULTS = {
     "spark.redaction.regex": r"(?i)secret|password|token|access[.]?key|account[.]key",
     # Recording the Python line of every column operation makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job serves no web page. Spark's event log tells where its time went.
+    "spark.ui.enabled": "false",
 }
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -9,6 +9,8 @@ from geoenrich.sources.partitioned import PartitionedTable
 
 _IN_FILES = f"{schemas.READING}, delivered_at timestamp_ntz"
 _FOLDER_DIGITS = {"year": 4, "month": 2, "day": 2}
+# How much older than its `delivered_at` a file's own time stamp may be.
+_CLOCK_ALLOWANCE = "interval 24 hours"
 
 
 def file_weather(weather: DataFrame, archive: str) -> None:
@@ -17,10 +19,13 @@ def file_weather(weather: DataFrame, archive: str) -> None:
     PartitionedTable(weather.sparkSession, archive, _IN_FILES, parts).replace(weather)
 
 
-def read_archive(spark: SparkSession, archive: str, year: int | None = None) -> DataFrame:
+def read_archive(
+    spark: SparkSession, archive: str, year: int | None = None, since: str | None = None
+) -> DataFrame:
     """The archive with year, month and day as columns; given a year, no other is even listed.
 
     The files' own types are cast to the declared ones, and they need not carry `delivered_at`.
+    Given a UTC time as `since`, files too old to hold a later delivery are not opened.
     """
     if not storage.exists(spark, archive):
         raise FileNotFoundError(f"there is no weather archive at {archive}")
@@ -30,6 +35,9 @@ def read_archive(spark: SparkSession, archive: str, year: int | None = None) ->
     stored = spark.read.option("basePath", archive).parquet(folder)
     if missing := set(schemas.names(schemas.READING)) - set(stored.columns):
         raise ValueError(f"the weather at {folder} lacks {', '.join(sorted(missing))}")
+    if since:
+        oldest = F.to_timestamp(F.lit(f"{since}Z")) - F.expr(_CLOCK_ALLOWANCE)
+        stored = stored.filter(F.col("_metadata.file_modification_time") > oldest)
     return schemas.conform(stored, schemas.WEATHER)
 
 

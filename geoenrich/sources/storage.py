@@ -4,12 +4,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_RUN_FOLDER = f"geoenrich-{uuid.uuid4().hex}"
+_run_folder = ContextVar("run_folder", default=f"geoenrich-{uuid.uuid4().hex}")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -44,15 +45,26 @@ def transient_folder(spark: SparkSession, parent: str, label: str) -> Iterator[s
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder that the session names in `spark.checkpoint.dir`."""
-    return f"{_shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{_run_folder.get()}/{label}-{uuid.uuid4().hex}"
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove the folder that this process made for its scratch tables, once all are used up."""
-    files, made_here = _resolve(spark, f"{_shared_folder(spark)}/{_RUN_FOLDER}")
+    """Remove the folder that this run made for its scratch tables, once all are used up."""
+    files, made_here = _resolve(spark, f"{_shared_folder(spark)}/{_run_folder.get()}")
     files.delete(made_here, True)
 
 
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the block a scratch folder of its own, which is removed when the block ends."""
+    outer = _run_folder.set(f"geoenrich-{uuid.uuid4().hex}")
+    try:
+        yield
+    finally:
+        release_scratch(spark)
+        _run_folder.reset(outer)
+
+
 def stage(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a Parquet table in place of the old copy, and go on from the new one."""
     rows.write.mode("overwrite").parquet(path)

@@ -9,7 +9,11 @@ from pyspark.sql import SparkSession
 from geoenrich.sources.storage import release_scratch
 from tests.odd_tables import write_odd_tables
 
-_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+# Under these settings small tables take the paths of large ones: no broadcast, and many tasks.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -33,12 +37,10 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Makes small tables take the paths of large ones: no broadcast, and many tasks."""
-    changed = {_BROADCAST_LIMIT: "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in changed.items():
+    for name, value in AS_IF_LARGE.items():
         spark.conf.set(name, value)
     yield
-    for name in changed:
+    for name in AS_IF_LARGE:
         spark.conf.unset(name)
 
 

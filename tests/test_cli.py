@@ -68,6 +68,8 @@ def output(spark, tmp_path):
 def test_a_year_from_raw_files_then_revised_and_audited(run, output, tmp_path, capsys, caplog):
     with pytest.raises(SystemExit, match="no output"):
         run("audit")
+    with pytest.raises(SystemExit, match="located_hotels"):
+        run("days", AUTUMN)
     run("enrich", 2016)
     assert_rows(output(), [(AUTUMN, -4999.0, 1), (AUTUMN, 2.0, 3)])
     assert "1 unusable rows were set aside" in caplog.text
@@ -96,6 +98,16 @@ def test_all_years_with_repairs(run, output, monkeypatch, command):
     assert_rows(output(), expected)
 
 
+def test_a_second_catch_up_adds_a_late_file_to_its_date(spark, run, output, tmp_path, capsys):
+    run("load-hotels")
+    run("catch-up")
+    late = frame(spark, schemas.WEATHER, [reading(WINTER, SEASIDE, 5.0, "2017-02-01")])
+    file_weather(late, str(tmp_path / "weather"))
+    run("catch-up")
+    assert capsys.readouterr().out.splitlines() == ["dates written: 2", "dates written: 1"]
+    assert_rows(output(), [(AUTUMN, -4999.0, 1), (AUTUMN, 2.0, 3), (WINTER, 4.0, 2)])
+
+
 def test_streaming_an_inbox(run, output, tmp_path):
     write_table(tmp_path / "inbox" / "a.parquet", schemas.WEATHER, [reading(WINTER, SEASIDE, 5.0)])
     run("load-hotels")

@@ -102,6 +102,13 @@ def test_the_web_provider_sends_each_address_once_and_keeps_its_rate(requests, t
     assert all(float(last) - float(first) > 0.15 for first, last in zip(times, times[2:]))
 
 
+def test_a_refused_key_ends_the_requests_but_not_the_job(requests, caplog):
+    provider = WebProvider(URL, KEY, 100, 1, 10, get=lambda url, timeout: (402, "{}"))
+    outcomes = rows_of(RetryingGeocoder(provider).outcomes(requests(*range(40))).select("status"))
+    assert set(outcomes) == {("error",)} and len(outcomes) < 20
+    assert "3 waves stay unsent" in caplog.text
+
+
 def test_the_web_task_needs_no_installed_library():
     pickled = cloudpickle.dumps(WebProvider(URL, KEY).task())
     named = {text for _, text, _ in pickletools.genops(pickled) if isinstance(text, str)}

@@ -1,13 +1,16 @@
 """Every ready-made query against the SQL that states its result."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from geoenrich.plans.catalog import QUERIES
 from geoenrich.sources.tables import TABLES
 from tests.building import write_table
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
+from tests.conftest import AS_IF_LARGE
 
 
 def sql_of(name: str) -> str | None:
@@ -26,6 +29,27 @@ def empty_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The selected queries under way on one set of tables, the odd ones run as if they were large.
+
+    Tables this small keep one core busy planning, so several queries run at a time.
+    """
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    if request.param == "odd_dir":
+        for setting, value in AS_IF_LARGE.items():
+            session.conf.set(setting, value)
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](session, data_dir), sql_of(name), data_dir)
+
+    tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 def test_only_estimates_and_the_web_service_lack_sql():
     assert set(QUERIES) - set(EXACT) == {
         "approx_site_cell_counts",
@@ -38,19 +62,21 @@ def test_only_estimates_and_the_web_service_lack_sql():
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_sample_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), sql_of(name), small_dir)
+def test_result_equals_sql(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_odd_tables_without_broadcasts(spark, odd_dir, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), sql_of(name), odd_dir)
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(EXACT)))
+def test_empty_tables_give_no_estimates(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+def test_averaging_reads_few_columns_and_shuffles_once_without_python(spark, small_dir):
+    plan = plan_of(QUERIES["weather_daily_cells"](spark, small_dir))
+    assert plan.count("Exchange") == 1 and plan.count(" HashAggregate") == 2
+    assert "Python" not in plan and "delivered_at" not in plan
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in EXACT:
-        assert_matches_sql(result, sql_of(name), empty_dir)
-    else:
-        assert result.collect() == []
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []

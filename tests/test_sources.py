@@ -1,6 +1,8 @@
 """Reading raw files, and the stored tables that the jobs maintain."""
 
 import gzip
+import os
+from datetime import datetime
 from pathlib import Path
 from unittest import mock
 
@@ -71,6 +73,15 @@ def test_one_year_is_read_without_opening_the_others(spark, tmp_path):
     assert_rows(read_archive(spark, str(tmp_path), 2015), [])
 
 
+def test_files_older_than_the_last_delivery_are_left_out(spark, tmp_path):
+    for day, written in {FIRST: "2016-03-08T23:00Z", SECOND: "2016-03-09T01:00Z"}.items():
+        row = reading(day, RIVERSIDE, 1.0)[:5]
+        file = write_table(date_folder(tmp_path, day) / "part.parquet", schemas.READING, [row])
+        os.utime(file, (0, datetime.fromisoformat(written).timestamp()))
+    recent = read_archive(spark, str(tmp_path), since="2016-03-10 00:00:00")
+    assert_rows(recent.select("wthr_date"), [(SECOND,)])
+
+
 def test_an_archive_may_hold_text_and_lack_delivery_times(spark, tmp_path):
     schema = schemas.READING.replace("lat double", "lat string")
     rows = [(FIRST, lat, 19.0, 50.0, 10.0) for lat in ("47.5", "NA")]
@@ -125,9 +136,12 @@ def test_an_unfinished_snapshot_is_never_read(spark, tmp_path):
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark, tmp_path):
     (tmp_path / "foreign").touch()
     with mock.patch.object(spark.conf, "get", {storage.CHECKPOINT_SETTING: str(tmp_path)}.get):
-        stored = storage.materialize(spark.range(3), "numbers")
-        assert stored.count() == 3 and data_files(tmp_path)
-        storage.release_scratch(spark)
+        with storage.own_scratch(spark):
+            storage.materialize(spark.range(3), "outer")
+            outer = data_files(tmp_path)
+            with storage.own_scratch(spark):
+                assert storage.materialize(spark.range(3), "inner").count() == 3
+            assert outer and data_files(tmp_path) == outer
     assert list(tmp_path.iterdir()) == [Path(tmp_path, "foreign")]
 
 

@@ -15,8 +15,7 @@ from geoenrich.reports.output import faulty_folders
 from geoenrich.session import build_session
 from geoenrich.settings import Settings
 from geoenrich.sources.storage import own_scratch
-from geoenrich.streaming.runner import StreamRun, arriving_files
-from geoenrich.streaming.weather import EnrichmentStream
+from geoenrich.streaming.catalog import STREAMS, start_stream
 
 Job = Callable[[Deployment, argparse.Namespace], None]
 
@@ -53,7 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         return command
 
-    add("enrich", _enrich).add_argument("year", type=int, help="the archive year to read")
+    add("enrich", _enrich).add_argument("year", type=_year, help="the archive year to read")
     add("load-hotels", _load_hotels)
     add("days", _days).add_argument(
         "dates", nargs="+", type=datetime.date.fromisoformat, metavar="YYYY-MM-DD"
@@ -66,7 +65,8 @@ def build_parser() -> argparse.ArgumentParser:
     )
     add("revise", _revise).add_argument("revisions", help="a Parquet table of hotel revisions")
     stream = add("stream", _stream)
-    stream.add_argument("inbox", help="the folder in which weather files arrive")
+    stream.add_argument("inbox", help="the folder in which Parquet files arrive")
+    stream.add_argument("--keep", choices=STREAMS, default="output", help="what to keep current")
     stream.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
     add("audit", _audit)
 
@@ -113,10 +113,8 @@ def _revise(deployment: Deployment, options: argparse.Namespace) -> None:
 
 
 def _stream(deployment: Deployment, options: argparse.Namespace) -> None:
-    """Enrich weather files as they arrive."""
-    weather = deployment.prepared(arriving_files(deployment.spark, options.inbox, schemas.WEATHER))
-    run = StreamRun(f"{deployment.settings.work}/stream_checkpoint", options.every)
-    EnrichmentStream(deployment.job).start(weather, run).awaitTermination()
+    """Enrich weather files as they arrive, or keep another table current from arriving files."""
+    start_stream(deployment, options.keep, options.inbox, options.every).awaitTermination()
 
 
 def _audit(deployment: Deployment, options: argparse.Namespace) -> None:
@@ -143,6 +141,12 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _year(text: str) -> int:
+    if len(text) != 4:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a year like 2016")
+    return _positive(text)
+
+
 def _utc_time(text: str) -> str:
     try:
         time = datetime.datetime.fromisoformat(text)

@@ -46,4 +46,4 @@ class CachedGeocoder:
 
     def _append(self, answers: DataFrame, origin: str) -> None:
         entries = schemas.conform(answers.withColumn("origin", F.lit(origin)), ENTRY)
-        entries.write.mode("append").parquet(self.path)
+        storage.append(entries.write, self.path)

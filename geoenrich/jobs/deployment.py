@@ -49,27 +49,31 @@ class Deployment:
         """Rewrite and return the dates that new deliveries touch, opening only recent files."""
         _, seen = progress(self.job)
         recent = read_archive(self.spark, self.settings.weather, since=seen)
-        return enrich_new_deliveries(self.job, self.prepared(recent), delivered_before)
+        return enrich_new_deliveries(self.job, self.prepared_weather(recent), delivered_before)
 
     def load_hotels(self) -> None:
         """Stage the hotel files as Parquet and locate that copy. Lines without an id go aside."""
         rejects = f"{self.settings.work}/rejected_hotel_lines"
         staged = land_hotels(self.spark, self.settings.hotels, self.job.staging, rejects)
         self._warn_of_rejects(rejects)
-        self.job.locate_hotels(self._mended(staged), *self.lookups())
+        self.job.locate_hotels(self.prepared_hotels(staged), *self.lookups())
 
     def revise_hotels(self, revisions: DataFrame) -> None:
         """Apply revisions to the stored hotels and the output, locating them like the others."""
-        self.job.revise_hotels(self._mended(revisions), *self.lookups())
+        self.job.revise_hotels(self.prepared_hotels(revisions), *self.lookups())
 
     def weather(self, year: int | None = None) -> DataFrame:
         """The archive, or one year of it, as the job takes it."""
-        return self.prepared(read_archive(self.spark, self.settings.weather, year))
+        return self.prepared_weather(read_archive(self.spark, self.settings.weather, year))
 
-    def prepared(self, weather: DataFrame) -> DataFrame:
+    def prepared_weather(self, weather: DataFrame) -> DataFrame:
         """Readings as the job takes them: repaired if the settings say so, else as delivered."""
         return repair_readings(weather) if self.settings.repair else weather
 
+    def prepared_hotels(self, hotels: DataFrame) -> DataFrame:
+        """Hotels as the job takes them: repaired if the settings say so, else as delivered."""
+        return repair_hotels(hotels) if self.settings.repair else hotels
+
     def lookups(self) -> list[Lookup]:
         """The lookups that are set up, in order: logged responses, the web service, towns."""
         spark, settings, lookups = self.spark, self.settings, []
@@ -90,6 +94,3 @@ class Deployment:
     def _written_years(self) -> set[str]:
         names = child_names(self.spark, self.settings.output)
         return {name.removeprefix("year=") for name in names if name.startswith("year=")}
-
-    def _mended(self, hotels: DataFrame) -> DataFrame:
-        return repair_hotels(hotels) if self.settings.repair else hotels

@@ -54,8 +54,8 @@ def nearest_targets(
     singles = placed.withColumn("cube", sphere.cube_of("target.at", edges[depth]))
     return (
         fan_out_join(search, singles, "cube")
-        .select(*_POINT, "target", sphere.distance_km("at", "target.at").alias("distance_km"))
-        .filter(F.col("distance_km") <= within_km)
+        .withColumn("distance_km", sphere.distance_km("at", "target.at"))
+        .filter(_in_bounds("distance_km", within_km))
         .withColumn("place", F.row_number().over(_nearest_first()))
         .filter(F.col("place") <= count)
         .select(*_POINT, *(f"target.{name}" for name in targets.columns), "distance_km")
@@ -105,7 +105,7 @@ def _promising_parts(offers: DataFrame, within_km: float, count: int) -> DataFra
     return (
         offers.withColumn("spot", sphere.point_box("at"))
         .withColumn("least_km", sphere.least_km("spot", "box"))
-        .filter((F.col("least_km") <= within_km) & (_metres("least_km") <= F.col("bound")))
+        .filter(_in_bounds("least_km", within_km))
         .withColumn("distance_km", sphere.distance_km("at", "target.at"))
         .withColumn("last", F.nth_value(rank("distance_km"), count).over(all_offers))
         .filter(F.isnull("last") | (rank("least_km") <= F.col("last")))
@@ -114,6 +114,11 @@ def _promising_parts(offers: DataFrame, within_km: float, count: int) -> DataFra
     )
 
 
+def _in_bounds(kilometres: str, within_km: float) -> Column:
+    """Whether a distance is in reach, and within the `bound` that known targets have set."""
+    return (F.col(kilometres) <= within_km) & (_metres(kilometres) <= F.col("bound"))
+
+
 def _nearest_first() -> WindowSpec:
     return Window.partitionBy(*_POINT).orderBy(_metres("distance_km"), "target")
 

@@ -1,5 +1,7 @@
 """The weather archive: Parquet files under year=YYYY/month=MM/day=DD, by the day of filing."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ _FOLDER_DIGITS = {"year": 4, "month": 2, "day": 2}
 # How much older than its `delivered_at` a file's own time stamp may be.
 _CLOCK_ALLOWANCE = "interval 24 hours"
 
+_log = logging.getLogger(__name__)
+
 
 def file_weather(weather: DataFrame, archive: str) -> None:
     """File rows by their own year, month and day columns, replacing only those folders."""
@@ -31,6 +35,7 @@ def read_archive(
         raise FileNotFoundError(f"there is no weather archive at {archive}")
     folder = archive if year is None else f"{archive}/year={year:04d}"
     if not storage.exists(spark, folder):
+        _log.warning("no weather is filed under %s", folder)
         return storage.no_rows(spark, schemas.WEATHER)
     stored = spark.read.option("basePath", archive).parquet(folder)
     if missing := set(schemas.names(schemas.READING)) - set(stored.columns):

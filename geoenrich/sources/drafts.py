@@ -29,14 +29,15 @@ class Drafts:
         label = change_id or _UNNAMED
         with storage.transient_folder(self.spark, f"{self.folder}/open", label) as draft:
             rows.select(schemas.names(self.schema)).write.parquet(f"{draft}/rows")
-            storage.mark(self.spark, f"{draft}/complete")
-            self._publish(draft, label)
+            # This mark is removed before the rows are, so it never vouches for half of them.
+            with storage.transient_folder(self.spark, draft, "complete"):
+                self._publish(draft, label)
 
     def recover(self) -> None:
         """Publish what a stopped run saved. Call it before reading or writing the target."""
         for name in storage.child_names(self.spark, f"{self.folder}/open"):
             draft = f"{self.folder}/open/{name}"
-            marks = storage.child_names(self.spark, draft)
+            marks = {mark.partition(".")[0] for mark in storage.child_names(self.spark, draft)}
             if "complete" in marks and "published" not in marks:
                 self._publish(draft, name.rpartition(".")[0])
 

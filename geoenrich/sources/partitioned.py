@@ -94,7 +94,7 @@ class PartitionedTable:
             .agg(F.bool_or("stored").alias("stored"))
             .filter(~F.col("stored"))
         )
-        self._writer(self._cluster(fresh)).mode("append").parquet(self.path)
+        storage.append(self._writer(self._cluster(fresh)), self.path)
         return folders
 
     def upsert(self, rows: DataFrame, keys: list[str]) -> list[str]:

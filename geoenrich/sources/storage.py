@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -79,10 +79,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return stage(rows, scratch_path(rows.sparkSession, label))
 
 
+def append(writer: DataFrameWriter, path: str) -> None:
+    """Add Parquet files to a table, each as soon as its task has ended.
+
+    By default finished tasks wait in a hidden folder. After a kill, the repeated append would not
+    see their rows, and would then publish them along with its own.
+    """
+    writer.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", 2).parquet(path)
+
+
 def append_row(spark: SparkSession, path: str, **values: Column) -> None:
     """Add one row to a Parquet table. Being a single file, it appears whole or not at all."""
-    row = spark.range(1, numPartitions=1).withColumns(values).select(*values)
-    row.write.mode("append").parquet(path)
+    append(spark.range(1, numPartitions=1).withColumns(values).select(*values).write, path)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

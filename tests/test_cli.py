@@ -115,6 +115,20 @@ def test_streaming_an_inbox(run, output, tmp_path):
     assert_rows(output(), [(WINTER, 5.0, 2)])
 
 
+@pytest.mark.parametrize(
+    ("name", "schema", "row", "stored"),
+    [
+        ("daily_cells", schemas.WEATHER, reading(WINTER, SEASIDE, 5.0), 1),
+        ("clean_hotels", schemas.HOTEL_REVISION, revision(1, WINTER, hotel(3, ("", ""))), 1),
+        ("geocoder_health", schemas.RESPONSE, response(1, "Pier 2", None, None), 4),
+    ],
+)
+def test_streaming_into_a_table_of_the_work_folder(spark, run, tmp_path, name, schema, row, stored):
+    write_table(tmp_path / "inbox" / "a.parquet", schema, [row, row])
+    run("stream", tmp_path / "inbox", "--keep", name)
+    assert spark.read.parquet(f"{tmp_path}/work/{name}").count() == stored
+
+
 def test_listing_and_running_queries(spark, run, small_dir, tmp_path, capsys):
     run("list")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
@@ -123,12 +137,11 @@ def test_listing_and_running_queries(spark, run, small_dir, tmp_path, capsys):
 
 
 @pytest.mark.parametrize(
-    "words",
-    [["days", "2016-11-31"], ["backfill", "--steps", "0"], ["catch-up", "--before", "noon"], []],
+    "line", ["", "enrich 20166", "days 2016-11-31", "backfill --steps 0", "catch-up --before noon"]
 )
-def test_bad_arguments_are_refused(words):
+def test_bad_arguments_are_refused(line):
     with pytest.raises(SystemExit, match="2"):
-        cli.build_parser().parse_args(words)
+        cli.build_parser().parse_args(line.split())
 
 
 def test_each_storage_account_gets_its_own_key_and_none_is_shown():

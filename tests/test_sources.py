@@ -2,6 +2,7 @@
 
 import gzip
 import os
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -112,6 +113,34 @@ def test_appending_adds_only_rows_that_are_new(spark, table):
     assert_rows(table.read(folders), [(SECOND, "a", 2), (SECOND, None, 3), (SECOND, None, 4)])
 
 
+def test_the_finished_tasks_of_a_killed_append_add_no_row_twice(spark, table):
+    row = (FIRST, "b", 5)
+    waiting = date_folder(f"{table.path}/_temporary/0/task_1_0000_m_000000", FIRST)
+    write_table(waiting / "part.parquet", COUNTS, [row])
+    folders = table.append_new(frame(spark, COUNTS, [row]))
+    assert_rows(table.read(folders), [(FIRST, "a", 1), row])
+
+
+def test_a_half_removed_draft_is_not_published_again(spark, table):
+    transient_folder = storage.transient_folder
+
+    @contextmanager
+    def half_removed(session, parent, label):
+        with transient_folder(session, parent, label) as path:
+            yield path
+            if data_files(path):
+                lose_files(path)
+                write_table(Path(path, "rows", "rest.parquet"), COUNTS, [(SECOND, "a", 12)])
+                Path(path, "published").unlink()
+                raise RuntimeError("stopped on purpose")
+
+    changes = frame(spark, COUNTS, [(SECOND, "a", 10)])
+    with mock.patch.object(storage, "transient_folder", half_removed), pytest.raises(RuntimeError):
+        table.merge(changes, add_up, change_id="late")
+    table.merge(changes, add_up, change_id="late")
+    assert_rows(table.read(), [(FIRST, "a", 1), (SECOND, "a", 12), (SECOND, None, 3)])
+
+
 def test_a_merge_stopped_while_overwriting_loses_nothing_and_counts_once(spark, table):
     changes = frame(spark, COUNTS, [(SECOND, "a", 10)])
     overwritten = date_folder(table.path, SECOND)

@@ -1,4 +1,4 @@
-"""An equi-join that stays balanced when one key holds a large share of the rows.
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and
 never on the optional side of an outer join. Hotels per cell are skewed exactly there.
@@ -7,11 +7,7 @@ never on the optional side of an outer join. Hotels per cell are skewed exactly
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoenrich.session import fits_broadcast
-
-# Rows of one key per task, when each finds one partner and when each finds one per day.
-LOOKUP_SHARD_ROWS = 10_000
-FAN_OUT_SHARD_ROWS = 2_000
+from geoenrich.session import fits_broadcast, shuffle_partitions
 
 # Only the largest keys are split, which bounds their list: any other holds under 0.1% of the rows.
 _SPLIT_KEYS = 1_000
@@ -24,7 +20,7 @@ def balanced_join(
     keys: list[str],
     how: str = "inner",
     *,
-    shard_rows: int = LOOKUP_SHARD_ROWS,
+    shard_rows: int = 10_000,
     key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """`crowded.join(bounded, keys, how)`, where only `bounded` is sure to have few rows per key.
@@ -37,7 +33,44 @@ def balanced_join(
     broadcastable = {"inner": [bounded, crowded], "left": [bounded]}[how]
     if any(map(fits_broadcast, broadcastable)):
         return crowded.join(bounded, keys, how)
+    dealt, copied = _in_shards(crowded, bounded, keys, shard_rows, key_counts)
+    return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
+
+
+def fan_out_join(
+    crowded: DataFrame,
+    partners: DataFrame,
+    key: str = "cell",
+    per: str = "wthr_date",
+    *,
+    shard_rows: int = 2_000,
+) -> DataFrame:
+    """An inner `balanced_join` with `partners` that have one row per `key` and value of `per`.
+
+    Spark would size the tasks by their input, which here is a small fraction of their output, so
+    the join is spread over all of the session's shuffle partitions.
+    """
 
+    def spread(side: DataFrame, columns: list[str]) -> DataFrame:
+        return side.repartition(shuffle_partitions(side.sparkSession), *columns)
+
+    if fits_broadcast(crowded):
+        return F.broadcast(crowded).join(spread(partners, [key, per]), key)
+    if fits_broadcast(partners):
+        return spread(crowded, crowded.columns).join(F.broadcast(partners), key)
+    dealt, copied = _in_shards(crowded, partners, [key], shard_rows)
+    shard = [key, "_shard"]
+    return spread(dealt, shard).join(spread(copied, shard), shard).drop("_shard")
+
+
+def _in_shards(
+    crowded: DataFrame,
+    partners: DataFrame,
+    keys: list[str],
+    shard_rows: int,
+    key_counts: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a `_shard`: a crowded row is in one of its key's, a partner in all."""
     counts = crowded.groupBy(keys).count() if key_counts is None else key_counts
     shards = F.least(F.ceil(F.col("count") / shard_rows), F.lit(_MAX_SHARDS))
     hot = (
@@ -54,14 +87,8 @@ def balanced_join(
 
     # The partition number separates identical copies; unlike a random salt, a retry repeats it.
     salt = F.xxhash64(F.spark_partition_id(), *crowded.columns)
-    dealt = with_shard_count(crowded).withColumn("_shard", F.pmod(salt, "_shards"))
-    copied = with_shard_count(bounded).withColumn(
-        "_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
+    return (
+        with_shard_count(crowded).withColumn("_shard", F.pmod(salt, "_shards")).drop("_shards"),
+        with_shard_count(partners).withColumn("_shard", every_shard).drop("_shards"),
     )
-    joined = dealt.drop("_shards").join(copied.drop("_shards"), [*keys, "_shard"], how)
-    return joined.drop("_shard")
-
-
-def fan_out_join(crowded: DataFrame, days: DataFrame, key: str = "cell") -> DataFrame:
-    """Inner-join rows that crowd into few cells with the per-day rows of their cell."""
-    return balanced_join(crowded, days, [key], shard_rows=FAN_OUT_SHARD_ROWS)

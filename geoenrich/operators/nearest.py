@@ -48,12 +48,12 @@ def nearest_targets(
 
     search = _cubes_in_reach(points, within_km, edges[0])
     for edge, part_edge in itertools.pairwise(edges[: depth + 1]):
-        offers = fan_out_join(search, _parts(placed, edge, part_edge), "cube")
+        offers = fan_out_join(search, _parts(placed, edge, part_edge), "cube", per="part")
         search = materialize(_promising_parts(offers, within_km, count), "search")
 
     singles = placed.withColumn("cube", sphere.cube_of("target.at", edges[depth]))
     return (
-        fan_out_join(search, singles, "cube")
+        fan_out_join(search, singles, "cube", per="target")
         .withColumn("distance_km", sphere.distance_km("at", "target.at"))
         .filter(_in_bounds("distance_km", within_km))
         .withColumn("place", F.row_number().over(_nearest_first()))

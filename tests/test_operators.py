@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from geoenrich.operators import joins
 from geoenrich.operators.components import connected_components
 from geoenrich.operators.joins import balanced_join
 from geoenrich.operators.medians import with_median_and_mad
@@ -47,6 +48,15 @@ def test_balanced_join_spreads_a_hot_key(spark, as_if_large, hot_key):
     assert sum(sizes) == 8000 and max(sizes) < 1500
 
 
+@pytest.mark.parametrize("small_side", ["id", "day", None])
+def test_fan_out_join_spreads_one_cell_whichever_side_is_small(spark, monkeypatch, small_side):
+    monkeypatch.setattr(joins, "fits_broadcast", lambda side: small_side in side.columns)
+    hotels = frame(spark, "cell int, id int", [(7, number) for number in range(400)])
+    days = frame(spark, "cell int, day int", itertools.product((7, 8), range(100)))
+    sizes = rows_per_task(joins.fan_out_join(hotels, days, per="day", shard_rows=4))
+    assert sum(sizes) == 40_000 and max(sizes) < 10_000
+
+
 @pytest.mark.parametrize("count", [1, 3])
 def test_nearest_targets_in_dense_and_sparse_places(spark, count):
     chance = random.Random(count)

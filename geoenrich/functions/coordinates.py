@@ -65,17 +65,22 @@ def repaired_longitude(column: str) -> Column:
 
 @built_once
 def _repaired(column: str, positive: str, negative: str, limit: float) -> Column:
-    text = F.trim(column)
+    # A lambda is not inlined into the generated code, which would grow too large to be compiled.
+    other = F.transform(
+        F.array(F.trim(column)), lambda text: _other_notation(text, positive, negative, limit)
+    )
+    number = decimal_degrees(column)
+    return F.when(number.isNotNull(), _found(number, "number")).otherwise(other[0])
+
+
+def _other_notation(text: Column, positive: str, negative: str, limit: float) -> Column:
     hemispheres = positive + negative + (positive + negative).lower()
     letter, dms = _LETTER % hemispheres, _DMS % hemispheres
-    sign = F.when(F.upper(F.right(text, F.lit(1))) == negative, -1).otherwise(1)
+    sign = F.when(F.upper(F.substring(text, -1, 1)) == negative, -1).otherwise(1)
 
     def part(pattern: str, group: int) -> Column:
         return F.translate(F.regexp_extract(text, pattern, group), ",", ".").try_cast("double")
 
-    def found(value: Column, form: str) -> Column:
-        return F.struct(value.alias("value"), F.lit(form).alias("form"))
-
     minutes, seconds = part(dms, 2), part(dms, 3)
     sexagesimal = sign * (part(dms, 1) + minutes / 60 + seconds / 3600)
     notations = {
@@ -84,8 +89,9 @@ def _repaired(column: str, positive: str, negative: str, limit: float) -> Column
         "letter": sign * part(letter, 1),
         "dms": F.when((minutes < 60) & (seconds < 60), sexagesimal),
     }
-    number = decimal_degrees(column)
-    result = F.when(number.isNotNull(), found(number, "number"))
-    for form, value in notations.items():
-        result = result.when(F.abs(value) <= limit, found(value, form))
-    return result.otherwise(found(F.lit(None).cast("double"), "none"))
+    read = (F.when(F.abs(value) <= limit, _found(value, form)) for form, value in notations.items())
+    return F.coalesce(*read, _found(F.lit(None).cast("double"), "none"))
+
+
+def _found(value: Column, form: str) -> Column:
+    return F.struct(value.alias("value"), F.lit(form).alias("form"))

@@ -5,6 +5,9 @@ with slashes is quarantined. Running these first keeps what can be read and blan
 No row is added or dropped.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +47,7 @@ def repair_readings(weather: DataFrame) -> DataFrame:
     - Temperatures in each other's column are exchanged, and a missing or impossible one is
       converted from the other. Two believable ones that contradict each other are both unknown.
     """
-    return weather.withColumns({"wthr_date": _date(), **_place(), **_temperatures()})
+    return _mend_temperatures(weather.withColumns({"wthr_date": _date(), **_place()}))
 
 
 def reading_repairs(weather: DataFrame) -> DataFrame:
@@ -53,12 +56,13 @@ def reading_repairs(weather: DataFrame) -> DataFrame:
     both = repair_readings(weather.withColumns({f"old_{name}": F.col(name) for name in names}))
 
     def differs(columns: list[str]) -> Column:
-        return F.array(*columns) != F.array(*(f"old_{name}" for name in columns))
+        return ~reduce(and_, (F.col(name).eqNullSafe(F.col(f"old_{name}")) for name in columns))
 
     aspects = (F.when(differs(columns), aspect) for aspect, columns in _ASPECTS.items())
-    return both.select(
-        *names, *(f"old_{name}" for name in names), F.concat_ws(",", *aspects).alias("changed")
-    ).filter(F.col("changed") != "")
+    # Behind a generator, the filter cannot be pushed into a second copy of every repair.
+    changed = F.explode(F.array(F.concat_ws(",", *aspects))).alias("changed")
+    compared = both.select(*names, *(f"old_{name}" for name in names), changed)
+    return compared.filter(F.col("changed") != "")
 
 
 def _date() -> Column:
@@ -77,19 +81,26 @@ def _place() -> dict[str, Column]:
     return {"lat": F.when(known, lat), "lng": F.when(known, lng)}
 
 
-def _temperatures() -> dict[str, Column]:
+def _mend_temperatures(weather: DataFrame) -> DataFrame:
     fahrenheit, celsius = F.col("avg_tmpr_f"), F.col("avg_tmpr_c")
-    believed_f = F.when(fahrenheit.between(*PLAUSIBLE_F), fahrenheit)
-    believed_c = F.when(celsius.between(*PLAUSIBLE_C), celsius)
-    sound = units_agree(believed_f, believed_c)
-    exchanged = fahrenheit.between(*PLAUSIBLE_C) & units_agree(celsius, fahrenheit)
-    one_believed = believed_f.isNull() | believed_c.isNull()
+    believed = {
+        "believed_f": F.when(fahrenheit.between(*PLAUSIBLE_F), fahrenheit),
+        "believed_c": F.when(celsius.between(*PLAUSIBLE_C), celsius),
+    }
+    believed_f, believed_c = map(F.col, believed)
+    findings = {
+        "agree": units_agree(believed_f, believed_c),
+        "exchanged": fahrenheit.between(*PLAUSIBLE_C) & units_agree(celsius, fahrenheit),
+    }
+    agree, exchanged = map(F.col, findings)
 
     def mended(own: Column, other: Column, converted: Column) -> Column:
         filled = F.coalesce(own, converted)
-        return F.when(sound, own).when(exchanged, other).when(one_believed, filled)
+        return F.when(agree, own).when(exchanged, other).when(agree.isNull(), filled)
 
-    return {
+    units = {
         "avg_tmpr_f": mended(believed_f, celsius, to_fahrenheit(believed_c)),
         "avg_tmpr_c": mended(believed_c, fahrenheit, to_celsius(believed_f)),
     }
+    judged = weather.withColumns(believed).withColumns(findings)
+    return judged.withColumns(units).drop(*believed, *findings)

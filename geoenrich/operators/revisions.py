@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from geoenrich import schemas
 from geoenrich.functions.coordinates import decimal_degrees
 from geoenrich.functions.geohash import cell_code, cell_name
+from geoenrich.operators.hotels import SIDES
 from geoenrich.operators.joins import balanced_join
 from geoenrich.sources.storage import materialize
 
@@ -54,9 +55,10 @@ def versions_by_day(revisions: DataFrame) -> DataFrame:
     """
     day = F.col("revised_at").cast("date")
     after_midnight = F.col("revised_at") > day.cast("timestamp_ntz")
-    version = F.struct("revision_id", "name", _own_cell().alias("cell"))
+    version = F.struct("revision_id", "name", "cell")
     return (
-        revisions.groupBy("id", (F.unix_date(day) + after_midnight.cast("int")).alias("from_day"))
+        _with_own_cell(revisions)
+        .groupBy("id", (F.unix_date(day) + after_midnight.cast("int")).alias("from_day"))
         .agg(F.max_by(version, stamp()).alias("version"))
         .withColumn(
             "until_day", F.lead("from_day").over(Window.partitionBy("id").orderBy("from_day"))
@@ -72,8 +74,10 @@ def cell_history(revisions: DataFrame) -> DataFrame:
     may own a third of all revisions: the timeline is cut into blocks of even size, periods are
     found within each block, and only those at a block's ends are brought together and joined up.
     """
-    counted = revisions.groupBy("id", F.col("revised_at").alias("valid_from")).agg(
-        F.max_by(_own_cell(), "revision_id").alias("cell")
+    counted = (
+        _with_own_cell(revisions)
+        .groupBy("id", F.col("revised_at").alias("valid_from"))
+        .agg(F.max_by("cell", "revision_id").alias("cell"))
     )
     blocks = counted.repartitionByRange("id", "valid_from").withColumns(
         {
@@ -112,5 +116,6 @@ def _join_periods(periods: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _own_cell() -> Column:
-    return cell_code(decimal_degrees("latitude"), decimal_degrees("longitude"))
+def _with_own_cell(revisions: DataFrame) -> DataFrame:
+    numeric = revisions.withColumns({side: decimal_degrees(side) for side in SIDES})
+    return numeric.withColumn("cell", cell_code(*SIDES))

@@ -1,5 +1,7 @@
 """Faults in the hotel list: bad coordinates, repeated ids and houses listed more than once."""
 
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,25 +96,25 @@ def misplaced_coordinates(
     )
     points = self_located(hotels).select("id", *SIDES, town_key().alias("key"))
     lat, lng = map(F.col, SIDES)
+    mended = {"swapped": (lng, lat), "lat_sign": (-lat, lng), "lng_sign": (lat, -lng)}
 
-    def distance(north: Column, east: Column) -> Column:
-        from_centre = sphere.distance_km(sphere.position(north, east), F.col("centre"))
-        return F.when(on_globe(north, east), from_centre)
+    def distance(point: Column) -> Column:
+        from_centre = sphere.distance_km(sphere.position(point[0], point[1]), F.col("centre"))
+        return F.when(on_globe(point[0], point[1]), from_centre)
 
     cause = first_label(
         {
             "zero": (lat == 0) & (lng == 0),
-            "swapped": distance(lng, lat) <= within_km,
-            "lat_sign": distance(-lat, lng) <= within_km,
-            "lng_sign": distance(lat, -lng) <= within_km,
+            **{slip: F.col("mended_km")[place] <= within_km for place, slip in enumerate(mended)},
             "out_of_range": F.isnull("distance_km"),
         },
         otherwise="far",
     )
     return (
         balanced_join(points, towns, ["key"])
-        .withColumn("distance_km", distance(lat, lng))
+        .withColumn("distance_km", distance(F.array(lat, lng)))
         .filter(~on_globe(lat, lng) | (F.col("distance_km") > within_km))
+        .withColumn("mended_km", F.transform(F.array(*starmap(F.array, mended.values())), distance))
         .select("id", *SIDES, "place_id", "distance_km", cause.alias("cause"))
     )
 

@@ -27,6 +27,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if it is missing, and return its full URI."""
+    files, location = _resolve(spark, path)
+    files.mkdirs(location)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, which must not exist yet."""
     files, location = _resolve(spark, path)

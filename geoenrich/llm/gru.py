@@ -5,8 +5,6 @@ classification" (2016) for the pooling. Windows are columns of row numbers into
 so that a word's share of the gates is computed once however often it occurs. Row 0 is padding.
 """
 
-from dataclasses import dataclass, field
-
 import numpy as np
 
 Weights = dict[str, np.ndarray]
@@ -103,20 +101,18 @@ class Pass:
         return slopes, d_table
 
 
-@dataclass
 class Adam:
-    """The optimizer of Kingma and Ba (2015), with a learning rate for each array of weights."""
+    """The optimizer of Kingma and Ba (2015)."""
 
-    rates: dict[str, float]
-    _steps: int = 0
-    _moments: dict[str, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
+    def __init__(self):
+        self._steps, self._moments = 0, {}
 
-    def step(self, weights: Weights, slopes: Weights, pace: float) -> None:
-        """Move the weights in place, at `pace` times their rates."""
+    def step(self, weights: Weights, slopes: Weights, rate: float) -> None:
+        """Move the weights in place."""
         self._steps += 1
         unbias = (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, slope in slopes.items():
             mean, square = self._moments.get(name, (0, 0))
             mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
             self._moments[name] = mean, square
-            weights[name] -= pace * self.rates[name] * unbias * mean / (np.sqrt(square) + 1e-7)
+            weights[name] -= rate * unbias * mean / (np.sqrt(square) + 1e-7)

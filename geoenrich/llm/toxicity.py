@@ -1,12 +1,12 @@
 """Toxicity scores from a small recurrent network (see `gru`), trained on labelled documents.
 
-A word enters the network as two vectors: its own, if the vocabulary has it, and the mean of those
-of its character grams, which also covers other spellings. A text is read in overlapping windows
-that cover all of it, and is as toxic as its worst window.
+A word enters the network as two vectors: its own, if the vocabulary has it, and the maximum of
+those of its character grams, which also covers other spellings. A text is read in overlapping
+windows that cover all of it, and is as toxic as its worst window.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -18,21 +18,26 @@ from geoenrich.llm import arrays, gru
 from geoenrich.llm.corpus import prepare_workers, settle, whole_text
 from geoenrich.llm.words import Words, split_words
 
-_WINDOW, _STRIDE = 48, 36
+_WINDOW, _STRIDE = 128, 112
 _EMBEDDING, _HIDDEN = 8, 12
-_GRAM, _GRAM_BITS = 4, 17
+_GRAM, _GRAM_BITS = 5, 19
 _VOCABULARY, _MIN_TEXTS_PER_WORD = 50_000, 3
-_WINDOWS_AT_ONCE = 512
-_TEXTS_PER_LABEL_AND_STEP = 16
+_WINDOWS_AT_ONCE = 384
+
+_FOLDS, _TEXTS_PER_LABEL_AND_STEP = 8, 16
 _NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.1
+# Noise on the inputs keeps the network from recognising its examples by faint traces.
+_INPUT_NOISE = 0.08
+_WRONG_LABELS = 0.05
+_SUSPICION_SCALE = 6.0
 _CERTAIN_LOGIT = 4.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the known words, and all weights. Its size does not grow with the data."""
+    """The hashes of the known words, and all weights. Its size does not grow with the data."""
 
-    vocabulary: np.ndarray
+    vocabulary: pd.Index
     weights: gru.Weights
 
     def scores(self, texts: list[str]) -> np.ndarray:
@@ -48,7 +53,7 @@ def train_toxicity(
     *,
     max_rows: int = 8_000,
     max_chars: int = 32_000_000,
-    steps: int = 250,
+    steps: int = 150,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit a model on the documents that `labels` (doc_id, toxic) marks 0 or 1.
@@ -73,26 +78,51 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def fit(examples: list[tuple[str, bool]], steps: int, seed: int) -> ToxicityModel:
-    """Train on (text, toxic) pairs, by the cross-entropy of each text's worst window."""
+    """Train on (text, toxic) pairs, by the cross-entropy of each text's worst window.
+
+    A label does not tell which window is to blame, so the first element of each word and gram
+    vector is counted rather than learnt (see `_suspicion`). A step draws its texts from one fold
+    and counts on the others, so that the network finds out how far such counts can be trusted.
+    """
     random = np.random.default_rng(seed)
     clean, toxic = (
-        _Census([text for text, label in examples if label == wanted]) for wanted in (False, True)
+        _without_near_copies([text for text, label in examples if label == wanted])
+        for wanted in (False, True)
     )
-    model = _untrained(clean, toxic, random)
+    texts, labels = [*clean, *toxic], np.repeat([0, 1], [len(clean), len(toxic)])
+    model, features = _untrained(texts, random)
     weights = model.weights
-    if not (clean.texts and toxic.texts):
-        weights["output_bias"][:] = _CERTAIN_LOGIT if toxic.texts else -_CERTAIN_LOGIT
+    if not (clean and toxic):
+        weights["output_bias"][:] = _CERTAIN_LOGIT if toxic else -_CERTAIN_LOGIT
         return model
 
-    optimizer = gru.Adam(dict.fromkeys(weights, _NETWORK_RATE))
-    targets = np.repeat(np.float32([0, 1]), _TEXTS_PER_LABEL_AND_STEP)
-    for pace in np.linspace(1, 0, steps, endpoint=False).tolist():
-        reading = _Reading(model, [*clean.draw(random), *toxic.draw(random)])
+    def count(chosen: np.ndarray) -> dict[str, np.ndarray]:
+        return {
+            name: _suspicion(list(compress(rows, chosen)), labels[chosen], len(weights[name]))
+            for name, rows in features.items()
+        }
+
+    def install(counted: dict[str, np.ndarray]) -> None:
+        for name, suspicion in counted.items():
+            weights[name][:, 0] = _SUSPICION_SCALE * suspicion
+
+    folds = np.arange(len(texts)) % min(_FOLDS, len(clean), len(toxic))
+    counted_without = [count(folds != fold) for fold in np.unique(folds)]
+    optimizer = gru.Adam()
+    for step in range(steps):
+        fold, pace = step % len(counted_without), 1 - step / steps
+        install(counted_without[fold])
+        pools = (np.flatnonzero((folds == fold) & (labels == label)) for label in (0, 1))
+        drawn = np.concatenate([random.choice(pool, _TEXTS_PER_LABEL_AND_STEP) for pool in pools])
+        reading = _Reading(model, [texts[number] for number in drawn], random)
         forward = gru.Pass(weights, reading.fed, reading.worst_windows(), learn=True)
-        errors = (gru.sigmoid(forward.logits) - targets) / len(targets)
-        slopes, d_table = forward.gradients(reading.table, errors)
-        optimizer.step(weights, slopes, pace)
+        errors = gru.sigmoid(forward.logits) - labels[drawn].astype(np.float32)
+        # A label that the network finds all but impossible is likely wrong, and counts for little.
+        trust = (1 - abs(errors)) / (1 - abs(errors) + _WRONG_LABELS)
+        slopes, d_table = forward.gradients(reading.table, trust * errors / len(drawn))
+        optimizer.step(weights, slopes, pace * _NETWORK_RATE)
         reading.descend(d_table * (pace * _EMBEDDING_RATE))
+    install(count(folds >= 0))
     return model
 
 
@@ -135,19 +165,31 @@ class _Spellings:
             grams = arrays.scramble(grams + words.letters[np.minimum(at + step, last)])
         self.grams = (grams >> np.uint64(64 - _GRAM_BITS)).view(np.int64)
 
+    def pooled(self, vectors: np.ndarray) -> np.ndarray:
+        """For each word, the element-wise maximum of the vectors of its grams."""
+        starts = arrays.offsets_of(self.n_grams)
+        maxima = np.empty((len(self.n_grams), vectors.shape[1]), vectors.dtype)
+        for count in np.unique(self.n_grams):
+            alike = np.flatnonzero(self.n_grams == count)
+            grams = self.grams[starts[alike] + np.arange(count)[:, None]]
+            maxima[alike] = vectors.take(grams, axis=0).max(axis=0)
+        return maxima
+
 
 class _Reading:
     """Some texts as a model sees them: a table of inputs, and windows of its row numbers."""
 
-    def __init__(self, model: ToxicityModel, texts: list[str]):
+    def __init__(
+        self, model: ToxicityModel, texts: list[str], noise: np.random.Generator | None = None
+    ):
         words, self._weights = split_words(texts), model.weights
         self._spellings = spellings = _Spellings(words)
-        self._known = pd.Index(model.vocabulary).get_indexer(spellings.hashes) + 1
+        self._known = model.vocabulary.get_indexer(spellings.hashes) + 1
+        self._pooled = spellings.pooled(self._weights["grams"])
         self.table = np.zeros((len(self._known) + 1, 2 * _EMBEDDING), np.float32)
-        self.table[1:, :_EMBEDDING] = self._weights["words"][self._known]
-        for column, of_gram in enumerate(self._weights["grams"], _EMBEDDING):
-            sums = np.bincount(spellings.owners, of_gram.take(spellings.grams))
-            self.table[1:, column] = sums / spellings.n_grams
+        self.table[1:] = np.hstack([self._weights["words"].take(self._known, 0), self._pooled])
+        if noise:
+            self.table += _INPUT_NOISE * noise.standard_normal(self.table.shape, np.float32)
         self.fed = gru.gate_inputs(self._weights, self.table)
 
         counts = 1 + -(-np.maximum(np.diff(words.bounds) - _WINDOW, 0) // _STRIDE)
@@ -169,66 +211,64 @@ class _Reading:
 
     def descend(self, d_table: np.ndarray) -> None:
         """Move the vectors of the words and grams against a change of the table."""
-        spellings = self._spellings
-        d_words, d_spellings = np.split(d_table[1:], 2, axis=1)
+        d_words, d_pooled = np.split(d_table[1:], 2, axis=1)
         met = d_table[1:].any(axis=1)
         np.subtract.at(self._weights["words"], self._known[met], d_words[met])
-        grams, owners = spellings.grams[met[spellings.owners]], spellings.owners[met[spellings.owners]]
-        d_grams = d_spellings[owners] / spellings.n_grams[owners, None].astype(np.float32)
-        np.subtract.at(self._weights["grams"].T, grams, d_grams)
+        used = met[self._spellings.owners]
+        grams, owners = self._spellings.grams[used], self._spellings.owners[used]
+        highest = self._weights["grams"][grams] == self._pooled[owners]
+        np.subtract.at(self._weights["grams"], grams, d_pooled[owners] * highest)
 
     def _windows(self, chosen: slice | np.ndarray) -> np.ndarray:
         at = self._starts[chosen] + np.arange(_WINDOW)[:, None]
         return self._rows[np.where(at < self._ends[chosen], at, -1)]
 
 
-class _Census:
-    """The texts of one label, less near copies, and in how many of them each word and gram is."""
+def _without_near_copies(texts: list[str]) -> list[str]:
+    """One of the texts that share their least hash of three words, as near copies mostly do."""
 
-    def __init__(self, texts: list[str]):
-        self.texts, self.gram_counts = [], np.zeros(1 << _GRAM_BITS)
-        hashes, signatures = [np.zeros(0, np.uint64)], set()
-        for text in texts:
-            words = split_words([text])
-            # Near copies mostly share their least hash of three words; they count as one example.
-            triples = sum(np.roll(words.hashes, k) * np.uint64(2 * k + 1) for k in range(3))
-            signature = arrays.scramble(triples).min(initial=2**64 - 1)
-            if signature not in signatures:
-                signatures.add(signature)
-                spellings = _Spellings(words)
-                self.texts.append(text)
-                self.gram_counts[spellings.grams] += 1
-                hashes.append(spellings.hashes)
-        self.word_counts = pd.Series(np.concatenate(hashes)).value_counts(sort=False)
+    def signature(text: str) -> int:
+        hashes = split_words([text]).hashes
+        triples = sum(np.roll(hashes, k) * np.uint64(2 * k + 1) for k in range(3))
+        return arrays.scramble(triples).min(initial=2**64 - 1)
 
-    def draw(self, random: np.random.Generator) -> Iterator[str]:
-        picks = random.integers(len(self.texts), size=_TEXTS_PER_LABEL_AND_STEP)
-        return (self.texts[pick] for pick in picks)
+    return list({signature(text): text for text in texts}.values())
 
 
-def _untrained(clean: _Census, toxic: _Census, random: np.random.Generator) -> ToxicityModel:
-    """A model whose word and gram vectors start out as long as the evidence against them.
-
-    A label does not tell which of a text's windows is to blame. Starting from the log-odds ratios,
-    as in Wang and Manning, "Baselines and bigrams" (2012), lets a few hundred steps find out.
-    """
-
-    def vectors(in_clean: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
-        absent = [len(toxic.texts) - in_toxic, len(clean.texts) - in_clean]
-        cells = np.array([in_toxic, in_clean, *absent]) + 0.5
-        log_odds = np.log(cells[0] * cells[3] / (cells[1] * cells[2]))
-        evidence = np.maximum(log_odds - 2.5 * np.sqrt((1 / cells).sum(axis=0)), 0)
-        noise = 0.01 * random.standard_normal((len(evidence), _EMBEDDING))
-        return (evidence[:, None] / np.sqrt(_EMBEDDING) + noise).astype(np.float32)
-
-    counts = clean.word_counts.add(toxic.word_counts, fill_value=0).sort_index()
-    frequent = counts[counts >= _MIN_TEXTS_PER_WORD].nlargest(_VOCABULARY)
-    vocabulary = np.sort(frequent.index.to_numpy(np.uint64))
+def _untrained(
+    texts: list[str], random: np.random.Generator
+) -> tuple[ToxicityModel, dict[str, list[np.ndarray]]]:
+    """A model that knows the texts' frequent words, and the `words` and `grams` of each text."""
+    hashes, grams = [np.zeros(0, np.uint64)], []
+    for text in texts:
+        spellings = _Spellings(split_words([text]))
+        hashes.append(spellings.hashes)
+        grams.append(pd.unique(spellings.grams.astype(np.int32)))
+    met, counts = np.unique(np.concatenate(hashes), return_counts=True)
+    frequent = np.argsort(-counts, kind="stable")[:_VOCABULARY]
+    vocabulary = pd.Index(met[frequent[counts[frequent] >= _MIN_TEXTS_PER_WORD]])
     # Row 0 stands for all other words.
-    per_word = (
-        np.append(0, side.word_counts.reindex(vocabulary, fill_value=0)) for side in (clean, toxic)
-    )
+    words = [vocabulary.get_indexer(of_text) + 1 for of_text in hashes[1:]]
+
     weights = gru.initial_weights(2 * _EMBEDDING, _HIDDEN, random)
-    weights["words"] = vectors(*per_word)
-    weights["grams"] = vectors(clean.gram_counts, toxic.gram_counts).T.copy()
-    return ToxicityModel(vocabulary, weights)
+    for name, size in ("words", len(vocabulary) + 1), ("grams", 2**_GRAM_BITS):
+        weights[name] = 0.01 * random.standard_normal((size, _EMBEDDING), np.float32)
+    return ToxicityModel(vocabulary, weights), {"words": words, "grams": grams}
+
+
+def _suspicion(texts: list[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
+    """For each feature, given those of each text: the share of its texts that it makes toxic.
+
+    A toxic text blames a feature the less, the further that falls behind its most telling one.
+    Shares are shrunk towards zero, and the blame of a single text counts for nothing.
+    """
+    in_any, in_toxic, blame = np.zeros((3, size), np.float32)
+    for features in texts:
+        in_any[features] += 1
+    toxic = [features for features in compress(texts, labels) if len(features)]
+    for features in toxic:
+        in_toxic[features] += 1
+    telling = in_toxic / (in_any + 2)
+    for features in toxic:
+        blame[features] += (telling[features] / telling[features].max()) ** 2
+    return np.maximum(blame - 1, 0) / (in_any + 3)

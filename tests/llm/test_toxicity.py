@@ -1,5 +1,6 @@
 """The network's gradients against finite differences, and its scores on held-out texts."""
 
+import os
 import zlib
 
 import numpy as np
@@ -75,9 +76,10 @@ def test_without_both_labels_all_scores_are_alike(spark, known, high):
     assert (constant.scores(["", prose(1)]) > 0.5).tolist() == [high, high]
 
 
-def test_the_query_on_held_out_documents(spark, medium_dir):
-    rows = toxicity_scores(spark, medium_dir).join(table(spark, medium_dir, "labels"), "doc_id")
-    rows = rows.collect()
+def test_the_query_on_held_out_documents(spark):
+    # The smaller samples have only a handful of toxic texts in some languages.
+    tables = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    rows = toxicity_scores(spark, tables).join(table(spark, tables, "labels"), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     for label, least in ((0, 0.97), (1, 0.9)):
         hits = [row.predicted == label for row in rows if row.held_out and row.toxic == label]

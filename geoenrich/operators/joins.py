@@ -37,6 +37,19 @@ def balanced_join(
     return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
 
 
+def sharded_join(
+    crowded: DataFrame,
+    bounded: DataFrame,
+    keys: list[str],
+    how: str,
+    shard_rows: int,
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """A `balanced_join` that broadcasts neither side, even one that turns out to be small."""
+    dealt, copied = _in_shards(crowded, bounded, keys, shard_rows, key_counts)
+    return dealt.join(copied.hint("merge"), [*keys, "_shard"], how).drop("_shard")
+
+
 def fan_out_join(
     crowded: DataFrame,
     partners: DataFrame,

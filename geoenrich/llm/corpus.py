@@ -16,13 +16,13 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoenrich.operators.joins import balanced_join
+from geoenrich.operators.joins import sharded_join
 from geoenrich.session import setting
 from geoenrich.sources.storage import materialize
 
 KEY = ["rank", "tie"]
-SHARD_ROWS = 500
 
+_SHARD_ROWS = 500
 _LAST_RANK = 2**63 - 1
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -44,9 +44,26 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
-def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a corpus whose `KEY` is not among `keys`."""
-    return keyed(docs).join(settle(keys.select(KEY).distinct()), KEY, "left_anti").select("row.*")
+def with_findings(
+    rows: DataFrame, findings: DataFrame, how: str, key: list[str] = KEY
+) -> DataFrame:
+    """Join documents with a table that has one row per document at most.
+
+    Such a table grows with the corpus and is never broadcast, so a trial on a small corpus runs
+    the plan of a large one. It is stored first, which lets Spark split a much repeated row's key.
+    """
+    return rows.join(settle(findings).hint("merge"), key, how)
+
+
+def spread_join(
+    crowded: DataFrame,
+    bounded: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join on keys of which `crowded` may have any number of rows, by one plan at every size."""
+    return sharded_join(crowded, bounded, keys, how, _SHARD_ROWS, key_counts)
 
 
 def evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -73,7 +90,7 @@ def with_group_facts(
     Unlike a window, this aggregates before the shuffle and spreads a large group over many tasks.
     """
     groups = settle(rows.groupBy(keys).agg(F.count("*").alias("count"), *facts).filter(having))
-    return balanced_join(rows, groups, keys, how, shard_rows=SHARD_ROWS, key_counts=groups)
+    return spread_join(rows, groups, keys, how, key_counts=groups)
 
 
 def prepare_workers(spark: SparkSession) -> None:

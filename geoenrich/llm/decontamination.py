@@ -16,9 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich.llm.arrays import Batches, scramble
-from geoenrich.llm.corpus import KEY, SHARD_ROWS, keyed, prepare_workers, settle, whole_text, without
+from geoenrich.llm.corpus import (
+    KEY,
+    keyed,
+    prepare_workers,
+    settle,
+    spread_join,
+    whole_text,
+    with_findings,
+)
 from geoenrich.llm.words import Words, split_words
-from geoenrich.operators.joins import balanced_join
 
 _SEEDS = "seed bigint, word bigint, n_words bigint, context array<bigint>"
 _WORDS_AT_ONCE = 1 << 15
@@ -73,14 +80,10 @@ def flag_contaminated(
     """
     found = F.collect_list(F.struct("item_id", "first_word", "last_word"))
     hits = _overlaps(docs, benchmark, overlap).groupBy(KEY).agg(F.sort_array(found).alias("found"))
-    return (
-        keyed(docs)
-        .join(settle(hits), KEY, "left")
-        .select(
-            "doc_id",
-            F.col("found").isNotNull().alias("contaminated"),
-            F.coalesce("found", F.array()).alias("overlaps"),
-        )
+    return with_findings(keyed(docs), hits, "left").select(
+        "doc_id",
+        F.col("found").isNotNull().alias("contaminated"),
+        F.coalesce("found", F.array()).alias("overlaps"),
     )
 
 
@@ -88,7 +91,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The corpus without the rows that `flag_contaminated` flags."""
-    return without(docs, _overlaps(docs, benchmark, overlap))
+    flagged = _overlaps(docs, benchmark, overlap).select(KEY).distinct()
+    return with_findings(keyed(docs), flagged, "left_anti").select("row.*")
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
@@ -110,7 +114,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
     seed_rows = partial(_seed_rows, overlap=overlap, sieve=sieve)
     texts = keyed(docs).select(*KEY, "text")
     training = settle(texts.mapInArrow(seed_rows, f"rank bigint, tie bigint, {_SEEDS}"))
-    hits = balanced_join(training, tests, ["seed"], shard_rows=SHARD_ROWS)
+    hits = spread_join(training, tests, ["seed"])
 
     # Bit k of `equal` tells whether the contexts agree in word k; `matched` keeps those in overlaps.
     equal = sum(

@@ -9,7 +9,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoenrich.llm.corpus import KEY, evaluated, keyed, settle, whole_text, with_group_facts
+from geoenrich.llm.corpus import (
+    KEY,
+    evaluated,
+    keyed,
+    settle,
+    whole_text,
+    with_findings,
+    with_group_facts,
+)
 
 _BLANKS = " \t\r\x0b\x0c"
 
@@ -22,7 +30,7 @@ def remove_repeated_runs(docs: DataFrame, gram: int = 2, window: int = 2) -> Dat
     one. Runs never cross documents, may overlap, and are judged on the input. A null text stays
     null, and like an empty one has no lines.
     """
-    return _cleaned(docs, gram, window).select("row.doc_id", "text", "n_lines", "n_removed_lines")
+    return _cleaned(docs, gram, window).select("doc_id", "text", "n_lines", "n_removed_lines")
 
 
 def drop_repeated_runs(docs: DataFrame, gram: int = 2, window: int = 2) -> DataFrame:
@@ -41,9 +49,8 @@ def fingerprints(docs: DataFrame, gram: int, window: int) -> DataFrame:
     """
 
     def hashes_at(positions: list[Column]) -> Column:
-        return F.array_compact(F.array(*[F.get("hashes", at) for at in positions])).cast(
-            "array<bigint>"
-        )
+        hashes = F.array(*[F.get("hashes", at) for at in positions])
+        return F.array_compact(hashes.cast("array<bigint>"))
 
     def least_from(start: Column) -> Column:
         grams = [
@@ -89,13 +96,13 @@ def _repeated_runs(docs: DataFrame, gram: int, window: int) -> DataFrame:
     )
     matches = with_group_facts(extended, ["fingerprint", "rest"], F.min("place").alias("earliest"))
     later = matches.filter(F.col("place") > F.col("earliest")).select("place.*")
-    return settle(later.groupBy(KEY).agg(F.collect_set("start").alias("starts")))
+    return later.groupBy(KEY).agg(F.collect_set("start").alias("starts"))
 
 
 def _cleaned(docs: DataFrame, gram: int, window: int) -> DataFrame:
     if min(gram, window) < 1:
         raise ValueError("gram and window must be positive")
-    rows = keyed(docs).select(*KEY, "row").join(_repeated_runs(docs, gram, window), KEY, "left")
+    rows = with_findings(keyed(docs).drop("text"), _repeated_runs(docs, gram, window), "left")
     rows = evaluated(rows, lines=F.split(whole_text("row.text"), "\n"))
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)
     rows = evaluated(rows, filled=F.filter(numbers, lambda at: _content(F.get("lines", at)) != ""))

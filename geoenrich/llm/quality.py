@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoenrich.llm.corpus import KEY, evaluated, keyed, settle
+from geoenrich.llm.corpus import KEY, evaluated, keyed, settle, with_findings
 from geoenrich.operators.joins import balanced_join
 
 # Each character belongs to the first class that fits it, or else to a last one for the rest.
@@ -68,8 +68,8 @@ def assess_quality(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 def drop_low_quality(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The corpus without the rows that `assess_quality` rejects."""
     key = [*KEY, "lang"]
-    rejected = settle(_judged(docs, limits).filter(~F.col("kept")).select(key).distinct())
-    return _with_language(docs).join(rejected, key, "left_anti").select("row.*")
+    rejected = _judged(docs, limits).filter(~F.col("kept")).select(key).distinct()
+    return with_findings(_with_language(docs), rejected, "left_anti", key).select("row.*")
 
 
 def jensen_shannon_distance(p: Column | str, q: Column | str) -> Column:

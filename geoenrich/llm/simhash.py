@@ -16,9 +16,16 @@ from xxhash import xxh64_intdigest
 
 from geoenrich.llm.arrays import Batches
 from geoenrich.llm.bit_slices import BITS, linked_roots
-from geoenrich.llm.corpus import KEY, SHARD_ROWS, keyed, prepare_workers, settle, with_group_facts
+from geoenrich.llm.corpus import (
+    KEY,
+    keyed,
+    prepare_workers,
+    settle,
+    spread_join,
+    with_findings,
+    with_group_facts,
+)
 from geoenrich.operators.components import connected_components
-from geoenrich.operators.joins import balanced_join
 from geoenrich.session import shuffle_partitions
 
 _SEED = 42
@@ -38,9 +45,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """One row of each of the `near_duplicate_groups`: that of its earliest document."""
-    leaders = settle(_grouped(docs, shingle, radius).select("leader.rank", "leader.tie").distinct())
+    leaders = _grouped(docs, shingle, radius).select("leader.rank", "leader.tie").distinct()
     once = keyed(docs).select(*KEY, "row").dropDuplicates(KEY)
-    return once.join(leaders, KEY, "left_semi").select("row.*")
+    return with_findings(once, leaders, "left_semi").select("row.*")
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -102,11 +109,12 @@ def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     distinct = settle(prints.groupBy("fingerprint").agg(first, F.count("*").alias("count")))
 
     components = connected_components(links(distinct, radius))
-    linked = settle(distinct.drop("count").join(components, F.col("fingerprint") == F.col("node")))
+    components = components.select(F.col("node").alias("fingerprint"), "component")
+    linked = with_findings(distinct.drop("count"), components, "inner", ["fingerprint"])
     leaders = with_group_facts(linked, ["component"], F.min("first").alias("leader"))
-    labels = distinct.join(leaders.select("fingerprint", "leader"), "fingerprint", "left")
+    labels = with_findings(distinct, leaders.select("fingerprint", "leader"), "left", ["fingerprint"])
     labels = settle(labels.select("fingerprint", F.coalesce("leader", "first").alias("leader")))
-    return balanced_join(prints, labels, ["fingerprint"], shard_rows=SHARD_ROWS, key_counts=distinct)
+    return spread_join(prints, labels, ["fingerprint"], key_counts=distinct)
 
 
 def _key_masks(radius: int, key_parts: int) -> list[int]:

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 
 from geoenrich.llm import arrays
 from geoenrich.llm.arrays import Batches
-from geoenrich.llm.corpus import KEY, keyed, prepare_workers, settle, with_group_facts
+from geoenrich.llm.corpus import (
+    KEY,
+    keyed,
+    prepare_workers,
+    settle,
+    with_findings,
+    with_group_facts,
+)
 from geoenrich.llm.suffix_sort import Q, gram_codes, repeated_starts
 from geoenrich.operators.joins import balanced_join
 from geoenrich.session import shuffle_partitions
@@ -54,7 +61,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, *, bucket_bytes: int = 1
     gram = max(Q, length // 3 // Q * Q)
     spans = _repeats(_shared_fragments(texts, length, gram), length, gram, bucket_bytes)
     by_text = spans.groupBy(KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return texts.join(settle(by_text), KEY, "left").mapInArrow(_cut_spans_out, _CLEANED)
+    return with_findings(texts, by_text, "left").mapInArrow(_cut_spans_out, _CLEANED)
 
 
 def _shared_fragments(texts: DataFrame, length: int, gram: int) -> DataFrame:
@@ -70,7 +77,7 @@ def _shared_fragments(texts: DataFrame, length: int, gram: int) -> DataFrame:
     wanted = shared.groupBy(KEY).agg(
         F.collect_set(F.struct("bucket", "start", "end", "loops")).alias("wanted")
     )
-    return texts.drop("doc_id").join(settle(wanted), KEY).mapInArrow(_fetch_wanted, _FRAGMENT)
+    return with_findings(texts.drop("doc_id"), wanted, "inner").mapInArrow(_fetch_wanted, _FRAGMENT)
 
 
 def _repeats(fragments: DataFrame, length: int, gram: int, bucket_bytes: int) -> DataFrame:

@@ -18,8 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from geoenrich.llm import files
 from geoenrich.llm.arrays import Batches
-from geoenrich.llm.corpus import SHARD_ROWS, settle, whole_text, with_group_facts
-from geoenrich.operators.joins import balanced_join
+from geoenrich.llm.corpus import settle, spread_join, whole_text, with_group_facts
 from geoenrich.session import shuffle_partitions
 
 SUFFIX = ".warc.gz"
@@ -122,9 +121,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         .groupBy(F.col("record_id").alias("refers_to_record"))
         .agg(F.min("own_bytes").alias("payload_bytes"), F.min("page_id").alias("refers_to"))
     )
-    revisits = balanced_join(
-        sized.filter(is_revisit), originals, ["refers_to_record"], "left", shard_rows=SHARD_ROWS
-    )
+    revisits = spread_join(sized.filter(is_revisit), originals, ["refers_to_record"], "left")
     others = sized.filter(~is_revisit).withColumn("payload_bytes", F.col("own_bytes").cast("long"))
     return others.unionByName(revisits, allowMissingColumns=True).drop("own_bytes")
 

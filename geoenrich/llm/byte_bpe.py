@@ -13,11 +13,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoenrich.llm import arrays
-from geoenrich.llm.corpus import prepare_workers
+from geoenrich.llm.arrays import Batches
+from geoenrich.llm.corpus import prepare_workers, whole_text
 from geoenrich.llm.tokens import ID, PieceCache
 
 # The split pattern of the GPT-2 family of vocabularies.
@@ -71,6 +72,24 @@ def decoded_bytes(codec: BytePairCodec, ids: str = "token_ids") -> Column:
     return decode(F.coalesce(ids, F.lit(b"")))
 
 
+def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """(doc_id, token_ids, decoded) per row: a text's ids, and the bytes that these decode to.
+
+    One Python process per task does both, where `token_ids` and `decoded_bytes` would need two.
+    A null or empty text has no ids and no bytes, and repeated rows are each encoded.
+    """
+    prepare_workers(docs.sparkSession)
+
+    def both_ways(batches: Batches) -> Batches:
+        for batch in batches:
+            ids = codec.encode(batch["text"])
+            columns = {"doc_id": batch["doc_id"], "token_ids": ids, "decoded": codec.decode(ids)}
+            yield pa.record_batch(columns)
+
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return texts.mapInArrow(both_ways, "doc_id bigint, token_ids binary, decoded binary")
+
+
 class _Vocabulary:
     def __init__(self, lines: bytes):
         entries = map(bytes.split, filter(bytes.strip, lines.splitlines()))

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoenrich.llm.byte_bpe import BytePairCodec, decoded_bytes
+from geoenrich.llm.byte_bpe import BytePairCodec, round_trip
 from geoenrich.llm.decontamination import flag_contaminated
 from geoenrich.llm.library_tokenizer import LibraryTokenizer
 from geoenrich.llm.line_dedup import remove_repeated_runs
@@ -13,7 +13,7 @@ from geoenrich.llm.quality import assess_quality
 from geoenrich.llm.simhash import near_duplicate_groups
 from geoenrich.llm.suffix_dedup import remove_repeats
 from geoenrich.llm.token_files import read_token_files, write_token_files
-from geoenrich.llm.tokens import token_count, token_ids
+from geoenrich.llm.tokens import token_count
 from geoenrich.llm.toxicity import score_toxicity, train_toxicity
 from geoenrich.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from geoenrich.llm.warc import read_warc, resolve_revisits, write_warc
@@ -61,12 +61,11 @@ def byte_pair_round_trip(
 ) -> DataFrame:
     """Digests of each document's byte-pair ids, and of the bytes that these decode to."""
     codec = BytePairCodec.from_file(vocabulary_file(BYTE_RANKS, tokenizer_dir))
-    docs = table(spark, data_dir, "documents")
-    return docs.select("doc_id", token_ids(codec).alias("token_ids")).select(
+    return round_trip(table(spark, data_dir, "documents"), codec).select(
         "doc_id",
         token_count().alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decoded_bytes(codec), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -8,14 +8,14 @@ that the stage before it kept. All but the last return the columns that they wer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoenrich.llm.byte_bpe import BytePairCodec, decoded_bytes
+from geoenrich.llm.byte_bpe import BytePairCodec, round_trip
 from geoenrich.llm.corpus import settle
 from geoenrich.llm.decontamination import drop_contaminated
 from geoenrich.llm.line_dedup import drop_repeated_runs
 from geoenrich.llm.quality import drop_low_quality
 from geoenrich.llm.queries import BYTE_RANKS, table, vocabulary_file
 from geoenrich.llm.simhash import drop_near_duplicates
-from geoenrich.llm.tokens import token_count, token_ids
+from geoenrich.llm.tokens import token_count
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,12 +44,12 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def byte_pair_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's packed `token_ids`, with digests of them and of what they decode to."""
     codec = BytePairCodec.from_file(vocabulary_file(BYTE_RANKS))
-    return docs.select("doc_id", token_ids(codec).alias("token_ids")).withColumns(
-        {
-            "n_tokens": token_count(),
-            "ids_sha256": F.sha2("token_ids", 256),
-            "decoded_sha256": F.sha2(decoded_bytes(codec), 256),
-        }
+    return round_trip(docs, codec).select(
+        "doc_id",
+        "token_ids",
+        token_count().alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -1,6 +1,6 @@
 """Expressions on raw geocoder answers: {"results": [{"geometry": {"lat": .., "lng": ..}}, ..]}."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich.functions.columns import built_once
@@ -10,13 +10,23 @@ _RESULTS = "array<struct<geometry: struct<lat: variant, lng: variant>>>"
 _NUMERIC_TYPE = "^(BIGINT|DECIMAL|DOUBLE)"
 
 
+def allow_repeated_keys(responses: DataFrame) -> DataFrame:
+    """The responses, their session set to read objects that repeat a key; the last value counts.
+
+    Such JSON is valid, but Spark refuses it by default and has no option for a single expression.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return responses
+
+
 @built_once
 def parse_body(body: Column | str) -> Column:
     """A struct with the body's `results`; null unless the body is one complete JSON object.
 
     `results` is null if it is missing or no array. Spark's parsers stop after the first value and
     ignore whatever follows, so the body is parsed inside an array that ends in the body's own
-    hash: only if that seal comes out second was the body exactly one value.
+    hash: only if that seal comes out second was the body exactly one value. Apply this to rows
+    that have been through `allow_repeated_keys`.
     """
     seal = F.xxhash64(body)
     sealed = F.concat(F.lit("["), body, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))

@@ -1,5 +1,6 @@
 """What every geocoder is asked, and what it answers."""
 
+from collections.abc import Iterator
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,10 @@ class Geocoder(Protocol):
     def locate(self, requests: DataFrame) -> DataFrame:
         """Given distinct `request_text` values, return (request_text, lat, lng) of those found."""
 
+    def locate_in_parts(self, requests: DataFrame) -> Iterator[DataFrame]:
+        """The rows of `locate`, handed over as they come in so that they can be saved at once."""
+        yield self.locate(requests)
+
 
 def by_address(geocoder: Geocoder) -> Lookup:
     """Fill hotel coordinates by asking a geocoder for the hotel's address."""

@@ -13,7 +13,7 @@ ENTRY = "request_text string, lat double, lng double, response_id bigint, origin
 
 
 @dataclass(frozen=True)
-class CachedGeocoder:
+class CachedGeocoder(Geocoder):
     """Answers from the table at `path`, and asks `geocoder` only for the addresses it lacks.
 
     The table only grows: an entry never changes, and an address without an answer is not stored,
@@ -33,8 +33,12 @@ class CachedGeocoder:
         self._append(self._missing(answers), "cached")
 
     def refresh(self, requests: DataFrame) -> None:
-        """Look up those of the distinct requests that the cache lacks, and store the answers."""
-        self._append(self.geocoder.locate(self._missing(requests)), "added")
+        """Look up those of the distinct requests that the cache lacks, and store the answers.
+
+        Each part is stored before the next is asked for, so a stopped run keeps what it paid for.
+        """
+        for answers in self.geocoder.locate_in_parts(self._missing(requests)):
+            self._append(answers, "added")
 
     def locate(self, requests: DataFrame) -> DataFrame:
         """Refresh the cache for these requests and return their entries."""

@@ -5,12 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoenrich.functions.responses import answer_point
-from geoenrich.session import fits_broadcast
+from geoenrich.functions.responses import allow_repeated_keys, answer_point
+from geoenrich.geocoding.addresses import Geocoder
+from geoenrich.operators.joins import balanced_join
+from geoenrich.sources.storage import materialize
 
 
 @dataclass(frozen=True)
-class RecordedGeocoder:
+class RecordedGeocoder(Geocoder):
     """Answers an address with the newest logged response that holds a point."""
 
     responses: DataFrame
@@ -18,7 +20,8 @@ class RecordedGeocoder:
     def answers(self) -> DataFrame:
         """(request_text, lat, lng, response_id) for every address that the log can answer."""
         # Exploding keeps the filter from being pushed into a second parse of every body.
-        points = self.responses.withColumn("point", F.explode(F.array(answer_point("body"))))
+        point = F.explode(F.array(answer_point("body")))
+        points = allow_repeated_keys(self.responses).withColumn("point", point)
         newest = F.max(F.struct("fetched_at", "response_id", "point")).alias("newest")
         return (
             points.filter(F.isnotnull("point"))
@@ -28,12 +31,6 @@ class RecordedGeocoder:
         )
 
     def locate(self, requests: DataFrame) -> DataFrame:
-        """The answers to these requests.
-
-        Few requests are broadcast, so that only their responses are parsed. Otherwise the log is
-        reduced to its answers first, and neither a body nor a much asked address is shuffled.
-        """
-        if fits_broadcast(requests):
-            asked_for = self.responses.join(requests, "request_text", "left_semi")
-            return RecordedGeocoder(asked_for).answers()
-        return self.answers().join(requests, "request_text", "left_semi")
+        """The answers to these requests. Only their responses are parsed, and only once."""
+        asked_for = balanced_join(self.responses, requests, ["request_text"])
+        return materialize(RecordedGeocoder(asked_for).answers(), "answers")

@@ -1,17 +1,18 @@
 """Geocoding through an exchangeable provider whose connections may fail."""
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoenrich.functions.columns import first_label
-from geoenrich.functions.responses import first_point, parse_body
-from geoenrich.sources.storage import materialize
+from geoenrich.functions.responses import allow_repeated_keys, first_point, parse_body
+from geoenrich.geocoding.addresses import Geocoder
+from geoenrich.operators.joins import balanced_join
+from geoenrich.sources import storage
 
 # How often a failed connection is tried again, and the seconds before the first such try.
 RETRIES = 3
@@ -21,34 +22,52 @@ OUTCOME = "request_text string, attempts int, status string, lat double, lng dou
 
 
 class Provider(Protocol):
-    """One attempt at a table of addresses."""
+    """Attempts at a table of addresses."""
 
-    def ask(self, requests: DataFrame, attempt: int) -> DataFrame:
-        """(request_text, http_status, body) of each one sent; no status means no connection."""
+    def ask(self, requests: DataFrame, attempt: int) -> Iterator[DataFrame]:
+        """(request_text, http_status, body) for every request, in waves that are each read once.
+
+        A row without a status stands for a failed connection.
+        """
+
+    def prepared_for(self, requests: DataFrame, attempts: int) -> "Provider":
+        """A provider that need only serve so many attempts at these requests."""
+        return self
 
 
 @dataclass(frozen=True)
-class ReplayProvider:
+class ReplayProvider(Provider):
     """Plays a log back: an address's n-th attempt gets its n-th recorded response."""
 
     responses: DataFrame
 
-    def ask(self, requests: DataFrame, attempt: int) -> DataFrame:
+    def ask(self, requests: DataFrame, attempt: int) -> Iterator[DataFrame]:
         """The recorded responses; where none is left, the connection counts as failed."""
-        # Spark trims each task's rows to the rank asked for, so a much asked address stays small.
+        return self.prepared_for(requests, attempt).ask(requests, attempt)
+
+    def prepared_for(self, requests: DataFrame, attempts: int) -> Provider:
+        """Rank the responses to these requests once, and keep only the first few of each."""
+        asked_for = balanced_join(self.responses, requests, ["request_text"])
+        # Spark trims each task's rows to the ranks asked for, so a much asked address stays small.
         in_order = Window.partitionBy("request_text").orderBy("fetched_at", "response_id")
-        numbered = self.responses.withColumn("attempt", F.row_number().over(in_order))
-        due = numbered.filter(F.col("attempt") == attempt)
-        return requests.join(due, "request_text", "left").select(
-            "request_text", "http_status", "body"
-        )
+        numbered = asked_for.withColumn("attempt", F.row_number().over(in_order))
+        return _Script(storage.materialize(numbered.filter(F.col("attempt") <= attempts), "replay"))
+
+
+@dataclass(frozen=True)
+class _Script(Provider):
+    numbered: DataFrame
+
+    def ask(self, requests: DataFrame, attempt: int) -> Iterator[DataFrame]:
+        due = self.numbered.filter(F.col("attempt") == attempt)
+        yield requests.join(due, "request_text", "left")
 
 
 @dataclass(frozen=True)
-class RetryingGeocoder:
+class RetryingGeocoder(Geocoder):
     """Asks a provider for all addresses, then again for those whose connection failed.
 
-    Each pass is stored before anything reads it, so no later action repeats a paid request, and
+    Each wave is stored before anything reads it, so no later action repeats a paid request, and
     the doubling wait is taken once per pass instead of once per address.
     """
 
@@ -63,24 +82,39 @@ class RetryingGeocoder:
         Any response is final. It is 'ok' with a point, 'not_found' if the service answered 200
         with no results, and otherwise an 'error'. Without one the address is 'unreachable'.
         """
-        pending = requests.filter(F.col("request_text") != "")
-        finished = []
+        waves = storage.read_if_present(requests.sparkSession, OUTCOME, *self._waves(requests))
+        return waves.filter((F.col("status") != "unreachable") | (F.col("attempts") > self.retries))
+
+    def locate(self, requests: DataFrame) -> DataFrame:
+        """The points of the addresses that came out 'ok'."""
+        return _points(self.outcomes(requests))
+
+    def locate_in_parts(self, requests: DataFrame) -> Iterator[DataFrame]:
+        """The points of each wave, before the next is sent."""
+        for folder in self._waves(requests):
+            yield _points(storage.read_if_present(requests.sparkSession, OUTCOME, folder))
+
+    def _waves(self, requests: DataFrame) -> Iterator[str]:
+        """Send wave after wave, and yield the folder with the outcomes of each."""
+        spark = requests.sparkSession
+        wanted = requests.select("request_text").filter(F.col("request_text") != "")
+        pending = storage.materialize(wanted, "geocoder-requests")
+        provider = self.provider.prepared_for(pending, self.retries + 1)
         for attempt in range(1, self.retries + 2):
-            asked = _judged(self.provider.ask(pending, attempt), attempt)
-            answers = materialize(asked, "geocoder-attempt")
-            unreachable = F.col("status") == "unreachable"
-            pending = answers.filter(unreachable).select("request_text")
+            folders = []
+            for responses in provider.ask(pending, attempt):
+                folders.append(storage.scratch_path(spark, "geocoder-wave"))
+                _judged(responses, attempt).write.parquet(folders[-1])
+                yield folders[-1]
+            tried = storage.read_if_present(spark, OUTCOME, *folders)
+            pending = tried.filter(F.col("status") == "unreachable").select("request_text")
             if attempt > self.retries or pending.isEmpty():
-                finished.append(answers)
-                break
-            finished.append(answers.filter(~unreachable))
+                return
             self.sleep(self.first_wait * 2 ** (attempt - 1))
-        return reduce(DataFrame.unionByName, finished)
 
-    def locate(self, requests: DataFrame) -> DataFrame:
-        """The points of the addresses that came out 'ok'."""
-        found = self.outcomes(requests).filter(F.col("status") == "ok")
-        return found.select("request_text", "lat", "lng")
+
+def _points(outcomes: DataFrame) -> DataFrame:
+    return outcomes.filter(F.col("status") == "ok").select("request_text", "lat", "lng")
 
 
 def _judged(responses: DataFrame, attempt: int) -> DataFrame:
@@ -94,7 +128,8 @@ def _judged(responses: DataFrame, attempt: int) -> DataFrame:
         otherwise="error",
     )
     return (
-        responses.withColumn("results", F.when(connected, parse_body("body")["results"]))
+        allow_repeated_keys(responses)
+        .withColumn("results", F.when(connected, parse_body("body")["results"]))
         .withColumn("point", first_point("results"))
         .select("request_text", F.lit(attempt).alias("attempts"), status.alias("status"), "point.*")
     )

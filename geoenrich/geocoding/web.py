@@ -1,15 +1,14 @@
 """The provider that calls a geocoding web service from the executors."""
 
 import http.client
-import logging
 import math
 import sys
 import time
-import urllib.error
-import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from dataclasses import dataclass, field
+from urllib.parse import urlencode, urlsplit
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich import schemas
+from geoenrich.geocoding.retries import Provider
 from geoenrich.sources import storage
 
 # Executors receive this module's code with each task, so they need not have the library installed.
@@ -24,34 +24,43 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _RESPONSE = "request_text string, http_status int, body string"
 _COLUMNS = schemas.names(_RESPONSE)
-# The HTTP statuses for a key that is unknown, out of quota or blocked.
-_KEY_REFUSED = [401, 402, 403]
-
-_log = logging.getLogger(__name__)
 
 Batches = Iterator[pd.DataFrame]
 Reply = tuple[int | None, str | None]
 
 
-def http_get(url: str, timeout: float) -> Reply:
-    """The status and body of a GET request; (None, None) if the connection fails or breaks."""
+def http_connection(url: str, timeout: float) -> http.client.HTTPConnection:
+    """A connection to a URL's host, through the environment's proxy if any. It opens on use."""
+    target = urlsplit(url)
+    kind = http.client.HTTPSConnection if target.scheme == "https" else http.client.HTTPConnection
+    proxy = urllib.request.getproxies().get(target.scheme)
+    if not proxy or urllib.request.proxy_bypass(target.hostname):
+        return kind(target.netloc, timeout=timeout)
+    connection = kind(urlsplit(proxy).netloc or proxy, timeout=timeout)
+    connection.set_tunnel(target.netloc)
+    return connection
+
+
+def http_get(connection: http.client.HTTPConnection, target: str) -> Reply:
+    """The status and body of a GET request; (None, None) if the connection fails or breaks.
+
+    A sound connection stays open for the next request, and a broken one is opened anew by it.
+    """
     try:
-        try:
-            reply = urllib.request.urlopen(url, timeout=timeout)
-        except urllib.error.HTTPError as refusal:
-            reply = refusal
-        with reply:
-            return reply.status, reply.read().decode("utf-8", errors="replace")
+        connection.request("GET", target)
+        reply = connection.getresponse()
+        return reply.status, reply.read().decode("utf-8", errors="replace")
     except (OSError, http.client.HTTPException):
+        connection.close()
         return None, None
 
 
 @dataclass(frozen=True)
-class WebProvider:
+class WebProvider(Provider):
     """Sends `GET url?q=ADDRESS&key=KEY` at no more than `requests_per_second` in total.
 
-    At most `connections` tasks call at a time, each pacing itself to its share of the rate.
-    Addresses go out in stored waves of about `requests_per_task` per task, so losing an executor
+    At most `connections` tasks call at a time, each over one connection and at its share of the
+    rate. Addresses go out in waves of about `requests_per_task` per task, so losing an executor
     repeats no more than that many requests.
     """
 
@@ -61,45 +70,43 @@ class WebProvider:
     connections: int = 4
     requests_per_task: int = 1_000
     timeout: float = 10.0
-    get: Callable[[str, float], Reply] = http_get
+    connect: Callable[[str, float], http.client.HTTPConnection] = http_connection
 
     def __post_init__(self) -> None:
-        if urllib.parse.urlsplit(self.url).scheme not in ("http", "https"):
+        if urlsplit(self.url).scheme not in ("http", "https"):
             raise ValueError("the geocoder's URL must start with http:// or https://")
         if min(self.requests_per_second, self.connections, self.requests_per_task) <= 0:
             raise ValueError("the rate, connections and requests per task must be positive")
 
-    def ask(self, requests: DataFrame, attempt: int) -> DataFrame:
-        """The service's responses. Once it turns the key away for a whole wave, no more is sent."""
+    def ask(self, requests: DataFrame, attempt: int) -> Iterator[DataFrame]:
+        """The service's responses to every request. The queue is filed by wave and read once."""
         spark = requests.sparkSession
-        queue = storage.materialize(requests.select("request_text"), "geocoder-queue")
-        waves = math.ceil(queue.count() / (self.connections * self.requests_per_task))
-        folders = []
-        for wave in range(waves):
-            due = queue.filter(F.pmod(F.xxhash64("request_text"), F.lit(waves)) == wave)
-            calls = due.repartition(self.connections).mapInPandas(self.task(), _RESPONSE)
-            folders.append(storage.scratch_path(spark, f"geocoder-responses-{attempt}"))
-            replies = storage.stage(calls, folders[-1])
-            if replies.agg(F.bool_and(F.col("http_status").isin(_KEY_REFUSED))).first()[0]:
-                _log.warning("the geocoder refuses the key; %d waves stay unsent", waves - wave - 1)
-                break
-        return storage.read_if_present(spark, _RESPONSE, *folders)
+        waves = math.ceil(requests.count() / (self.connections * self.requests_per_task)) or 1
+        queue = storage.scratch_path(spark, "geocoder-queue")
+        dealt = requests.withColumn("wave", F.pmod(F.xxhash64("request_text"), F.lit(waves)))
+        dealt.repartition("wave").write.partitionBy("wave").parquet(queue)
+        for wave in storage.child_names(spark, queue):
+            if wave.startswith("wave="):
+                due = spark.read.schema("request_text string").parquet(f"{queue}/{wave}")
+                yield due.repartition(self.connections).mapInPandas(self.task(), _RESPONSE)
 
     def task(self) -> Callable[[Batches], Batches]:
         """What one connection runs: it turns batches of requests into batches of responses."""
         # Only plain values are captured: `self` would draw the whole library into the task.
-        prefix = self.url + ("&" if "?" in self.url else "?")
-        key, get, timeout = self.key, self.get, self.timeout
+        url, key, connect, timeout = self.url, self.key, self.connect, self.timeout
+        _, _, path, query, _ = urlsplit(url)
+        prefix = f"{path or '/'}?{query and query + '&'}"
         interval = self.connections / self.requests_per_second
 
         def call(batches: Batches) -> Batches:
-            for batch in batches:
-                rows = []
-                for address in batch["request_text"]:
-                    next_turn = time.monotonic() + interval
-                    query = urllib.parse.urlencode({"q": address, "key": key})
-                    rows.append((address, *get(prefix + query, timeout)))
-                    time.sleep(max(0.0, next_turn - time.monotonic()))
-                yield pd.DataFrame(rows, columns=_COLUMNS, dtype=object)
+            with closing(connect(url, timeout)) as connection:
+                for batch in batches:
+                    rows = []
+                    for address in batch["request_text"]:
+                        next_turn = time.monotonic() + interval
+                        target = prefix + urlencode({"q": address, "key": key})
+                        rows.append((address, *http_get(connection, target)))
+                        time.sleep(max(0.0, next_turn - time.monotonic()))
+                    yield pd.DataFrame(rows, columns=_COLUMNS, dtype=object)
 
         return call

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from geoenrich.functions.coordinates import decimal_degrees, on_globe
 from geoenrich.functions.geohash import cell_code, cell_name
 from geoenrich.operators.joins import balanced_join
+from geoenrich.sources.storage import materialize
 
 SIDES = ("latitude", "longitude")
 
@@ -62,6 +63,8 @@ def fill_coordinates(hotels: DataFrame, *lookups: Lookup) -> DataFrame:
 
 
 def _look_up(hotels: DataFrame, lookup: Lookup) -> DataFrame:
+    # Asking, counting hot keys and joining each read these rows.
+    hotels = materialize(hotels, "lacking-hotels")
     unanswered = F.col("source") == "none"
     needed = hotels.filter(unanswered).select(lookup.key.alias("key")).distinct()
     answers = lookup.answer(needed).select("key", F.struct("lat", "lng").alias("found"))

@@ -7,7 +7,7 @@ from geoenrich.functions import sphere
 from geoenrich.functions.columns import first_label
 from geoenrich.functions.coordinates import decimal_degrees
 from geoenrich.functions.geohash import cell_code, cell_name
-from geoenrich.functions.responses import first_point, parse_body, result_point
+from geoenrich.functions.responses import allow_repeated_keys, first_point, parse_body, result_point
 from geoenrich.geocoding.addresses import Geocoder, hotels_to_geocode, needed_requests
 from geoenrich.geocoding.towns import town_centres, town_key
 from geoenrich.operators.hotels import SIDES
@@ -31,7 +31,7 @@ def request_list(hotels: DataFrame, responses: DataFrame) -> DataFrame:
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
     """Each response's `outcome`, the number of its results and, if it is 'ok', its first point."""
-    parsed = responses.withColumn(
+    parsed = allow_repeated_keys(responses).withColumn(
         "answer", F.when(F.isnotnull("http_status"), parse_body("body"))
     )
     results = F.coalesce(F.array_size("answer.results"), F.lit(0))
@@ -61,7 +61,7 @@ def ambiguous_addresses(responses: DataFrame) -> DataFrame:
         parse_body("body")["results"],
         lambda result, rank: result_point(result).withField("is_best", rank == 0),
     )
-    candidates = responses.select(
+    candidates = allow_repeated_keys(responses).select(
         "request_text", F.posexplode(F.array_compact(points)).alias("number", "point")
     )
     per_cell = candidates.groupBy(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geoenrich.functions.columns import first_label
-from geoenrich.functions.responses import answer_point
+from geoenrich.functions.responses import allow_repeated_keys, answer_point
 from geoenrich.sources.partitioned import PartitionedTable
 from geoenrich.streaming.runner import StreamRun
 
@@ -27,7 +27,8 @@ def hourly_health(responses: DataFrame) -> DataFrame:
     )
     counts = [F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES]
     return (
-        responses.select("fetched_at", outcome.alias("outcome"))
+        allow_repeated_keys(responses)
+        .select("fetched_at", outcome.alias("outcome"))
         .groupBy(F.window("fetched_at", "1 hour", "15 minutes"))
         .agg(F.count("*").alias("attempts"), *counts)
         .select(F.col("window.start").alias("window_start"), "attempts", *_OUTCOMES)

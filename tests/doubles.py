@@ -7,10 +7,11 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrame
 
+from geoenrich.geocoding.addresses import Geocoder
 from tests.building import frame
 
 
-class StreetGeocoder:
+class StreetGeocoder(Geocoder):
     """Knows a point for some streets, and notes every street it is `asked` for."""
 
     def __init__(self, points: dict[str, tuple]) -> None:

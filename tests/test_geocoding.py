@@ -1,10 +1,8 @@
 """Looking addresses up. The service, its key and its answers are made up; nothing is sent."""
 
-import io
 import pickletools
 import time
-import urllib.error
-import urllib.request
+from types import SimpleNamespace
 from unittest import mock
 from urllib.parse import parse_qs, urlsplit
 
@@ -12,19 +10,47 @@ import pytest
 from pyspark import cloudpickle
 
 from geoenrich import schemas
-from geoenrich.geocoding.addresses import by_address
+from geoenrich.geocoding.addresses import by_address, needed_requests
 from geoenrich.geocoding.cache import CachedGeocoder
+from geoenrich.geocoding.recorded import RecordedGeocoder
 from geoenrich.geocoding.retries import ReplayProvider, RetryingGeocoder
-from geoenrich.geocoding.web import WebProvider, http_get
+from geoenrich.geocoding.web import WebProvider, http_connection, http_get
 from geoenrich.operators.hotels import fill_coordinates
 from geoenrich.plans import geocoding
+from geoenrich.reports.geocoder import response_outcomes
+from geoenrich.sources.storage import own_scratch
+from geoenrich.sources.tables import load_all
 from tests.building import RIVERSIDE, SEASIDE, answer, frame, hotel, response, write_table
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, plan_of, rows_of
 from tests.doubles import StreetGeocoder
 
 URL, KEY = "https://geocoder.invalid/json?language=en", "made-up-key"
 
 
+def service(reply, log=None):
+    """Makes connections that answer a target with `reply(target)`, and fail if that is None."""
+
+    class Connection:
+        def __init__(self, url, timeout):
+            self.opened = time.time_ns()
+
+        def request(self, method, target):
+            self.reply = reply(target)
+            if log:
+                with log.open("a") as calls:
+                    calls.write(f"{time.time()} {self.opened} {target}\n")
+
+        def getresponse(self):
+            if self.reply is None:
+                raise ConnectionError
+            return SimpleNamespace(status=self.reply[0], read=self.reply[1].encode)
+
+        def close(self):
+            self.reply = None
+
+    return Connection
+
+
 @pytest.fixture
 def requests(spark):
     return lambda *streets: frame(
@@ -82,31 +108,56 @@ def test_the_cache_outlasts_its_object_and_never_changes_an_entry(spark, request
 
 def test_the_web_provider_sends_each_address_once_and_keeps_its_rate(requests, tmp_path):
     log = tmp_path / "calls"
-
-    def get(url, timeout):
-        with log.open("a") as calls:
-            calls.write(f"{time.time()} {url}\n")
-        return (None, None) if "Down" in url else (200, "{}")
-
     streets = ["Down", "Å & B #1", *(f"Quay {number}" for number in range(10))]
-    provider = WebProvider(URL, KEY, 10, connections=2, requests_per_task=3, get=get)
-    replies = provider.ask(requests(*streets), attempt=1).select("http_status", "body")
+    connect = service(lambda target: None if "Down" in target else (200, "{}"), log)
+    provider = WebProvider(URL, KEY, 10, connections=2, requests_per_task=3, connect=connect)
+    outcomes = RetryingGeocoder(provider, retries=0).outcomes(requests(*streets)).select("status")
     for _ in range(2):
-        assert_rows(replies, [(None, None), *[(200, "{}")] * 11])
+        assert_rows(outcomes, [("unreachable",), *[("error",)] * 11])
 
-    times, urls = zip(*sorted(line.split() for line in log.read_text().splitlines()))
-    queries = [parse_qs(urlsplit(url).query) for url in urls]
+    times, connections, targets = zip(*sorted(map(str.split, log.read_text().splitlines())))
+    queries = [parse_qs(urlsplit(target).query) for target in targets]
     assert sorted(query.pop("q")[0].partition(",")[0] for query in queries) == sorted(streets)
     assert all(query == {"language": ["en"], "key": [KEY]} for query in queries)
+    assert len(set(connections)) == 2 * 2
     # Of any three calls, two share a connection, which takes a fifth of a second for each.
     assert all(float(last) - float(first) > 0.15 for first, last in zip(times, times[2:]))
 
 
-def test_a_refused_key_ends_the_requests_but_not_the_job(requests, caplog):
-    provider = WebProvider(URL, KEY, 100, 1, 10, get=lambda url, timeout: (402, "{}"))
-    outcomes = rows_of(RetryingGeocoder(provider).outcomes(requests(*range(40))).select("status"))
-    assert set(outcomes) == {("error",)} and len(outcomes) < 20
-    assert "3 waves stay unsent" in caplog.text
+def test_every_request_gets_its_row_among_refusals_and_failed_connections(requests):
+    replies = [(402, "{}"), None, None, (200, answer(SEASIDE))]
+    connect = service(lambda target: replies[int(target.partition("q=")[2][:2]) % 4])
+    geocoder = RetryingGeocoder(WebProvider(URL, KEY, 999, 1, 10, connect=connect), 1, 0.0)
+    outcomes = geocoder.outcomes(requests(*range(20, 60))).select("status", "attempts")
+    assert_rows(outcomes, [("error", 1), ("unreachable", 2), ("unreachable", 2), ("ok", 1)] * 10)
+
+
+def test_a_run_stopped_after_one_wave_does_not_pay_for_it_again(spark, requests, tmp_path):
+    log, body = tmp_path / "calls", answer(SEASIDE)
+    provider = WebProvider(URL, KEY, 999, 1, 10, connect=service(lambda target: (200, body), log))
+    cache = CachedGeocoder(spark, str(tmp_path / "cache"), RetryingGeocoder(provider))
+    tasks = [provider.task(), RuntimeError("stopped on purpose")]
+    with mock.patch.object(WebProvider, "task", side_effect=tasks), pytest.raises(RuntimeError):
+        with own_scratch(spark):
+            cache.refresh(requests(*range(20)))
+    assert 0 < cache.read().count() < 20
+    cache.refresh(requests(*range(20)))
+    assert cache.read().count() == len(log.read_text().splitlines()) == 20
+
+
+def test_the_fill_and_the_replay_do_not_go_back_to_their_input(spark, as_if_large, small_dir):
+    hotels, log = load_all(spark, small_dir, "hotels", "geocoder_responses")
+    plan = plan_of(fill_coordinates(hotels, by_address(RecordedGeocoder(log))))
+    assert plan.count("hotels.parquet") == 1 and "geocoder_responses" not in plan
+    replay = ReplayProvider(log).prepared_for(needed_requests(hotels), attempts=4)
+    plan = plan_of(next(replay.ask(needed_requests(hotels), attempt=3)))
+    assert "geocoder_responses" not in plan and "Window" not in plan
+
+
+def test_a_repeated_key_is_valid_json_in_a_plain_session(spark):
+    body = '{"note":1,"note":2,"results":[{"geometry":{"lat":1.5,"lng":2.5}}]}'
+    log = frame(spark.newSession(), schemas.RESPONSE, [response(1, "A", body)])
+    assert_rows(response_outcomes(log).select("outcome", "lat", "lng"), [("ok", 1.5, 2.5)])
 
 
 def test_the_web_task_needs_no_installed_library():
@@ -115,17 +166,18 @@ def test_the_web_task_needs_no_installed_library():
     assert not named & {"geoenrich.schemas", "geoenrich.sources.storage", "WebProvider"}
 
 
-@pytest.mark.parametrize(
-    ("failure", "reply"),
-    [
-        (urllib.error.HTTPError(URL, 429, "", {}, io.BytesIO(b"slow \xff")), (429, "slow \ufffd")),
-        (urllib.error.URLError("no route"), (None, None)),
-        (TimeoutError(), (None, None)),
-    ],
-)
-def test_a_refusal_is_a_response_but_a_timeout_is_not(failure, reply):
-    with mock.patch.object(urllib.request, "urlopen", side_effect=failure):
-        assert http_get(URL, timeout=1) == reply
+def test_a_refusal_is_a_response_but_a_timeout_is_not_and_ends_the_connection():
+    refusal = SimpleNamespace(status=429, read=lambda: b"slow \xff")
+    connection = mock.Mock(**{"getresponse.side_effect": [refusal, TimeoutError()]})
+    assert http_get(connection, "/") == (429, "slow \ufffd") and not connection.close.called
+    assert http_get(connection, "/") == (None, None) and connection.close.called
+
+
+def test_connections_go_through_the_proxy_of_the_environment(monkeypatch):
+    monkeypatch.setenv("https_proxy", "http://proxy.invalid:3128")
+    monkeypatch.setenv("no_proxy", "near.invalid")
+    assert http_connection(URL, 1).host == "proxy.invalid"
+    assert http_connection("https://near.invalid/", 1).host == "near.invalid"
 
 
 def test_the_provider_hides_its_key_and_refuses_nonsense():
@@ -138,8 +190,8 @@ def test_the_provider_hides_its_key_and_refuses_nonsense():
 def test_hotels_are_geocoded_against_the_service_only_if_one_is_set(spark, tmp_path):
     hotels, body = [hotel(1, RIVERSIDE), hotel(2, (1.5, "NA"))], answer(SEASIDE)
     write_table(tmp_path / "hotels.parquet", schemas.HOTEL, hotels)
-    service = WebProvider(URL, KEY, 100, get=lambda url, timeout: (200, body))
-    outcomes = {None: (0, "not_asked", 1.5, None), service: (1, "ok", 1.5, SEASIDE[1])}
+    live = WebProvider(URL, KEY, 100, connect=service(lambda target: (200, body)))
+    outcomes = {None: (0, "not_asked", 1.5, None), live: (1, "ok", 1.5, SEASIDE[1])}
     for provider, outcome in outcomes.items():
         with mock.patch.object(geocoding, "web_provider", return_value=provider):
             found = geocoding.geocode_live_service(spark, str(tmp_path))

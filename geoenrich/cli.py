@@ -9,7 +9,11 @@ from pyspark.sql import SparkSession
 
 from geoenrich import schemas
 from geoenrich.jobs.backfill import backfill
+from geoenrich.jobs.compaction import compact
+from geoenrich.jobs.current_readings import CurrentReadings
 from geoenrich.jobs.deployment import Deployment
+from geoenrich.jobs.hotel_table import HotelTable
+from geoenrich.jobs.site_sketches import SiteSketches
 from geoenrich.plans.catalog import QUERIES, purpose
 from geoenrich.reports.output import faulty_folders
 from geoenrich.session import build_session
@@ -69,6 +73,12 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--keep", choices=STREAMS, default="output", help="what to keep current")
     stream.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
     add("audit", _audit)
+    small_files = add("compact", _compact)
+    small_files.add_argument("--table", help="another table in date folders than the output")
+    small_files.add_argument("--rows", type=_positive, default=1_000_000, help="rows per file")
+    add("merge-hotels", _merge_hotels).add_argument("revisions", help="a Parquet table")
+    add("merge-readings", _merge_readings).add_argument("weather", help="a Parquet delivery")
+    add("sketch-sites", _sketch_sites)
 
     commands.add_parser("list", help="List the ready-made queries.")
     query = commands.add_parser("query", help="Run a ready-made query on a folder of tables.")
@@ -121,11 +131,38 @@ def _audit(deployment: Deployment, options: argparse.Namespace) -> None:
     """Check the written output, and fail if a folder is faulty."""
     if deployment.job.output.read().isEmpty():
         raise SystemExit(f"there is no output at {deployment.settings.output}")
-    if faulty := faulty_folders(deployment.job.output.read_filed()):
+    if faulty := faulty_folders(deployment.job.output.read_filed(), deployment.job.hotels.read()):
         raise SystemExit("\n".join(["faulty folders:", *faulty]))
     print("the output is sound")
 
 
+def _compact(deployment: Deployment, options: argparse.Namespace) -> None:
+    """Merge the small files in the output's date folders."""
+    table = options.table or deployment.settings.output
+    print(f"folders rewritten: {compact(deployment.spark, table, options.rows)}")
+
+
+def _merge_hotels(deployment: Deployment, options: argparse.Namespace) -> None:
+    """Merge revisions into the work folder's hotel list, which starts as the staged one."""
+    table = HotelTable(deployment.spark, f"{deployment.settings.work}/hotel_list")
+    if not table.is_loaded():
+        table.load(deployment.spark.read.schema(schemas.HOTEL).parquet(deployment.job.staging))
+    table.merge(deployment.spark.read.schema(schemas.HOTEL_REVISION).parquet(options.revisions))
+
+
+def _merge_readings(deployment: Deployment, options: argparse.Namespace) -> None:
+    """Merge a delivery into the work folder's current reading per site and day."""
+    weather = deployment.spark.read.schema(schemas.WEATHER).parquet(options.weather)
+    readings = CurrentReadings(deployment.spark, f"{deployment.settings.work}/current_readings")
+    readings.merge(deployment.prepared_weather(weather))
+
+
+def _sketch_sites(deployment: Deployment, options: argparse.Namespace) -> None:
+    """Store sketches of the archive's sites and cells by month in the work folder."""
+    sketches = SiteSketches(deployment.spark, f"{deployment.settings.work}/site_sketches")
+    sketches.summarise(deployment.weather())
+
+
 @contextmanager
 def _session(name: str, config: dict[str, str] | None = None) -> Iterator[SparkSession]:
     with build_session(f"geoenrich {name}", config) as spark, own_scratch(spark):

@@ -20,13 +20,20 @@ def field_count(line: Column) -> Column:
     return F.regexp_count(line, F.lit(rf"(?s)\G{_WHOLE_FIELD}")) + 1
 
 
+def split_fields(line: Column) -> Column:
+    """An array of the line's fields as they are written, each with a comma after it."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"(?s)\G{_WHOLE_FIELD}"), 0)
+
+
 def text_fields(line: Column, names: list[str]) -> Column:
     """A struct of the line's fields as text. Empty and missing ones are null, extra ones dropped.
 
     An unclosed quote runs to the end of the line. It is closed before parsing, because Spark's
-    parser misreads a line cut right after the opening quote or in the middle of an escape.
+    parser misreads a line cut right after the opening quote or in the middle of an escape. Extra
+    fields are cut off first, because the parser fails on a line with very many.
     """
-    closed = F.regexp_replace(line, _OPEN_QUOTE, '$1$2$2"')
+    wanted = F.regexp_replace(line, rf"(?s)^((?:{_WHOLE_FIELD}){{{len(names)}}}).+", "$1")
+    closed = F.regexp_replace(wanted, _OPEN_QUOTE, '$1$2$2"')
     return F.from_csv(closed, ", ".join(f"{name} string" for name in names))
 
 

@@ -67,7 +67,7 @@ def day_bit(column: str = "wthr_date") -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(as_date(column)))
 
 
-def moment(text: str) -> Column:
+def moment(text: str | None) -> Column:
     """A point in time like those in the tables: UTC, whatever the session's time zone."""
     return F.to_timestamp_ntz(F.lit(text))
 

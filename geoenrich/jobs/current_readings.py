@@ -1,10 +1,10 @@
 """One current reading per site and day, out of deliveries that repeat and correct each other."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoenrich import schemas
-from geoenrich.operators.readings import UNITS, usable_readings
+from geoenrich.operators.readings import usable_readings
 from geoenrich.sources.partitioned import PartitionedTable
 
 KEY = ["wthr_date", "lat", "lng"]
@@ -12,32 +12,45 @@ _DELIVERED = f"{schemas.READING}, delivered_at timestamp_ntz"
 
 
 class CurrentReadings:
-    """A log of all distinct readings delivered, and the current ones derived from it by date.
+    """A table by date with one row per site, day and delivery, of which the last is current.
 
-    The log is what lets deliveries be counted exactly, in any order and however often they are
-    merged, without a list per site and day that could grow without bound.
+    Only the current row has the number of `deliveries`. Keeping the superseded ones is what lets
+    these be counted exactly, in any order and however often they are merged.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.log = PartitionedTable.by_date(spark, f"{path}/delivered", _DELIVERED)
-        self.current = PartitionedTable.by_date(
-            spark, f"{path}/current", f"{_DELIVERED}, deliveries bigint"
-        )
-
-    def merge(self, weather: DataFrame) -> None:
-        """Merge a delivery's usable readings, rewriting only the dates it touches."""
-        folders = self.log.append_new(usable_readings(weather))
-        self.current.replace(latest_readings(self.log.read(folders)))
+        self.table = PartitionedTable.by_date(spark, path, f"{_DELIVERED}, deliveries bigint")
 
+    def read(self) -> DataFrame:
+        """Per date and site: the reading delivered last, and the number of distinct `deliveries`.
 
-def latest_readings(readings: DataFrame) -> DataFrame:
-    """Per date and site: the reading delivered last, and the number of distinct `deliveries`.
+        Ties go to the highest Celsius, then Fahrenheit value, with NaN highest and null lowest.
+        """
+        return self.table.read().filter(F.isnotnull("deliveries"))
 
-    Ties go to the highest Celsius, then Fahrenheit value, with NaN highest and null lowest.
-    """
-    winner = F.max(F.struct("delivered_at", "avg_tmpr_c", "avg_tmpr_f"))
+    def merge(self, weather: DataFrame) -> None:
+        """Merge a delivery's usable readings, rewriting only the dates it touches.
+
+        Stored rows of the sites that it does not touch are copied over without a shuffle.
+        """
+        columns, drafts = schemas.names(_DELIVERED), self.table.drafts(clustered=True)
+        drafts.recover()
+        for offered, stored in self.table.portions(usable_readings(weather).select(columns), KEY):
+            merged = _counted(offered.unionByName(stored.filter("suspect").select(columns)))
+            if stored.select(KEY).isEmpty():
+                self.table.replace(merged, clustered=True)
+            else:
+                drafts.submit(merged.unionByName(stored.filter("not suspect").drop("suspect")))
+
+
+def _counted(readings: DataFrame) -> DataFrame:
+    """The best reading of each delivery, the last one with their number, clustered by date."""
+    site_day = Window.partitionBy(*KEY)
+    is_last = F.col("delivered_at").eqNullSafe(F.max("delivered_at").over(site_day))
     return (
-        readings.groupBy(KEY)
-        .agg(winner.alias("winner"), F.count_distinct("delivered_at").alias("deliveries"))
-        .select(*KEY, *(f"winner.{name}" for name in (*UNITS, "delivered_at")), "deliveries")
+        readings.groupBy(*KEY, "delivered_at")
+        .agg(F.max(F.struct("avg_tmpr_c", "avg_tmpr_f")).alias("best"))
+        .select(*KEY, "delivered_at", "best.*")
+        .repartitionByRange(*KEY)
+        .withColumn("deliveries", F.when(is_last, F.count("delivered_at").over(site_day)))
     )

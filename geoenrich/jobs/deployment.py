@@ -5,20 +5,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from geoenrich import schemas
-from geoenrich.functions.dates import date_parts
 from geoenrich.geocoding.addresses import by_address
 from geoenrich.geocoding.cache import CachedGeocoder
 from geoenrich.geocoding.recorded import RecordedGeocoder
 from geoenrich.geocoding.retries import RetryingGeocoder
 from geoenrich.geocoding.towns import by_town
 from geoenrich.jobs.enrichment import Enrichment
-from geoenrich.jobs.late_deliveries import enrich_new_deliveries, progress
+from geoenrich.jobs.late_deliveries import enrich_new_deliveries, used_up_files
 from geoenrich.operators.hotels import Lookup
 from geoenrich.operators.repairs import repair_hotels, repair_readings
 from geoenrich.settings import Settings
-from geoenrich.sources.archive import read_archive
-from geoenrich.sources.hotel_csv import land_hotels
-from geoenrich.sources.storage import child_names
+from geoenrich.sources.archive import read_archive, read_other_files
+from geoenrich.sources.hotel_csv import land_by_header, land_hotels
 
 _log = logging.getLogger(__name__)
 
@@ -32,29 +30,24 @@ class Deployment:
         self.job = Enrichment(spark, settings.output, settings.work)
 
     def enrich_year(self, year: int) -> DataFrame:
-        """Load the hotels, enrich one year of the archive, and return the whole output.
-
-        Readings dated in another year that has output already are left out, because the few that
-        were filed late would replace their whole dates. `Enrichment.enrich_dates` takes them in.
-        """
+        """Load the hotels, enrich one year of the archive, and return the whole output."""
         # Opened first, so that a wrong path fails before any address is paid for.
         weather = self.weather(year)
         self.load_hotels()
-        of_other_year = date_parts()["year"].isin(self._written_years() - {f"{year:04d}"})
-        self.job.enrich_year(weather.filter(~of_other_year.eqNullSafe(True)), year)
+        self.job.enrich_year(weather, year)
         self._warn_of_rejects(self.job.quarantine(year))
         return self.job.output.read()
 
     def catch_up(self, delivered_before: str | None = None) -> list[str]:
-        """Rewrite and return the dates that new deliveries touch, opening only recent files."""
-        _, seen = progress(self.job)
-        recent = read_archive(self.spark, self.settings.weather, since=seen)
-        return enrich_new_deliveries(self.job, self.prepared_weather(recent), delivered_before)
+        """Rewrite and return the dates that new deliveries touch. Used-up files stay closed."""
+        unread = read_other_files(self.spark, self.settings.weather, used_up_files(self.job))
+        return enrich_new_deliveries(self.job, self.prepared_weather(unread), delivered_before)
 
     def load_hotels(self) -> None:
         """Stage the hotel files as Parquet and locate that copy. Lines without an id go aside."""
         rejects = f"{self.settings.work}/rejected_hotel_lines"
-        staged = land_hotels(self.spark, self.settings.hotels, self.job.staging, rejects)
+        land = land_hotels if self.settings.by_position else land_by_header
+        staged = land(self.spark, self.settings.hotels, self.job.staging, rejects)
         self._warn_of_rejects(rejects)
         self.job.locate_hotels(self.prepared_hotels(staged), *self.lookups())
 
@@ -90,7 +83,3 @@ class Deployment:
     def _warn_of_rejects(self, folder: str) -> None:
         if count := self.spark.read.parquet(folder).count():
             _log.warning("%d unusable rows were set aside in %s", count, folder)
-
-    def _written_years(self) -> set[str]:
-        names = child_names(self.spark, self.settings.output)
-        return {name.removeprefix("year=") for name in names if name.startswith("year=")}

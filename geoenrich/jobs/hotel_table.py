@@ -18,6 +18,10 @@ class HotelTable:
         """The current list."""
         return self._snapshots.read()
 
+    def is_loaded(self) -> bool:
+        """Whether there is a list yet."""
+        return self._snapshots.current() > 0
+
     def load(self, hotels: DataFrame) -> None:
         """Start afresh from a hotel list."""
         self._snapshots.write(unrevised(hotels))

@@ -9,58 +9,59 @@ from pyspark.sql import functions as F
 
 from geoenrich.functions.dates import moment
 from geoenrich.jobs.enrichment import Enrichment
-from geoenrich.operators.readings import merged_cells, partial_cells
+from geoenrich.operators.joins import balanced_join
+from geoenrich.operators.readings import distinct_dates, merged_cells, partial_cells
 from geoenrich.sources import storage
 
-RUN = "run int, delivered_until timestamp_ntz, dates array<string>"
+RUN = "run int, dates array<string>"
+_DELIVERY = "delivery struct<file:string,delivered_at:timestamp_ntz>, count bigint, taken boolean"
 
 
 def runs(job: Enrichment) -> DataFrame:
-    """The finished runs: each one's number, the last delivery it used and the dates it wrote."""
+    """The finished runs: each one's number and the dates it wrote."""
     return storage.read_if_present(job.spark, RUN, _record_path(job))
 
 
-def progress(job: Enrichment) -> tuple[list[int], str | None]:
-    """The numbers of the finished runs, and the time of the last delivery that they used."""
-    return runs(job).agg(F.collect_list("run"), F.max("delivered_until").cast("string")).first()
+def used_up_files(job: Enrichment) -> DataFrame:
+    """Each `file` of which the finished runs have taken all deliveries."""
+    met = _deliveries(job, _finished(job)).groupBy("delivery").agg(F.max("taken").alias("taken"))
+    files = met.groupBy("delivery.file").agg(F.min("taken").alias("taken"))
+    return files.filter("taken").select("file")
 
 
 def enrich_new_deliveries(
     job: Enrichment, weather: DataFrame, delivered_before: str | None = None, run: int | None = None
 ) -> list[str]:
-    """Rewrite the dates with a usable reading delivered since the last run, and return them.
+    """Rewrite the dates with a usable reading that no run has taken yet, and return them.
+
+    A delivery is the rows of `weather` with one `file` and `delivered_at`. Each is taken once,
+    whenever it turns up. `delivered_before` leaves those from that time on to a later run.
 
     The run is recorded after its dates are written, so one that stops is simply done again.
-    Without new deliveries nothing is written. `delivered_before` leaves out deliveries from that
-    time on, for instance because their files may still be incomplete. `run` numbers the record,
-    by default with one more than the last.
+    Without new deliveries nothing is written. `run` numbers the record, by default with one more
+    than the last.
     """
-    finished, seen = progress(job)
+    finished = _finished(job)
     run = run or max(finished, default=0) + 1
     if run in finished:
         raise ValueError(f"run {run} is finished already")
-    delivered = F.col("delivered_at")
-    new = weather.filter(delivered > moment(seen) if seen else delivered.isNotNull())
-    if delivered_before:
-        new = new.filter(delivered < moment(delivered_before))
-    if new.isEmpty():
+    rows = weather.withColumn("delivery", F.struct("file", "delivered_at"))
+    too_new = F.col("delivery.delivered_at") >= moment(delivered_before)
+    met = rows.groupBy("delivery").count().withColumn("taken", ~too_new.eqNullSafe(True))
+    pending = met.join(_deliveries(job, finished).filter("taken"), "delivery", "left_anti")
+    if pending.filter("taken").isEmpty():
         return []
 
-    cells = partial_cells(new, F.max(delivered).alias("delivered_at"))
-    cells = storage.stage(cells.sortWithinPartitions("wthr_date"), _cells_path(job, run))
-    touched = F.sort_array(F.collect_set("wthr_date"))
-    until, dates = cells.agg(F.max(delivered).cast("string"), touched).first()
-    if dates:
-        paths = (_cells_path(job, number) for number in (*finished, run))
+    due = storage.stage(pending, _run_path(job, "deliveries", run)).filter("taken")
+    cells = partial_cells(balanced_join(rows, due, ["delivery"], key_counts=due))
+    cells = storage.stage(cells.sortWithinPartitions("wthr_date"), _run_path(job, "cells", run))
+    if dates := distinct_dates(cells):
+        paths = (_run_path(job, "cells", number) for number in (*finished, run))
         partials = job.spark.read.schema(cells.schema).parquet(*paths)
-        job.write(merged_cells(partials.filter(F.col("wthr_date").isin(dates))))
-        storage.append_row(
-            job.spark,
-            _record_path(job),
-            run=F.lit(run),
-            delivered_until=moment(until),
-            dates=F.lit(dates),
-        )
+        merged = merged_cells(partials.filter(F.col("wthr_date").isin(dates)))
+        job.write(storage.materialize(merged, "daily-cells"))
+    written = F.lit(dates).cast("array<string>")
+    storage.append_row(job.spark, _record_path(job), run=F.lit(run), dates=written)
     return dates
 
 
@@ -81,9 +82,19 @@ def output_by_run(job: Enrichment) -> DataFrame:
     return cell_days.join(F.broadcast(last_runs), "wthr_date", "left")
 
 
+def _finished(job: Enrichment) -> list[int]:
+    return [run for (run,) in runs(job).select("run").collect()]
+
+
+def _deliveries(job: Enrichment, finished: list[int]) -> DataFrame:
+    """The deliveries that each of these runs found new, and whether it has `taken` them."""
+    paths = (_run_path(job, "deliveries", run) for run in finished)
+    return storage.read_if_present(job.spark, _DELIVERY, *paths)
+
+
 def _record_path(job: Enrichment) -> str:
-    return f"{job.work}/runs"
+    return f"{job.work}/catch_up/runs"
 
 
-def _cells_path(job: Enrichment, run: int) -> str:
-    return f"{job.work}/run_cells/{run:08d}"
+def _run_path(job: Enrichment, table: str, run: int) -> str:
+    return f"{job.work}/catch_up/{table}/{run:08d}"

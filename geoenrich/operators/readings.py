@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoenrich import schemas
 from geoenrich.functions.columns import built_once, first_label
 from geoenrich.functions.coordinates import is_finite
 from geoenrich.functions.dates import is_date_in, is_real_date
@@ -87,45 +88,55 @@ def daily_cells(weather: DataFrame, *extra: Column) -> DataFrame:
     return _with_geohash(per_day(readings, ["cell"], *_means(), *_one_site(), *extra))
 
 
+def as_delivered(reason: Column) -> Column:
+    """A struct of a weather row's values and the `reason` for setting it aside."""
+    return F.struct(*schemas.names(schemas.WEATHER), reason.alias("reason"))
+
+
 def sift_daily_cells(weather: DataFrame, usual_year: int) -> tuple[DataFrame, DataFrame]:
-    """`daily_cells` and the readings it leaves out, from a single pass over the weather.
+    """`partial_cells` and the readings they leave out, from a single pass over the weather.
 
-    The rejects come with the number of identical `readings` and their `reason`. Dates of
-    `usual_year` are recognised without being parsed, which affects only the speed.
+    The rejects come as delivered, also if the weather was repaired since, with their `reason` and
+    the number of identical `readings`. Dates of `usual_year` are recognised without being parsed,
+    which affects only the speed.
     """
     dated = is_date_in(usual_year) | is_real_date()
-    given = {f"given_{name}": name for name in ("lat", "lng", *UNITS)}
-    of_rejects = (F.when(F.isnull("cell"), F.col(name)).alias(key) for key, name in given.items())
+    repaired = "as_delivered" in weather.columns
+    delivered = F.col("as_delivered") if repaired else as_delivered(reject_reason())
     groups = (
         weather.withColumn("cell", F.when(dated, cell_code("lat", "lng")))
-        .groupBy("wthr_date", "cell", *of_rejects)
-        .agg(F.count("*").alias("readings"), *_means(), *_one_site())
+        .groupBy("wthr_date", "cell", F.when(F.isnull("cell"), delivered).alias("reject"))
+        .agg(F.count("*").alias("readings"), *_means(), *_one_site(), *_value_counts())
     )
     stored = materialize(_with_geohash(groups), "daily-cells")
-    rejects = stored.filter(F.isnull("geohash")).select("wthr_date", *given, "readings")
     return (
-        stored.filter(F.isnotnull("geohash")).drop(*given),
-        rejects.withColumnsRenamed(given).withColumn("reason", reject_reason()),
+        stored.filter(F.isnotnull("geohash")).drop("reject"),
+        stored.filter(F.isnull("geohash")).select("reject.*", "readings"),
     )
 
 
 def partial_cells(weather: DataFrame, *extra: Column) -> DataFrame:
     """`daily_cells` of a part of the weather, with the number of values behind each mean."""
-    return daily_cells(weather, *(F.count(unit).alias(f"{unit}_count") for unit in UNITS), *extra)
+    return daily_cells(weather, *_value_counts(), *extra)
 
 
-def merged_cells(partials: DataFrame) -> DataFrame:
-    """The daily cells of all the weather that these `partial_cells` were taken from."""
+def merged_cells(partials: DataFrame, *extra: Column) -> DataFrame:
+    """The `partial_cells` of all the weather that these were taken from, and `extra` aggregates."""
 
     def mean(unit: str) -> Column:
         count = F.col(f"{unit}_count")
         return F.try_divide(F.sum(F.col(unit) * count), F.sum(count)).alias(unit)
 
+    counts = ("readings", *(f"{unit}_count" for unit in UNITS))
     return partials.groupBy("wthr_date", "geohash").agg(
-        F.sum("readings").alias("readings"), *map(mean, UNITS), *_one_site()
+        *(F.sum(name).alias(name) for name in counts), *map(mean, UNITS), *_one_site(), *extra
     )
 
 
+def _value_counts() -> list[Column]:
+    return [F.count(unit).alias(f"{unit}_count") for unit in UNITS]
+
+
 def _means() -> list[Column]:
     return [F.avg(unit).alias(unit) for unit in UNITS]
 

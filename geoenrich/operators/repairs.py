@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich import schemas
+from geoenrich.functions.columns import first_label
 from geoenrich.functions.coordinates import MAX_LNG, on_globe, repaired_latitude, repaired_longitude
 from geoenrich.functions.dates import is_real_date, lenient_date
 from geoenrich.functions.temperatures import (
@@ -21,6 +22,7 @@ from geoenrich.functions.temperatures import (
     to_fahrenheit,
     units_agree,
 )
+from geoenrich.operators.readings import as_delivered, has_place
 
 _ASPECTS = {
     "date": ["wthr_date"],
@@ -46,8 +48,20 @@ def repair_readings(weather: DataFrame) -> DataFrame:
     - A longitude counted up to 360 is wrapped. (0, 0) and other points off the globe are unknown.
     - Temperatures in each other's column are exchanged, and a missing or impossible one is
       converted from the other. Two believable ones that contradict each other are both unknown.
+
+    Adds `as_delivered`: the row before repairs, with the `reason` that holds if it stays unusable.
     """
-    return _mend_temperatures(weather.withColumns({"wthr_date": _date(), **_place()}))
+    reason = first_label(
+        {
+            "no_date": F.isnull("wthr_date"),
+            "bad_date": _date().isNull(),
+            "no_coordinate": F.isnull("lat") | F.isnull("lng"),
+            "not_finite": ~has_place(),
+        },
+        otherwise="impossible_point",
+    )
+    mended = {"wthr_date": _date(), **_place(), "as_delivered": as_delivered(reason)}
+    return _mend_temperatures(weather.withColumns(mended))
 
 
 def reading_repairs(weather: DataFrame) -> DataFrame:

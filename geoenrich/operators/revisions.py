@@ -42,9 +42,12 @@ def flag_replaced(table: DataFrame, replacements: DataFrame) -> DataFrame:
 
 
 def replace_ids(table: DataFrame, replacements: DataFrame) -> DataFrame:
-    """Put each replacement in place of all rows with its id, or add it if the id is new."""
+    """Put each replacement in place of all rows with its id, or add it if the id is new.
+
+    Columns that the replacements lack become null.
+    """
     kept = flag_replaced(table, replacements).filter(~F.col("replaced"))
-    return kept.select(table.columns).unionByName(replacements.select(table.columns))
+    return kept.unionByName(replacements, allowMissingColumns=True).select(table.columns)
 
 
 def versions_by_day(revisions: DataFrame) -> DataFrame:

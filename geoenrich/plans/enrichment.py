@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoenrich.functions.dates import folder_name
 from geoenrich.geocoding.towns import by_town
 from geoenrich.jobs.backfill import backfill
 from geoenrich.jobs.late_deliveries import enrich_new_deliveries, output_by_run
@@ -15,6 +16,7 @@ from geoenrich.plans.inputs import (
     recorded_lookup,
 )
 from geoenrich.reports import coverage, output
+from geoenrich.sources.archive import filing_parts
 from geoenrich.sources.tables import load, load_all
 
 
@@ -69,6 +71,7 @@ def enrich_late_deliveries(
 ) -> DataFrame:
     """Two incremental runs, the second rewriting only the dates that later deliveries touch."""
     job, weather = new_enrichment(spark, data_dir), load(spark, data_dir, "weather")
+    weather = weather.withColumn("file", F.col("_metadata.file_path"))
     enrich_new_deliveries(job, weather, delivered_before=first_run_at, run=1)
     enrich_new_deliveries(job, weather, run=2)
     return output_by_run(job)
@@ -88,7 +91,13 @@ def enriched_output_audit(spark: SparkSession, data_dir: str, year: int = YEAR)
     """The main job, then a check of each written folder for misfiled and inconsistent rows."""
     job = new_enrichment(spark, data_dir)
     job.enrich_year(load(spark, data_dir, "weather"), year)
-    return output.audit(job.output.read_filed())
+    return output.audit(job.output.read_filed(), job.hotels.read())
+
+
+def stored_output_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each folder of an output that earlier runs left against the hotel list behind it."""
+    stored, hotels = load_all(spark, data_dir, "stored_output", "stored_hotels")
+    return output.audit(stored.withColumn("folder", folder_name(filing_parts())), hotels)
 
 
 def run_reconciliation(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:

@@ -3,6 +3,7 @@
 from geoenrich.plans.shared_sql import (
     BY_TOWN,
     LOCATED,
+    REAL_DATE,
     REPAIRED_WEATHER,
     REVISED_HOTELS,
     SELF_LOCATED,
@@ -12,6 +13,7 @@ from geoenrich.plans.shared_sql import (
     located,
     repaired,
     usable,
+    with_geohash,
 )
 
 _YEAR = "(from weather where year = 2016)"
@@ -57,10 +59,30 @@ ENRICH_REFRESH_REVISED_HOTELS = enriched(_YEAR, located(REVISED_HOTELS))
 ENRICHED_OUTPUT_AUDIT = f"""
 select strftime(wthr_date::date, 'year=%Y/month=%m/day=%d') as folder,
     count(*) as row_count, count(distinct geohash) as cells,
-    0::bigint as misfiled_rows, 0::bigint as misplaced_hotels, 0::bigint as inconsistent_cells
+    0::bigint as misfiled_rows, 0::bigint as misplaced_hotels, 0::bigint as inconsistent_cells,
+    0::bigint as miscounted_cells
 from ({ENRICH_HOTEL_WEATHER}) group by all
 """
 
+_STORED = "(select * rename (geohash as cell) from stored_output)"
+STORED_OUTPUT_AUDIT = f"""
+with cells as (
+    select printf('year=%04d/month=%02d/day=%02d', year, month, day) as folder, cell, wthr_date,
+        {REAL_DATE} and wthr_date = printf('%04d-%02d-%02d', year, month, day) as in_place,
+        count(*) as held, count(id) as hotels,
+        count(id) filter (geohash is distinct from cell) as misplaced,
+        count(distinct (avg_tmpr_f, avg_tmpr_c, lat, lng)) as weathers
+    from {with_geohash(_STORED, "latitude", "longitude")} group by all),
+listed as (
+    select geohash as cell, count(*) as expected
+    from {with_geohash("stored_hotels", "latitude", "longitude")} group by all)
+select folder, sum(held)::bigint as row_count, count(*) as cells,
+    sum(if(in_place, 0, held))::bigint as misfiled_rows, sum(misplaced)::bigint as misplaced_hotels,
+    count(*) filter (weathers > 1 or held > greatest(hotels, 1)) as inconsistent_cells,
+    count(*) filter (hotels != coalesce(expected, 0)) as miscounted_cells
+from cells left join listed using (cell) group by all
+"""
+
 RUN_RECONCILIATION = f"""
 with placed as {LOCATED}, cells as {daily_cells(_YEAR)}, written as ({ENRICH_HOTEL_WEATHER})
 select

@@ -216,9 +216,9 @@ def daily_cells(weather: str = "weather") -> str:
         from {usable(weather)} group by all)"""
 
 
-def enriched(weather: str, hotels: str = LOCATED) -> str:
-    """The main job's output for some weather and located hotels."""
+def enriched(weather: str, hotels: str = LOCATED, further: str = "") -> str:
+    """The main job's output for some weather and located hotels, and their `further` columns."""
     return f"""
         select geohash, wthr_date, avg_tmpr_f, avg_tmpr_c, lat, lng,
-            id, name, address, city, country, latitude, longitude
+            id, name, address, city, country, latitude, longitude{further}
         from {daily_cells(weather)} left join {hotels} using (geohash)"""

@@ -53,7 +53,7 @@ def weather_temperature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_temperature_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much warmer or colder each site runs than the others in its cell."""
+    """Which sites steadily run warmer or colder than their cell, and by how much."""
     return weather_quality.site_bias(load(spark, data_dir, "weather"))
 
 
@@ -67,7 +67,7 @@ def weather_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = CurrentReadings(spark, scratch_path(spark, "current-readings"))
     for delivery in load_all(spark, data_dir, "weather", "weather_reissue"):
         readings.merge(delivery)
-    return readings.current.read()
+    return readings.read()
 
 
 def weather_reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:

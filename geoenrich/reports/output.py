@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich import schemas
-from geoenrich.functions.dates import date_parts, folder_name
+from geoenrich.functions.dates import date_parts, folder_name, is_real_date
 from geoenrich.functions.geohash import geohash
 from geoenrich.operators.hotels import SIDES
 
-_FAULTS = ("misfiled_rows", "misplaced_hotels", "inconsistent_cells")
+_FAULTS = ("misfiled_rows", "misplaced_hotels", "inconsistent_cells", "miscounted_cells")
 
 
 def folder_counts(enriched: DataFrame) -> DataFrame:
@@ -21,12 +21,14 @@ def folder_counts(enriched: DataFrame) -> DataFrame:
     return dates.select(folder_name(date_parts()).alias("folder"), *dates.columns[1:])
 
 
-def audit(filed: DataFrame) -> DataFrame:
+def audit(filed: DataFrame, located: DataFrame) -> DataFrame:
     """Per `folder` of the output: its rows and cells, and the faults that no single run leaves.
 
     A row is misfiled if its date belongs in another folder, and a hotel misplaced if its point
     is not in the row's cell. A cell is inconsistent if its rows disagree on the weather, or if it
-    has a row without hotel beside others: the marks of two runs' files in one folder.
+    has a row without hotel beside others: the marks of two runs' files in one folder. It is
+    miscounted if it has more or fewer hotel rows than `located`, the list behind the output, as
+    when a file is there twice or missing.
     """
     weather = F.xxhash64(*schemas.names(schemas.CELL_DAY))
     misplaced = F.isnotnull("id") & ~geohash(*SIDES).eqNullSafe(F.col("geohash"))
@@ -36,7 +38,9 @@ def audit(filed: DataFrame) -> DataFrame:
         F.count_if(misplaced).alias("misplaced"),
         (F.min(weather) != F.max(weather)).alias("disagree"),
     )
-    rows, in_place = F.col("rows"), F.col("folder") == folder_name(date_parts())
+    listed = located.groupBy(geohash(*SIDES).alias("geohash")).agg(F.count("*").alias("listed"))
+    cells = cells.join(listed, "geohash", "left").fillna({"listed": 0})
+    rows, in_place = F.col("rows"), is_real_date() & (F.col("folder") == folder_name(date_parts()))
     inconsistent = F.col("disagree") | (rows > F.greatest("hotels", F.lit(1)))
     return cells.groupBy("folder").agg(
         F.sum(rows).alias("row_count"),
@@ -44,10 +48,11 @@ def audit(filed: DataFrame) -> DataFrame:
         F.sum(F.when(in_place, 0).otherwise(rows)).alias("misfiled_rows"),
         F.sum("misplaced").alias("misplaced_hotels"),
         F.count_if(inconsistent).alias("inconsistent_cells"),
+        F.count_if(F.col("hotels") != F.col("listed")).alias("miscounted_cells"),
     )
 
 
-def faulty_folders(filed: DataFrame) -> list[str]:
+def faulty_folders(filed: DataFrame, located: DataFrame) -> list[str]:
     """The sorted folders in which the `audit` finds a fault."""
-    faulty = audit(filed).filter(F.greatest(*_FAULTS) > 0)
+    faulty = audit(filed, located).filter(F.greatest(*_FAULTS) > 0)
     return sorted(folder for (folder,) in faulty.select("folder").collect())

@@ -23,7 +23,12 @@ TOWN = "place_id bigint, country string, city string, lat double, lng double, po
 CELL_DAY = (
     "geohash string, wthr_date string, avg_tmpr_f double, avg_tmpr_c double, lat double, lng double"
 )
+PARTIAL_CELL_DAY = f"{CELL_DAY}, readings bigint, avg_tmpr_f_count bigint, avg_tmpr_c_count bigint"
 ENRICHED = f"{CELL_DAY}, {LOCATED_HOTEL}"
+FILED_OUTPUT = f"{ENRICHED}, year int, month int, day int, file_name string"
+
+# A hotel list's other columns are texts. Until they reach the output, their names start like this.
+FURTHER = "further_"
 
 
 def types(schema: str) -> dict[str, str]:
@@ -36,6 +41,11 @@ def names(schema: str) -> list[str]:
     return list(types(schema))
 
 
+def further(hotels: DataFrame) -> dict[str, str]:
+    """The further columns of a hotel table, and their names in the output."""
+    return {name: name.removeprefix(FURTHER) for name in hotels.columns if name.startswith(FURTHER)}
+
+
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the schema's columns: null where one is missing or a value cannot be cast."""
     return rows.select(

@@ -24,6 +24,7 @@ class Settings:
     gazetteer: str | None = None
     provider: WebProvider | None = None
     repair: bool = False
+    by_position: bool = False
     input_key: str | None = field(default=None, repr=False)
     output_key: str | None = field(default=None, repr=False)
 
@@ -35,10 +36,12 @@ class Settings:
             raise ValueError(f"missing from the environment: {', '.join(missing)}")
         names = (*_REQUIRED, "RESPONSES", "GAZETTEER", "INPUT_KEY", "OUTPUT_KEY")
         values = {name.lower(): environment.get(PREFIX + name) or None for name in names}
-        repair = (environment.get(f"{PREFIX}REPAIR") or "false").lower()
-        if repair not in ("true", "false"):
-            raise ValueError(f"{PREFIX}REPAIR must be true or false, not {repair!r}")
-        return cls(**values, provider=web_provider(environment), repair=repair == "true")
+        for name in ("REPAIR", "BY_POSITION"):
+            switch = (environment.get(PREFIX + name) or "false").lower()
+            if switch not in ("true", "false"):
+                raise ValueError(f"{PREFIX}{name} must be true or false, not {switch!r}")
+            values[name.lower()] = switch == "true"
+        return cls(**values, provider=web_provider(environment))
 
     def storage_config(self) -> dict[str, str]:
         """The Spark settings that give each Azure storage account in use its key."""

@@ -11,39 +11,59 @@ from geoenrich.sources.partitioned import PartitionedTable
 
 _IN_FILES = f"{schemas.READING}, delivered_at timestamp_ntz"
 _FOLDER_DIGITS = {"year": 4, "month": 2, "day": 2}
-# How much older than its `delivered_at` a file's own time stamp may be.
-_CLOCK_ALLOWANCE = "interval 24 hours"
+_WITHIN_ARCHIVE = r".*/(year=.*)"
 
 _log = logging.getLogger(__name__)
 
 
+def filing_parts() -> dict[str, Column]:
+    """The integer columns year, month and day as they appear in folder names."""
+    return {name: _padded(name, digits) for name, digits in _FOLDER_DIGITS.items()}
+
+
 def file_weather(weather: DataFrame, archive: str) -> None:
     """File rows by their own year, month and day columns, replacing only those folders."""
-    parts = {name: _padded(name, digits) for name, digits in _FOLDER_DIGITS.items()}
-    PartitionedTable(weather.sparkSession, archive, _IN_FILES, parts).replace(weather)
+    PartitionedTable(weather.sparkSession, archive, _IN_FILES, filing_parts()).replace(weather)
 
 
-def read_archive(
-    spark: SparkSession, archive: str, year: int | None = None, since: str | None = None
-) -> DataFrame:
+def read_archive(spark: SparkSession, archive: str, year: int | None = None) -> DataFrame:
     """The archive with year, month and day as columns; given a year, no other is even listed.
 
     The files' own types are cast to the declared ones, and they need not carry `delivered_at`.
-    Given a UTC time as `since`, files too old to hold a later delivery are not opened.
     """
-    if not storage.exists(spark, archive):
-        raise FileNotFoundError(f"there is no weather archive at {archive}")
+    _require(spark, archive)
     folder = archive if year is None else f"{archive}/year={year:04d}"
     if not storage.exists(spark, folder):
         _log.warning("no weather is filed under %s", folder)
         return storage.no_rows(spark, schemas.WEATHER)
-    stored = spark.read.option("basePath", archive).parquet(folder)
+    return schemas.conform(_open(spark, archive, folder), schemas.WEATHER)
+
+
+def read_other_files(spark: SparkSession, archive: str, known: DataFrame) -> DataFrame:
+    """The rows of all but the `known` files, each with its `file`: the path within the archive.
+
+    Files are told apart by name alone, so one that arrives with an old time stamp is new too.
+    """
+    _require(spark, archive)
+    schema = f"{schemas.WEATHER}, file string"
+    file = F.regexp_extract("_metadata.file_path", _WITHIN_ARCHIVE, 1).alias("file")
+    listed = spark.read.format("binaryFile").load(archive).select("path", file)
+    paths = [row.path for row in listed.join(known, "file", "left_anti").collect()]
+    if not paths:
+        return storage.no_rows(spark, schema)
+    return schemas.conform(_open(spark, archive, *paths).withColumn("file", file), schema)
+
+
+def _require(spark: SparkSession, archive: str) -> None:
+    if not storage.exists(spark, archive):
+        raise FileNotFoundError(f"there is no weather archive at {archive}")
+
+
+def _open(spark: SparkSession, archive: str, *paths: str) -> DataFrame:
+    stored = spark.read.option("basePath", archive).parquet(*paths)
     if missing := set(schemas.names(schemas.READING)) - set(stored.columns):
-        raise ValueError(f"the weather at {folder} lacks {', '.join(sorted(missing))}")
-    if since:
-        oldest = F.to_timestamp(F.lit(f"{since}Z")) - F.expr(_CLOCK_ALLOWANCE)
-        stored = stored.filter(F.col("_metadata.file_modification_time") > oldest)
-    return schemas.conform(stored, schemas.WEATHER)
+        raise ValueError(f"the weather at {archive} lacks {', '.join(sorted(missing))}")
+    return stored
 
 
 def _padded(column: str, digits: int) -> Column:

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geoenrich import schemas
 from geoenrich.sources import storage
 
 _UNNAMED = "unnamed"
@@ -21,14 +20,13 @@ class Drafts:
 
     spark: SparkSession
     folder: str
-    schema: str
     publish: Callable[[DataFrame], None]
 
     def submit(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Save and publish the rows. A `change_id` is remembered for `is_applied`."""
         label = change_id or _UNNAMED
         with storage.transient_folder(self.spark, f"{self.folder}/open", label) as draft:
-            rows.select(schemas.names(self.schema)).write.parquet(f"{draft}/rows")
+            rows.write.parquet(f"{draft}/rows")
             # This mark is removed before the rows are, so it never vouches for half of them.
             with storage.transient_folder(self.spark, draft, "complete"):
                 self._publish(draft, label)
@@ -46,7 +44,7 @@ class Drafts:
         return bool(change_id) and storage.exists(self.spark, f"{self.folder}/applied/{change_id}")
 
     def _publish(self, draft: str, label: str) -> None:
-        self.publish(self.spark.read.schema(self.schema).parquet(f"{draft}/rows"))
+        self.publish(self.spark.read.parquet(f"{draft}/rows"))
         if label != _UNNAMED and not self.is_applied(label):
             storage.mark(self.spark, f"{self.folder}/applied/{label}")
         storage.mark(self.spark, f"{draft}/published")

@@ -1,43 +1,104 @@
 """The hotel list as it is delivered: a folder of CSV files with headers, one hotel per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoenrich import schemas
-from geoenrich.functions.csv_lines import integer, text_fields
-from geoenrich.sources.storage import stage
+from geoenrich.functions.csv_lines import integer, split_fields, text_fields
+from geoenrich.operators.joins import balanced_join
+from geoenrich.sources.storage import materialize, stage
 
 COLUMNS = schemas.names(schemas.HOTEL)
 
 # A line that starts like this is surely a hotel, so the search for rejects need not parse it.
 _PLAIN_ID = r"^\d{1,18},"
+_OTHER_OUTPUT_COLUMNS = {*schemas.names(schemas.CELL_DAY), "year", "month", "day", "folder"}
 
 
 def land_hotels(spark: SparkSession, folder: str, staged: str, rejects: str) -> DataFrame:
     """Stage the lines that start with a 64-bit integer as Parquet, and return that copy.
 
-    Coordinates stay text. Headers are known by what they say rather than where they stand, as
-    exports get concatenated and split. All other lines are kept under `rejects`, with their file.
+    Fields are taken by position, in the order of `COLUMNS`, and coordinates stay text. Headers are
+    known by what they say rather than where they stand, as exports get concatenated and split.
+    All other lines are kept under `rejects`, with their file.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")
-    )
+    lines = _lines(spark, folder)
     is_header = F.lower(F.concat_ws(",", *COLUMNS)) == ",".join(COLUMNS)
-    doubtful = _with_fields(lines.filter(~F.col("line").rlike(_PLAIN_ID)))
-    rejected = doubtful.filter(integer(F.col("id")).isNull() & ~is_header)
-    rejected.select("file", "line").write.mode("overwrite").parquet(rejects)
-    hotels = _with_fields(lines).withColumn("id", integer(F.col("id"))).select(COLUMNS)
-    return stage(hotels.filter(F.isnotnull("id")), staged)
+    fields = text_fields(F.col("line"), COLUMNS)
+    doubtful = _with_fields(lines.filter(~F.col("line").rlike(_PLAIN_ID)), fields)
+    _set_aside(doubtful.filter(~is_header), rejects)
+    return _stage(_with_fields(lines, fields), COLUMNS, staged)
 
 
-def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """Read an unfamiliar CSV folder, taking names from its header and types from its values.
+def land_by_header(
+    spark: SparkSession, folder: str, staged: str, rejects: str, line_end: str | None = None
+) -> DataFrame:
+    """Like `land_hotels`, but each file's first line names its columns, in any order and case.
 
-    This costs a second pass, and a single 'NA' turns a column of numbers into text.
+    A file that lacks one of `COLUMNS`, or names a column twice, is refused. Any other column is
+    kept as text (see `schemas.further`), and is null for the files without it. Give the `line_end`
+    that parts the records if quoted fields may hold other line breaks.
     """
-    return spark.read.options(header=True, inferSchema=True, recursiveFileLookup=True).csv(folder)
+    lines = _lines(spark, folder, line_end)
+    opening = lines.filter("opens_file").withColumn("place", F.monotonically_increasing_id())
+    headers = opening.groupBy("file").agg(F.min_by("line", "place").alias("header"))
+    headers = materialize(headers, "headers")
+    distinct = headers.groupBy("header").agg(F.min("file"), split_fields(F.col("header"))).collect()
+    layouts = {header: _column_names(titles, file) for header, file, titles in distinct}
+    names = [*COLUMNS, *sorted({name for layout in layouts.values() for name in layout} - {*COLUMNS})]
+
+    def values_under(header: str) -> Column:
+        layout = layouts[header]
+        parsed = F.array(text_fields(F.col("line"), layout))
+        arranged = F.transform(parsed, lambda fields: _arranged(fields, layout, names))
+        return F.when(F.col("header") == header, arranged[0])
+
+    records = balanced_join(lines, headers, ["file"]).filter(F.col("line") != F.col("header"))
+    fields = F.coalesce(*map(values_under, layouts), _arranged(F.lit(None), [], names))
+    _set_aside(_with_fields(records, fields), rejects)
+    return _stage(_with_fields(records, fields), names, staged)
+
+
+def _column_names(titles: list[str], file: str) -> list[str]:
+    """A header's titles as plain names. One that the output could not take starts with 'hotel_'."""
+    names = []
+    for title in titles:
+        name = "_".join(re.findall("[a-z0-9]+", title.lower())) or str(len(names) + 1)
+        if name in _OTHER_OUTPUT_COLUMNS or name[0].isdigit():
+            name = f"hotel_{name}"
+        names.append(name if name in COLUMNS else schemas.FURTHER + name)
+    if missing := [name for name in COLUMNS if name not in names]:
+        raise ValueError(f"the header of {file} lacks {', '.join(missing)}")
+    if len(set(names)) < len(names):
+        raise ValueError(f"the header of {file} names a column twice")
+    return names
+
+
+def _arranged(fields: Column, layout: list[str], names: list[str]) -> Column:
+    absent = F.lit(None).cast("string")
+    return F.struct(*((fields[name] if name in layout else absent).alias(name) for name in names))
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
+def _lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+    return spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        (F.col("_metadata.file_block_start") == 0).alias("opens_file"),
+        F.col("value").alias("line"),
+    )
+
+
+def _with_fields(lines: DataFrame, fields: Column) -> DataFrame:
     # Behind a generator, a filter on a field cannot be pushed into a second parse of the line.
-    return lines.select("*", F.inline(F.array(text_fields(F.col("line"), COLUMNS))))
+    return lines.select("file", "line", F.inline(F.array(fields)))
+
+
+def _set_aside(records: DataFrame, rejects: str) -> None:
+    without_id = records.filter(integer(F.col("id")).isNull())
+    without_id.select("file", "line").write.mode("overwrite").parquet(rejects)
+
+
+def _stage(records: DataFrame, names: list[str], staged: str) -> DataFrame:
+    hotels = records.withColumn("id", integer(F.col("id"))).select(names)
+    return stage(hotels.filter(F.isnotnull("id")), staged)

@@ -1,16 +1,19 @@
 """Parquet tables that are updated one whole partition at a time."""
 
 import posixpath
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from geoenrich import schemas
 from geoenrich.functions.dates import date_parts, day_number, folder_name
-from geoenrich.session import fits_broadcast, shuffle_partitions
+from geoenrich.operators import sieve
+from geoenrich.session import shuffle_partitions
 from geoenrich.sources import storage
 from geoenrich.sources.drafts import Drafts
 
@@ -40,14 +43,6 @@ class PartitionedTable:
         """Like `by_date`, for one row per date and cell, so that the grid bounds a folder."""
         return cls(spark, path, schema, date_parts(), lane=day_number())
 
-    @classmethod
-    def by_hash(
-        cls, spark: SparkSession, path: str, schema: str, keys: list[str], buckets: int
-    ) -> "PartitionedTable":
-        """A table filed by a hash of its keys. Keep the number of buckets once it is written."""
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string")
-        return cls(spark, path, schema, {"bucket": bucket})
-
     @property
     def columns(self) -> list[str]:
         """The names of the stored columns."""
@@ -64,10 +59,43 @@ class PartitionedTable:
         """The whole table, with the `folder` that each row was found in."""
         return self._scan(self.path)
 
+    def folder(self) -> Column:
+        """The name of the folder that a row belongs in."""
+        return folder_name(self.parts)
+
+    def folders(self) -> list[str]:
+        """The names of the folders that are stored."""
+        names = [""]
+        for part in self.parts:
+            names = [
+                posixpath.join(parent, child)
+                for parent in names
+                for child in storage.child_names(self.spark, f"{self.path}/{parent}")
+                if child.startswith(f"{part}=")
+            ]
+        return names
+
     def folders_of(self, rows: DataFrame) -> list[str]:
         """The names of the folders that these rows belong in."""
-        partitions = rows.select(*self._named_parts()).distinct()
-        return sorted(name for (name,) in partitions.select(self._folder()).collect())
+        return list(self._rows_per_folder(rows))
+
+    def portions(self, rows: DataFrame, keys: list[str]) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """A batch's rows, paired with the stored ones of their folders, flagged by `flag_suspects`.
+
+        Only suspects need to be shuffled, so that a few late rows do not move all that is stored in
+        their folders. Usually there is one portion; more late rows than one sieve holds are split
+        by folder.
+        """
+        counts, stored = self._rows_per_folder(rows), set(self.folders())
+        groups, late_rows = defaultdict(list), 0
+        for name, count in counts.items():
+            late_rows += count * (name in stored)
+            groups[late_rows // sieve.CAPACITY].append(name)
+        for names in groups.values():
+            offered = rows if len(groups) == 1 else rows.filter(self.folder().isin(names))
+            held = [name for name in names if name in stored]
+            late, size = rows.filter(self.folder().isin(held)), sum(map(counts.get, held))
+            yield offered, sieve.flag_suspects(self.read(held), late, keys, size)
 
     def replace(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Make these rows the whole content of their partitions, all in one job.
@@ -77,25 +105,25 @@ class PartitionedTable:
         writer = self._writer(rows if clustered else self._cluster(rows))
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def append_new(self, rows: DataFrame) -> list[str]:
-        """Add each distinct row that the table lacks, and return the folders of all given rows.
+    def append_new(self, rows: DataFrame) -> None:
+        """Add each distinct row that the table lacks.
 
         Null equals null. Repeating the call, also after it broke off, adds nothing twice.
         """
-        folders = self.folders_of(rows)
-        offered, stored = rows.select(self.columns), self.read(folders)
-        if fits_broadcast(offered):
-            # A few late rows are not worth shuffling all that is stored in their folders.
-            stored = stored.intersect(offered)
-        fresh = (
-            offered.withColumn("stored", F.lit(False))
-            .unionByName(stored.withColumn("stored", F.lit(True)))
-            .groupBy(self.columns)
-            .agg(F.bool_or("stored").alias("stored"))
-            .filter(~F.col("stored"))
-        )
-        storage.append(self._writer(self._cluster(fresh)), self.path)
-        return folders
+        for offered, stored in self.portions(rows.select(self.columns), self.columns):
+            fresh = (
+                offered.withColumn("suspect", F.lit(False))
+                .unionByName(stored.filter("suspect"))
+                .groupBy(self.columns)
+                .agg(F.bool_or("suspect").alias("stored"))
+                .filter(~F.col("stored"))
+            )
+            storage.append(self._writer(self._cluster(fresh)), self.path)
+
+    def drafts(self, *, clustered: bool = False) -> Drafts:
+        """The safe way to `replace` partitions by rows that are computed from them."""
+        publish = partial(self.replace, clustered=clustered)
+        return Drafts(self.spark, f"{self.path}/_drafts", publish)
 
     def upsert(self, rows: DataFrame, keys: list[str]) -> list[str]:
         """Put rows in place of the stored ones with their keys, and return the folders touched."""
@@ -112,19 +140,23 @@ class PartitionedTable:
         A change with an id is applied once however often it is offered, so `combine` may add up
         counts. Returns the folders touched.
         """
-        drafts = Drafts(self.spark, f"{self.path}/_drafts", self.schema, self.replace)
+        drafts = self.drafts()
         drafts.recover()
         with _cached(changes):
             folders = self.folders_of(changes)
             if folders and not drafts.is_applied(change_id):
-                drafts.submit(combine(self.read(folders), changes), change_id)
+                drafts.submit(combine(self.read(folders), changes).select(self.columns), change_id)
         return folders
 
+    def _rows_per_folder(self, rows: DataFrame) -> dict[str, int]:
+        partitions = rows.groupBy(*self._named_parts()).count()
+        return dict(sorted(partitions.select(self._found_in(), "count").collect()))
+
     def _scan(self, *paths: str) -> DataFrame:
         # Declared as text, the parts keep their leading zeros.
         schema = ", ".join([self.schema, *(f"{name} string" for name in self.parts)])
         rows = storage.read_if_present(self.spark, schema, *paths, basePath=self.path)
-        return rows.select(*self.columns, self._folder().alias("folder"))
+        return rows.select(*self.columns, self._found_in().alias("folder"))
 
     def _cluster(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, for few well-sized files."""
@@ -139,7 +171,7 @@ class PartitionedTable:
     def _named_parts(self) -> list[Column]:
         return [part.alias(name) for name, part in self.parts.items()]
 
-    def _folder(self) -> Column:
+    def _found_in(self) -> Column:
         return folder_name({name: F.col(name) for name in self.parts})
 
 

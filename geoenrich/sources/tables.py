@@ -12,6 +12,8 @@ TABLES = {
     "hotel_revisions": schemas.HOTEL_REVISION,
     "geocoder_responses": schemas.RESPONSE,
     "gazetteer": schemas.TOWN,
+    "stored_hotels": schemas.LOCATED_HOTEL,
+    "stored_output": schemas.FILED_OUTPUT,
 }
 
 

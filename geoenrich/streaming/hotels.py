@@ -5,18 +5,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geoenrich import schemas
 from geoenrich.operators.hotels import Lookup, fill_coordinates
-from geoenrich.operators.revisions import newer_revisions
-from geoenrich.sources.partitioned import PartitionedTable
-from geoenrich.sources.storage import materialize
+from geoenrich.operators.revisions import latest_revisions, newer_revisions, replace_ids
+from geoenrich.operators.sieve import flag_suspects
+from geoenrich.sources import storage
+from geoenrich.sources.snapshots import SnapshotTable
 from geoenrich.streaming.runner import StreamRun
 
 
 class CleanHotelStream:
-    """Keeps one cleaned row per hotel id, from its latest revision, in a table bucketed by id."""
+    """Keeps one cleaned row per hotel id, from its latest revision.
 
-    def __init__(self, spark: SparkSession, path: str, *lookups: Lookup, buckets: int = 8) -> None:
-        self.table = PartitionedTable.by_hash(spark, path, schemas.STORED_HOTEL, ["id"], buckets)
-        self.lookups = lookups
+    A batch only appends its winners to the changes since the last snapshot, and reading lays those
+    over it. They are folded into a new snapshot once they have half as many rows as the old one,
+    or `max_change_files` files.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, *lookups: Lookup, max_change_files: int = 500
+    ) -> None:
+        self.spark, self.path, self.lookups = spark, path, lookups
+        self.max_change_files = max_change_files
+        self.base = SnapshotTable(spark, f"{path}/base", schemas.STORED_HOTEL)
 
     def start(self, revisions: DataFrame, run: StreamRun) -> StreamingQuery:
         """Upsert the stream's revisions after each batch."""
@@ -24,13 +33,34 @@ class CleanHotelStream:
 
     def store(self, revisions: DataFrame, batch_id: int) -> None:
         """Store one batch. Late and repeated revisions are neither looked up nor applied."""
-        self.table.merge(revisions, self._apply)
+        stored = self._base().unionByName(self._changes())
+        held = flag_suspects(stored, revisions, ["id"], revisions.count()).filter("suspect")
+        stamps = latest_revisions(held.select("id", *schemas.names(schemas.REVISION_STAMP)))
+        newer = storage.materialize(newer_revisions(stamps, revisions), "revisions")
+        if newer.isEmpty():
+            return
+        cleaned = fill_coordinates(newer, *self.lookups).select(stored.columns)
+        storage.append(cleaned.hint("rebalance").write, self._changes_path())
+
+        changes = self._changes()
+        scattered = len(changes.inputFiles()) >= self.max_change_files
+        if scattered or 2 * changes.count() >= self._base().count():
+            self.base.write(self._current())
 
     def read(self) -> DataFrame:
         """The current hotels, each with the number of the revision it comes from."""
-        return self.table.read().drop("revised_at")
+        return self._current().drop("revised_at")
 
-    def _apply(self, stored: DataFrame, revisions: DataFrame) -> DataFrame:
-        newer = materialize(newer_revisions(stored, revisions), "revisions")
-        cleaned = fill_coordinates(newer, *self.lookups).select(stored.columns)
-        return stored.join(newer.select("id"), "id", "left_anti").unionByName(cleaned)
+    def _current(self) -> DataFrame:
+        return replace_ids(self._base(), latest_revisions(self._changes()))
+
+    def _base(self) -> DataFrame:
+        if not self.base.current():
+            return storage.no_rows(self.spark, schemas.STORED_HOTEL)
+        return self.base.read()
+
+    def _changes(self) -> DataFrame:
+        return storage.read_if_present(self.spark, schemas.STORED_HOTEL, self._changes_path())
+
+    def _changes_path(self) -> str:
+        return f"{self.path}/changes/{self.base.current():08d}"

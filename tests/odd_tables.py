@@ -40,6 +40,7 @@ _ODD_BODIES = [
     '{"results":[{"geometry":{"lat":true,"lng":19}}]}',
     '{"results":[{"bounds":{"lat":1,"lng":2},"geometry":{"lat":47.5}}]}',
     '{"x":{"results":[]},\n "\\u0072esults": [{"geometry": {"lng": 1.9E1, "lat": 47}}]}\n',
+    '{"note":1,"note":2,"results":[{"geometry":{"lat":47.5,"lng":19},"more":{"a":1,"a":2}}]}',
     *[answer((47.5, 19.0))[:-1], answer((47.5, 19.0)) + " x", answer((47.5, 19.0)) + "]"],
     *[answer((47.5, 19.0)).replace('"', "'"), f"[{answer((47.5, 19.0))}]", answer((1, 2)) * 2],
 ]
@@ -49,6 +50,7 @@ _ODD_LINES = [
     *["10,A,B,C,D,1,2,", '11,"Open, Quay,Oldport', '12,A,"', '13,"Cut \\', '14,"",null,NA, ,1,2'],
     *['15,5" Inn,C:\\new,"C:\\new","\\\\",1,2', '"16",A,B,C,D,1,2', '17, "A,B",C,D,1,2'],
     *[f"{text},A,B,C,D,1,2" for text in ("+18", "-19", " 20", "2.1", "x", 2**63 - 1, 2**63)],
+    "21,Wide,B,C,D,1,2" + "," * 21_000,
 ]
 _DAYS = ["2016-02-29", "2016-10-01", *days_from("2016-12-24", 14)]
 _NEW_YEAR = datetime(2017, 1, 1)
@@ -69,6 +71,8 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
         "geocoder_responses": [_response(chance, number) for number in range(400)],
         "gazetteer": [_town(chance, number) for number in range(24)],
     }
+    stored = [(*row[:5], *_mostly(chance, CENTRES[0], _ODD_POINTS)) for row in hotels[:9]]
+    tables |= {"stored_hotels": stored, "stored_output": _stored_output(chance, stored)}
     for name, rows in tables.items():
         write_table(folder / f"{name}.parquet", TABLES[name], chance.sample(rows, len(rows)))
     return str(folder)
@@ -138,6 +142,22 @@ def _town(chance: random.Random, number: int) -> tuple:
     )
 
 
+def _stored_output(chance: random.Random, hotels: list[tuple]) -> list[tuple]:
+    return [
+        (
+            _mostly(chance, "u2mw", ["s000"], 0.02),
+            _mostly(chance, day, _ODD_DATES, 0.02),
+            *_mostly(chance, (50.0, 10.0), _ODD_TEMPERATURES, 0.02),
+            *CENTRES[0],
+            *_mostly(chance, hotel, [(None,) * 7], 0.02),
+            *map(int, day.split("-")),
+            f"part-{chance.randrange(3)}.parquet",
+        )
+        for day in _DAYS
+        for hotel in hotels * _mostly(chance, 1, [2])
+    ]
+
+
 def _csv_lines(chance: random.Random) -> list[tuple]:
     def field(value: object) -> str:
         text = "" if value is None else str(value).replace("\n", "")

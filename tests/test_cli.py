@@ -1,5 +1,6 @@
 """The command line and its settings. All accounts and keys are made up for the tests."""
 
+import os
 from contextlib import nullcontext
 
 import pytest
@@ -13,6 +14,7 @@ from tests.building import (
     RIVERSIDE,
     SEASIDE,
     answer,
+    data_files,
     date_folder,
     frame,
     hotel,
@@ -80,13 +82,28 @@ def test_a_year_from_raw_files_then_revised_and_audited(run, output, tmp_path, c
     assert "sound" in capsys.readouterr().out
 
 
-def test_a_reading_filed_late_does_not_replace_its_date_in_the_year_before(run, output, tmp_path):
+@pytest.mark.parametrize("years", [(2016, 2017), (2017, 2016, 2016)])
+def test_a_reading_filed_a_year_late_counts_once_in_any_order(run, output, tmp_path, years):
+    stragglers = [reading(AUTUMN, OFFSHORE, 4.0)[:5], reading("2016-12-31", SEASIDE, 9.0)[:5]]
+    late_file = date_folder(tmp_path / "weather", WINTER) / "late.parquet"
+    write_table(late_file, schemas.READING, stragglers)
+    for year in years:
+        run("enrich", year)
+    expected = [(AUTUMN, -4999.0, 1), (AUTUMN, 3.0, 3), ("2016-12-31", 9.0, 2), (WINTER, 3.0, 2)]
+    assert_rows(output(), expected)
+
+
+def test_columns_are_found_by_name_and_further_ones_reach_the_output(spark, run, tmp_path):
+    header = "Stars,ID,Name,Country,City,Address,Longitude,Latitude,Year"
+    (tmp_path / "hotels" / "other.csv").write_text(f"{header}\n4,9,Spa,N,O,Q,19.04,47.5,07")
     run("enrich", 2016)
-    straggler = reading(AUTUMN, SEASIDE, 9.0)[:5]
-    late_file = date_folder(tmp_path / "weather", WINTER) / "straggler.parquet"
-    write_table(late_file, schemas.READING, [straggler])
-    run("enrich", 2017)
-    assert_rows(output(), [(AUTUMN, -4999.0, 1), (AUTUMN, 2.0, 3), (WINTER, 3.0, 2)])
+    moved = [revision(1, WINTER, hotel(3, RIVERSIDE))]
+    run("revise", write_table(tmp_path / "revisions", schemas.HOTEL_REVISION, moved))
+    written = spark.read.parquet(f"{tmp_path}/output").filter("geohash = 'u2mw'")
+    assert_rows(
+        written.select("id", "address", "stars", "hotel_year"),
+        [(1, "Quay 1", None, None), (3, "Quay 1", None, None), (9, "Q", "4", "07")],
+    )
 
 
 @pytest.mark.parametrize("command", [["backfill"], ["catch-up"], ["days", AUTUMN, WINTER]])
@@ -98,14 +115,33 @@ def test_all_years_with_repairs(run, output, monkeypatch, command):
     assert_rows(output(), expected)
 
 
-def test_a_second_catch_up_adds_a_late_file_to_its_date(spark, run, output, tmp_path, capsys):
+def test_catch_up_counts_each_file_once_whatever_its_times(run, output, tmp_path, capsys):
     run("load-hotels")
+    run("catch-up", "--before", WINTER)
     run("catch-up")
-    late = frame(spark, schemas.WEATHER, [reading(WINTER, SEASIDE, 5.0, "2017-02-01")])
-    file_weather(late, str(tmp_path / "weather"))
+    # Deliberately corrupted for the test: a file that is used up must not be opened again.
+    for used_up in data_files(tmp_path / "weather"):
+        used_up.write_text("not Parquet")
+    same_stamp, older_stamp = reading(WINTER, SEASIDE, 5.0), reading(AUTUMN, OFFSHORE, 4.0, AUTUMN)
+    late_file = date_folder(tmp_path / "weather", WINTER) / "late file.parquet"
+    rows = [(*row[:5], row[-1]) for row in (same_stamp, older_stamp)]
+    os.utime(write_table(late_file, f"{schemas.READING}, delivered_at timestamp_ntz", rows), (0, 0))
     run("catch-up")
-    assert capsys.readouterr().out.splitlines() == ["dates written: 2", "dates written: 1"]
-    assert_rows(output(), [(AUTUMN, -4999.0, 1), (AUTUMN, 2.0, 3), (WINTER, 4.0, 2)])
+    run("catch-up")
+    assert capsys.readouterr().out.split()[2::3] == ["1", "1", "2", "0"]
+    assert_rows(output(), [(AUTUMN, -4999.0, 1), (AUTUMN, 3.0, 3), (WINTER, 4.0, 2)])
+
+
+def test_the_commands_that_keep_a_table_in_the_work_folder(spark, run, tmp_path, capsys):
+    run("load-hotels")
+    added = [revision(1, WINTER, hotel(4, SEASIDE))]
+    run("merge-hotels", write_table(tmp_path / "revisions", schemas.HOTEL_REVISION, added))
+    run("merge-readings", tmp_path / "weather")
+    run("sketch-sites")
+    run("compact", "--table", tmp_path / "work" / "current_readings")
+    assert capsys.readouterr().out == "folders rewritten: 0\n"
+    for table, rows in ("hotel_list/00000002", 4), ("current_readings", 3), ("site_sketches", 3):
+        assert spark.read.parquet(f"{tmp_path}/work/{table}").count() == rows
 
 
 def test_streaming_an_inbox(run, output, tmp_path):
@@ -126,7 +162,8 @@ def test_streaming_an_inbox(run, output, tmp_path):
 def test_streaming_into_a_table_of_the_work_folder(spark, run, tmp_path, name, schema, row, stored):
     write_table(tmp_path / "inbox" / "a.parquet", schema, [row, row])
     run("stream", tmp_path / "inbox", "--keep", name)
-    assert spark.read.parquet(f"{tmp_path}/work/{name}").count() == stored
+    table = f"{name}/base/*" if name == "clean_hotels" else name
+    assert spark.read.parquet(f"{tmp_path}/work/{table}").count() == stored
 
 
 def test_listing_and_running_queries(spark, run, small_dir, tmp_path, capsys):

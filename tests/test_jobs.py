@@ -3,7 +3,10 @@
 import math
 from datetime import datetime
 
+import pyarrow.parquet as pq
+
 from geoenrich import schemas
+from geoenrich.jobs import compaction
 from geoenrich.jobs.current_readings import CurrentReadings
 from geoenrich.jobs.hotel_table import HotelTable
 from geoenrich.jobs.quarantine import split_weather
@@ -18,8 +21,10 @@ from tests.building import (
     days_from,
     frame,
     hotel,
+    lose_files,
     reading,
     revision,
+    write_table,
 )
 from tests.comparing import assert_rows, rows_of
 from tests.doubles import stopped_in
@@ -49,14 +54,14 @@ def test_merging_a_delivery_again_or_after_a_stop_counts_it_once(spark, tmp_path
     resent = [reading(SECOND, SEASIDE, celsius, "2016-02-01") for celsius in (None, 2.0, math.nan)]
     readings = CurrentReadings(spark, str(tmp_path))
     readings.merge(frame(spark, schemas.WEATHER, first))
-    untouched = data_files(date_folder(readings.current.path, FIRST))
+    untouched = data_files(date_folder(tmp_path, FIRST))
     with stopped_in(PartitionedTable, "replace"):
         readings.merge(frame(spark, schemas.WEATHER, resent))
 
     readings.merge(frame(spark, schemas.WEATHER, [*resent, first[1]]))
-    assert data_files(date_folder(readings.current.path, FIRST)) == untouched
+    assert data_files(date_folder(tmp_path, FIRST)) == untouched
     assert_rows(
-        readings.current.read().select("wthr_date", "avg_tmpr_c", "delivered_at", "deliveries"),
+        readings.read().select("wthr_date", "avg_tmpr_c", "delivered_at", "deliveries"),
         [(FIRST, 1.0, datetime(2016, 1, 3), 1), (SECOND, math.nan, datetime(2016, 2, 1), 2)],
     )
 
@@ -66,3 +71,33 @@ def test_accepted_and_quarantined_readings_are_the_whole_input(spark, odd_dir, t
     accepted, quarantined = split_weather(weather, str(tmp_path))
     assert_rows(accepted.unionByName(quarantined.drop("reason")), rows_of(weather))
     assert not accepted.isEmpty() and not quarantined.isEmpty()
+
+
+def test_a_merge_keeps_the_other_sites_of_its_dates(spark, tmp_path):
+    readings = CurrentReadings(spark, str(tmp_path))
+    readings.merge(frame(spark, schemas.WEATHER, [reading(FIRST, (k, 1), 1.0) for k in range(50)]))
+    readings.merge(frame(spark, schemas.WEATHER, [reading(FIRST, (-0.0, 1), 2.0, THIRD)]))
+    expected = [(0.0, 2.0, 2), *((float(lat), 1.0, 1) for lat in range(1, 50))]
+    assert_rows(readings.read().select("lat", "avg_tmpr_c", "deliveries"), expected)
+
+
+def test_compaction_rewrites_only_crowded_folders_and_survives_a_stop(spark, as_if_large, tmp_path):
+    layout = {FIRST: [1, 1, 18, 1, 0], SECOND: [30, 1], THIRD: [2, 2]}
+    for day, sizes in layout.items():
+        for number, size in enumerate(sizes):
+            file = date_folder(tmp_path, day) / f"part {number}.parquet"
+            write_table(file, "note string, count double", [("", math.nan)] * size)
+    before = rows_of(spark.read.parquet(str(tmp_path)))
+    untouched = data_files(date_folder(tmp_path, SECOND))
+    with stopped_in(compaction, "_publish", lambda: lose_files(date_folder(tmp_path, FIRST))):
+        compaction.compact(spark, str(tmp_path), target_rows=10)
+
+    compaction.compact(spark, str(tmp_path), target_rows=10)
+    assert_rows(spark.read.parquet(str(tmp_path)), before)
+    assert data_files(date_folder(tmp_path, SECOND)) == untouched
+    for day, sizes in (FIRST, [7, 7, 7]), (THIRD, [4]):
+        files = data_files(date_folder(tmp_path, day))
+        assert [pq.read_metadata(file).num_rows for file in files] == sizes
+    everything = data_files(tmp_path)
+    assert compaction.compact(spark, str(tmp_path), target_rows=10) == 0
+    assert data_files(tmp_path) == everything

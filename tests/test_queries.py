@@ -77,6 +77,12 @@ def test_averaging_reads_few_columns_and_shuffles_once_without_python(spark, sma
     assert "Python" not in plan and "delivered_at" not in plan
 
 
+def test_dates_are_checked_per_group_rather_than_per_reading(spark, small_dir):
+    plan = plan_of(QUERIES["weather_daily_cells"](spark, small_dir))
+    per_group, _, per_reading = plan.partition("Exchange")
+    assert "RLIKE" in per_group and "RLIKE" not in per_reading
+
+
 def test_every_query_is_documented():
     guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
     assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []

@@ -3,7 +3,6 @@
 import gzip
 import os
 from contextlib import contextmanager
-from datetime import datetime
 from pathlib import Path
 from unittest import mock
 
@@ -11,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from geoenrich import schemas
+from geoenrich.operators import sieve
 from geoenrich.sources import storage
-from geoenrich.sources.archive import file_weather, read_archive
-from geoenrich.sources.hotel_csv import land_hotels, read_inferred
+from geoenrich.sources.archive import file_weather, read_archive, read_other_files
+from geoenrich.sources.hotel_csv import land_by_header, land_hotels
 from geoenrich.sources.partitioned import PartitionedTable
 from geoenrich.sources.snapshots import SnapshotTable
 from tests.building import (
@@ -25,7 +25,7 @@ from tests.building import (
     reading,
     write_table,
 )
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of, rows_of
 from tests.doubles import stopped_in
 
 HEADER = "Id,Name,Address,City,Country,Latitude,Longitude"
@@ -58,10 +58,21 @@ def test_landing_keeps_hotels_and_sets_other_lines_aside(spark, tmp_path):
     assert_rows(set_aside, [("a.csv", "x,Lost"), ("b.csv.gz", f"{2**63},Big")])
 
 
-def test_inference_turns_a_column_with_one_word_into_text(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("Id,Latitude,Longitude\n1,47.5,NA\n2,,19.5\n")
-    types = read_inferred(spark, str(tmp_path)).dtypes
-    assert types == [("Id", "int"), ("Latitude", "double"), ("Longitude", "string")]
+def test_a_line_with_very_many_fields_lands_as_one_hotel(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "a.csv").write_text(f'\ufeff{HEADER}\n1,"A,",B,C,D,1,2{"," * 21_000}\n')
+    for land in (land_hotels, land_by_header):
+        landed = land(spark, *(str(tmp_path / name) for name in ("csv", "staged", "rejects")))
+        assert_rows(landed, [(1, "A,", "B", "C", "D", "1", "2")])
+
+
+@pytest.mark.parametrize(
+    ("header", "complaint"), [(HEADER[:-10], "a.csv lacks longitude"), (f"{HEADER},ID", "twice")]
+)
+def test_a_file_with_an_unusable_header_is_refused(spark, tmp_path, header, complaint):
+    (tmp_path / "a.csv").write_text(f"{header}\n1,A,B,C,D,1,2\n")
+    with pytest.raises(ValueError, match=complaint):
+        land_by_header(spark, str(tmp_path), str(tmp_path / "staged"), str(tmp_path / "rejects"))
 
 
 def test_one_year_is_read_without_opening_the_others(spark, tmp_path):
@@ -74,13 +85,14 @@ def test_one_year_is_read_without_opening_the_others(spark, tmp_path):
     assert_rows(read_archive(spark, str(tmp_path), 2015), [])
 
 
-def test_files_older_than_the_last_delivery_are_left_out(spark, tmp_path):
-    for day, written in {FIRST: "2016-03-08T23:00Z", SECOND: "2016-03-09T01:00Z"}.items():
+def test_files_are_new_by_their_name_however_old_they_look(spark, tmp_path):
+    for day in (FIRST, SECOND):
         row = reading(day, RIVERSIDE, 1.0)[:5]
         file = write_table(date_folder(tmp_path, day) / "part.parquet", schemas.READING, [row])
-        os.utime(file, (0, datetime.fromisoformat(written).timestamp()))
-    recent = read_archive(spark, str(tmp_path), since="2016-03-10 00:00:00")
-    assert_rows(recent.select("wthr_date"), [(SECOND,)])
+    os.utime(file, (0, 0))
+    known = frame(spark, "file string", [("year=2016/month=01/day=01/part.parquet",)])
+    unread = read_other_files(spark, str(tmp_path), known).select("wthr_date", "day", "file")
+    assert_rows(unread, [(SECOND, 2, "year=2016/month=01/day=02/part.parquet")])
 
 
 def test_an_archive_may_hold_text_and_lack_delivery_times(spark, tmp_path):
@@ -108,7 +120,9 @@ def test_replacing_touches_only_the_partitions_of_the_new_rows(spark, table):
 
 
 def test_appending_adds_only_rows_that_are_new(spark, table):
-    folders = table.append_new(frame(spark, COUNTS, [(SECOND, None, 3), *[(SECOND, None, 4)] * 2]))
+    batch = frame(spark, COUNTS, [(SECOND, None, 3), *[(SECOND, None, 4)] * 2])
+    table.append_new(batch)
+    folders = table.folders_of(batch)
     assert folders == ["year=2016/month=01/day=02"]
     assert_rows(table.read(folders), [(SECOND, "a", 2), (SECOND, None, 3), (SECOND, None, 4)])
 
@@ -117,8 +131,26 @@ def test_the_finished_tasks_of_a_killed_append_add_no_row_twice(spark, table):
     row = (FIRST, "b", 5)
     waiting = date_folder(f"{table.path}/_temporary/0/task_1_0000_m_000000", FIRST)
     write_table(waiting / "part.parquet", COUNTS, [row])
-    folders = table.append_new(frame(spark, COUNTS, [row]))
-    assert_rows(table.read(folders), [(FIRST, "a", 1), row])
+    table.append_new(frame(spark, COUNTS, [row]))
+    assert_rows(table.read(["year=2016/month=01/day=01"]), [(FIRST, "a", 1), row])
+
+
+def test_more_late_rows_than_a_sieve_holds_are_appended_in_portions(spark, table):
+    before, new = rows_of(table.read()), [(FIRST, "b", 1), (SECOND, "b", 1), ("2016-01-03", "b", 1)]
+    batch = frame(spark, COUNTS, before + new)
+    with mock.patch.object(sieve, "CAPACITY", 2):
+        assert len(list(table.portions(batch, table.columns))) == 2
+        table.append_new(batch)
+    assert_rows(table.read(), before + new)
+
+
+def test_few_stored_rows_are_suspected_without_a_match(spark, as_if_large, table):
+    stored = spark.range(20_000).selectExpr(f"'{FIRST}' wthr_date", "'a' site", "id total")
+    table.replace(stored)
+    ((_, flagged),) = table.portions(stored.filter("total < 400"), table.columns)
+    assert "SortMergeJoin" not in plan_of(flagged)
+    suspects = {total for (total,) in flagged.filter("suspect").select("total").collect()}
+    assert suspects >= set(range(400)) and len(suspects) < 600
 
 
 def test_a_half_removed_draft_is_not_published_again(spark, table):

@@ -1,5 +1,6 @@
 """Linear models and k-means on plain columns."""
 
+import logging
 import math
 
 from pyspark.ml.functions import array_to_vector
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 Centre = tuple[float, float]
 
+_log = logging.getLogger(__name__)
+
 
 def fit_linear(rows: DataFrame, features: list[Column], label: Column) -> Column:
     """Fit `label` to the features by least squares, and return the prediction as an expression.
@@ -32,7 +35,7 @@ def k_means(
 
     Lloyd's algorithm starts from equally large bands of `x` rather than from chance, so a rerun
     finds the same centres. It ends when a pass lowers the summed squared distances by less than
-    the share `min_gain`.
+    the share `min_gain`, or with a warning after `max_passes`.
     """
     cuts = points.approxQuantile(x, [band / k for band in range(1, k + 1)], 1e-4)
     if not cuts:
@@ -48,6 +51,8 @@ def k_means(
         previous, cost = cost, sum(row[3] for row in zones)
         if cost >= previous * (1 - min_gain):
             break
+    else:
+        _log.warning("k-means was still improving when it ended after %d passes", max_passes)
     return _topped_up(points, x, y, centres, k)
 
 

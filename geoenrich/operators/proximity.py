@@ -44,14 +44,16 @@ def proximity_links(points: DataFrame, within_km: float) -> DataFrame:
 
     pairs = _nearby_cubes(cubes)
     for level in range(_MAX_DEPTH + 1):
-        proven = (sphere.greatest_km("a_box", "b_box") <= within_km) | F.lit(level == _MAX_DEPTH)
+        proven = sphere.greatest_km("a_box", "b_box") <= within_km
+        if level == _MAX_DEPTH:
+            proven = sphere.distance_km("a_box.low", "b_box.low") <= within_km
         possible = pairs.filter(sphere.least_km("a_box", "b_box") <= within_km)
         judged = materialize(
             possible.select("label", "a", "b", "a_cube", "b_cube", proven.alias("proven")), "pairs"
         )
         links.append(judged.filter("proven").select("a", "b").distinct())
         undecided = judged.filter(~F.col("proven")).join(links[-1], ["a", "b"], "left_anti")
-        if undecided.isEmpty():
+        if level == _MAX_DEPTH or undecided.isEmpty():
             break
         edge /= _SPLIT
         placed = _split_cubes(placed, undecided, edge)

@@ -10,6 +10,7 @@ from geoenrich.geocoding.addresses import needed_requests
 from geoenrich.geocoding.cache import CachedGeocoder
 from geoenrich.geocoding.recorded import RecordedGeocoder
 from geoenrich.geocoding.retries import OUTCOME, ReplayProvider, RetryingGeocoder
+from geoenrich.geocoding.town_names import match_towns
 from geoenrich.geocoding.towns import by_town
 from geoenrich.operators.hotels import SIDES, fill_coordinates
 from geoenrich.plans.inputs import recorded_lookup
@@ -85,6 +86,11 @@ def geocode_answer_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocoder.answer_checks(hotels, recorded, gazetteer)
 
 
+def hotel_town_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link each hotel to a town by name, despite misspellings or a missing country."""
+    return match_towns(*load_all(spark, data_dir, "hotels", "gazetteer"))
+
+
 def hotel_reverse_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each located hotel's nearest town, filling in its missing city and country."""
     return surroundings.nearest_towns(*load_all(spark, data_dir, "hotels", "gazetteer"))

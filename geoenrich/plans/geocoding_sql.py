@@ -118,3 +118,30 @@ select id, latitude, longitude, place_id, distance_km,
     if(trim(country, ' ') != '', country, town_country) as country
 from {ON_GLOBE} left join nearest using (latitude, longitude)
 """
+
+HOTEL_TOWN_MATCH = """
+with listed as (
+    select id, city, country, coalesce(lower(trim(city, ' ')), '') as spelt,
+        coalesce(lower(trim(country, ' ')), '') as land
+    from hotels),
+pairs as (
+    select spelt, land, gazetteer.*, lower(trim(city, ' ')) as name,
+        array_to_string(list_distinct(string_split(spelt || name, '')), '') as letters
+    from (select distinct spelt, land from listed) join gazetteer
+        on land in ('', lower(trim(country, ' ')))
+        and abs(length(spelt) - length(trim(city, ' '))) <= 2
+    where spelt != '' and name != ''),
+-- DuckDB counts edits of bytes, so each letter is first replaced by a single byte.
+measured as (
+    select *, levenshtein(translate(spelt, letters, bytes), translate(name, letters, bytes)) as edits
+    from pairs, (select string_agg(chr(code::int), '') as bytes from range(1, 128) codes(code))),
+best as (
+    select spelt, land, place_id, city as town_city, country as town_country, edits::int as edits,
+        count(*) over (partition by spelt, land, edits) as equals
+    from measured where edits <= 2
+    qualify row_number() over (
+        partition by spelt, land order by edits, population desc nulls last, place_id) = 1)
+select id, city, country, place_id, town_city, town_country, edits,
+    coalesce(equals, 0) as best_candidates
+from listed left join best using (spelt, land)
+"""

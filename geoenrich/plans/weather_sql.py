@@ -78,14 +78,15 @@ group by lat, lng
 
 SITE_TEMPERATURE_BIAS = f"""
 with compared as (
-    select *, mean_c - avg(mean_c) over (
-        partition by wthr_date, geohash
-        rows between unbounded preceding and unbounded following exclude current row) as excess
+    select *, mean_c - median(mean_c) over peers as excess
     from (
         select wthr_date, geohash, lat, lng, avg(avg_tmpr_c) as mean_c
-        from {PLAUSIBLE} group by all))
-select lat, lng, geohash, count(excess) as days, avg(excess) as bias_c, stddev_pop(excess) as sd_c
-from compared group by all having days >= 10
+        from {PLAUSIBLE} group by all)
+    window peers as (partition by wthr_date, geohash)
+    qualify count(*) over peers >= 3)
+select lat, lng, geohash, count(*) as days, avg(excess) as bias_c, stddev_pop(excess) as sd_c,
+    if(abs(bias_c) > 1.5 + 3 * sd_c / sqrt(days), if(bias_c > 0, 'warm', 'cold'), 'sound') as verdict
+from compared group by lat, lng, geohash having days >= 10
 """
 
 READING_OUTLIERS = f"""

@@ -4,7 +4,7 @@ Temperatures belong to cells, so they are summarised per cell first and meet the
 `located` is a hotel table that has been through `fill_coordinates`.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoenrich.functions.dates import day_number, year_month
@@ -14,6 +14,7 @@ from geoenrich.functions.text import place_label
 from geoenrich.operators.joins import balanced_join, fan_out_join
 from geoenrich.operators.readings import daily_means
 from geoenrich.operators.revisions import versions_by_day
+from geoenrich.sources.storage import materialize
 
 
 def monthly_climate(located: DataFrame, weather: DataFrame) -> DataFrame:
@@ -75,13 +76,31 @@ def place_temperatures(located: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def weather_as_listed(revisions: DataFrame, weather: DataFrame) -> DataFrame:
-    """Each day's mean for a revised hotel, in the cell where it was listed as that day began."""
-    versions = versions_by_day(revisions).filter(F.isnotnull("cell"))
-    days = daily_means(weather).withColumns({"day": day_number(), "geohash": cell_name("cell")})
+    """Each day's mean for a revised hotel, in the cell where it was listed as that day began.
+
+    A version meets only the days of the months in which it is in force.
+    """
+
+    def month_of(day: Column | str) -> Column:
+        date = F.date_from_unix_date(day)
+        return 12 * F.year(date) + F.month(date)
+
+    means = materialize(daily_means(weather).withColumn("day", day_number()), "daily-means")
+    first, last = means.agg(F.min(month_of("day")), F.max(month_of("day"))).first()
+    start = F.greatest(month_of("from_day"), F.lit(first or 0))
+    end = F.least(month_of(F.col("until_day") - 1), F.lit(last or 0))
+    versions = (
+        versions_by_day(revisions)
+        .filter(F.isnotnull("cell") & (start <= end))
+        .withColumn("month", F.explode(F.sequence(start, end)))
+        .withColumn("cell_month", F.struct("cell", "month"))
+    )
+    cell_month = F.struct("cell", month_of("day").alias("month"))
+    days = means.withColumns({"geohash": cell_name("cell"), "cell_month": cell_month}).drop("cell")
     day = F.col("day")
     in_force = (day >= F.col("from_day")) & (F.isnull("until_day") | (day < F.col("until_day")))
     return (
-        fan_out_join(versions, days)
+        fan_out_join(versions, days, "cell_month")
         .filter(in_force)
         .select("id", "wthr_date", "revision_id", "name", "geohash", "mean_c")
     )

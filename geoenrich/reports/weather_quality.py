@@ -94,19 +94,22 @@ def temperature_audit(weather: DataFrame) -> DataFrame:
     )
 
 
-def site_bias(weather: DataFrame, min_days: int = 10) -> DataFrame:
-    """By how much each site runs warmer than the other sites of its cell, and how steadily.
+def site_bias(weather: DataFrame, min_days: int = 10, min_bias_c: float = 1.5) -> DataFrame:
+    """By how much each site runs warmer than its cell, how steadily, and the `verdict` on it.
 
-    A miscalibrated sensor is never an outlier, but shifts its cell's mean every day. `bias_c` and
-    `sd_c` are taken over the days on which another site reported; it takes `min_days` of them.
+    A miscalibrated sensor is never an outlier, but shifts its cell's mean every day. A site is
+    compared with the median of the cell's sites, which such a sensor cannot shift, on the days with
+    three sites or more; it takes `min_days` of them. It is 'warm' or 'cold' if `bias_c` is beyond
+    `min_bias_c` by over three standard errors, and otherwise 'sound'.
     """
-    keys, mean = ["wthr_date", "cell"], F.col("mean_c")
-    site_days = materialize(daily_means(weather, by=["cell", "lat", "lng"]), "site-days")
-    totals = site_days.groupBy(keys).agg(F.count("*").alias("count"), F.sum(mean).alias("sum_c"))
-    shared = materialize(totals.filter(F.col("count") > 1), "shared-cells")
-    excess = mean - (F.col("sum_c") - mean) / (F.col("count") - 1)
+    keys = ["wthr_date", "cell"]
+    means = daily_means(weather, by=["cell", "lat", "lng"]).withColumnRenamed("mean_c", "value")
+    site_days = materialize(means.withColumn("count", F.lit(1)), "site-days")
+    excess, bias = F.col("value") - F.col("median"), F.col("bias_c")
+    margin = min_bias_c + 3 * F.col("sd_c") / F.sqrt("days")
+    verdict = first_label({"warm": bias > margin, "cold": bias < -margin}, otherwise="sound")
     return (
-        balanced_join(site_days, shared, keys, key_counts=shared)
+        with_median_and_mad(site_days, keys, min_count=3)
         .groupBy("lat", "lng", "cell")
         .agg(
             F.count("*").alias("days"),
@@ -115,6 +118,7 @@ def site_bias(weather: DataFrame, min_days: int = 10) -> DataFrame:
         )
         .filter(F.col("days") >= min_days)
         .select("lat", "lng", cell_name("cell").alias("geohash"), "days", "bias_c", "sd_c")
+        .withColumn("verdict", verdict)
     )
 
 

@@ -1,7 +1,8 @@
-"""Byte-level byte-pair encoding by a table of ranks, with a segment tree to find each merge.
+"""Byte-level byte-pair encoding and decoding by a table of ranks.
 
 A text is cut into pieces by a pattern. A piece starts as single bytes, and the two neighbours whose
-bytes together have the lowest rank are merged, the leftmost first, until no two have a rank.
+bytes together have the lowest rank are merged, the leftmost first, until no two have a rank (see
+`pair_merging`).
 """
 
 import base64
@@ -9,8 +10,6 @@ import functools
 from dataclasses import dataclass
 from pathlib import Path
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,16 +18,12 @@ from pyspark.sql import functions as F
 from geoenrich.llm import arrays
 from geoenrich.llm.arrays import Batches
 from geoenrich.llm.corpus import prepare_workers, whole_text
+from geoenrich.llm.pair_merging import PairMerger
 from geoenrich.llm.tokens import ID, PieceCache
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A tree node is (rank, position) in one integer, so that its minimum is the leftmost lowest rank.
-_POSITION_BITS = 32
-_NO_PAIR = np.iinfo(np.int64).max
-_LEAVES_AT_ONCE = 1 << 16
-
 
 @dataclass(frozen=True)
 class BytePairCodec:
@@ -49,12 +44,14 @@ class BytePairCodec:
         """The packed ids of each text. A piece of n bytes takes time in proportion to n log n."""
         split = regex.compile(self.pattern).findall
         pieces = pa.array(map(split, texts.to_pylist()), pa.list_(pa.string()), size=len(texts))
-        return _vocabulary(self.ranks).cache.encode(pieces)
+        encoder, _ = _loaded(self.ranks)
+        return encoder.encode(pieces)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each value of packed ids stands for. An unknown id is an error."""
         packed, bounds = arrays.flat_bytes(ids)
-        tokens = _vocabulary(self.ranks).tokens.take(packed.view(ID))
+        _, by_id = _loaded(self.ranks)
+        tokens = by_id.take(packed.view(ID))
         if tokens.null_count:
             raise IndexError("an id is not in the vocabulary")
         data, offsets = arrays.flat_bytes(tokens)
@@ -90,88 +87,11 @@ def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     return texts.mapInArrow(both_ways, "doc_id bigint, token_ids binary, decoded binary")
 
 
-class _Vocabulary:
-    def __init__(self, lines: bytes):
-        entries = map(bytes.split, filter(bytes.strip, lines.splitlines()))
-        self.ranks = ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        by_rank = {rank: token for token, rank in ranks.items()}
-        self.tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
-        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
-        merged = {
-            ranks[token[:cut]] * len(self.tokens) + ranks[token[cut:]]: rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
-        self.pairs = pd.Index(list(merged), dtype=np.int64)
-        self.pair_nodes = np.array([*(rank << _POSITION_BITS for rank in merged.values()), _NO_PAIR])
-        self.cache = PieceCache(self.encode_pieces)
-
-    def encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        """The packed ids of each piece. Those that need trees of one size are merged together."""
-        pieces = pieces.cast(pa.binary())
-        whole = np.array([self.ranks.get(piece, -1) for piece in pieces.to_pylist()])
-        places = [np.flatnonzero(whole >= 0)]
-        ids = [arrays.binary_values(whole[places[0]].astype(ID), np.arange(len(places[0]) + 1))]
-        # A tree has a leaf per byte and at least one more, which marks the end.
-        heights = np.frexp(np.diff(arrays.flat_bytes(pieces)[1]))[1]
-        for height in np.unique(heights[whole < 0]).tolist():
-            alike = np.flatnonzero((heights == height) & (whole < 0))
-            for block in arrays.blocks(np.full(len(alike), 1 << height), _LEAVES_AT_ONCE):
-                places.append(alike[block])
-                ids.append(self._merge(pieces.take(alike[block]), height))
-        return pa.concat_arrays(ids).take(np.argsort(np.concatenate(places)))
-
-    def _merge(self, pieces: pa.Array, height: int) -> pa.Array:
-        """Each round makes the next merge of every piece, and updates three leaves of its tree."""
-        data, offsets = arrays.flat_bytes(pieces)
-        owners, positions = arrays.unrolled(np.diff(offsets))
-        width = 1 << height
-        # A token sits at the slot of its first byte, linked to its live neighbours.
-        slots = np.arange(len(pieces) * width)
-        tokens = np.full(len(slots), -1)
-        tokens[owners * width + positions] = self.byte_ids[data]
-        previous, following = np.roll(slots, 1), np.roll(slots, -1)
-
-        def leaves(at: np.ndarray) -> np.ndarray:
-            left, right = tokens[at], tokens[following[at]]
-            pairs = np.where((left >= 0) & (right >= 0), left * len(self.tokens) + right, -1)
-            return self.pair_nodes[self.pairs.get_indexer(pairs)] | at
-
-        trees = _SegmentTrees(leaves(slots), height)
-        active = np.arange(len(pieces))
-        while len(active := active[trees.minima(active) != _NO_PAIR]):
-            ranks, left = np.divmod(trees.minima(active), 1 << _POSITION_BITS)
-            right = following[left]
-            tokens[left], tokens[right] = ranks, -1
-            following[left] = following[right]
-            previous[following[left]] = left
-            changed = np.concatenate([previous[left], left, right])
-            for at, values in zip(changed.reshape(3, -1), leaves(changed).reshape(3, -1)):
-                trees.update(at, values)
-        counts = (tokens >= 0).reshape(-1, width).sum(axis=1)
-        return arrays.binary_values(tokens[tokens >= 0].astype(ID), arrays.offsets_of(counts))
-
-
-class _SegmentTrees:
-    """Minimum trees of one height. Node 1 is a tree's root, and 2n and 2n + 1 are below node n."""
-
-    def __init__(self, leaves: np.ndarray, height: int):
-        self._height, self._levels = height, np.arange(height + 1)[:, None]
-        levels = [leaves.reshape(-1, 1 << height)]
-        for _ in range(height):
-            levels.append(np.minimum(levels[-1][:, ::2], levels[-1][:, 1::2]))
-        self._nodes = np.hstack([levels[-1], *reversed(levels)]).ravel()
-
-    def minima(self, trees: np.ndarray) -> np.ndarray:
-        return self._nodes[(trees << self._height + 1) + 1]
-
-    def update(self, leaves: np.ndarray, values: np.ndarray) -> None:
-        """Set one leaf per tree. A node above it is the least of it and the siblings on the way."""
-        trees, width = leaves >> self._height, 1 << self._height
-        path = (trees << self._height + 1) + ((leaves & width - 1) + width >> self._levels)
-        met = np.concatenate([values[None], self._nodes[path[:-1] ^ 1]])
-        self._nodes[path] = np.minimum.accumulate(met)
-
-
-_vocabulary = functools.lru_cache(maxsize=1)(_Vocabulary)
+@functools.lru_cache(maxsize=1)
+def _loaded(lines: bytes) -> tuple[PieceCache, pa.Array]:
+    """The encoder of a vocabulary and its tokens by id, built once per process."""
+    entries = map(bytes.split, filter(bytes.strip, lines.splitlines()))
+    ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+    by_id = {rank: token for token, rank in ranks.items()}
+    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+    return PieceCache(PairMerger(ranks).encode), tokens

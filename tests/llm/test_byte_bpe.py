@@ -25,7 +25,9 @@ def codec():
 def expected_ids(codec):
     entries = map(bytes.split, codec.ranks.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    library = tiktoken.Encoding("own", pat_str=codec.pattern, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        "own", pat_str=codec.pattern, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: np.array(library.encode_ordinary(text or ""), ID).tobytes()
 
 
@@ -38,7 +40,8 @@ def test_any_text_encodes_as_the_library_does_and_decodes_again(codec, expected_
 
 
 def test_long_pieces_and_those_that_fill_their_tree(codec, expected_ids):
-    texts = ["a" * size for size in (*range(1, 70), 5_001)] + [prose(1, 900).replace(" ", "")]
+    texts = ["a" * size for size in (*range(1, 70), 255, 256, 257, 50_001)]
+    texts += [prose(words, words).replace(" ", "") for words in (30, 60, 61, 9_000)]
     assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 

@@ -13,10 +13,10 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoenrich.llm.corpus import prepare_workers, whole_text
+from geoenrich.llm.corpus import prepare_workers, settle, whole_text
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -91,11 +91,14 @@ def judge_urls(
 
 
 def gram_counts(urls: DataFrame, order: int, most: int) -> dict[str, int]:
-    """The counts, over all of `url`, of the `most` frequent strings of up to `order + 1` letters."""
+    """How often each string of up to `order + 1` characters occurs in all of `url`.
+
+    Strings up to the lowest count that leaves no more than `most` of them are pruned.
+    """
     padded = F.concat(F.lit(_START * order), "url", F.lit(_END))
     longest = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."))
     endings = F.array(*[F.right("gram", F.lit(size)) for size in range(1, order + 2)])
-    counts = (
+    counts = settle(
         urls.select(F.explode(longest).alias("gram"))
         .groupBy("gram")
         .count()
@@ -103,7 +106,11 @@ def gram_counts(urls: DataFrame, order: int, most: int) -> dict[str, int]:
         .groupBy("gram")
         .agg(F.sum("count").alias("count"))
     )
-    return dict(counts.orderBy(F.desc("count"), F.length("gram"), "gram").limit(most).collect())
+    # This window has a row per distinct count, about the square root of their sum at most.
+    by_count = counts.groupBy("count").agg(F.count("*").alias("grams"))
+    ranked = by_count.withColumn("kept", F.sum("grams").over(Window.orderBy(F.desc("count"))))
+    pruned = ranked.filter(F.col("kept") > most).agg(F.max("count")).first()[0] or 0
+    return dict(counts.filter(F.col("count") > pruned).collect())
 
 
 class MarkovModel:

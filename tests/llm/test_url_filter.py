@@ -41,7 +41,8 @@ def test_urls_without_a_rule_go_to_the_side_they_resemble(spark):
     topics = {BLOCK: ["casino", "pills", "jackpot", "win"], ALLOW: ["library", "maps", "school"]}
 
     def url(verdict, domain):
-        return f"http://{'-'.join(chance.choices(topics[verdict], k=2))}.{domain}/{chance.random():.3}"
+        name = "-".join(chance.choices(topics[verdict], k=2))
+        return f"http://{name}.{domain}/{chance.random():.3}"
 
     truth = [BLOCK, ALLOW] * 50
     urls = [url(verdict, "example") for verdict in truth]
@@ -53,7 +54,9 @@ def test_urls_without_a_rule_go_to_the_side_they_resemble(spark):
 
 def test_the_model_interpolates_its_counts(spark):
     counts = gram_counts(pages(spark, ["ab", "ab", "ac"]), order=1, most=100)
-    assert counts == {"a": 3, "b": 2, "c": 1, "\3": 3, "\2a": 3, "ab": 2, "ac": 1, "b\3": 2, "c\3": 1}
+    often, less = {"a": 3, "\3": 3, "\2a": 3}, {"b": 2, "ab": 2, "b\3": 2}
+    assert counts == often | less | {"c": 1, "ac": 1, "c\3": 1}
+    assert gram_counts(pages(spark, ["ab", "ab", "ac"]), order=1, most=5) == often
     model, alone = MarkovModel(counts), (2 + 4 / 256) / (9 + 4)
     assert model.probability("zb") == pytest.approx(alone)
     assert model.probability("ab") == pytest.approx((2 + 2 * alone) / (3 + 2))

@@ -77,7 +77,7 @@ def evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared scratch folder, free the shuffles behind them, and read them back."""
+    """Write rows to the shared scratch folder, free the shuffles behind them, and read them."""
     with setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
         return materialize(rows, "corpus")
 

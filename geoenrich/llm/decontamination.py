@@ -116,7 +116,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
     training = settle(texts.mapInArrow(seed_rows, f"rank bigint, tie bigint, {_SEEDS}"))
     hits = spread_join(training, tests, ["seed"])
 
-    # Bit k of `equal` tells whether the contexts agree in word k; `matched` keeps those in overlaps.
+    # Bit k of `equal` is set if the contexts agree in word k; `matched` keeps those in overlaps.
     equal = sum(
         F.when(F.col("context")[k] == F.col("item_context")[k], 1 << k).otherwise(0).cast("long")
         for k in range(overlap.reach + overlap.span)
@@ -154,10 +154,10 @@ def _sieve(tests: DataFrame) -> np.ndarray:
 
 
 def _seed_rows(batches: Batches, overlap: Overlap, sieve: Broadcast | None = None) -> Batches:
-    """A row per seed of each `text`: its other columns, and the word hashes around the seed."""
+    """A row per seed of each `text`: the columns before it, and the word hashes around the seed."""
     around = np.arange(-overlap.reach, overlap.span)
     for batch in batches:
-        words = split_words(batch["text"].to_pylist())
+        words, keys = split_words(batch["text"].to_pylist()), batch.column_names[:-1]
         for seeds, at, rows in _seeds(words, overlap.masks, sieve and sieve.value):
             start, end = words.bounds[rows], words.bounds[rows + 1]
             near = at[:, None] + around
@@ -166,7 +166,7 @@ def _seed_rows(batches: Batches, overlap: Overlap, sieve: Broadcast | None = Non
             context = pa.ListArray.from_arrays(
                 np.arange(len(at) + 1) * len(around), pa.array(hashes, mask=outside.ravel())
             )
-            columns = {name: batch[name].take(rows) for name in batch.column_names if name != "text"}
+            columns = {name: batch[name].take(rows) for name in keys}
             columns |= {"seed": seeds.view(np.int64), "word": at - start, "n_words": end - start}
             yield pa.record_batch(columns | {"context": context})
 

@@ -51,7 +51,8 @@ class Pass:
         for side, direction in enumerate(_DIRECTIONS):
             state = np.zeros((windows.shape[1], hidden), fed.dtype)
             for step in range(len(windows))[direction]:
-                given, recalled = fed[side].take(windows[step], 1), state @ weights["recurrent"][side]
+                given = fed[side].take(windows[step], axis=1)
+                recalled = state @ weights["recurrent"][side]
                 update, reset = sigmoid(given[:2] + recalled[:2])
                 candidate = np.tanh(given[2] + reset * recalled[2])
                 if learn:
@@ -74,7 +75,7 @@ class Pass:
         d_energies = d_votes * (self._votes - self._pooled)
         d_keys = d_energies[..., None] * weights["focus"] * (1 - self._keys**2)
         d_states = d_votes[..., None] * weights["output"] + d_keys @ weights["attention"].T
-        slopes = {name: np.zeros_like(weights[name]) for name in ("input", "recurrent", "gate_bias")}
+        slopes = {key: np.zeros_like(weights[key]) for key in ("input", "recurrent", "gate_bias")}
         slopes["output_bias"] = d_logits.sum(keepdims=True)
         slopes["output"] = np.tensordot(d_votes, states, 2)
         slopes["focus"] = np.tensordot(d_energies, self._keys, 2)
@@ -95,7 +96,8 @@ class Pass:
                 slopes["recurrent"][side] += before.T @ d_recalled
                 slopes["gate_bias"][side] += d_given.sum(axis=1, keepdims=True)
                 d_inputs[step] += (d_given @ weights["input"][side].mT).sum(axis=0)
-                d_state = d_state * update + (d_recalled @ weights["recurrent"][side].mT).sum(axis=0)
+                through_gates = (d_recalled @ weights["recurrent"][side].mT).sum(axis=0)
+                d_state = d_state * update + through_gates
         d_table = np.zeros_like(table)
         np.add.at(d_table, self._windows, d_inputs)
         return slopes, d_table

@@ -34,10 +34,17 @@ def remove_repeated_runs(docs: DataFrame, gram: int = 2, window: int = 2) -> Dat
 
 
 def drop_repeated_runs(docs: DataFrame, gram: int = 2, window: int = 2) -> DataFrame:
-    """The corpus with the texts of `remove_repeated_runs`, less those that lose all content."""
-    emptied = (F.col("n_removed_lines") > 0) & (F.btrim("text", F.lit(f"{_BLANKS}\n")) == "")
-    rewritten = F.col("row").withField("text", F.col("text")).alias("row")
-    return _cleaned(docs, gram, window).filter(~emptied).select(rewritten).select("row.*")
+    """The corpus with the texts of `remove_repeated_runs`, less those that lose all content.
+
+    If there is a column `n_chars`, it follows the texts that change.
+    """
+    changed = F.col("n_removed_lines") > 0
+    emptied = changed & (F.btrim("text", F.lit(f"{_BLANKS}\n")) == "")
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
+    return _cleaned(docs, gram, window).filter(~emptied).select(row.alias("row")).select("row.*")
 
 
 def fingerprints(docs: DataFrame, gram: int, window: int) -> DataFrame:
@@ -108,7 +115,7 @@ def _cleaned(docs: DataFrame, gram: int, window: int) -> DataFrame:
     rows = evaluated(rows, filled=F.filter(numbers, lambda at: _content(F.get("lines", at)) != ""))
     runs = F.transform(
         F.coalesce("starts", F.array()),
-        lambda start: F.sequence(F.get("filled", start), F.get("filled", start + gram + window - 2)),
+        lambda at: F.sequence(F.get("filled", at), F.get("filled", at + gram + window - 2)),
     )
     rows = evaluated(rows, kept=F.array_except(numbers, F.flatten(runs)))
     remainder = F.array_join(F.transform("kept", lambda at: F.get("lines", at)), "\n")

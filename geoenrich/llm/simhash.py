@@ -90,7 +90,8 @@ def links(
         .select("bucket", F.sort_array(F.array("shard", "other")).alias("tile"), "members")
         .repartition(shuffle_partitions(fingerprints.sparkSession), "bucket", "tile")
         .groupBy("bucket", "tile")
-        .agg(F.flatten(F.collect_list("members")).alias("members"))
+        # Sorted, so that a repeated task puts out the same edges.
+        .agg(F.sort_array(F.flatten(F.collect_list("members"))).alias("members"))
     )
     return tiles.select("members").mapInArrow(partial(_link, radius=radius), "a bigint, b bigint")
 
@@ -112,7 +113,8 @@ def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     components = components.select(F.col("node").alias("fingerprint"), "component")
     linked = with_findings(distinct.drop("count"), components, "inner", ["fingerprint"])
     leaders = with_group_facts(linked, ["component"], F.min("first").alias("leader"))
-    labels = with_findings(distinct, leaders.select("fingerprint", "leader"), "left", ["fingerprint"])
+    leaders = leaders.select("fingerprint", "leader")
+    labels = with_findings(distinct, leaders, "left", ["fingerprint"])
     labels = settle(labels.select("fingerprint", F.coalesce("leader", "first").alias("leader")))
     return spread_join(prints, labels, ["fingerprint"], key_counts=distinct)
 

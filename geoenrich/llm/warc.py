@@ -1,4 +1,4 @@
-"""Web archives (WARC 1.1, ISO 28500) with one gzip member per record, written and read in parallel."""
+"""Web archives (WARC 1.1, ISO 28500) with a gzip member per record, split for reading."""
 
 import base64
 import uuid

@@ -18,7 +18,9 @@ def prose(seed: int, words: int = 80) -> str:
     """One line of invented words, a third of them common ones."""
     chance = random.Random(seed)
     return " ".join(
-        chance.choice(_COMMON) if chance.random() < 0.3 else "".join(chance.choices(_SYLLABLES, k=3))
+        chance.choice(_COMMON)
+        if chance.random() < 0.3
+        else "".join(chance.choices(_SYLLABLES, k=3))
         for _ in range(words)
     )
 

@@ -77,7 +77,8 @@ def test_short_items_count_only_whole_and_passages_do_not_cross_documents(spark)
 
 def test_empty_tables(spark):
     assert plain(flag_contaminated(corpus(spark, []), benchmark(spark, [(1, prose(1))]))) == []
-    assert plain(flag_contaminated(corpus(spark, ODD[:1]), benchmark(spark, []))) == [(900, False, [])]
+    unflagged = flag_contaminated(corpus(spark, ODD[:1]), benchmark(spark, []))
+    assert plain(unflagged) == [(900, False, [])]
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

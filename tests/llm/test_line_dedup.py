@@ -13,7 +13,7 @@ def brute_force(rows, run):
     seen, results = set(), {}
     for doc_id, text in in_order(rows):
         lines = text.split("\n") if text else []
-        filled = [(at, kernel) for at, line in enumerate(lines) if (kernel := line.encode().strip())]
+        filled = [(at, core) for at, line in enumerate(lines) if (core := line.encode().strip())]
         gone = set()
         for start in range(len(filled) - run + 1):
             places, contents = zip(*filled[start : start + run])

@@ -19,7 +19,7 @@ def tables(spark, tmp_path):
 
 def test_each_stage_takes_out_its_own_cases(spark, tables):
     long = prose(50, 2_000)
-    rows = [(number, paragraphs(*range(100 + 4 * number, 104 + 4 * number))) for number in range(20)]
+    rows = [(k, paragraphs(*range(100 + 4 * k, 104 + 4 * k))) for k in range(20)]
     rows += [(20, prose(51).upper()), (21, f"{prose(52)}\n{rows[0][1]}"), (22, rows[1][1])]
     rows += [(23, long), (24, f"{long} more"), (25, f"{prose(53)} {prose(77, 20)}"), *ODD]
     docs = corpus(spark, rows).withColumn("n_chars", F.length("text").cast("long"))

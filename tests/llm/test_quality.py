@@ -18,7 +18,7 @@ def brute_force(text):
     words, lines = word.findall(text), list(filter(word.search, text.split("\n")))
     windows = list(zip(words, words[1:], words[2:]))
     times = Counter(windows)
-    repeats = len({at + k for at, found in enumerate(windows) if times[found] > 1 for k in range(3)})
+    repeats = len({at + k for at, met in enumerate(windows) if times[met] > 1 for k in range(3)})
     counts = len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text))
     return *counts, len(lines) - len(set(lines)), repeats, len(words) < max(50, 2 * repeats)
 

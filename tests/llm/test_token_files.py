@@ -1,6 +1,7 @@
 """Token files: exact round trips, with ids as the tokenizers library gives them."""
 
 import zlib
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ def tokenizer():
 def expected_ids():
     library = Tokenizer.from_file(vocabulary_file(WORD_TOKENIZER))
     library.encode_special_tokens = True
-    return lambda text: np.array(library.encode(text or "", add_special_tokens=False).ids, ID).tobytes()
+    encode = partial(library.encode, add_special_tokens=False)
+    return lambda text: np.array(encode(text or "").ids, ID).tobytes()
 
 
 @settings(deadline=None, database=None)

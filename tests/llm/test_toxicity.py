@@ -1,6 +1,5 @@
 """The network's gradients against finite differences, and its scores on held-out texts."""
 
-import os
 import zlib
 
 import numpy as np
@@ -58,7 +57,8 @@ def test_a_score_depends_on_its_own_text_alone(spark, model, rows):
     found = bag(score_toxicity(corpus(spark, rows), model))
     expected = bag((doc_id, model.scores([text or ""]).item()) for doc_id, text in rows)
     assert [doc_id for doc_id, _ in found] == [doc_id for doc_id, _ in expected]
-    assert sorted(row[1] for row in found) == pytest.approx(sorted(row[1] for row in expected), 1e-3)
+    in_batches, alone = (sorted(score for _, score in scored) for scored in (found, expected))
+    assert in_batches == pytest.approx(alone, 1e-3)
 
 
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
@@ -76,9 +76,9 @@ def test_without_both_labels_all_scores_are_alike(spark, known, high):
     assert (constant.scores(["", prose(1)]) > 0.5).tolist() == [high, high]
 
 
-def test_the_query_on_held_out_documents(spark):
+def test_the_query_on_held_out_documents(spark, samples):
     # The smaller samples have only a handful of toxic texts in some languages.
-    tables = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    tables = f"{samples}/sf0.1"
     rows = toxicity_scores(spark, tables).join(table(spark, tables, "labels"), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     for label, least in ((0, 0.97), (1, 0.9)):

@@ -38,7 +38,8 @@ def brute_force(rows, min_revisit_bytes=0):
         first = min(k for k, _, other in rows if k is not None and (other or "") == (html or ""))
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         revisit = page_id != first and len(payload) >= min_revisit_bytes
-        yield page_id, len(payload), digest, *(("revisit", first) if revisit else ("response", None))
+        record = ("revisit", first) if revisit else ("response", None)
+        yield page_id, len(payload), digest, *record
 
 
 def member(name, block, level=6):

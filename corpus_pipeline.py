@@ -25,10 +25,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete runs of three or more lines seen before, and documents that consist of such runs."""
-    cleaned = drop_repeated_runs(docs)
-    if "n_chars" not in docs.columns:
-        return cleaned
-    return cleaned.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    return drop_repeated_runs(docs)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

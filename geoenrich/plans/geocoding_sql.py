@@ -133,7 +133,8 @@ pairs as (
     where spelt != '' and name != ''),
 -- DuckDB counts edits of bytes, so each letter is first replaced by a single byte.
 measured as (
-    select *, levenshtein(translate(spelt, letters, bytes), translate(name, letters, bytes)) as edits
+    select *,
+        levenshtein(translate(spelt, letters, bytes), translate(name, letters, bytes)) as edits
     from pairs, (select string_agg(chr(code::int), '') as bytes from range(1, 128) codes(code))),
 best as (
     select spelt, land, place_id, city as town_city, country as town_country, edits::int as edits,

@@ -85,7 +85,8 @@ with compared as (
     window peers as (partition by wthr_date, geohash)
     qualify count(*) over peers >= 3)
 select lat, lng, geohash, count(*) as days, avg(excess) as bias_c, stddev_pop(excess) as sd_c,
-    if(abs(bias_c) > 1.5 + 3 * sd_c / sqrt(days), if(bias_c > 0, 'warm', 'cold'), 'sound') as verdict
+    if(abs(bias_c) > 1.5 + 3 * sd_c / sqrt(days), if(bias_c > 0, 'warm', 'cold'), 'sound')
+        as verdict
 from compared group by lat, lng, geohash having days >= 10
 """
 

@@ -47,7 +47,7 @@ def land_by_header(
     headers = materialize(headers, "headers")
     distinct = headers.groupBy("header").agg(F.min("file"), split_fields(F.col("header"))).collect()
     layouts = {header: _column_names(titles, file) for header, file, titles in distinct}
-    names = [*COLUMNS, *sorted({name for layout in layouts.values() for name in layout} - {*COLUMNS})]
+    names = [*COLUMNS, *sorted(set().union(*layouts.values()) - set(COLUMNS))]
 
     def values_under(header: str) -> Column:
         layout = layouts[header]

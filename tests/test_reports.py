@@ -150,7 +150,7 @@ def test_temperatures_spread_five_rings_and_no_further(spark, weather):
 def test_an_id_in_two_cells_weighs_twice_but_counts_once(spark, weather):
     rows = [hotel(1, RIVERSIDE), hotel(1, SEASIDE), hotel(2, SEASIDE), hotel(2, SEASIDE)]
     located = fill_coordinates(frame(spark, schemas.HOTEL, rows))
-    readings = weather((DAYS[0], RIVERSIDE, 0.0), (DAYS[0], SEASIDE, 6.0), (DAYS[1], RIVERSIDE, 1.0))
+    readings = weather((DAYS[0], RIVERSIDE, 0), (DAYS[0], SEASIDE, 6), (DAYS[1], RIVERSIDE, 1))
     days = [(DAYS[0], 2, 4.0, 0.0, 6.0), (DAYS[1], 1, 1.0, 1.0, 1.0)]
     places = [("city", "norland", "oldport"), ("country", "norland", "")]
     expected = [(*place, *day) for place in places for day in days]

@@ -29,6 +29,7 @@ from geoenrich.operators.components import connected_components
 from geoenrich.session import shuffle_partitions
 
 _SEED = 42
+_HASHES_AT_ONCE = 1 << 14
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
@@ -59,9 +60,11 @@ def fingerprint(text: bytes, shingle: int) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[k:] for k in range(min(shingle, len(words))))))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
-    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS)
-    majority = bits.sum(axis=0, dtype=np.uint32) > len(hashes) // 2
-    return int.from_bytes(np.packbits(majority).tobytes(), "little", signed=True)
+    votes = np.zeros(BITS, np.uint32)
+    for start in range(0, len(hashes), _HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
 
 
 def links(

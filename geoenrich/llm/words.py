@@ -7,12 +7,12 @@ from dataclasses import dataclass
 import numpy as np
 import regex
 
-from geoenrich.llm.arrays import offsets_of, scramble
+from geoenrich.llm.arrays import blocks, offsets_of, scramble
 
 # A word's hash sums its letters, each times the multiplier for its place in the word.
 _PLACES = 256
 _MULTIPLIERS = scramble(scramble(np.arange(1, _PLACES + 1, dtype=np.uint64))) | np.uint64(1)
-_MARGIN = " " * 8
+_LETTERS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -31,18 +31,23 @@ class Words:
 
 def split_words(texts: list[str]) -> Words:
     """Lower-case the texts and find their runs of letters, digits and accents."""
-    joined = f" {' '.join(texts)}{_MARGIN}".encode("utf-32-le")
-    letters = _lower_case_letters().take(np.frombuffer(joined, "<u4"))
-    inside = letters > 0
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    joined = f" {' '.join(texts)} "
+    letters = _lower_case_letters()[np.frombuffer(joined.encode("utf-32-le"), "<u4")]
+    edges = np.flatnonzero(np.diff(letters > 0)) + 1
     starts, ends = edges[::2], edges[1::2]
-
-    origins = np.concatenate([[0], starts])
-    places = np.arange(len(letters)) - np.repeat(origins, np.diff(origins, append=len(letters)))
-    terms = _MULTIPLIERS.take(places & (_PLACES - 1))
-    terms *= letters
     bounds = np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
-    return Words(letters, starts, ends, scramble(np.add.reduceat(terms, starts)), bounds)
+    return Words(letters, starts, ends, _hashes(letters, starts), bounds)
+
+
+def _hashes(letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    hashes, strides = np.empty(len(starts), np.uint64), np.diff(starts, append=len(letters))
+    for block in blocks(strides, _LETTERS_AT_ONCE):
+        offsets = offsets_of(strides[block])
+        places = np.arange(offsets[-1]) - np.repeat(offsets[:-1], strides[block])
+        terms = _MULTIPLIERS.take(places & (_PLACES - 1))
+        terms *= letters[starts[block.start] :][: len(terms)]
+        hashes[block] = scramble(np.add.reduceat(terms, offsets[:-1]))
+    return hashes
 
 
 @functools.cache

@@ -38,7 +38,9 @@ _PLACE = [*KEY, "start"]
 _OUTLINE = "bucket bigint, rank bigint, tie bigint, start bigint, end bigint, loops boolean"
 _FRAGMENT = f"{_OUTLINE}, bytes binary"
 _SPAN = "rank bigint, tie bigint, start bigint, end bigint"
-_CLEANED = "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
+_CLEANED = (
+    "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
+)
 
 _LONGEST_FRAGMENT = 1 << 14
 _BLOCK_BYTES = 1 << 15
@@ -67,7 +69,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, *, bucket_bytes: int = 1
 def _shared_fragments(texts: DataFrame, length: int, gram: int) -> DataFrame:
     """The fragments that may hold a repeat or its original."""
     whole = texts.select(*KEY, F.lit(0).cast("long").alias("start"), "bytes")
-    outline = partial(_fragments, length=length, gram=gram, with_bytes=False)
+    outline = partial(cut_fragments, length=length, gram=gram, with_bytes=False)
     shared = with_group_facts(
         settle(whole.mapInArrow(outline, _OUTLINE)),
         ["bucket"],
@@ -104,12 +106,12 @@ def _repeats(fragments: DataFrame, length: int, gram: int, bucket_bytes: int) ->
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, found)
         gram = (gram + length + 1) // 2
-        recut = partial(_fragments, length=length, gram=gram, with_bytes=True)
+        recut = partial(cut_fragments, length=length, gram=gram, with_bytes=True)
         fragments = marked.filter(F.col("size").isNotNull()).mapInArrow(recut, _FRAGMENT)
 
 
-def _fragments(batches: Batches, length: int, gram: int, with_bytes: bool) -> Batches:
-    """Cut rows of (rank, tie, start, bytes) into fragments, in a way that batching cannot change."""
+def cut_fragments(batches: Batches, length: int, gram: int, with_bytes: bool) -> Batches:
+    """Cut rows of (rank, tie, start, bytes) into fragments, the same however they are batched."""
     for batch in batches:
         data, offsets = arrays.flat_bytes(batch["bytes"])
         windows = np.maximum(np.diff(offsets) - length + 1, 0)
@@ -140,7 +142,7 @@ def _minimum_runs(
     lows, highs = lows - origin, highs - origin
     codes = gram_codes(data[origin:][: highs[-1] + length - 1])[: 1 - Q]
     hashes = arrays.scramble(_widen(codes, Q, gram, lambda a, b: arrays.scramble(a) + b))
-    minima = _widen(hashes, gram, length, np.minimum)
+    minima = _widen(hashes, 1, length - gram + 1, np.minimum)
 
     cuts = np.union1d(arrays.run_bounds(minima), np.concatenate([lows, highs]))
     inside = cuts[:-1] < highs[np.searchsorted(lows, cuts[:-1], "right") - 1]
@@ -151,7 +153,7 @@ def _minimum_runs(
 
 
 def _widen(values: np.ndarray, width: int, target: int, combine) -> np.ndarray:
-    """From a value per string of `width` bytes to one per string of `target` bytes, by doubling."""
+    """From values that each cover `width` positions to ones that cover `target`, by doubling."""
     while width < target:
         step = min(width, target - width)
         values, width = combine(values[:-step], values[step:]), width + step

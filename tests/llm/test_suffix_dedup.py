@@ -5,12 +5,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from geoenrich.llm.queries import repeated_substrings, table
-from geoenrich.llm.suffix_dedup import remove_repeats
+from geoenrich.llm.suffix_dedup import cut_fragments, remove_repeats
 from geoenrich.llm.suffix_sort import gram_codes, repeated_starts, sort_suffixes
 from tests.llm.building import ODD, bag, corpus, in_order, prose
 
@@ -49,6 +50,15 @@ def test_suffixes_are_sorted_and_repeats_found(data, depth):
     assert repeated_starts(block, whole, depth).tolist() == expected
 
 
+def test_fragments_hold_each_window_once_and_dozens_of_them():
+    text = prose(1, 20_000).encode()
+    row = pa.record_batch({"rank": [1], "tie": [2], "start": [0], "bytes": [text]})
+    (found,) = cut_fragments([row], length=100, gram=32, with_bytes=False)
+    starts, ends = found["start"].to_pylist(), found["end"].to_pylist()
+    assert [0, *(end - 99 for end in ends)] == [*starts, len(text) - 99]
+    assert len(found) < len(text) / 30
+
+
 def test_odd_rows_and_the_edges_of_a_repeat(spark):
     passage = prose(1)
     rows = [

@@ -7,6 +7,8 @@ lists are needed, and most of a language's distinct texts must be sound.
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -140,31 +142,20 @@ def _common_words(texts: DataFrame, most: int) -> DataFrame:
 
 def _profiles(texts: DataFrame, limits: Limits) -> DataFrame:
     """Each text's counts, and its histograms `classes` and `words`. No text is shuffled."""
-    rows = evaluated(texts, tokens=_words())
-    following = [F.slice("tokens", k + 1, F.size("tokens")) for k in range(_REPEAT_WINDOW)]
-    windows = F.arrays_zip(
-        *[words.alias(f"word_{k}") for k, words in enumerate(following)],
-        F.sequence(F.lit(0), F.size("tokens")).alias("at"),
-    )
-    n_windows = F.greatest(F.size("tokens") - _REPEAT_WINDOW + 1, F.lit(0))
-    rows = evaluated(rows, windows=F.sort_array(F.slice(windows, 1, n_windows)))
-    rows = _with_classes(rows)
-    rows = evaluated(
-        rows,
-        met=F.filter("tokens", lambda word: F.array_contains("common", word)),
-        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD)),
-        n_words=F.size("tokens").cast("long"),
-        n_repeat_words=_repeat_words("windows").cast("long"),
-    )
-    times = F.transform("common", lambda word: F.size("met") - F.size(F.array_remove("met", word)))
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))
+    rows = evaluated(_with_classes(texts), lines=lines)
+    n_dup_lines = F.size("lines") - F.size(F.array_distinct("lines"))
+    rows = evaluated(rows, tokens=_words(), n_dup_lines=n_dup_lines.cast("long"))
+    rows = _with_word_histogram(rows.drop("text", "lines"))
+    rows = evaluated(rows, windows=_sorted_windows("tokens"), n_words=F.size("tokens").cast("long"))
+    rows = evaluated(rows.drop("tokens"), n_repeat_words=_repeat_words("windows").cast("long"))
     of_class = {name: F.col("classes")[k] for k, name in enumerate(CHARACTER_CLASSES)}
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     return rows.select(
-        *["doc_id", *KEY, "lang", "n_chars", "n_words", "n_repeat_words", "classes"],
-        F.concat(times, F.array(F.col("n_words") - F.size("met"))).alias("words"),
+        *["doc_id", *KEY, "lang", "classes", "words"],
+        *["n_chars", "n_words", "n_dup_lines", "n_repeat_words"],
         (F.col("n_chars") - of_class["space"]).cast("long").alias("word_chars"),
         of_class["symbol"].cast("long").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         ((F.col("n_words") < limits.min_words) | repetitive).alias("base_failed"),
     )
 
@@ -179,23 +170,44 @@ def _with_classes(texts: DataFrame) -> DataFrame:
     return texts.withColumns({"n_chars": lengths[0], "classes": F.array(*lost)})
 
 
+def _with_word_histogram(rows: DataFrame) -> DataFrame:
+    """Add `words`: how many of the `tokens` equal each `common` word, and how many equal none.
+
+    A word is counted by taking it out of a text of the tokens that are short enough, which is
+    several times faster than comparing array elements.
+    """
+
+    def times(word: Column) -> Column:
+        padded = F.concat(F.lit(" "), word, F.lit(" "))
+        lost = F.octet_length("short") - F.octet_length(F.replace("short", padded))
+        return (lost / F.octet_length(padded)).cast("long")
+
+    rows = evaluated(rows, longest=F.array_max(F.transform("common", F.octet_length)))
+    short = F.filter("tokens", lambda word: F.octet_length(word) <= F.col("longest"))
+    rows = evaluated(rows, short=F.concat(F.lit(" "), F.concat_ws("  ", short), F.lit(" ")))
+    rows = evaluated(rows, times=F.transform("common", times))
+    others = F.size("tokens") - _total(F.col("times")).cast("long")
+    return evaluated(rows, words=F.array_append("times", others))
+
+
+def _sorted_windows(words: str) -> Column:
+    """Each run of `_REPEAT_WINDOW` words with the place it is `at`, equal ones side by side."""
+    shifted = [F.slice(words, k + 1, F.size(words)).alias(f"w{k}") for k in range(_REPEAT_WINDOW)]
+    windows = F.arrays_zip(*shifted, F.sequence(F.lit(0), F.size(words)).alias("at"))
+    whole = F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0))
+    return F.sort_array(F.slice(windows, 1, whole))
+
+
 def _repeat_words(windows: str) -> Column:
     """The number of words in those of the sorted windows that equal a neighbour."""
+    steps = range(_REPEAT_WINDOW)
 
-    def same_words(a: Column, b: Column) -> Column:
-        same = F.lit(True)
-        for k in reversed(range(_REPEAT_WINDOW)):
-            same &= a[f"word_{k}"] == b[f"word_{k}"]
-        return same
-
-    places = F.sequence(F.lit(0), F.size(windows))
-    twins = F.filter(places, lambda k: same_words(F.get(windows, k), F.get(windows, k + 1)))
-    covered = F.transform(
-        twins,
-        lambda k: F.array(
-            *[F.get(windows, k + twin)["at"] + j for twin in (0, 1) for j in range(_REPEAT_WINDOW)]
-        ),
-    )
+    def places_if_equal(a: Column, b: Column) -> Column:
+        equal = reduce(and_, (a[f"w{k}"] == b[f"w{k}"] for k in reversed(steps)))
+        places = F.array(*[window["at"] + k for window in (a, b) for k in steps])
+        return F.when(equal, places).otherwise(F.array())
+
+    covered = F.zip_with(windows, F.slice(windows, 2, F.size(windows)), places_if_equal)
     return F.size(F.array_distinct(F.flatten(covered)))
 
 

@@ -11,6 +11,7 @@ A corpus is a DataFrame with an integer `doc_id` and a `text`. Every operator re
 """
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from geoenrich.operators.joins import sharded_join
 from geoenrich.session import setting
-from geoenrich.sources.storage import materialize
+from geoenrich.sources.storage import own_scratch, scratch_path, stage
 
 KEY = ["rank", "tie"]
 
@@ -76,10 +77,17 @@ def evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*named))))
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows to the shared scratch folder, free the shuffles behind them, and read them."""
     with setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
-        return materialize(rows, "corpus")
+        return stage(rows, path or scratch_path(rows.sparkSession, "corpus"))
+
+
+def settle_result(spark: SparkSession, compute: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """`settle` what a function returns, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark, "corpus")
+    with own_scratch(spark):
+        return settle(compute(*arguments), path)
 
 
 def with_group_facts(

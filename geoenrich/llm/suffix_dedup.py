@@ -26,6 +26,7 @@ from geoenrich.llm.corpus import (
     keyed,
     prepare_workers,
     settle,
+    settle_result,
     with_findings,
     with_group_facts,
 )
@@ -56,12 +57,13 @@ def remove_repeats(docs: DataFrame, length: int = 100, *, bucket_bytes: int = 1
     """
     if length < Q:
         raise ValueError(f"length must be at least {Q}")
-    prepare_workers(docs.sparkSession)
+    prepare_workers(spark := docs.sparkSession)
     texts = keyed(docs).select(
         F.col("doc_id").cast("long"), *KEY, F.col("text").cast("binary").alias("bytes")
     )
     gram = max(Q, length // 3 // Q * Q)
-    spans = _repeats(_shared_fragments(texts, length, gram), length, gram, bucket_bytes)
+    fragments = settle_result(spark, _shared_fragments, texts, length, gram)
+    spans = settle_result(spark, _repeats, fragments, length, gram, bucket_bytes)
     by_text = spans.groupBy(KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return with_findings(texts, by_text, "left").mapInArrow(_cut_spans_out, _CLEANED)
 
@@ -86,7 +88,6 @@ def _repeats(fragments: DataFrame, length: int, gram: int, bucket_bytes: int) ->
     """Spans that together cover exactly the fragments' repeated windows."""
     tasks, found = shuffle_partitions(fragments.sparkSession), []
     while True:
-        fragments = settle(fragments)
         earliest = F.min(F.struct(*_PLACE, "end", "loops")).alias("earliest")
         distinct = fragments.groupBy("bucket", "bytes").agg(earliest)
         distinct = settle(distinct.select("bucket", "earliest.*", "bytes"))
@@ -107,7 +108,7 @@ def _repeats(fragments: DataFrame, length: int, gram: int, bucket_bytes: int) ->
             return reduce(DataFrame.unionByName, found)
         gram = (gram + length + 1) // 2
         recut = partial(cut_fragments, length=length, gram=gram, with_bytes=True)
-        fragments = marked.filter(F.col("size").isNotNull()).mapInArrow(recut, _FRAGMENT)
+        fragments = settle(marked.filter(F.col("size").isNotNull()).mapInArrow(recut, _FRAGMENT))
 
 
 def cut_fragments(batches: Batches, length: int, gram: int, with_bytes: bool) -> Batches:

@@ -41,7 +41,7 @@ def test_a_group_with_a_third_of_the_rows_is_spread_over_tasks(spark, as_if_larg
 
 
 def test_no_step_of_the_quality_rules_runs_python(spark):
-    with mock.patch.object(groundwork, "materialize", wraps=groundwork.materialize) as stored:
+    with mock.patch.object(groundwork, "stage", wraps=groundwork.stage) as stored:
         result = assess_quality(corpus(spark, ODD[:5]))
     for step in (result, *(call.args[0] for call in stored.call_args_list)):
         assert not regex.search("Python|Arrow|Pandas", plan_of(step))

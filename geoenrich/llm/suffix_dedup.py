@@ -8,8 +8,9 @@ equal windows share a bucket. Consecutive windows of a text with the same bucket
    once, as their earliest copy.
 3. Tasks build suffix arrays over blocks of whole buckets (see `suffix_sort`). Equal windows are
    neighbours there, and all but the earliest are repeats.
-4. A bucket that is too large for a block is cut again by a longer gram. At the latest when the
-   gram is the whole window, its fragments are identical and collapse to one.
+4. A bucket that is too large for a block is sorted in parts, and what is no repeat within its part
+   is cut again by a longer gram. At the latest when the gram is the whole window, a bucket's
+   fragments are identical and collapse to one.
 """
 
 from functools import partial, reduce
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoenrich import schemas
 from geoenrich.llm import arrays
 from geoenrich.llm.arrays import Batches
 from geoenrich.llm.corpus import (
@@ -107,8 +109,10 @@ def _repeats(fragments: DataFrame, length: int, gram: int, bucket_bytes: int) ->
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, found)
         gram = (gram + length + 1) // 2
-        recut = partial(cut_fragments, length=length, gram=gram, with_bytes=True)
-        fragments = settle(marked.filter(F.col("size").isNotNull()).mapInArrow(recut, _FRAGMENT))
+        recut = partial(_thin_and_recut, length=length, gram=gram)
+        thinned = settle(marked.filter(F.col("size").isNotNull()).mapInArrow(recut, _FRAGMENT))
+        found.append(thinned.filter(F.isnull("bucket")).select(*_PLACE, "end"))
+        fragments = thinned.filter(F.isnotnull("bucket"))
 
 
 def cut_fragments(batches: Batches, length: int, gram: int, with_bytes: bool) -> Batches:
@@ -126,10 +130,8 @@ def cut_fragments(batches: Batches, length: int, gram: int, with_bytes: bool) ->
         if not runs:
             continue
         buckets, starts, ends, loops = map(np.concatenate, zip(*runs))
-        rows = np.searchsorted(offsets, starts, "right") - 1
-        shift = batch["start"].to_numpy()[rows] - offsets[rows]
-        columns = {"bucket": buckets.view(np.int64)} | {key: batch[key].take(rows) for key in KEY}
-        columns |= {"start": starts + shift, "end": ends + shift, "loops": loops}
+        places = _places(batch, offsets, starts, ends)
+        columns = {"bucket": buckets.view(np.int64), **places, "loops": loops}
         if with_bytes:
             columns["bytes"] = _slices(data, starts, ends)
         yield pa.record_batch(columns)
@@ -161,6 +163,16 @@ def _widen(values: np.ndarray, width: int, target: int, combine) -> np.ndarray:
     return values
 
 
+def _places(
+    batch: pa.RecordBatch, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> dict[str, pa.Array | np.ndarray]:
+    """Stretches of a batch's bytes as the key of their document and their start and end in it."""
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    shift = batch["start"].to_numpy()[rows] - offsets[rows]
+    keys = {key: batch[key].take(rows) for key in KEY}
+    return keys | {"start": starts + shift, "end": ends + shift}
+
+
 def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     whole = data.tobytes()
     return pa.array([whole[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
@@ -184,7 +196,8 @@ def _sort_buckets(batches: Batches, length: int) -> Batches:
         bounds = arrays.run_bounds(batch["bucket"].to_numpy())
         offsets = arrays.offsets_of(batch["end"].to_numpy() - batch["start"].to_numpy())
         for block in arrays.blocks(np.diff(offsets[bounds]), _BLOCK_BYTES):
-            yield _repeated_spans(batch[bounds[block.start] : bounds[block.stop]], length)
+            buckets = batch[bounds[block.start] : bounds[block.stop]]
+            yield next(_sorted_out(buckets, length)).drop_columns("bytes")
 
 
 def _whole_buckets(batches: Batches) -> Batches:
@@ -197,15 +210,32 @@ def _whole_buckets(batches: Batches) -> Batches:
     yield from held
 
 
-def _repeated_spans(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
+def _thin_and_recut(batches: Batches, length: int, gram: int) -> Batches:
+    """Sort fragments among those at hand, and cut only the windows that are no repeats there.
+
+    The others come out as spans without a bucket. Periodic text thus shrinks to a single period.
+    """
+    for batch in batches:
+        batch = batch.sort_by([(name, "ascending") for name in ("bucket", *_PLACE)])
+        for block in arrays.blocks(np.diff(arrays.flat_bytes(batch["bytes"])[1]), _BLOCK_BYTES):
+            repeated, others = _sorted_out(batch[block], length)
+            blank = {"bucket": pa.int64(), "loops": pa.bool_(), "bytes": pa.binary()}
+            columns = {name: pa.nulls(len(repeated), kind) for name, kind in blank.items()}
+            columns |= {name: repeated[name] for name in schemas.names(_SPAN)}
+            yield pa.record_batch(columns).select(schemas.names(_FRAGMENT))
+            yield from cut_fragments([others], length, gram, with_bytes=True)
+
+
+def _sorted_out(block: pa.RecordBatch, length: int) -> Batches:
+    """The stretches of a block's windows that repeat an earlier one, then those of the others."""
     data, offsets = arrays.flat_bytes(block["bytes"])
     fits = np.arange(len(data)) + length <= np.repeat(offsets[1:], np.diff(offsets))
-    edges = np.flatnonzero(np.diff(repeated_starts(data, fits, length), prepend=False))
-    starts, ends = edges[::2], edges[1::2] + length - 1
-    rows = np.searchsorted(offsets, starts, "right") - 1
-    shift = block["start"].to_numpy()[rows] - offsets[rows]
-    columns = {key: block[key].take(rows) for key in KEY}
-    return pa.record_batch(columns | {"start": starts + shift, "end": ends + shift})
+    repeated = repeated_starts(data, fits, length)
+    for windows in (repeated, fits & ~repeated):
+        edges = np.flatnonzero(np.diff(windows, prepend=False))
+        starts, ends = edges[::2], edges[1::2] + length - 1
+        places = _places(block, offsets, starts, ends)
+        yield pa.record_batch(places | {"bytes": _slices(data, starts, ends)})
 
 
 def _cut_spans_out(batches: Batches) -> Batches:

@@ -82,6 +82,7 @@ def test_crowded_buckets_are_cut_again_without_loss(spark, as_if_large):
     chance = random.Random(2)
     noise = ("".join(chance.choices("ab", k=12)) for _ in range(600))
     rows = [(k, f"{next(noise)} much used {next(noise)}") for k in range(300)]
+    rows += [(300 + k, "ho hum " * k) for k in range(40)]
     assert cleaned(spark, rows, 12, bucket_bytes=64) == bag(brute_force(rows, 12))
 
 

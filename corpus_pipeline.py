@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoenrich.llm.byte_bpe import BytePairCodec, round_trip
-from geoenrich.llm.corpus import settle
+from geoenrich.llm.corpus import settle_result
 from geoenrich.llm.decontamination import drop_contaminated
 from geoenrich.llm.line_dedup import drop_repeated_runs
 from geoenrich.llm.quality import drop_low_quality
@@ -63,5 +63,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`, writing each result as Parquet for the next."""
     docs = table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        docs = settle_result(spark, stage, spark, docs, sf_dir)
     return docs

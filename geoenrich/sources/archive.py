@@ -51,7 +51,9 @@ def read_other_files(spark: SparkSession, archive: str, known: DataFrame) -> Dat
     paths = [row.path for row in listed.join(known, "file", "left_anti").collect()]
     if not paths:
         return storage.no_rows(spark, schema)
-    return schemas.conform(_open(spark, archive, *paths).withColumn("file", file), schema)
+    # Some files may lack `delivered_at`, which must not hide it in the others.
+    stored = _open(spark, archive, *paths, mergeSchema=True)
+    return schemas.conform(stored.withColumn("file", file), schema)
 
 
 def _require(spark: SparkSession, archive: str) -> None:
@@ -59,8 +61,8 @@ def _require(spark: SparkSession, archive: str) -> None:
         raise FileNotFoundError(f"there is no weather archive at {archive}")
 
 
-def _open(spark: SparkSession, archive: str, *paths: str) -> DataFrame:
-    stored = spark.read.option("basePath", archive).parquet(*paths)
+def _open(spark: SparkSession, archive: str, *paths: str, **options: bool) -> DataFrame:
+    stored = spark.read.option("basePath", archive).parquet(*paths, **options)
     if missing := set(schemas.names(schemas.READING)) - set(stored.columns):
         raise ValueError(f"the weather at {archive} lacks {', '.join(sorted(missing))}")
     return stored

@@ -32,6 +32,7 @@ class ReportingSpellStream:
 
     def start(self, weather: DataFrame, run: StreamRun) -> StreamingQuery:
         """Merge the stream's dates into the spells after each batch."""
+        run.check_owns(self.table.spark, self.table.path)
         return run.start(usable_readings(weather).select(*_SITE, "wthr_date"), self.store)
 
     def store(self, readings: DataFrame, batch_id: int) -> None:

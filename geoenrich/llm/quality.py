@@ -87,7 +87,13 @@ def jensen_shannon_distance(p: Column | str, q: Column | str) -> Column:
 def _judged(docs: DataFrame, limits: Limits) -> DataFrame:
     texts = _with_language(docs).drop("row")
     vocabulary = settle(_common_words(texts, limits.common_words))
-    profiles = settle(_profiles(balanced_join(texts, vocabulary, ["lang"], "left"), limits))
+    profiles = _profiles(balanced_join(texts, vocabulary, ["lang"], "left"))
+    repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
+    profiles = settle(
+        with_findings(profiles, _repeat_words(texts), "left")
+        .fillna({"n_repeat_words": 0})
+        .withColumn("base_failed", (F.col("n_words") < limits.min_words) | repetitive)
+    )
     rows = balanced_join(profiles, settle(_references(profiles, limits)), ["lang"], "left")
 
     comparable = F.col("class_reference").isNotNull() & (F.col("n_words") > 0)
@@ -140,23 +146,17 @@ def _common_words(texts: DataFrame, most: int) -> DataFrame:
     return chosen.agg(F.sort_array(F.collect_list("word")).alias("common"))
 
 
-def _profiles(texts: DataFrame, limits: Limits) -> DataFrame:
-    """Each text's counts, and its histograms `classes` and `words`. No text is shuffled."""
+def _profiles(texts: DataFrame) -> DataFrame:
+    """Each text's simple counts, and its histograms `classes` and `words`. No text is shuffled."""
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))
     rows = evaluated(_with_classes(texts), lines=lines)
     n_dup_lines = F.size("lines") - F.size(F.array_distinct("lines"))
     rows = evaluated(rows, tokens=_words(), n_dup_lines=n_dup_lines.cast("long"))
-    rows = _with_word_histogram(rows.drop("text", "lines"))
-    rows = evaluated(rows, windows=_sorted_windows("tokens"), n_words=F.size("tokens").cast("long"))
-    rows = evaluated(rows.drop("tokens"), n_repeat_words=_repeat_words("windows").cast("long"))
     of_class = {name: F.col("classes")[k] for k, name in enumerate(CHARACTER_CLASSES)}
-    repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
-    return rows.select(
-        *["doc_id", *KEY, "lang", "classes", "words"],
-        *["n_chars", "n_words", "n_dup_lines", "n_repeat_words"],
+    return _with_word_histogram(rows).select(
+        *["doc_id", *KEY, "lang", "classes", "words", "n_chars", "n_words", "n_dup_lines"],
         (F.col("n_chars") - of_class["space"]).cast("long").alias("word_chars"),
         of_class["symbol"].cast("long").alias("n_symbols"),
-        ((F.col("n_words") < limits.min_words) | repetitive).alias("base_failed"),
     )
 
 
@@ -171,7 +171,7 @@ def _with_classes(texts: DataFrame) -> DataFrame:
 
 
 def _with_word_histogram(rows: DataFrame) -> DataFrame:
-    """Add `words`: how many of the `tokens` equal each `common` word, and how many equal none.
+    """Add `n_words`, and `words`: how many `tokens` equal each `common` word, and how many none.
 
     A word is counted by taking it out of a text of the tokens that are short enough, which is
     several times faster than comparing array elements.
@@ -184,31 +184,33 @@ def _with_word_histogram(rows: DataFrame) -> DataFrame:
 
     rows = evaluated(rows, longest=F.array_max(F.transform("common", F.octet_length)))
     short = F.filter("tokens", lambda word: F.octet_length(word) <= F.col("longest"))
-    rows = evaluated(rows, short=F.concat(F.lit(" "), F.concat_ws("  ", short), F.lit(" ")))
+    spaced = F.concat(F.lit(" "), F.concat_ws("  ", short), F.lit(" "))
+    rows = evaluated(rows, short=spaced, n_words=F.size("tokens").cast("long"))
     rows = evaluated(rows, times=F.transform("common", times))
-    others = F.size("tokens") - _total(F.col("times")).cast("long")
+    others = F.col("n_words") - _total(F.col("times")).cast("long")
     return evaluated(rows, words=F.array_append("times", others))
 
 
-def _sorted_windows(words: str) -> Column:
-    """Each run of `_REPEAT_WINDOW` words with the place it is `at`, equal ones side by side."""
-    shifted = [F.slice(words, k + 1, F.size(words)).alias(f"w{k}") for k in range(_REPEAT_WINDOW)]
-    windows = F.arrays_zip(*shifted, F.sequence(F.lit(0), F.size(words)).alias("at"))
-    whole = F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0))
-    return F.sort_array(F.slice(windows, 1, whole))
-
+def _repeat_words(texts: DataFrame) -> DataFrame:
+    """`n_repeat_words` by key, for the texts that have any.
 
-def _repeat_words(windows: str) -> Column:
-    """The number of words in those of the sorted windows that equal a neighbour."""
-    steps = range(_REPEAT_WINDOW)
-
-    def places_if_equal(a: Column, b: Column) -> Column:
-        equal = reduce(and_, (a[f"w{k}"] == b[f"w{k}"] for k in reversed(steps)))
-        places = F.array(*[window["at"] + k for window in (a, b) for k in steps])
-        return F.when(equal, places).otherwise(F.array())
-
-    covered = F.zip_with(windows, F.slice(windows, 2, F.size(windows)), places_if_equal)
-    return F.size(F.array_distinct(F.flatten(covered)))
+    Sorting a text's windows puts equal ones side by side, and only those leave the task.
+    """
+    steps, n_words = range(_REPEAT_WINDOW), F.size("tokens")
+    shifted = [F.slice("tokens", k + 1, n_words).alias(f"w{k}") for k in steps]
+    windows = F.arrays_zip(*shifted, F.sequence(F.lit(0), n_words).alias("at"))
+    rows = evaluated(evaluated(texts, tokens=_words()), one=F.sort_array(windows))
+    neighbours = F.arrays_zip("one", F.slice("one", 2, F.size("one")).alias("next"))
+    # Windows that reach beyond the end hold a null, and so equal none.
+    equal = reduce(and_, (F.col(f"one.w{k}") == F.col(f"next.w{k}") for k in steps))
+    places = F.array(*[F.col(f"{window}.at") + k for window in ("one", "next") for k in steps])
+    return (
+        rows.select(*KEY, F.inline(neighbours))
+        .filter(equal)
+        .select(*KEY, F.explode(places).alias("place"))
+        .groupBy(KEY)
+        .agg(F.count_distinct("place").alias("n_repeat_words"))
+    )
 
 
 def _references(profiles: DataFrame, limits: Limits) -> DataFrame:

@@ -73,7 +73,8 @@ def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """(doc_id, token_ids, decoded) per row: a text's ids, and the bytes that these decode to.
 
     One Python process per task does both, where `token_ids` and `decoded_bytes` would need two.
-    A null or empty text has no ids and no bytes, and repeated rows are each encoded.
+    A null or empty text has no ids and no bytes, and a long one is encoded in full. Repeated rows
+    are each encoded, other columns are ignored, and an empty corpus gives no rows.
     """
     prepare_workers(docs.sparkSession)
 

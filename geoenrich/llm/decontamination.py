@@ -76,7 +76,9 @@ def flag_contaminated(
 
     `overlaps` lists, by item, the first and last of the document's words that match it, counted
     from 0. A passage that several items share is credited to the smallest id. Null and empty texts
-    on either side overlap nothing, and an empty benchmark flags nothing.
+    on either side overlap nothing, and an empty benchmark flags nothing. Texts are searched in full
+    however long, repeated rows share one result, other columns are ignored, and an empty corpus
+    gives no rows.
     """
     found = F.collect_list(F.struct("item_id", "first_word", "last_word"))
     hits = _overlaps(docs, benchmark, overlap).groupBy(KEY).agg(F.sort_array(found).alias("found"))
@@ -90,7 +92,7 @@ def flag_contaminated(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """The corpus without the rows that `flag_contaminated` flags."""
+    """The corpus, with all its columns, without the rows that `flag_contaminated` flags."""
     flagged = _overlaps(docs, benchmark, overlap).select(KEY).distinct()
     return with_findings(keyed(docs), flagged, "left_anti").select("row.*")
 

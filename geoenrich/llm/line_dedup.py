@@ -29,6 +29,10 @@ def remove_repeated_runs(docs: DataFrame, gram: int = 2, window: int = 2) -> Dat
     without their outer blanks. Blank lines do not count towards a run, and go only from inside
     one. Runs never cross documents, may overlap, and are judged on the input. A null text stays
     null, and like an empty one has no lines.
+
+    Rows equal in id and text are one document, so neither removes the other; `corpus` tells how
+    other ties are ordered. Texts may be of any length, other columns are ignored, and an empty
+    corpus gives no rows.
     """
     return _cleaned(docs, gram, window).select("doc_id", "text", "n_lines", "n_removed_lines")
 
@@ -36,7 +40,7 @@ def remove_repeated_runs(docs: DataFrame, gram: int = 2, window: int = 2) -> Dat
 def drop_repeated_runs(docs: DataFrame, gram: int = 2, window: int = 2) -> DataFrame:
     """The corpus with the texts of `remove_repeated_runs`, less those that lose all content.
 
-    If there is a column `n_chars`, it follows the texts that change.
+    If there is a column `n_chars`, it follows the texts that change. Other columns pass through.
     """
     changed = F.col("n_removed_lines") > 0
     emptied = changed & (F.btrim("text", F.lit(f"{_BLANKS}\n")) == "")

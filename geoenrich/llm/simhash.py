@@ -37,7 +37,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
 
     Documents are linked if their fingerprints differ in `radius` bits or fewer, and `component_id`
     is the smallest id that links reach; it is null only if all of those are. Null and blank texts
-    have the fingerprint zero, and link like any other.
+    have the fingerprint zero, and link like any other. Texts count in full however long,
+    repeated rows share one result, other columns are ignored, and an empty corpus gives no rows.
     """
     return _grouped(docs, shingle, radius).select(
         "doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
@@ -45,7 +46,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """One row of each of the `near_duplicate_groups`: that of its earliest document."""
+    """One row of each of the `near_duplicate_groups`: its earliest document, with all columns."""
     leaders = _grouped(docs, shingle, radius).select("leader.rank", "leader.tie").distinct()
     once = keyed(docs).select(*KEY, "row").dropDuplicates(KEY)
     return with_findings(once, leaders, "left_semi").select("row.*")

@@ -56,6 +56,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, *, bucket_bytes: int = 1
     removed runs [start, end) in order, and the remaining bytes, which may end inside a character.
     Strings never cross documents, may overlap, and are judged on the input. Texts shorter than
     `length`, null ones included, stay whole. No task sorts a bucket of over `bucket_bytes`.
+
+    Rows equal in id and text are one document, so neither removes the other; `corpus` tells how
+    other ties are ordered. Texts may be of any length, other columns are ignored, and an empty
+    corpus gives no rows.
     """
     if length < Q:
         raise ValueError(f"length must be at least {Q}")

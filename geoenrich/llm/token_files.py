@@ -49,8 +49,10 @@ def write_token_files(
 ) -> None:
     """Encode each row's text, append `end_id`, and write the ids into a new or empty folder.
 
-    A null or empty text is just its end id, repeated rows are each written, and null ids come
-    last. There are `n_files` files at most, by default one per shuffle partition.
+    A null or empty text is just its end id, and a long one is written in full. Repeated rows are
+    each written, texts under one id are ordered by their hash, and null ids come last. Other
+    columns are ignored. There are `n_files` files at most, by default one per shuffle partition,
+    and none for an empty corpus.
     """
     ordered = (
         keyed(docs)

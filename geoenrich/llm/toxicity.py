@@ -66,7 +66,11 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """(doc_id, score) per row, from the text alone. One without words is one blank window."""
+    """(doc_id, score) per row, from the text alone.
+
+    A text of any length is read to its end, and a null one or one without words is a single blank
+    window. Repeated rows are each scored, and an empty corpus gives no rows.
+    """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

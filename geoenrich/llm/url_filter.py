@@ -54,7 +54,8 @@ def judge_urls(
     calibrate that ratio into `p_block`. Unless the rules both allow and block some URL, there is
     nothing to learn and it is a half. Contexts have up to `order` characters; beyond its
     `model_grams` most frequent strings a model falls back on shorter ones, which bounds its size.
-    Repeated rows each count and each get a verdict, and other columns are ignored.
+    URLs of any length are scored in full. Repeated rows each count and each get a verdict, other
+    columns are ignored, and an empty table gives no rows.
     """
     prepare_workers(pages.sparkSession)
     urls = _apply_rules(pages, rules)

@@ -10,7 +10,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from geoenrich.llm.byte_bpe import BytePairCodec, decoded_bytes
+from geoenrich.llm.byte_bpe import BytePairCodec, decoded_bytes, round_trip
 from geoenrich.llm.queries import BYTE_RANKS, byte_pair_round_trip, table, vocabulary_file
 from geoenrich.llm.tokens import ID, PieceCache, token_ids
 from tests.llm.building import ODD, bag, corpus, prose
@@ -71,9 +71,9 @@ def test_a_full_cache_gives_the_same_ids(max_bytes, asked):
 @pytest.mark.parametrize("rows", [ODD, ODD[:2], []], ids=["odd", "blank", "empty"])
 def test_odd_rows(spark, codec, expected_ids, rows):
     encoded = corpus(spark, rows).withColumn("token_ids", token_ids(codec))
-    assert bag(encoded.select("doc_id", "token_ids", decoded_bytes(codec))) == bag(
-        (doc_id, expected_ids(text), (text or "").encode()) for doc_id, text in rows
-    )
+    expected = bag((doc_id, expected_ids(text), (text or "").encode()) for doc_id, text in rows)
+    assert bag(encoded.select("doc_id", "token_ids", decoded_bytes(codec))) == expected
+    assert bag(round_trip(corpus(spark, rows), codec)) == expected
 
 
 def test_the_query_on_the_sample(spark, small_dir, expected_ids):

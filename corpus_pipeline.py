@@ -2,7 +2,10 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of tables, and works on all
 that the stage before it kept. All but the last return the columns that they were given.
-`geoenrich.llm.corpus` tells how nulls, repeated rows, extra columns and empty tables are treated.
+
+In every stage a null text is empty, a text of any length is read in full, extra columns may have
+any name, and no rows give no rows. Rows equal in id and text share one fate, until the near-dedup
+keeps just one of them. `geoenrich.llm.corpus` tells how null and repeated ids are ordered.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -29,6 +29,7 @@ from geoenrich.operators.components import connected_components
 from geoenrich.session import shuffle_partitions
 
 _SEED = 42
+_CHANCE_MEMBERS = 256
 _HASHES_AT_ONCE = 1 << 14
 
 
@@ -69,14 +70,16 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def links(
-    fingerprints: DataFrame, radius: int, *, key_parts: int = 2, shard_size: int = 1_024
+    fingerprints: DataFrame, radius: int, *, key_parts: int | None = None, shard_size: int = 1_024
 ) -> DataFrame:
     """Edges (a, b) that connect distinct values of `fingerprint` just as their close pairs do.
 
     Of `radius + key_parts` parts of the bits, a close pair agrees in `key_parts` or more, and each
-    choice of that many is a bucket key. A bucket of over `shard_size` members is dealt into shards,
-    every two of which form a tile that any task can take. A tile gives one edge per member at most.
+    choice of that many is a bucket key; see `key_parts_for` for the default. A bucket of over
+    `shard_size` members is dealt into shards, every two of which form a tile that any task can
+    take. A tile gives one edge per member at most. Neither setting changes what is connected.
     """
+    key_parts = key_parts or key_parts_for(fingerprints.count(), radius)
     keys = [
         F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask))
         for mask in _key_masks(radius, key_parts)
@@ -100,6 +103,14 @@ def links(
     return tiles.select("members").mapInArrow(partial(_link, radius=radius), "a bigint, b bigint")
 
 
+def key_parts_for(count: int, radius: int) -> int:
+    """The fewest parts, from two on, that leave few of `count` fingerprints alike by chance."""
+    parts = 2
+    while count > _CHANCE_MEMBERS << BITS * parts // (radius + parts):
+        parts += 1
+    return parts
+
+
 def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     """Each row's id, key and fingerprint, and as `leader` the key and id of its group's first."""
     prepare_workers(docs.sparkSession)

@@ -10,7 +10,7 @@ import xxhash
 
 from geoenrich.llm.bit_slices import close_pairs
 from geoenrich.llm.queries import near_duplicates, table
-from geoenrich.llm.simhash import drop_near_duplicates, links, near_duplicate_groups
+from geoenrich.llm.simhash import drop_near_duplicates, key_parts_for, links, near_duplicate_groups
 from tests.llm.building import CLASHING, ODD, bag, corpus, prose
 
 
@@ -65,11 +65,17 @@ def test_bit_planes_find_exactly_the_close_pairs_of_each_group(radius):
     ]
 
 
-def test_tiles_of_large_buckets_lose_no_link(spark, as_if_large):
+def test_keys_grow_with_the_corpus():
+    assert [key_parts_for(count, 4) for count in (0, 10**8, 10**10, 10**12)] == [2, 2, 3, 4]
+
+
+@pytest.mark.parametrize("key_parts", [2, 3])
+def test_tiles_of_large_buckets_lose_no_link(spark, as_if_large, key_parts):
     values = sorted(set(random_walk(400)))
     signed = np.array(values, np.uint64).view(np.int64).tolist()
     prints = spark.createDataFrame([(value,) for value in signed], "fingerprint bigint")
-    edges = [(a % 2**64, b % 2**64) for a, b in links(prints, 4, shard_size=3).collect()]
+    found = links(prints, 4, key_parts=key_parts, shard_size=3).collect()
+    edges = [(a % 2**64, b % 2**64) for a, b in found]
     assert groups_of(values, edges) == groups_of(values, close(values, 4))
 
 

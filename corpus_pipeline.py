@@ -27,7 +27,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of three or more lines seen before, and documents that consist of such runs."""
+    """Delete repeated runs of three lines or over 50 words, and documents that hold no more."""
     return drop_repeated_runs(docs)
 
 

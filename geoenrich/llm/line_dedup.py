@@ -1,7 +1,8 @@
 """Removal of repeated runs of lines, found by winnowing.
 
 After Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting"
-(SIGMOD 2003), with lines in place of characters.
+(SIGMOD 2003), with lines in place of characters. A line may be a whole paragraph, so the runs that
+have many words but too few lines for winnowing are each fingerprinted as well.
 """
 
 from collections.abc import Callable
@@ -22,8 +23,13 @@ from geoenrich.llm.corpus import (
 _BLANKS = " \t\r\x0b\x0c"
 
 
-def remove_repeated_runs(docs: DataFrame, gram: int = 2, window: int = 2) -> DataFrame:
-    """Delete every line that lies in a run of `gram + window - 1` lines which also starts earlier.
+def remove_repeated_runs(
+    docs: DataFrame, gram: int = 2, window: int = 2, words: int = 50
+) -> DataFrame:
+    """Delete every line that lies in a long run of lines which also starts earlier.
+
+    A run is long if it has `gram + window - 1` lines, or over `words` words in however few lines.
+    Words end at ASCII white space.
 
     Returns (doc_id, text, n_lines, n_removed_lines) per row. Lines end at `\\n` and are compared
     without their outer blanks. Blank lines do not count towards a run, and go only from inside
@@ -34,10 +40,13 @@ def remove_repeated_runs(docs: DataFrame, gram: int = 2, window: int = 2) -> Dat
     other ties are ordered. Texts may be of any length, other columns are ignored, and an empty
     corpus gives no rows.
     """
-    return _cleaned(docs, gram, window).select("doc_id", "text", "n_lines", "n_removed_lines")
+    cleaned = _cleaned(docs, gram, window, words)
+    return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines")
 
 
-def drop_repeated_runs(docs: DataFrame, gram: int = 2, window: int = 2) -> DataFrame:
+def drop_repeated_runs(
+    docs: DataFrame, gram: int = 2, window: int = 2, words: int = 50
+) -> DataFrame:
     """The corpus with the texts of `remove_repeated_runs`, less those that lose all content.
 
     If there is a column `n_chars`, it follows the texts that change. Other columns pass through.
@@ -48,7 +57,8 @@ def drop_repeated_runs(docs: DataFrame, gram: int = 2, window: int = 2) -> DataF
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
-    return _cleaned(docs, gram, window).filter(~emptied).select(row.alias("row")).select("row.*")
+    kept = _cleaned(docs, gram, window, words).filter(~emptied)
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def fingerprints(docs: DataFrame, gram: int, window: int) -> DataFrame:
@@ -78,8 +88,7 @@ def fingerprints(docs: DataFrame, gram: int, window: int) -> DataFrame:
             hashes_at([line + gram + step for step in range(window - 1)]).alias("after"),
         )
 
-    lines = F.array_remove(F.transform(F.split("text", "\n"), _content), "")
-    rows = evaluated(keyed(docs), hashes=F.transform(lines, lambda line: F.xxhash64(line)))
+    rows = evaluated(keyed(docs), hashes=F.transform(_contents(), lambda line: F.xxhash64(line)))
     grams = _per_run(
         "hashes", gram, lambda at: F.xxhash64(*[F.get("hashes", at + k) for k in range(gram)])
     )
@@ -88,7 +97,7 @@ def fingerprints(docs: DataFrame, gram: int, window: int) -> DataFrame:
 
 
 def _repeated_runs(docs: DataFrame, gram: int, window: int) -> DataFrame:
-    """The keys of the documents with repeated runs, and the lines at which those `start`.
+    """The document's key, `start` and `length` of each repeated run of `gram + window - 1` lines.
 
     Positions with one fingerprint are extended together, not in pairs: for each way of reaching a
     full run by so many lines to the left and the rest to the right, those that still agree stay in
@@ -105,27 +114,70 @@ def _repeated_runs(docs: DataFrame, gram: int, window: int) -> DataFrame:
             F.struct(*KEY, (F.col("line") - left).alias("start")).alias("place"),
         )
     )
-    matches = with_group_facts(extended, ["fingerprint", "rest"], F.min("place").alias("earliest"))
-    later = matches.filter(F.col("place") > F.col("earliest")).select("place.*")
-    return later.groupBy(KEY).agg(F.collect_set("start").alias("starts"))
+    later = _later_places(extended, ["fingerprint", "rest"])
+    return later.withColumn("length", F.lit(gram + window - 1))
+
+
+def _repeated_passages(docs: DataFrame, lengths: range, words: int) -> DataFrame:
+    """Like `_repeated_runs`, for the runs of over `words` words that have one of the `lengths`."""
+
+    def word_count(line: Column) -> Column:
+        # One word over the threshold decides every run that the line is in.
+        return F.size(F.split(line, f"[{_BLANKS}]+", words + 1))
 
+    def runs_of(length: int) -> Column:
+        def described(start: Column) -> Column:
+            lines = [start + step for step in range(length)]
+            return F.struct(
+                F.xxhash64(*[F.get("hashes", at) for at in lines]).alias("fingerprint"),
+                sum(F.get("word_counts", at) for at in lines).alias("words"),
+                start.alias("start"),
+                F.lit(length).alias("length"),
+            )
 
-def _cleaned(docs: DataFrame, gram: int, window: int) -> DataFrame:
-    if min(gram, window) < 1:
-        raise ValueError("gram and window must be positive")
-    rows = with_findings(keyed(docs).drop("text"), _repeated_runs(docs, gram, window), "left")
+        return F.coalesce(_per_run("hashes", length, described), F.array())
+
+    rows = evaluated(
+        evaluated(keyed(docs), lines=_contents()),
+        hashes=F.transform("lines", lambda line: F.xxhash64(line)),
+        word_counts=F.transform("lines", word_count),
+    )
+    passages = settle(
+        rows.select(*KEY, F.inline(F.concat(*map(runs_of, lengths))))
+        .filter(F.col("words") > words)
+        .select("fingerprint", F.struct(*KEY, "start", "length").alias("place"))
+    )
+    return _later_places(passages, ["fingerprint"])
+
+
+def _later_places(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """The fields of every `place` but the earliest among the rows that are equal in `keys`."""
+    matches = with_group_facts(runs, keys, F.min("place").alias("earliest"))
+    return matches.filter(F.col("place") > F.col("earliest")).select("place.*")
+
+
+def _cleaned(docs: DataFrame, gram: int, window: int, words: int) -> DataFrame:
+    if min(gram, window, words) < 1:
+        raise ValueError("gram, window and words must be positive")
+    repeats = _repeated_runs(docs, gram, window)
+    if fewer_lines := range(1, gram + window - 1):
+        repeats = repeats.unionByName(_repeated_passages(docs, fewer_lines, words))
+    findings = repeats.groupBy(KEY).agg(F.collect_set(F.struct("start", "length")).alias("runs"))
+    rows = with_findings(keyed(docs).drop("text"), findings, "left")
     rows = evaluated(rows, lines=F.split(whole_text("row.text"), "\n"))
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)
     rows = evaluated(rows, filled=F.filter(numbers, lambda at: _content(F.get("lines", at)) != ""))
     runs = F.transform(
-        F.coalesce("starts", F.array()),
-        lambda at: F.sequence(F.get("filled", at), F.get("filled", at + gram + window - 2)),
+        F.coalesce("runs", F.array()),
+        lambda run: F.sequence(
+            F.get("filled", run["start"]), F.get("filled", run["start"] + run["length"] - 1)
+        ),
     )
     rows = evaluated(rows, kept=F.array_except(numbers, F.flatten(runs)))
     remainder = F.array_join(F.transform("kept", lambda at: F.get("lines", at)), "\n")
     return evaluated(
         rows,
-        text=F.when(F.col("starts").isNull(), F.col("row.text")).otherwise(remainder),
+        text=F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(remainder),
         n_lines=F.when(F.col("row.text") != "", F.size("lines")).otherwise(0).cast("long"),
         n_removed_lines=(F.size("lines") - F.size("kept")).cast("long"),
     )
@@ -135,6 +187,11 @@ def _content(line: Column) -> Column:
     return F.btrim(line, F.lit(_BLANKS))
 
 
+def _contents() -> Column:
+    """The lines of `text` that are not blank, without their outer blanks."""
+    return F.array_remove(F.transform(F.split("text", "\n"), _content), "")
+
+
 def _per_run(items: str, length: int, value_at: Callable[[Column], Column]) -> Column:
     """One value for each position of an array at which `length` items begin; null if none."""
     last = F.size(items) - length

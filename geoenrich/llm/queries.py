@@ -82,7 +82,7 @@ def token_file_round_trip(
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that occurred before."""
+    """Each document without the runs of three lines or over 50 words that occurred before."""
     return remove_repeated_runs(table(spark, data_dir, "documents"))
 
 

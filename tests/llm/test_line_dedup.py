@@ -4,9 +4,10 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from geoenrich.llm.line_dedup import drop_repeated_runs, fingerprints, remove_repeated_runs
 from geoenrich.llm.queries import repeated_lines, table
-from tests.llm.building import CLASHING, ODD, bag, corpus, in_order
+from tests.llm.building import CLASHING, ODD, bag, corpus, in_order, prose
 
 
 def brute_force(rows, run):
@@ -15,11 +16,12 @@ def brute_force(rows, run):
         lines = text.split("\n") if text else []
         filled = [(at, core) for at, line in enumerate(lines) if (core := line.encode().strip())]
         gone = set()
-        for start in range(len(filled) - run + 1):
-            places, contents = zip(*filled[start : start + run])
-            if contents in seen:
-                gone.update(range(places[0], places[-1] + 1))
-            seen.add(contents)
+        for length in range(1, run + 1):
+            for start in range(len(filled) - length + 1):
+                places, contents = zip(*filled[start : start + length])
+                if contents in seen and (length == run or len(b" ".join(contents).split()) > 50):
+                    gone.update(range(places[0], places[-1] + 1))
+                seen.add(contents)
         kept = text and "\n".join(line for at, line in enumerate(lines) if at not in gone)
         results[doc_id, text] = doc_id, kept, len(lines), len(gone)
     return bag(results[row] for row in rows)
@@ -47,6 +49,29 @@ def test_the_filter_rewrites_texts_and_drops_emptied_ones(spark):
     assert bag(drop_repeated_runs(corpus(spark, rows))) == bag((*row, *CLASHING) for row in kept)
 
 
+def test_one_or_two_lines_of_over_fifty_words_go_in_the_query_and_the_stage(spark, tmp_path):
+    line, first, second, own = prose(1, 51), prose(2, 25), prose(3, 26), prose(4, 600)
+    spaced, tabbed = prose(5, 50).replace(" ", " \t "), prose(6, 51).replace(" ", "\t")
+    fifty = f"{prose(7, 25)}\n{prose(8, 25)}"
+    originals = [line, f"{first}\n{second}", spaced, tabbed, fifty]
+    cases = [(text, text) for text in [*originals, spaced, fifty, f"{second}\n{first}"]]
+    cases += [
+        (line, ""),
+        (tabbed, ""),
+        (f"{first}\n{second}", ""),
+        (f"top\n {line}\r\nend", "top\nend"),
+        (f"head\n{first}\n\n{second}\nfoot", "head\nfoot"),
+        (f"top\n{line}\nother", "other"),
+        (f"{own}\nbetween\n{own}", f"{own}\nbetween"),
+    ]
+    docs = corpus(spark, [(k, text) for k, (text, _) in enumerate(cases)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    kept = [(k, text) for k, (_, text) in enumerate(cases)]
+    assert bag(repeated_lines(spark, str(tmp_path)).select("doc_id", "text")) == bag(kept)
+    staged = corpus_pipeline.line_dedup(spark, docs, str(tmp_path))
+    assert bag(staged.select("doc_id", "text")) == bag(row for row in kept if row[1])
+
+
 def test_winnowing_keeps_a_fraction_of_the_positions_and_one_in_each_window(spark):
     docs = corpus(spark, [(1, "\n".join(map(str, range(1_000))))])
     lines = sorted(row.line for row in fingerprints(docs, 2, 7).collect())

@@ -31,7 +31,7 @@ def test_each_stage_takes_out_its_own_cases(spark, tables):
 
     ids = [{row.doc_id for row in kept} for kept in history]
     lost = [before - after for before, after in zip(ids, ids[1:])]
-    assert lost == [{20, 900, 901, 902, 903, 904}, {22, 2**40}, {24, None}, {25}, set()]
+    assert lost == [{20, 900, 901, 902, 903, 904}, {22, 2**40, None}, {24}, {25}, set()]
     *_, final, encoded = history
     assert [(row.text, row.n_chars) for row in final if row.doc_id == 21] == [
         (prose(52), len(prose(52)))

@@ -4,28 +4,27 @@ The rules label part of the table. One Markov model learns from the URLs they al
 those they block, and any other URL goes to the side whose model finds it more likely.
 """
 
-import functools
-import math
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoenrich.llm.corpus import prepare_workers, settle, whole_text
+from geoenrich.llm.corpus import settle, spread_join, whole_text
 
 ALLOW, BLOCK = "allow", "block"
 
+_SIDES = (BLOCK, ALLOW)
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _START, _END = "\x02", "\x03"
 _UNSEEN_CHARACTER = 1 / 256
 _FOLDS = 5
 _SCORE_DECIMALS = 3
 _NEWTON_STEPS = 50
+# Holds the logarithm of any double, and sums to the same value in any order.
+_SUMMAND = "decimal(18,15)"
 
 
 @dataclass(frozen=True)
@@ -41,7 +40,7 @@ class Rule:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], *, order: int = 4, model_grams: int = 250_000
+    pages: DataFrame, rules: Sequence[Rule], *, order: int = 4, broadcast_grams: int = 250_000
 ) -> DataFrame:
     """(page_id, host, path, rule, verdict, log_ratio, p_block) for each row of (page_id, url).
 
@@ -52,90 +51,105 @@ def judge_urls(
     `log_ratio` is the log-likelihood under the blocked URLs' model less that under the allowed
     ones', per character. Four fifths of the ruled URLs are counted for the models, and the others
     calibrate that ratio into `p_block`. Unless the rules both allow and block some URL, there is
-    nothing to learn and it is a half. Contexts have up to `order` characters; beyond its
-    `model_grams` most frequent strings a model falls back on shorter ones, which bounds its size.
+    nothing to learn and it is a half. Contexts have up to `order` characters. The models are tables
+    of all strings; `broadcast_grams` bounds the part sent to every executor and changes no result.
     URLs of any length are scored in full. Repeated rows each count and each get a verdict, other
     columns are ignored, and an empty table gives no rows.
     """
-    prepare_workers(pages.sparkSession)
-    urls = _apply_rules(pages, rules)
-    ruled = urls.filter(F.col("rule").isNotNull())
+    rows = settle(_apply_rules(pages, rules).withColumn("digest", F.unhex(F.sha2("url", 256))))
     held_out = F.pmod(F.xxhash64("url"), F.lit(_FOLDS)) == 0
-    counts = [
-        gram_counts(ruled.filter(~held_out & (F.col("verdict") == verdict)), order, model_grams)
-        for verdict in (BLOCK, ALLOW)
-    ]
-    shared = pages.sparkSession.sparkContext.broadcast(counts)
-
-    @F.arrow_udf("double")
-    def log_ratio(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        blocked, allowed = map(MarkovModel, shared.value)
-
-        @functools.lru_cache(1 << 17)
-        def of_gram(gram: str) -> float:
-            return math.log(blocked.probability(gram) / allowed.probability(gram))
-
-        def of_url(url: str) -> float:
-            padded, steps = _START * order + url + _END, range(len(url) + 1)
-            return sum(of_gram(padded[at : at + order + 1]) for at in steps) / len(steps)
-
-        for batch in batches:
-            yield pa.array(list(map(of_url, batch.to_pylist())), pa.float64())
-
-    ratio = log_ratio("url")
-    scored = ruled.filter(held_out).withColumn("log_ratio", ratio)
-    slope, intercept = _calibrate(scored) if all(counts) else (0.0, 0.0)
+    weights = [F.count_if(~held_out & (F.col("verdict") == side)).alias(side) for side in _SIDES]
+    urls = settle(rows.groupBy("digest", "url").agg(F.count("*").alias("count"), *weights))
+    ratios = settle(_log_ratios(urls, order, broadcast_grams))
+    scored = settle(spread_join(rows, ratios, ["digest"], key_counts=urls))
+
+    learnt = all(urls.agg(*map(F.sum, _SIDES)).first())
+    ruled = scored.filter(F.col("rule").isNotNull())
+    slope, intercept = _calibrate(ruled.filter(held_out)) if learnt else (0.0, 0.0)
     p_block = (1 + F.tanh((slope * F.col("log_ratio") + intercept) / 2)) / 2
     verdict = F.coalesce("verdict", F.when(p_block > 0.5, BLOCK).otherwise(ALLOW))
-    judged = urls.withColumn("log_ratio", ratio).drop("url")
-    return judged.withColumns({"verdict": verdict, "p_block": p_block})
+    return scored.drop("digest", "url").withColumns({"verdict": verdict, "p_block": p_block})
 
 
-def gram_counts(urls: DataFrame, order: int, most: int) -> dict[str, int]:
-    """How often each string of up to `order + 1` characters occurs in all of `url`.
+def gram_counts(urls: DataFrame, order: int) -> DataFrame:
+    """(gram, count, block, allow) for each string of up to `order + 1` characters in any `url`.
 
-    Strings up to the lowest count that leaves no more than `most` of them are pruned.
+    `count` is how often it occurs. In `block` and `allow`, an occurrence weighs as much as its row
+    says in the column of that name, so a URL that is only to be scored has zeros there.
     """
-    padded = F.concat(F.lit(_START * order), "url", F.lit(_END))
-    longest = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."))
     endings = F.array(*[F.right("gram", F.lit(size)) for size in range(1, order + 2)])
-    counts = settle(
-        urls.select(F.explode(longest).alias("gram"))
+    sums = [F.sum(name).alias(name) for name in ("count", *_SIDES)]
+    return (
+        urls.select(_grams(order), F.lit(1).alias("count"), *_SIDES)
         .groupBy("gram")
-        .count()
-        .select(F.explode(endings).alias("gram"), "count")
+        .agg(*sums)
+        .select(F.explode(endings).alias("gram"), "count", *_SIDES)
         .groupBy("gram")
-        .agg(F.sum("count").alias("count"))
+        .agg(*sums)
+    )
+
+
+def gram_probabilities(counts: DataFrame, order: int) -> DataFrame:
+    """The longest of `gram_counts`, with each model's probability of their last character.
+
+    These are smoothed by Witten-Bell interpolation: a context leans the more on the next shorter
+    one, the more kinds of character followed it. Strings that share a context or an ending differ
+    in one character, so no key here has more rows than the alphabet has letters.
+    """
+    context = Window.partitionBy(F.left("gram", F.length("gram") - 1))
+
+    def in_context(side: str) -> Column:
+        return F.struct(
+            F.col(side).alias("seen"),
+            F.sum(side).over(context).alias("total"),
+            F.count_if(F.col(side) > 0).over(context).alias("kinds"),
+        ).alias(side)
+
+    def interpolated(side: str, shorter: Column) -> Column:
+        seen, total, kinds = (F.col(side)[name] for name in ("seen", "total", "kinds"))
+        estimate = F.when(kinds > 0, (seen + kinds * shorter) / (total + kinds))
+        return estimate.otherwise(shorter).alias(side)
+
+    strings = settle(counts.select("gram", "count", *map(in_context, _SIDES)))
+    estimates = strings.filter(F.length("gram") == 1).select(
+        "gram", "count", *[interpolated(side, F.lit(_UNSEEN_CHARACTER)) for side in _SIDES]
     )
-    # This window has a row per distinct count, about the square root of their sum at most.
-    by_count = counts.groupBy("count").agg(F.count("*").alias("grams"))
-    ranked = by_count.withColumn("kept", F.sum("grams").over(Window.orderBy(F.desc("count"))))
-    pruned = ranked.filter(F.col("kept") > most).agg(F.max("count")).first()[0] or 0
-    return dict(counts.filter(F.col("count") > pruned).collect())
-
-
-class MarkovModel:
-    """A variable-order character model, smoothed by Witten-Bell interpolation."""
-
-    def __init__(self, counts: dict[str, int]):
-        self._counts, self._totals, self._kinds = counts, Counter(), Counter()
-        for gram, count in counts.items():
-            self._totals[gram[:-1]] += count
-            self._kinds[gram[:-1]] += 1
-
-    def probability(self, gram: str) -> float:
-        """Of the last character after the others, from the longest context that the model knows.
-
-        A context leans the more on the next shorter one, the more kinds of character followed it.
-        """
-        estimate = _UNSEEN_CHARACTER
-        for start in reversed(range(len(gram))):
-            context = gram[start:-1]
-            if not (kinds := self._kinds[context]):
-                break
-            seen = self._counts.get(gram[start:], 0)
-            estimate = (seen + kinds * estimate) / (self._totals[context] + kinds)
-        return estimate
+    for size in range(1, order + 1):
+        known = estimates.select(F.col("gram").alias("ending"), F.struct(*_SIDES).alias("known"))
+        estimates = (
+            strings.filter(F.length("gram") == size + 1)
+            .withColumn("ending", F.right("gram", F.lit(size)))
+            .join(known.hint("merge"), "ending")
+            .select("gram", "count", *[interpolated(side, F.col("known")[side]) for side in _SIDES])
+        )
+    return estimates
+
+
+def _log_ratios(urls: DataFrame, order: int, broadcast_grams: int) -> DataFrame:
+    """(digest, log_ratio) for each of the distinct `urls`.
+
+    A gram with over one in `broadcast_grams` of all occurrences is broadcast, and there cannot be
+    that many of those. The others are joined by a shuffle, in which none has a larger share.
+    """
+    models = gram_probabilities(gram_counts(urls, order), order)
+    ratio = F.log(F.col(BLOCK) / F.col(ALLOW)).cast(_SUMMAND)
+    ratios = settle(models.select("gram", "count", ratio.alias("ratio")))
+    occurrences = ratios.agg(F.sum("count")).first()[0] or 1
+    frequent = F.col("count") / occurrences * broadcast_grams > 1
+    head, tail = F.broadcast(ratios.filter(frequent)), ratios.filter(~frequent)
+
+    grams = urls.select("digest", _grams(order))
+    rare = spread_join(grams.join(head, "gram", "anti"), tail, ["gram"], key_counts=tail)
+    scores = grams.join(head, "gram").unionByName(rare)
+    mean = F.sum("ratio").cast("double") / F.count("*")
+    return scores.groupBy("digest").agg(mean.alias("log_ratio"))
+
+
+def _grams(order: int) -> Column:
+    """A row for each character of `url` and for its end, with the `order` characters before it."""
+    padded = F.concat(F.lit(_START * order), "url", F.lit(_END))
+    grams = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."))
+    return F.explode(grams).alias("gram")
 
 
 def _apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:

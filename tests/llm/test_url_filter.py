@@ -1,12 +1,17 @@
 """URL rules by hand, and the language models on URLs that no rule fits. All URLs are made up."""
 
+import math
 import random
+from collections import Counter
+from statistics import fmean
+from string import ascii_letters
 
 import pytest
 from pyspark.sql import functions as F
 
 from geoenrich.llm.queries import URL_RULES
-from geoenrich.llm.url_filter import ALLOW, BLOCK, MarkovModel, Rule, gram_counts, judge_urls
+from geoenrich.llm.url_filter import ALLOW, BLOCK, Rule, gram_counts, gram_probabilities, judge_urls
+from tests.llm.building import bag
 
 
 def pages(spark, urls):
@@ -14,6 +19,29 @@ def pages(spark, urls):
     return frame.withColumns({name: F.lit(0) for name in ("host", "rule", "verdict", "first")})
 
 
+def grams_of(url):
+    padded = f"\2\2\2\2{url}\3"
+    return [padded[at : at + 5] for at in range(len(url) + 1)]
+
+
+class BruteForceModel:
+    def __init__(self, urls):
+        self.counts = Counter(gram[k:] for url in urls for gram in grams_of(url) for k in range(5))
+        self.totals = Counter(gram[:-1] for gram in self.counts.elements())
+        self.kinds = Counter(gram[:-1] for gram in self.counts)
+
+    def log_probability(self, gram):
+        estimate = 1 / 256
+        for ending in (gram[-size:] for size in range(1, 6)):
+            if kinds := self.kinds[ending[:-1]]:
+                total = self.totals[ending[:-1]]
+                estimate = (self.counts[ending] + kinds * estimate) / (total + kinds)
+        return math.log(estimate)
+
+    def score(self, url):
+        return fmean(map(self.log_probability, grams_of(url)))
+
+
 def test_hosts_paths_and_the_longest_rule(spark):
     cases = [
         ("http://shop.com/x?a=/en/", "shop.com", "/x", "com/", ALLOW),
@@ -53,14 +81,35 @@ def test_urls_without_a_rule_go_to_the_side_they_resemble(spark):
 
 
 def test_the_model_interpolates_its_counts(spark):
-    counts = gram_counts(pages(spark, ["ab", "ab", "ac"]), order=1, most=100)
+    after_a = [f"a{chr(code)}" for code in range(256)]
+    rows = [("ab", 2, 0), ("ac", 1, 0), *((url, 0, 0) for url in ["zb", *after_a])]
+    counts = gram_counts(spark.createDataFrame(rows, ["url", BLOCK, ALLOW]), order=1)
     often, less = {"a": 3, "\3": 3, "\2a": 3}, {"b": 2, "ab": 2, "b\3": 2}
-    assert counts == often | less | {"c": 1, "ac": 1, "c\3": 1}
-    assert gram_counts(pages(spark, ["ab", "ab", "ac"]), order=1, most=5) == often
-    model, alone = MarkovModel(counts), (2 + 4 / 256) / (9 + 4)
-    assert model.probability("zb") == pytest.approx(alone)
-    assert model.probability("ab") == pytest.approx((2 + 2 * alone) / (3 + 2))
-    assert sum(model.probability(f"a{chr(code)}") for code in range(256)) == pytest.approx(1)
+    seen = {row.gram: row.block for row in counts.collect() if row.block}
+    assert seen == often | less | {"c": 1, "ac": 1, "c\3": 1}
+    model = dict(gram_probabilities(counts, order=1).select("gram", BLOCK).collect())
+    alone = (2 + 4 / 256) / (9 + 4)
+    assert model["zb"] == pytest.approx(alone)
+    assert model["ab"] == pytest.approx((2 + 2 * alone) / (3 + 2))
+    assert sum(model[gram] for gram in after_a) == pytest.approx(1)
+
+
+def test_large_models_keep_every_string_however_few_are_broadcast(spark):
+    chance, rules = random.Random(2), [Rule(BLOCK, "invalid"), Rule(ALLOW, "test")]
+    hosts = ["invalid", "test"] * 900 + ["example"] * 20
+    urls = [f"http://{host}/{''.join(chance.choices(ascii_letters, k=150))}" for host in hosts]
+    urls += [*urls[:10], *["http://test/é😀\n\2"] * 600, "http://example/😀é", ""]
+    table = pages(spark, urls)
+    counted = [row.url for row in table.filter("pmod(xxhash64(url), 5) > 0").collect()]
+    blocked, allowed = (
+        BruteForceModel(url for url in counted if f"//{rule}" in url) for rule in rules
+    )
+    assert min(len(blocked.counts), len(allowed.counts)) > 250_000
+
+    judged = judge_urls(table, rules).orderBy("page_id").collect()
+    expected = [blocked.score(url) - allowed.score(url) for url in urls]
+    assert [row.log_ratio for row in judged] == pytest.approx(expected, abs=1e-12)
+    assert bag(judge_urls(table, rules, broadcast_grams=0)) == bag(judged)
 
 
 @pytest.mark.parametrize("urls", [[], [None], ["http://a.net/es/", "http://a.org/"]])

@@ -1,5 +1,7 @@
 """The geohash grid itself: its cells, how full they are, and other ways to cut it."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ from geoenrich.functions.geohash import (
 from geoenrich.operators.components import connected_components
 from geoenrich.operators.hotels import SIDES, self_located
 from geoenrich.operators.joins import balanced_join
-from geoenrich.operators.readings import daily_means, placed_readings
+from geoenrich.operators.readings import daily_means, placed_readings, plausible_readings
+from geoenrich.session import parallel_tasks
 from geoenrich.sources.storage import materialize
 
 
@@ -96,20 +99,14 @@ def cell_pyramid(weather: DataFrame) -> DataFrame:
     )
 
 
-def precision_tradeoff(hotels: DataFrame, weather: DataFrame, longest: int = 7) -> DataFrame:
-    """Per geohash length: the hotels a join would reach, its size, and the spread within a cell."""
-    coded = weather.withColumn("finest", cell_code("lat", "lng", longest))
-    finest = daily_means(coded, *_extremes(), by=["finest"])
-    # Cells of every length nest in those of one character, so one shuffle serves all lengths.
-    nested = finest.withColumns({"day": day_number(), "area": coarsen("finest", longest, 1)})
-    weather_side = (
-        nested.repartition("day", "area")
-        .select("*", F.inline(ancestors("finest", longest)))
-        .groupBy("day", "area", "length", "cell")
-        .agg((F.max("max_c") - F.min("min_c")).alias("spread"))
-        .groupBy("length", "cell")
-        .agg(F.count("*").alias("days"), F.sum("spread").alias("spread"))
-    )
+def precision_tradeoff(
+    hotels: DataFrame, weather: DataFrame, longest: int = 7, *, task_rows: int = 400_000
+) -> DataFrame:
+    """Per geohash length: the hotels a join would reach, its size, and the spread within a cell.
+
+    A task groups about `task_rows` readings, which affects only its memory and the speed.
+    """
+    weather_side = _spreads_at_every_length(weather, longest, task_rows)
     hotel_side = (
         _at_every_length(self_located(hotels), *SIDES, longest).groupBy("length", "cell").count()
     )
@@ -197,6 +194,48 @@ def _extremes() -> list[Column]:
     return [F.min("avg_tmpr_c").alias("min_c"), F.max("avg_tmpr_c").alias("max_c")]
 
 
+def _spreads_at_every_length(weather: DataFrame, longest: int, task_rows: int) -> DataFrame:
+    """Per `length` and `cell`: the `days` with a reading, and the sum of their `spread`.
+
+    A reading may open a group at every length. Spark would size the tasks by their compressed
+    input, a small fraction of those groups, so their number follows the number of readings.
+    """
+    tasks = max(parallel_tasks(weather.sparkSession), math.ceil(weather.count() / task_rows))
+    extremes = [F.min("min_c").alias("min_c"), F.max("max_c").alias("max_c")]
+    spread = F.col("max_c") - F.col("min_c")
+    # Where a reading was read from splits the readings of a busy site and day.
+    readings = plausible_readings(weather).select(
+        day_number().alias("day"),
+        cell_code("lat", "lng", longest).alias("finest"),
+        F.spark_partition_id().alias("origin"),
+        "avg_tmpr_c",
+    )
+    keys = ["day", "finest", "origin"]
+    finest = readings.repartition(tasks, *keys).groupBy(keys).agg(*_extremes())
+
+    # An area has 32³ of the finest cells and a period 32 days, which bounds what must meet.
+    area_length = max(1, longest - 3)
+    tile = {"area": coarsen("finest", longest, area_length), "period": F.shiftright("day", 5)}
+    cell_days = (
+        finest.withColumns(tile)
+        .repartition(tasks, *tile)
+        .select("*", F.inline(ancestors("finest", longest)))
+        .groupBy(*tile, "day", "length", "cell")
+        .agg(*extremes)
+    )
+    # The days of cells within an area are complete. Those of larger cells are still in pieces.
+    whole = F.col("length") >= area_length
+    return (
+        cell_days.groupBy("length", "cell", F.when(~whole, F.col("day")))
+        .agg(F.count("*").alias("days"), F.sum(spread).alias("spread"), *extremes)
+        .groupBy("length", "cell")
+        .agg(
+            F.sum(F.when(whole, F.col("days")).otherwise(1)).alias("days"),
+            F.sum(F.when(whole, F.col("spread")).otherwise(spread)).alias("spread"),
+        )
+    )
+
+
 def _at_every_length(rows: DataFrame, lat: str, lng: str, longest: int) -> DataFrame:
     """Each row once per geohash `length` up to `longest`, with its `cell` of that length."""
     finest = rows.drop("cell").withColumn("finest", cell_code(lat, lng, longest))

@@ -189,3 +189,14 @@ def test_towns_are_matched_within_two_edits_of_whole_letters(spark):
 def test_clustering_that_is_cut_short_says_so(spark, caplog):
     k_means(frame(spark, "x double, y double", [(0, 0), (1, 9), (2, 0)]), "x", "y", 2, max_passes=1)
     assert "still improving" in caplog.text
+
+
+def test_geohash_lengths_are_compared_in_more_tasks_as_the_readings_grow(spark, weather):
+    sites = {OFFSHORE: 1.0, (0.1, 0.1 + CELL_WIDTH): 5.0}
+    rows = [(day, *site) for day in days_from("2016-01-01", 40) for site in sites.items()]
+    readings = weather(*rows, *((day, point, celsius + 1) for day, point, celsius in rows))
+    hotels = frame(spark, schemas.HOTEL, [hotel(1, OFFSHORE)] * 2)
+    found = grid.precision_tradeoff(hotels, readings, task_rows=10)
+    assert plan_of(found).count(", 16), REPARTITION_BY_NUM") == 2
+    together = [(length, 1, 40, 2, 80, 5.0) for length in (1, 2, 3)]
+    assert_rows(found, [*together, *((length, 2, 80, 2, 80, 1.0) for length in (4, 5, 6, 7))])

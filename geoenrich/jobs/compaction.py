@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoenrich.operators.joins import balanced_join
+from geoenrich.session import parallel_tasks
 from geoenrich.sources.drafts import Drafts
 from geoenrich.sources.storage import materialize
 
@@ -55,11 +56,26 @@ def compact(spark: SparkSession, table: str, target_rows: int = 1_000_000) -> in
     return crowded.select(PARTS).distinct().count()
 
 
+def deal_files(rows: DataFrame, number: str, task_rows: int) -> DataFrame:
+    """Send the files of a folder to different tasks, each of which then writes just one of them.
+
+    The column `number` counts a folder's files from 0, and is dropped. A task sorts all that it
+    writes, so folders are lined up by their rows, and share a task only within `task_rows`.
+    """
+    sizes = F.count("*").alias("rows"), (F.max(number) + 1).alias("files")
+    # One row per folder is bounded by the calendar.
+    folders = materialize(rows.groupBy(PARTS).agg(*sizes), "folder-sizes")
+    count, files = (size or 1 for size in folders.agg(F.sum("rows"), F.max("files")).first())
+    tasks = max(math.ceil(count / task_rows), files, parallel_tasks(rows.sparkSession))
+    before = F.sum("rows").over(Window.orderBy(*PARTS)) - F.col("rows")
+    firsts = folders.select(*PARTS, F.floor(before * tasks / count).alias("_first_task"))
+    task = ((F.col("_first_task") + F.col(number)) % tasks).cast("int")
+    dealt = rows.join(F.broadcast(firsts), PARTS).repartitionById(tasks, task)
+    return dealt.drop("_first_task", number)
+
+
 def _publish(table: str, target_rows: int, rows: DataFrame) -> None:
-    """Send the new files of a folder to different tasks, each of which then writes just one."""
-    count, last_file = rows.agg(F.count("*"), F.max("_new_file")).first()
-    tasks = max(math.ceil(count / target_rows), last_file + 1)
-    task = F.pmod(F.hash(*PARTS) + F.col("_new_file"), F.lit(tasks)).cast("int")
-    writer = rows.repartitionById(tasks, task).drop("_new_file").write.partitionBy(*PARTS)
+    # Where a folder needs several files, each has over half the target, so no two share a task.
+    writer = deal_files(rows, "_new_file", math.ceil(target_rows / 2)).write.partitionBy(*PARTS)
     writer = writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
     writer.mode("overwrite").parquet(table)

@@ -101,3 +101,12 @@ def test_compaction_rewrites_only_crowded_folders_and_survives_a_stop(spark, as_
     everything = data_files(tmp_path)
     assert compaction.compact(spark, str(tmp_path), target_rows=10) == 0
     assert data_files(tmp_path) == everything
+
+
+def test_compaction_gives_no_task_two_full_files(spark, tmp_path):
+    for day in days_from(FIRST, 12):
+        for name in ("a", "b"):
+            write_table(date_folder(tmp_path, day) / f"{name}.parquet", "id int", [(1,)] * 5)
+    assert compaction.compact(spark, str(tmp_path), target_rows=10) == 12
+    tasks = [file.name.split("-")[1] for file in data_files(tmp_path)]
+    assert len(tasks) == len(set(tasks)) == 12

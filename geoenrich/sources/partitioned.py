@@ -17,6 +17,9 @@ from geoenrich.session import shuffle_partitions
 from geoenrich.sources import storage
 from geoenrich.sources.drafts import Drafts
 
+# Dated tables are the largest that the jobs write, and their texts shrink little under Snappy.
+COMPRESSION = "zstd"
+
 
 @dataclass(frozen=True, eq=False)
 class PartitionedTable:
@@ -166,7 +169,8 @@ class PartitionedTable:
         return named.hint("rebalance", "_folder").drop("_folder")
 
     def _writer(self, clustered: DataFrame) -> DataFrameWriter:
-        return clustered.select(*self.columns, *self._named_parts()).write.partitionBy(*self.parts)
+        filed = clustered.select(*self.columns, *self._named_parts())
+        return filed.write.partitionBy(*self.parts).option("compression", COMPRESSION)
 
     def _named_parts(self) -> list[Column]:
         return [part.alias(name) for name, part in self.parts.items()]

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -211,3 +212,12 @@ def test_a_cluster_must_name_its_shared_folder():
     session.sparkContext = mock.Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
         storage.scratch_path(session, "numbers")
+
+
+def test_dated_tables_are_compressed_with_zstandard(spark, tmp_path):
+    rows = frame(spark, schemas.READING, [reading("2016-01-01", RIVERSIDE, 1.0)[:5]])
+    table = PartitionedTable.by_date(spark, str(tmp_path), schemas.READING)
+    table.replace(rows)
+    (file,) = data_files(tmp_path)
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+    assert_rows(table.read(), rows_of(rows))

@@ -4,10 +4,11 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 never on the optional side of an outer join. Hotels per cell are skewed exactly there.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich.session import fits_broadcast, shuffle_partitions
+from geoenrich.sources.storage import materialize
 
 # Only the largest keys are split, which bounds their list: any other holds under 0.1% of the rows.
 _SPLIT_KEYS = 1_000
@@ -76,6 +77,23 @@ def fan_out_join(
     return spread(dealt, shard).join(spread(copied, shard), shard).drop("_shard")
 
 
+def in_blocks(rows: DataFrame, blocks: int, *order: Column | str) -> DataFrame:
+    """The rows, stored with their `block`: an even stretch of `order`, which keeps ties whole."""
+    ordered = rows.repartitionByRange(blocks, *order)
+    return materialize(ordered.withColumn("block", F.spark_partition_id()), "blocks")
+
+
+def block_join(dealt: DataFrame, partners: DataFrame, keys: list[str], blocks: int) -> DataFrame:
+    """An inner join of rows that are `in_blocks`, with one task per block.
+
+    A partner travels once to each block that needs it, however many rows it meets there. The
+    result can be grouped by `block` and any further columns without being shuffled.
+    """
+    needed = dealt.select("block", *keys).distinct().join(partners, keys)
+    left, right = (side.repartitionById(blocks, "block") for side in (dealt, needed))
+    return left.join(right.hint("merge"), ["block", *keys])
+
+
 def _in_shards(
     crowded: DataFrame,
     partners: DataFrame,

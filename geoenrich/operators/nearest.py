@@ -2,17 +2,21 @@
 
 A grid join compares a point with every target within the search radius, which is quadratic in a
 town that holds many of both. Here the targets are summarised in ever smaller cubes, and a point
-follows only the few cubes that can still hold one of its nearest targets.
+follows only the few cubes that can still hold one of its nearest targets. Points that lie
+together search in one task, so that their many pairs with cubes and targets are never shuffled.
 """
 
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from geoenrich.functions import sphere
 from geoenrich.functions.columns import as_column, built_once
-from geoenrich.operators.joins import fan_out_join
+from geoenrich.functions.geohash import MAX_PRECISION, cell_code
+from geoenrich.operators.joins import block_join, in_blocks
+from geoenrich.session import parallel_tasks
 from geoenrich.sources.storage import materialize
 
 _POINT = ("latitude", "longitude")
@@ -29,13 +33,15 @@ def nearest_targets(
     within_km: float,
     count: int = 1,
     cube_targets: int = 64,
+    block_points: int = 10_000,
 ) -> DataFrame:
     """For each distinct (latitude, longitude) in `points`, its `count` nearest targets in reach.
 
     Targets are distinct in (lat, lng), and all coordinates are in range. Distances that are equal
     in whole metres go to the target that sorts first by its columns, from left to right. Returns
     the point, the target's columns and `distance_km`; a point with no target in reach has no row.
-    Cubes are split until none holds more than `cube_targets`, which affects only the speed.
+    Cubes are split until none holds more than `cube_targets`, and a task searches for about
+    `block_points` points. Neither affects the result.
     """
     placed = materialize(
         targets.select(
@@ -46,14 +52,18 @@ def nearest_targets(
     edges = [2.001 * within_km / _SPLIT**level for level in range(_MAX_DEPTH + 1)]
     depth = _depth(placed, edges, cube_targets)
 
-    search = _cubes_in_reach(points, within_km, edges[0])
+    distinct = materialize(points.select(*_POINT).distinct(), "points")
+    blocks = max(parallel_tasks(points.sparkSession), math.ceil(distinct.count() / block_points))
+    dealt = in_blocks(distinct, blocks, cell_code(*_POINT, MAX_PRECISION), *_POINT)
+
+    search = _cubes_in_reach(dealt, within_km, edges[0])
     for edge, part_edge in itertools.pairwise(edges[: depth + 1]):
-        offers = fan_out_join(search, _parts(placed, edge, part_edge), "cube", per="part")
+        offers = block_join(search, _parts(placed, edge, part_edge), ["cube"], blocks)
         search = materialize(_promising_parts(offers, within_km, count), "search")
 
     singles = placed.withColumn("cube", sphere.cube_of("target.at", edges[depth]))
     return (
-        fan_out_join(search, singles, "cube", per="target")
+        block_join(search, singles, ["cube"], blocks)
         .withColumn("distance_km", sphere.distance_km("at", "target.at"))
         .filter(_in_bounds("distance_km", within_km))
         .withColumn("place", F.row_number().over(_nearest_first()))
@@ -77,9 +87,7 @@ def _depth(placed: DataFrame, edges: list[float], cube_targets: int) -> int:
 def _cubes_in_reach(points: DataFrame, within_km: float, edge: float) -> DataFrame:
     low, high = (sphere.cube_of("at", edge, shift) for shift in (-within_km, within_km))
     return (
-        points.select(*_POINT)
-        .distinct()
-        .withColumn("at", sphere.position("latitude", "longitude"))
+        points.withColumn("at", sphere.position("latitude", "longitude"))
         .withColumns({"low": low, "high": high})
         .withColumn("cube", F.explode(sphere.cubes_between("low", "high")))
         .withColumn("bound", _metres(F.lit(within_km)))
@@ -110,7 +118,7 @@ def _promising_parts(offers: DataFrame, within_km: float, count: int) -> DataFra
         .withColumn("last", F.nth_value(rank("distance_km"), count).over(all_offers))
         .filter(F.isnull("last") | (rank("least_km") <= F.col("last")))
         .withColumn("bound", F.least("bound", "last.metres"))
-        .select(*_POINT, "at", "bound", F.col("part").alias("cube"))
+        .select("block", *_POINT, "at", "bound", F.col("part").alias("cube"))
     )
 
 
@@ -120,7 +128,7 @@ def _in_bounds(kilometres: str, within_km: float) -> Column:
 
 
 def _nearest_first() -> WindowSpec:
-    return Window.partitionBy(*_POINT).orderBy(_metres("distance_km"), "target")
+    return Window.partitionBy("block", *_POINT).orderBy(_metres("distance_km"), "target")
 
 
 @built_once

@@ -1,19 +1,24 @@
 """What lies around a hotel, beyond the edges of its own cell."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich.functions.coordinates import on_globe
 from geoenrich.functions.dates import as_date, year_month
-from geoenrich.functions.geohash import cell_code, cell_name, neighbourhood
+from geoenrich.functions.geohash import MAX_PRECISION, cell_code, cell_name, neighbourhood
 from geoenrich.functions.text import is_blank
 from geoenrich.operators.hotels import SIDES, hotels_on_globe, self_located
-from geoenrich.operators.joins import balanced_join, fan_out_join
+from geoenrich.operators.joins import balanced_join, block_join, fan_out_join, in_blocks
 from geoenrich.operators.nearest import nearest_targets
 from geoenrich.operators.readings import daily_means, plausible_readings
+from geoenrich.session import parallel_tasks
 from geoenrich.sources.storage import materialize
 
 _MONTH_DAYS = range(1, 32)
+# A task gathers about this many months of temperatures, one for each hotel and chosen site.
+_MONTHS_PER_TASK = 200_000
 
 
 def nearest_towns(hotels: DataFrame, gazetteer: DataFrame, within_km: float = 50.0) -> DataFrame:
@@ -54,20 +59,26 @@ def distance_weighted_temperatures(
     """The daily temperature at each hotel point, from its nearest sites weighted by 1/distance².
 
     The sites are chosen once, not per day. Distances under a kilometre count as one. Temperatures
-    travel a month per row, and become a row per hotel and day only after the last shuffle.
+    travel a month per row, once for each block of neighbouring hotels, and are copied to the single
+    hotels only after the last shuffle.
     """
     months = materialize(_site_months(weather), "site-months")
-    points = hotels_on_globe(hotels).select("id", *SIDES).distinct()
+    points = materialize(hotels_on_globe(hotels).select("id", *SIDES).distinct(), "hotel-points")
     nearest = nearest_targets(
         points, months.select("lat", "lng").distinct(), within_km=within_km, count=sites
     )
     weighted = nearest.withColumn("weight", F.pow(F.greatest("distance_km", F.lit(1.0)), -2))
+    weighted = materialize(weighted.drop("distance_km"), "chosen-sites")
+    site_months = points.count() * sites * months.select("year_month").distinct().count()
+    blocks = max(parallel_tasks(hotels.sparkSession), math.ceil(site_months / _MONTHS_PER_TASK))
+    hotel_sites = balanced_join(points, weighted, list(SIDES))
+    dealt = in_blocks(hotel_sites, blocks, cell_code(*SIDES, MAX_PRECISION), *SIDES, "id")
     offered = (
-        balanced_join(materialize(weighted, "chosen-sites"), months, ["lat", "lng"])
-        .groupBy(*SIDES, "year_month")
+        block_join(dealt, months, ["lat", "lng"], blocks)
+        .groupBy("block", "id", *SIDES, "year_month")
         .agg(F.collect_list(F.struct("weight", "means")).alias("chosen"))
     )
-    days = balanced_join(points, offered, list(SIDES)).select(
+    days = offered.select(
         "*", F.posexplode(F.lit([f"-{day:02d}" for day in _MONTH_DAYS])).alias("place", "suffix")
     )
     chosen = [F.get("chosen", site) for site in range(sites)]

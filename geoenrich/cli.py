@@ -19,7 +19,7 @@ from geoenrich.reports.output import faulty_folders
 from geoenrich.session import build_session
 from geoenrich.settings import Settings
 from geoenrich.sources.storage import own_scratch
-from geoenrich.streaming.catalog import STREAMS, start_stream
+from geoenrich.streaming.catalog import STREAMS, follow_stream
 
 Job = Callable[[Deployment, argparse.Namespace], None]
 
@@ -124,7 +124,7 @@ def _revise(deployment: Deployment, options: argparse.Namespace) -> None:
 
 def _stream(deployment: Deployment, options: argparse.Namespace) -> None:
     """Enrich weather files as they arrive, or keep another table current from arriving files."""
-    start_stream(deployment, options.keep, options.inbox, options.every).awaitTermination()
+    follow_stream(deployment, options.keep, options.inbox, options.every)
 
 
 def _audit(deployment: Deployment, options: argparse.Namespace) -> None:

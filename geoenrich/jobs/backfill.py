@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich.jobs.enrichment import Enrichment
-from geoenrich.operators.readings import daily_cells, distinct_dates
+from geoenrich.operators.readings import daily_cells, distinct_dates, stored_cells
 from geoenrich.sources import storage
 
 
@@ -26,7 +26,7 @@ def backfill(
     `stop_after` ends the run after that many parts, to fit it into a time slot.
     """
     pending = weather.filter(~F.col("wthr_date").isin(finished_dates(job)))
-    cell_days = storage.materialize(daily_cells(pending), "daily-cells")
+    cell_days = stored_cells(daily_cells(pending))
     dates = distinct_dates(cell_days)
     size = max(1, math.ceil(len(dates) / steps))
     parts = [dates[start : start + size] for start in range(0, len(dates), size)][:stop_after]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from geoenrich.functions.dates import moment
 from geoenrich.jobs.enrichment import Enrichment
 from geoenrich.operators.joins import balanced_join
-from geoenrich.operators.readings import distinct_dates, merged_cells, partial_cells
+from geoenrich.operators.readings import distinct_dates, merged_cells, partial_cells, stored_cells
+from geoenrich.session import small_tasks
 from geoenrich.sources import storage
 
 RUN = "run int, dates array<string>"
@@ -54,12 +55,13 @@ def enrich_new_deliveries(
 
     due = storage.stage(pending, _run_path(job, "deliveries", run)).filter("taken")
     cells = partial_cells(balanced_join(rows, due, ["delivery"], key_counts=due))
-    cells = storage.stage(cells.sortWithinPartitions("wthr_date"), _run_path(job, "cells", run))
+    with small_tasks(cells.sparkSession):
+        cells = storage.stage(cells.sortWithinPartitions("wthr_date"), _run_path(job, "cells", run))
     if dates := distinct_dates(cells):
         paths = (_run_path(job, "cells", number) for number in (*finished, run))
         partials = job.spark.read.schema(cells.schema).parquet(*paths)
         merged = merged_cells(partials.filter(F.col("wthr_date").isin(dates)))
-        job.write(storage.materialize(merged, "daily-cells"))
+        job.write(stored_cells(merged))
     written = F.lit(dates).cast("array<string>")
     storage.append_row(job.spark, _record_path(job), run=F.lit(run), dates=written)
     return dates
@@ -79,7 +81,7 @@ def output_by_run(job: Enrichment) -> DataFrame:
         .agg(F.count("id").alias("hotel_rows"))
     )
     # One row per date is bounded by the calendar.
-    return cell_days.join(F.broadcast(last_runs), "wthr_date", "left")
+    return stored_cells(cell_days).join(F.broadcast(last_runs), "wthr_date", "left")
 
 
 def _finished(job: Enrichment) -> list[int]:

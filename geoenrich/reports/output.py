@@ -7,6 +7,8 @@ from geoenrich import schemas
 from geoenrich.functions.dates import date_parts, folder_name, is_real_date
 from geoenrich.functions.geohash import geohash
 from geoenrich.operators.hotels import SIDES
+from geoenrich.session import small_tasks
+from geoenrich.sources.storage import materialize
 
 _FAULTS = ("misfiled_rows", "misplaced_hotels", "inconsistent_cells", "miscounted_cells")
 
@@ -42,7 +44,7 @@ def audit(filed: DataFrame, located: DataFrame) -> DataFrame:
     cells = cells.join(listed, "geohash", "left").fillna({"listed": 0})
     rows, in_place = F.col("rows"), is_real_date() & (F.col("folder") == folder_name(date_parts()))
     inconsistent = F.col("disagree") | (rows > F.greatest("hotels", F.lit(1)))
-    return cells.groupBy("folder").agg(
+    folders = cells.groupBy("folder").agg(
         F.sum(rows).alias("row_count"),
         F.count("*").alias("cells"),
         F.sum(F.when(in_place, 0).otherwise(rows)).alias("misfiled_rows"),
@@ -50,6 +52,9 @@ def audit(filed: DataFrame, located: DataFrame) -> DataFrame:
         F.count_if(inconsistent).alias("inconsistent_cells"),
         F.count_if(F.col("hotels") != F.col("listed")).alias("miscounted_cells"),
     )
+    # Where cells have few hotels, nearly every row of the output opens a group of its own.
+    with small_tasks(filed.sparkSession):
+        return materialize(folders, "audit")
 
 
 def faulty_folders(filed: DataFrame, located: DataFrame) -> list[str]:

@@ -1,9 +1,12 @@
 """The streams that a deployment can run, named after what they keep current."""
 
+from contextlib import nullcontext
+
 from pyspark.sql.streaming import StreamingQuery
 
 from geoenrich import schemas
 from geoenrich.jobs.deployment import Deployment
+from geoenrich.session import small_tasks
 from geoenrich.streaming.geocoder import GeocoderHealthStream
 from geoenrich.streaming.hotels import CleanHotelStream
 from geoenrich.streaming.runner import StreamRun, arriving_files
@@ -16,6 +19,15 @@ _WEATHER_TABLES = {
     "reporting_spells": ReportingSpellStream,
 }
 STREAMS = ["output", *_WEATHER_TABLES, "clean_hotels", "geocoder_health"]
+_AVERAGING = ("output", "daily_cells")
+
+
+def follow_stream(
+    deployment: Deployment, name: str, inbox: str, interval: str | None = None
+) -> None:
+    """Run a `start_stream` until it ends. Those that average the weather do so in small tasks."""
+    with small_tasks(deployment.spark) if name in _AVERAGING else nullcontext():
+        start_stream(deployment, name, inbox, interval).awaitTermination()
 
 
 def start_stream(

@@ -17,7 +17,17 @@ from geoenrich.reports.output import audit
 from geoenrich.session import setting, small_tasks
 from geoenrich.sources.partitioned import PartitionedTable
 from geoenrich.streaming.catalog import follow_stream
-from tests.building import SEASIDE, days_from, frame, hotel, reading, revision, write_table
+from geoenrich.streaming.weather import EnrichmentStream
+from tests.building import (
+    SEASIDE,
+    data_files,
+    days_from,
+    frame,
+    hotel,
+    reading,
+    revision,
+    write_table,
+)
 from tests.comparing import rows_of
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -136,3 +146,14 @@ def test_the_output_is_audited_in_small_tasks(job, weather):
     by_task = job.output.read().withColumn("folder", F.spark_partition_id().cast("string"))
     counts = rows_of(audit(by_task, job.hotels.read()).select("row_count"))
     assert [count for (count,) in counts] == IN_SMALL_TASKS
+
+
+def test_a_stream_files_more_daily_cells_in_more_tasks(spark, job, weather, monkeypatch):
+    monkeypatch.setattr("geoenrich.session._SORTED_ROWS_PER_TASK", 4)
+    stream = EnrichmentStream(job)
+    with setting(spark, "spark.sql.shuffle.partitions", "1"):
+        stream.store(weather, 0)
+    for table in (stream.cells.table, job.cells):
+        # A file is named after the number of the task that wrote it.
+        writers = Counter(file.name.split("-")[1] for file in data_files(table.path))
+        assert list(writers.values()) == IN_SMALL_TASKS

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich import schemas
+from geoenrich.geocoding.addresses import by_address
+from geoenrich.geocoding.recorded import RecordedGeocoder
 from geoenrich.geocoding.towns import by_town
 from geoenrich.jobs.backfill import backfill
 from geoenrich.jobs.enrichment import Enrichment
@@ -20,11 +22,13 @@ from geoenrich.streaming.catalog import follow_stream
 from geoenrich.streaming.weather import EnrichmentStream
 from tests.building import (
     SEASIDE,
+    answer,
     data_files,
     days_from,
     frame,
     hotel,
     reading,
+    response,
     revision,
     write_table,
 )
@@ -157,3 +161,17 @@ def test_a_stream_files_more_daily_cells_in_more_tasks(spark, job, weather, monk
         # A file is named after the number of the task that wrote it.
         writers = Counter(file.name.split("-")[1] for file in data_files(table.path))
         assert list(writers.values()) == IN_SMALL_TASKS
+
+
+def test_hotels_are_looked_up_and_filled_in_small_tasks(job, file_per_row):
+    streets = dict(enumerate(f"Quay {number}" for number in range(12)))
+    hotels = [hotel(number, (None, None), street) for number, street in streets.items()]
+    log = [response(number, street, answer((77, 1))) for number, street in streets.items()]
+    by_task = F.replace("body", F.lit("77"), F.spark_partition_id().cast("string"))
+    responses = file_per_row("responses", schemas.RESPONSE, log).withColumn("body", by_task)
+    staged = file_per_row("hotels", schemas.HOTEL, hotels)
+    job.locate_hotels(staged, by_address(RecordedGeocoder(responses)))
+    assert rows_per_mark(job.hotels.read(), "latitude") == IN_SMALL_TASKS
+
+    job.locate_hotels(staged.withColumn("name", F.spark_partition_id().cast("string")))
+    assert rows_per_mark(job.hotels.read(), "name") == IN_SMALL_TASKS

@@ -18,6 +18,7 @@ from geoenrich.operators.repairs import repair_readings
 from geoenrich.reports.output import audit
 from geoenrich.session import setting, small_tasks
 from geoenrich.sources.partitioned import PartitionedTable
+from geoenrich.sources.snapshots import SnapshotTable
 from geoenrich.streaming.catalog import follow_stream
 from geoenrich.streaming.weather import EnrichmentStream
 from tests.building import (
@@ -175,3 +176,14 @@ def test_hotels_are_looked_up_and_filled_in_small_tasks(job, file_per_row):
 
     job.locate_hotels(staged.withColumn("name", F.spark_partition_id().cast("string")))
     assert rows_per_mark(job.hotels.read(), "name") == IN_SMALL_TASKS
+
+
+def test_stored_hotels_meet_their_revisions_in_small_tasks(spark, job, file_per_row, monkeypatch):
+    rows = [(*hotel(number, SEASIDE)[:5], *SEASIDE, "u4pr", None, None) for number in range(12)]
+    stored = file_per_row("stored", schemas.STORED_HOTEL, rows)
+    by_task = stored.withColumn("name", F.spark_partition_id().cast("string"))
+    revised = frame(spark, schemas.HOTEL_REVISION, [revision(1, DAYS[0], hotel(99, SEASIDE))])
+    with monkeypatch.context() as patch:
+        patch.setattr(SnapshotTable, "read", lambda table: by_task)
+        job.revise_hotels(revised)
+    assert rows_per_mark(job.hotels.read().filter("id != 99"), "name") == IN_SMALL_TASKS

@@ -187,3 +187,10 @@ def test_stored_hotels_meet_their_revisions_in_small_tasks(spark, job, file_per_
         patch.setattr(SnapshotTable, "read", lambda table: by_task)
         job.revise_hotels(revised)
     assert rows_per_mark(job.hotels.read().filter("id != 99"), "name") == IN_SMALL_TASKS
+
+
+def test_daily_cells_are_dealt_out_by_small_tasks(job, file_per_row):
+    rows = [("u4pr", day, 32.0, 0.0, *SEASIDE) for day in DAYS]
+    job.write(marked(file_per_row("cells", schemas.CELL_DAY, rows)))
+    assert rows_per_mark(job.cells.read()) == IN_SMALL_TASKS
+    assert rows_per_mark(job.output.read()) == IN_SMALL_TASKS

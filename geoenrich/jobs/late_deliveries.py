@@ -50,10 +50,11 @@ def enrich_new_deliveries(
     too_new = F.col("delivery.delivered_at") >= moment(delivered_before)
     met = rows.groupBy("delivery").count().withColumn("taken", ~too_new.eqNullSafe(True))
     pending = met.join(_deliveries(job, finished).filter("taken"), "delivery", "left_anti")
-    if pending.filter("taken").isEmpty():
-        return []
+    with small_tasks(pending.sparkSession):
+        if pending.filter("taken").isEmpty():
+            return []
+        due = storage.stage(pending, _run_path(job, "deliveries", run)).filter("taken")
 
-    due = storage.stage(pending, _run_path(job, "deliveries", run)).filter("taken")
     cells = partial_cells(balanced_join(rows, due, ["delivery"], key_counts=due))
     with small_tasks(cells.sparkSession):
         cells = storage.stage(cells.sortWithinPartitions("wthr_date"), _run_path(job, "cells", run))

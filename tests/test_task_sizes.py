@@ -13,7 +13,7 @@ from geoenrich.geocoding.recorded import RecordedGeocoder
 from geoenrich.geocoding.towns import by_town
 from geoenrich.jobs.backfill import backfill
 from geoenrich.jobs.enrichment import Enrichment
-from geoenrich.jobs.late_deliveries import enrich_new_deliveries, output_by_run
+from geoenrich.jobs.late_deliveries import enrich_new_deliveries, output_by_run, used_up_files
 from geoenrich.operators.repairs import repair_readings
 from geoenrich.reports.output import audit
 from geoenrich.session import setting, small_tasks
@@ -194,3 +194,9 @@ def test_daily_cells_are_dealt_out_by_small_tasks(job, file_per_row):
     job.write(marked(file_per_row("cells", schemas.CELL_DAY, rows)))
     assert rows_per_mark(job.cells.read()) == IN_SMALL_TASKS
     assert rows_per_mark(job.output.read()) == IN_SMALL_TASKS
+
+
+def test_deliveries_are_counted_in_small_tasks(job, weather):
+    by_task = weather.withColumn("file", F.spark_partition_id().cast("string"))
+    assert enrich_new_deliveries(job, by_task) == DAYS
+    assert sorted(rows_of(used_up_files(job))) == [("0",), ("1",), ("2",)]
